@@ -1,8 +1,9 @@
 """What the queries return, stated a second time in plain DuckDB SQL for the tests to compare with.
 
 ``<name>.sql`` belongs to the query of that name. A first line ``-- uses: a, b`` names statements,
-here or in ``parts/``, that are put in front as common table expressions. The statements are the
-simplest way to say the result, with windows and self-joins that would not scale.
+here or in ``parts/``, that are put in front as common table expressions; ``c as a`` lets ``c``
+stand in for ``a``. The statements are the simplest way to say each result, with windows and
+self-joins that would not scale. Spark never runs them.
 """
 
 from pathlib import Path
@@ -19,18 +20,19 @@ def has_statement(name: str) -> bool:
 def statement(name: str) -> str:
     """The SQL of a query or a part, complete with all that it uses."""
     texts: dict[str, str] = {}
-    _gather(name, texts)
-    expressions = ",\n".join(f"{part} AS (\n{text})" for part, text in texts.items())
+    _gather(name, name, texts)
+    expressions = ",\n".join(f"{alias} AS (\n{text})" for alias, text in texts.items())
     return f"WITH {expressions}\nSELECT * FROM {name}"
 
 
-def _gather(name: str, texts: dict[str, str]) -> None:
-    if name in texts:
+def _gather(name: str, alias: str, texts: dict[str, str]) -> None:
+    if alias in texts:
         return
     folder = _FOLDER if has_statement(name) else _FOLDER / "parts"
     text = (folder / f"{name}.sql").read_text(encoding="utf-8")
     if text.startswith(_USES):
         header, text = text.split("\n", 1)
-        for used in header.removeprefix(_USES).split(","):
-            _gather(used.strip(), texts)
-    texts[name] = text
+        for use in header.removeprefix(_USES).split(","):
+            words = use.split()
+            _gather(words[0], words[-1], texts)
+    texts[alias] = text
