@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazelake.analytics import totals
 from hazelake.config import HOUR, PM25, PM25_GUIDELINE, Scope
-from hazelake.functions.arithmetic import exact_mean, mean_above
+from hazelake.functions.arithmetic import exact_mean, mean_above, trailing_sum
 from hazelake.functions.times import time_slot, whole_periods
 from hazelake.operators.medians import exact_medians
 from hazelake.operators.timelines import number_spells
@@ -60,13 +60,11 @@ def daily_limit_compliance(star: Star) -> DataFrame:
 
 def rolling_24h_means(star: Star, pollutant: str = PM25) -> DataFrame:
     """Per location and hour with facts: the hour's mean, and that of the 24 hours ending with it."""
-    last_day = (
-        Window.partitionBy("location_id")
-        .orderBy(time_slot(F.col("hour_start"), HOUR))
-        .rangeBetween(1 - HOURS_PER_DAY, Window.currentRow)
-    )
-    value_sum, n_facts = F.sum("value_sum").over(last_day), F.sum("n_facts").over(last_day)
-    return totals.hourly_totals(star, pollutant).select(
+    in_order = Window.partitionBy("location_id").orderBy("hour_number")
+    value_sum = trailing_sum(F.col("value_sum"), in_order, HOURS_PER_DAY)
+    n_facts = trailing_sum(F.col("n_facts"), in_order, HOURS_PER_DAY)
+    hours = totals.hourly_totals(star, pollutant)
+    return hours.withColumn("hour_number", time_slot(F.col("hour_start"), HOUR)).select(
         "location_id",
         "hour_start",
         totals.mean().alias("hour_mean"),

@@ -71,8 +71,10 @@ def block_levels(star: Star, scope: Scope, hours: range, reach: int = 2) -> Data
     )
     offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
     weight = 1 / (1 + F.col("north") ** 2 + F.col("east") ** 2)
+    # Hours are independent and the box bounds their size, so one shuffle serves all later steps.
     return (
-        measured.withColumn("north", offsets)
+        measured.repartition(len(hours), "local_hour")
+        .withColumn("north", offsets)
         .withColumn("east", offsets)
         .withColumns(_moved(+1))
         .groupBy(_BLOCK_HOUR)

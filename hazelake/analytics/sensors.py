@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.analytics import totals
-from hazelake.config import PM25
+from hazelake.config import PM25, RULES
 from hazelake.functions.geo import CELL, ZONE, grid_cell
 from hazelake.functions.times import instant, seconds_between
-from hazelake.operators import rules
 from hazelake.operators.components import label_components
 from hazelake.operators.medians import exact_medians
+from hazelake.operators.rules import rejected_by
 from hazelake.operators.timelines import constant_stretches, gaps
 from hazelake.sources.scratch import Scratch, checkpoint
 from hazelake.star import Star
@@ -87,10 +87,11 @@ def reliability(star: Star, quarantine: DataFrame) -> DataFrame:
     distinct_ids = F.count_distinct("measurement_id").alias("n_loaded")
     per_key = star.fact_measurement.groupBy("sensor_key").agg(distinct_ids)
     loaded = star.dim_sensor.join(per_key, "sensor_key", "left").select("sensor_id", "n_loaded")
+    per_rule = [F.count_if(rejected_by(rule)).alias(f"n_{rule}") for rule in RULES]
     rejected = (
         quarantine.dropna(subset=["sensor_id"])
         .groupBy("sensor_id")
-        .agg(F.count("*").alias("n_rejected"), *rules.failures_per_rule())
+        .agg(F.count("*").alias("n_rejected"), *per_rule)
     )
     share = F.try_divide("n_rejected", F.col("n_loaded") + F.col("n_rejected"))
     return loaded.join(rejected, "sensor_id", "full").fillna(0).withColumn("reject_share", share)

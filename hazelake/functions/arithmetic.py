@@ -1,6 +1,6 @@
 """Means, shares and rounding that do not depend on the order in which rows are added up."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazelake.schemas import AMOUNT, COORDINATE, DOUBLE
@@ -50,6 +50,18 @@ def rounded_ratio(numerator: Column, count: Column) -> Column:
     return F.round(twentieths / 2) / 10
 
 
+def trailing_sum(number: Column, ordered: WindowSpec, span: int) -> Column:
+    """The sum over the last ``span`` steps of a window that is ordered by a whole number.
+
+    Spark adds a sliding frame up anew for each row; two running sums cost the same for any span.
+    """
+    so_far, before_span = (
+        F.sum(number).over(ordered.rangeBetween(Window.unboundedPreceding, end))
+        for end in (Window.currentRow, -span)
+    )
+    return so_far - F.coalesce(before_span, F.lit(0))
+
+
 def pass_rate(passed: Column, checked: Column) -> Column:
     """A percentage to two decimals, or 0 if nothing was checked.
 

@@ -25,7 +25,7 @@ def run_folder(run_id: Column) -> Column:
     Run ids are free text. The name keeps what is harmless of the id, and a digest of the whole id
     tells apart those that then look alike.
     """
-    readable = F.regexp_replace(run_id, "[^A-Za-z0-9_-]", "-").substr(1, _READABLE_NAME_LENGTH)
+    readable = F.regexp_replace(run_id, r"\W", "-").substr(1, _READABLE_NAME_LENGTH)
     return F.concat_ws("-", readable, F.sha2(run_id, 256).substr(1, _DIGEST_LENGTH))
 
 

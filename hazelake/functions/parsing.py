@@ -10,6 +10,7 @@ _DIGITS = r"\d++(?:_\d++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:e[+-]?{_DIGITS})?"
 _PADDING = r"\p{IsWhite_Space}*+"
 _NUMBER = rf"(?i)\A{_PADDING}(?:[+-](?=nan))?([+-]?(?:{_DECIMAL}|inf(?:inity)?)|nan){_PADDING}\z"
+_NEEDS_NO_CLEANING = r"\A-?\d++\.?\d*+\z"
 _TIMESTAMP = r"\A(?!0000)\d{4}-\d\d?-\d\d? +\d\d?:\d\d?:\d\d?\z"
 
 
@@ -23,7 +24,8 @@ def parse_number(text: Column) -> Column:
 
     Surrounding white space and single underscores between digits are allowed.
     """
-    return F.replace(F.regexp_extract(text, _NUMBER, 1), F.lit("_")).try_cast(DOUBLE)
+    cleaned = F.replace(F.regexp_extract(text, _NUMBER, 1), F.lit("_"))
+    return F.when(text.rlike(_NEEDS_NO_CLEANING), text).otherwise(cleaned).try_cast(DOUBLE)
 
 
 def parse_timestamp(text: Column) -> Column:

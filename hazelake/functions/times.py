@@ -9,6 +9,7 @@ from hazelake.schemas import DATE, INSTANT, LONG
 
 _ORIGIN = datetime(1, 1, 1)
 _EPOCH = datetime(1970, 1, 1)
+_MICROSECOND = timedelta(microseconds=1)
 
 
 def utc_now() -> datetime:
@@ -50,7 +51,9 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def local_time(ts: Column, zone: str) -> Column:
     """The wall-clock time of an instant in ``zone``, with daylight saving."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)
+    # ``convert_timezone`` gives the same, but looks both zones up anew for every row.
+    zoned = F.timestamp_micros(whole_periods(ts - instant(_EPOCH), _MICROSECOND))
+    return to_instant(F.from_utc_timestamp(zoned, zone))
 
 
 def date_key(day: Column) -> Column:

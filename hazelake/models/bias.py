@@ -15,6 +15,9 @@ from hazelake.star import Star
 
 _ZONE_DAY = ["local_date", *CELL]
 
+# A level is four numbers, so this many make a broadcast of some 20 MB.
+_MAX_BROADCAST_LEVELS = 500_000
+
 
 def observations(star: Star, pollutant: str = PM25) -> DataFrame:
     """Each outdoor sensor's mean of ln(1 + value) per zone and local date, as ``observed``."""
@@ -42,10 +45,15 @@ def fit_gains(observed: DataFrame, iterations: int = 10) -> DataFrame:
     residual = F.col("observed") - F.col("level")
     with Scratch(observed.sparkSession) as scratch:
         observed = scratch.stage(observed)
+        few_levels = observed.select(_ZONE_DAY).distinct().count() <= _MAX_BROADCAST_LEVELS
+        if few_levels:
+            # The levels travel to the observations, which are then shuffled once for all iterations.
+            observed = observed.repartition("sensor_id")
         biased = observed.withColumn("bias", F.lit(0.0))
         for _ in range(iterations):
             level = F.avg(F.col("observed") - F.col("bias")).alias("level")
-            levelled = observed.join(biased.groupBy(_ZONE_DAY).agg(level), _ZONE_DAY)
+            levels = biased.groupBy(_ZONE_DAY).agg(level)
+            levelled = observed.join(F.broadcast(levels) if few_levels else levels, _ZONE_DAY)
             bias = F.sum(residual).over(of_sensor) / (F.count("*").over(of_sensor) + 1)
             biased = levelled.withColumn("bias", bias)
         gain = F.exp(F.sum(residual) / (F.count("*") + 1)).alias("gain")

@@ -98,8 +98,8 @@ def _own_rejects(quarantine: DataFrame) -> DataFrame:
     own_fault = (
         rules.value_problem().isNotNull()
         | rules.position_problem().isNotNull()
-        | rules.failed_rule("completeness")
-        | rules.failed_rule("consistency")
+        | rules.rejected_by("completeness")
+        | rules.rejected_by("consistency")
     )
     return (
         quarantine.where(own_fault & F.col("sensor_id").isNotNull())

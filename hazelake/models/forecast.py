@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hazelake.analytics import totals
 from hazelake.config import HOUR, LOCAL_TIMEZONE, PM25
-from hazelake.functions.arithmetic import log_level
+from hazelake.functions.arithmetic import log_level, trailing_sum
 from hazelake.functions.times import instant, local_time, time_slot
 from hazelake.models.training import RIDGE_PENALTY, feature_vector, formula
 from hazelake.sources.scratch import checkpoint
@@ -48,9 +48,9 @@ def hourly_features(star: Star, timezone: str = LOCAL_TIMEZONE) -> DataFrame:
     )
     network = hours.groupBy("hour_start").agg(F.avg("log_previous").alias("log_network"))
     in_order = Window.partitionBy("location_id").orderBy("hour_number")
-    offset = F.col("log_previous") - F.col("log_network")
+    offset, one = F.col("log_previous") - F.col("log_network"), F.lit(1)
     offsets = {
-        f"offset_{span}h": F.avg(offset).over(in_order.rangeBetween(1 - span, 0))
+        f"offset_{span}h": trailing_sum(offset, in_order, span) / trailing_sum(one, in_order, span)
         for span in _OFFSET_HOURS
     }
     actual = F.first("previous").over(in_order.rangeBetween(1, 1))

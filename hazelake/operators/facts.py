@@ -10,7 +10,7 @@ from hazelake import schemas
 from hazelake.config import LOADED
 from hazelake.functions.arithmetic import to_amount
 from hazelake.operators.rules import ROW_KEY
-from hazelake.operators.selection import DELIVERY_ORDER, first_per_key, known_keys, tally
+from hazelake.operators.selection import DELIVERY_ORDER, first_per_key, known_ids, tally
 from hazelake.star import Star
 
 DIMENSION_KEYS = ("date_key", "sensor_key", "location_key", "pollutant_key")
@@ -46,14 +46,19 @@ def unloadable_runs(measurements: DataFrame, dim_pollutant: DataFrame) -> DataFr
     )
 
 
-def new_measurements(measurements: DataFrame, fact_measurement: DataFrame) -> DataFrame:
-    """The first delivery of each id that is not a fact yet, with the columns that a fact needs.
+def first_deliveries(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """The first delivery of each ``measurement_id`` that the history lacks.
 
     The id alone decides: a revised value is ignored, and the same grain under a new id is new.
     """
-    first = first_per_key(measurements.select(*_FACT_INPUTS, *DELIVERY_ORDER), ["measurement_id"])
-    loaded = known_keys(measurements, fact_measurement, ["measurement_id"])
-    return first.join(loaded, "measurement_id", "left_anti").select(*_FACT_INPUTS, "run_id")
+    known = known_ids(rows, history, "measurement_id")
+    return first_per_key(rows, ["measurement_id"]).join(known, "measurement_id", "left_anti")
+
+
+def new_measurements(measurements: DataFrame, fact_measurement: DataFrame) -> DataFrame:
+    """The measurements that a load inserts, with only the columns that a fact needs."""
+    deliveries = measurements.select(*_FACT_INPUTS, *DELIVERY_ORDER)
+    return first_deliveries(deliveries, fact_measurement).select(*_FACT_INPUTS, "run_id")
 
 
 def with_dimension_keys(measurements: DataFrame, star: Star) -> DataFrame:
@@ -97,7 +102,7 @@ def load_counts(measurements: DataFrame, inserted: DataFrame, **brought: DataFra
 
 def preview_load(measurements: DataFrame, star: Star) -> DataFrame:
     """A dry run: each measurement's stored keys, and whether its id is a fact already."""
-    loaded = known_keys(measurements, star.fact_measurement, ["measurement_id"])
+    loaded = known_ids(measurements, star.fact_measurement, "measurement_id")
     all_keys = reduce(and_, (F.col(key).isNotNull() for key in DIMENSION_KEYS))
     return (
         with_dimension_keys(measurements, star)

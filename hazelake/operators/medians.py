@@ -10,7 +10,7 @@ _BINS_PER_LOG_UNIT = 256
 
 
 def exact_medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Per key: ``n_values``, ``value_sum`` and ``median``. Keys and values must not be null.
+    """Per key: ``n_values``, ``value_sum`` and ``median``. Values must not be null.
 
     Spark's ``median`` holds a group's values in one task's memory. Here a coarse histogram finds
     the one or two bins that hold the middle of each group, and only their values are ranked.
@@ -35,10 +35,13 @@ def exact_medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
         )
         .where(holds_middle)
         .drop("count")
+        .withColumnsRenamed({name: f"middle_{name}" for name in (*key, "bin")})
     )
+    # A null-safe join adds no filters, so both uses of the frequencies share one scan and shuffle.
+    same_bin = [F.col(name).eqNullSafe(F.col(f"middle_{name}")) for name in (*key, "bin")]
     in_bin = Window.partitionBy(*key, "bin").orderBy(value)
     return (
-        frequencies.join(middle_bins, [*key, "bin"])
+        frequencies.join(middle_bins, same_bin)
         .withColumn("before", F.col("before") + F.sum(count).over(in_bin) - count)
         .where(holds_middle)
         .groupBy(*key)

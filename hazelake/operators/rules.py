@@ -5,7 +5,9 @@ look at one row. Consistency and uniqueness compare rows; they first reduce each
 and join back only the few groups at fault, so a group of any size is never sorted in one task.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ ROW_KEY = ("run_id", "record_pos", "value_pos")
 # What a measurement must have, besides its raw value.
 REQUIRED_FIELDS = ("measurement_id", "sensor_id", "location_id", "ts_utc", "latitude", "longitude")
 
+VERDICT = ("is_valid", *(f"fails_{rule}" for rule in RULES))
+
 _ID = ["run_id", "measurement_id"]
 _INSTANT = ["run_id", "sensor_id", "ts_utc"]
 
@@ -28,54 +32,49 @@ _INSTANT = ["run_id", "sensor_id", "ts_utc"]
 def validate(
     measurements: DataFrame, runs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """The measurements of ``runs`` with ``run_date``, ``as_of`` and ``reject_reasons``.
+    """The measurements of ``runs`` with ``run_date``, ``as_of`` and the verdict of the rules.
 
-    The reasons are the failed rules, joined by commas, and null for a valid measurement.
+    The verdict is a flag ``fails_<rule>`` per rule, ``is_valid``, and ``reject_reasons``: the failed
+    rules joined by commas, or null.
     """
-    rows = with_run_clock(_with_group_faults(measurements), runs)
     timing = time_problem(thresholds)
     failures = {
-        "completeness": missing_fields().isNotNull(),
+        "completeness": _any(_lacking_fields().values()),
         "accuracy": value_problem(thresholds).isNotNull() | position_problem().isNotNull(),
         "consistency": (timing == "future") | F.col("in_inverted_pair"),
         "freshness": timing == "stale",
         "uniqueness": F.col("repeats_id_at").isNotNull() | F.col("repeats_grain_at").isNotNull(),
     }
-    reasons = _names_where({rule: failures[rule] for rule in RULES})
-    return rows.select(*schemas.MEASUREMENT.names, reasons.alias("reject_reasons"))
+    flagged = with_run_clock(_with_group_faults(measurements), runs).select(
+        *schemas.MEASUREMENT.names,
+        *(failures[rule].eqNullSafe(True).alias(f"fails_{rule}") for rule in RULES),
+    )
+    flags = {rule: F.col(f"fails_{rule}") for rule in RULES}
+    return flagged.withColumns(
+        {"is_valid": ~_any(flags.values()), "reject_reasons": _names_where(flags)}
+    )
 
 
 def valid(checked: DataFrame) -> DataFrame:
     """The validated measurements that fail no rule, in the form of silver."""
-    return checked.where(F.col("reject_reasons").isNull()).drop("reject_reasons")
+    return checked.where("is_valid").drop(*VERDICT, "reject_reasons")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
     """The validated measurements that fail a rule, in the form of the quarantine."""
-    return checked.where(F.col("reject_reasons").isNotNull())
+    return checked.where("NOT is_valid").drop(*VERDICT)
 
 
-def failed_rule(rule: str) -> Column:
-    """Whether a row's ``reject_reasons`` name a rule; null for a valid row."""
+def rejected_by(rule: str) -> Column:
+    """Whether the ``reject_reasons`` of a quarantined row name a rule."""
     return F.find_in_set(F.lit(rule), F.col("reject_reasons")) > 0
 
 
-def failures_per_rule() -> list[Column]:
-    """Aggregates that count the rows failing each rule, as ``n_<rule>``."""
-    return [F.count_if(failed_rule(rule)).alias(f"n_{rule}") for rule in RULES]
-
-
 def with_run_clock(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Add each row's ``run_date`` and ``as_of``. Rows of unknown runs drop out."""
     return rows.join(runs.select("run_id", "run_date", "as_of"), "run_id")
 
 
-def missing_fields() -> Column:
-    """The required fields that a row lacks, joined by commas; null if it is complete."""
-    lacking = {name: F.col(name).isNull() for name in REQUIRED_FIELDS}
-    return _names_where({**lacking, "raw_value": is_blank(F.col("raw_value"))})
-
-
 def plausible_value(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
     """Whether a row's ``value`` is a concentration that a working sensor can report."""
     return F.col("value").between(0, thresholds.max_value)
@@ -106,9 +105,10 @@ def time_problem(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
 
 
 def incomplete(measurements: DataFrame) -> DataFrame:
-    """The measurements that lack a required field, with ``missing_fields``."""
-    findings = measurements.select(*ROW_KEY, missing_fields().alias("missing_fields"))
-    return findings.dropna(subset=["missing_fields"])
+    """The measurements that lack a required field, with their ``missing_fields``."""
+    lacking = _lacking_fields()
+    missing_fields = _names_where(lacking).alias("missing_fields")
+    return measurements.where(_any(lacking.values())).select(*ROW_KEY, missing_fields)
 
 
 def inaccurate(measurements: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -223,6 +223,11 @@ def _summarise_instants(measurements: DataFrame) -> DataFrame:
     )
 
 
+def _lacking_fields() -> dict[str, Column]:
+    lacking = {name: F.col(name).isNull() for name in REQUIRED_FIELDS}
+    return {**lacking, "raw_value": is_blank(F.col("raw_value"))}
+
+
 def _is(pollutant_code: str) -> Column:
     return F.col("pollutant_code") == pollutant_code
 
@@ -240,7 +245,11 @@ def _value_pos(place: Column) -> Column:
     return place.bitwiseAND(0xFFFFFFFF).cast(schemas.INT)
 
 
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
 def _names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, joined by commas; null if there is none."""
     names = F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
-    return F.nullif(names, F.lit(""))
+    return F.when(_any(conditions.values()), names)

@@ -1,4 +1,4 @@
-"""Exports for readers outside the lake. Each has its own sub-folder, and replaces the last one."""
+"""Exports for readers outside the lake. Each kind has its own sub-folder."""
 
 from datetime import date
 
@@ -38,7 +38,7 @@ _EXTRACT_FOLDER = "star_extract"
 
 
 def export_map_layer(star: Star, scope: Scope, exports: str) -> None:
-    """Write the map's points as JSON, one object per line."""
+    """Write the map's points as JSON, one object per line, in place of the last export."""
     map_layer(star, scope).write.json(f"{exports}/{_MAP_LAYER_FOLDER}", mode="overwrite")
 
 
@@ -48,12 +48,16 @@ def read_map_layer(spark: SparkSession, exports: str) -> DataFrame:
 
 
 def export_extract(star: Star, today: date, exports: str, days: int = CALENDAR_DAYS) -> None:
-    """Write the facts of the last calendar days with all their attributes, by local date."""
+    """Write the facts of the last calendar days with all their attributes, by local date.
+
+    Each day's extract has its own folder, and an existing one is never overwritten.
+    """
     flat = star.from_date(today - (days - 1) * DAY).flattened()
     extract = flat.withColumnRenamed("label", "pollutant").select(EXTRACT.names)
-    extract.write.parquet(f"{exports}/{_EXTRACT_FOLDER}", mode="overwrite", partitionBy="local_date")
+    extract.write.parquet(f"{exports}/{_EXTRACT_FOLDER}/{today}", partitionBy="local_date")
 
 
-def read_extract(spark: SparkSession, exports: str) -> DataFrame:
-    """The exported extract."""
-    return spark.read.schema(EXTRACT).parquet(f"{exports}/{_EXTRACT_FOLDER}").select(EXTRACT.names)
+def read_extract(spark: SparkSession, today: date, exports: str) -> DataFrame:
+    """The extract that was exported for a day."""
+    extract = spark.read.schema(EXTRACT).parquet(f"{exports}/{_EXTRACT_FOLDER}/{today}")
+    return extract.select(EXTRACT.names)

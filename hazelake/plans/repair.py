@@ -11,7 +11,7 @@ from hazelake import schemas
 from hazelake.analytics.audits import CONSTRAINTS, dangling_keys
 from hazelake.config import DEFAULT_THRESHOLDS, Thresholds
 from hazelake.operators import rules
-from hazelake.operators.selection import first_per_key, known_keys
+from hazelake.operators.selection import first_per_key, known_ids
 from hazelake.session import concurrently
 from hazelake.sources.lake import fact_table
 from hazelake.sources.scratch import Scratch
@@ -54,7 +54,7 @@ def repair_facts(star: Star, quality_log: DataFrame, folder: str) -> Repair:
         cleared = judged.where(F.col("reason").isNull()).select(flagged.columns)
         concurrently(
             star.spark,
-            lambda: kept.append(flagged.where(~suspect).unionByName(cleared)),
+            lambda: kept.append(flagged.where(~suspect).unionByName(cleared), rebalance=False),
             lambda: removed.append(judged.dropna(subset=["reason"])),
         )
     return Repair(kept.read(), removed.read())
@@ -80,7 +80,7 @@ def release_quarantine(
         & rules.plausible_value(thresholds)
         & rules.position_problem().isNull()
     )
-    loaded = known_keys(sound, fact_measurement, ["measurement_id"])
+    loaded = known_ids(sound, fact_measurement, "measurement_id")
     first = first_per_key(sound, ["measurement_id"])
     released.append(first.join(loaded, "measurement_id", "left_anti"))
     remaining.append(quarantine.join(released.read(), list(rules.ROW_KEY), "left_anti"))

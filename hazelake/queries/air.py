@@ -56,7 +56,7 @@ def star_extract(spark: SparkSession, data_dir: str, scope: Scope = DASHBOARD) -
     """Publish all facts of the last seven calendar days as one flat table, and read it back."""
     exports = new_folder(spark, "exports")
     publish.export_extract(Snapshot(spark, data_dir).star(), scope.today, exports)
-    return publish.read_extract(spark, exports)
+    return publish.read_extract(spark, scope.today, exports)
 
 
 def kpi_history(spark: SparkSession, data_dir: str, scope: Scope = DASHBOARD) -> DataFrame:

@@ -11,7 +11,7 @@ from hazelake.operators import decoding, gate, rules
 from hazelake.operators.decoding import decode, with_run_date
 from hazelake.operators.normalize import normalize
 from hazelake.plans import ingest
-from hazelake.plans.load import build_star
+from hazelake.plans.load import build_star, reload_silver
 from hazelake.queries import rehearsal
 from hazelake.queries.quality import checked_feed
 from hazelake.queries.rehearsal import BACKLOG_END, LOGGED_AT
@@ -63,6 +63,17 @@ def replay_bronze(
     )
 
 
+def replay_silver(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Ingest, then load the star again from silver. Per loaded run: 0 inserted, all ignored."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = rehearsal.working_copy(snapshot)
+    runs, readings = with_run_date(snapshot.read("feed_runs")), snapshot.read("feed_readings")
+    ingest.ingest_readings(lake, runs, readings, thresholds, LOGGED_AT)
+    return reload_silver(lake).select("run_id", "status", "n_inserted", "n_ignored")
+
+
 def rerun_after_quality_alert(
     spark: SparkSession,
     data_dir: str,
@@ -96,6 +107,11 @@ def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoding.describe_readings(decoding.explode_readings(decoded))
 
 
+def feed_scan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per waiting response: whether it can be read, is empty or has failed, and its readings."""
+    return decoding.scan_outcomes(decode(Snapshot(spark, data_dir).read("feed_payloads")))
+
+
 def bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the readable responses twice. Per archived run: the size and digest of its text."""
     snapshot = Snapshot(spark, data_dir)

@@ -3,13 +3,13 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazelake.analytics import feed
 from hazelake.config import DEFAULT_THRESHOLDS, Thresholds
 from hazelake.operators import facts, gate, rules
 from hazelake.operators.decoding import with_run_date
 from hazelake.operators.normalize import normalize
+from hazelake.operators.selection import DELIVERY_ORDER
 from hazelake.plans.repair import release_quarantine
 from hazelake.queries.rehearsal import LOGGED_AT, working_copy
 from hazelake.sources.scratch import Scratch, new_folder
@@ -27,8 +27,7 @@ def validate_measurements(
 ) -> DataFrame:
     """Every measurement with whether it is valid, and else the rules that it fails."""
     checked, _ = checked_feed(Snapshot(spark, data_dir), thresholds)
-    is_valid = F.col("reject_reasons").isNull().alias("is_valid")
-    return checked.select(*rules.ROW_KEY, "measurement_id", is_valid, "reject_reasons")
+    return checked.select(*rules.ROW_KEY, "measurement_id", "is_valid", "reject_reasons")
 
 
 def rule_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +68,14 @@ def quality_report(
     return report.select("run_id", "n_total", "n_valid", "n_rejected", "pass_rate", "passed")
 
 
+def quality_rule_report(
+    spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Per run and rule: how many measurements were checked and how many fail, without logging."""
+    per_rule = gate.rule_report(_report(Snapshot(spark, data_dir), thresholds))
+    return per_rule.select("run_id", "rule", "n_checked", "n_rejected", "pass_rate")
+
+
 def quality_alerts(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
@@ -102,10 +109,10 @@ def ingestion_log_upsert(
     log = working_copy(snapshot, ["ingestion_log"]).ingestion_log
     checked, runs = checked_feed(snapshot, thresholds)
     with Scratch(spark) as scratch:
-        checked = scratch.stage(checked)
+        checked = scratch.stage(checked.select("measurement_id", *DELIVERY_ORDER, *rules.VERDICT))
         report = scratch.stage(gate.run_report(checked, runs, thresholds))
         admitted = gate.admitted(checked, report)
-        inserted = facts.new_measurements(admitted, snapshot.read("fact_measurement"))
+        inserted = facts.first_deliveries(admitted, snapshot.read("fact_measurement"))
         outcomes = scratch.stage(gate.run_outcomes(report, facts.load_counts(admitted, inserted)))
         log.upsert(gate.ingestion_log_entries(outcomes, logged_at))
     return log.read()

@@ -1,19 +1,13 @@
--- uses: quality_report
-WITH results AS (
-    SELECT
-        run_id, rule, job_id, n_total, pass_rate AS overall,
-        (SELECT count(*) FROM failures f WHERE f.run_id = runs.run_id AND f.rule = rules.rule) AS failed
-    FROM quality_report JOIN runs USING (run_id), rules
-)
+-- uses: quality_rule_report
 SELECT
     run_id, rule,
-    coalesce(stored.job_id, results.job_id) AS job_id,
-    n_total AS n_checked,
-    failed AS n_rejected,
-    if(n_total = 0, 0, printf('%.2f', 100.0::DOUBLE * (n_total - failed) / n_total)::DOUBLE)
-        AS pass_rate,
-    json_object('overall_pass_rate', overall)::VARCHAR AS details,
+    coalesce(stored.job_id, runs.job_id) AS job_id,
+    latest.n_checked, latest.n_rejected, latest.pass_rate,
+    json_object('overall_pass_rate', overall.pass_rate)::VARCHAR AS details,
     coalesce(created_at, TIMESTAMP '2026-10-28') AS created_at
-FROM results LEFT JOIN quality_log stored USING (run_id, rule)
+FROM quality_rule_report latest
+JOIN quality_report overall USING (run_id)
+JOIN runs USING (run_id)
+LEFT JOIN quality_log stored USING (run_id, rule)
 UNION ALL
-SELECT * FROM quality_log ANTI JOIN results USING (run_id, rule)
+SELECT * FROM quality_log ANTI JOIN quality_rule_report USING (run_id, rule)

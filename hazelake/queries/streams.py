@@ -1,69 +1,62 @@
-"""The live tables after a whole table has arrived as files, with a stop and a restart half-way."""
+"""The live tables as they stand once a whole table has arrived as a stream."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazelake.queries.rehearsal import halves
+from hazelake.sources.folders import parquet_stream
 from hazelake.sources.scratch import new_folder
 from hazelake.sources.snapshot import Snapshot
 from hazelake.streaming.dedupe import NewMeasurements
 from hazelake.streaming.live_table import LiveTable
 from hazelake.streaming.means import HourlyMeans, SlidingZoneMeans
 from hazelake.streaming.monitors import ExceedanceAlerts, FeedLateness, SensorBoard
-from hazelake.streaming.runner import parquet_stream
+
+_FILES_PER_BATCH = 10_000
 
 
 def stream_hourly_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means per location and pollutant, with redelivered measurements counted once."""
     means = HourlyMeans(spark, new_folder(spark, "live"))
-    return _deliver(means, *_silver_halves(spark, data_dir))
+    return _follow_with_restart(means, Snapshot(spark, data_dir).read("silver_measurements"))
 
 
 def stream_sensor_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of every sensor's latest PM2.5 value, place and air band."""
     board = SensorBoard(spark, new_folder(spark, "live"))
-    return _deliver(board, *_silver_halves(spark, data_dir))
+    return _follow_with_restart(board, Snapshot(spark, data_dir).read("silver_measurements"))
+
+
+def stream_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each measurement that is not a fact yet, passed on exactly once."""
+    snapshot = Snapshot(spark, data_dir)
+    passed_on = NewMeasurements(spark, new_folder(spark, "live"), snapshot.read("fact_measurement"))
+    return _follow_with_restart(passed_on, snapshot.read("silver_measurements"))
 
 
 def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per outdoor location and spell of PM2.5 above the guideline."""
     alerts = ExceedanceAlerts(spark, new_folder(spark, "live"))
-    return _deliver(alerts, *_silver_halves(spark, data_dir))
-
-
-def stream_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each measurement that is not a fact yet, passed on exactly once."""
-    facts = Snapshot(spark, data_dir).read("fact_measurement")
-    passed_on = NewMeasurements(spark, new_folder(spark, "live"), facts)
-    return _deliver(passed_on, *_silver_halves(spark, data_dir))
+    return alerts.catch_up(Snapshot(spark, data_dir).stream("silver_measurements", _FILES_PER_BATCH))
 
 
 def stream_sliding_zone_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24-hour PM2.5 mean per zone, sliding by the hour."""
-    star = Snapshot(spark, data_dir).star()
-    means = SlidingZoneMeans(spark, new_folder(spark, "live"), star)
-    return _deliver(means, *halves(star.fact_measurement, "ts_utc"))
+    snapshot = Snapshot(spark, data_dir)
+    means = SlidingZoneMeans(spark, new_folder(spark, "live"), snapshot.star)
+    return means.catch_up(snapshot.stream("fact_measurement", _FILES_PER_BATCH))
 
 
 def stream_feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many raw readings were on time, late, stale, in the future or undated."""
     snapshot = Snapshot(spark, data_dir)
-    runs, readings = snapshot.read("feed_runs"), snapshot.read("feed_readings")
-    earlier_runs, _ = halves(runs, "as_of")
-    return _deliver(
-        FeedLateness(spark, new_folder(spark, "live"), runs),
-        readings.join(earlier_runs, "run_id", "left_semi"),
-        readings.join(earlier_runs, "run_id", "left_anti"),
-    )
-
-
-def _silver_halves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return halves(Snapshot(spark, data_dir).read("silver_measurements"), "as_of")
+    lateness = FeedLateness(spark, new_folder(spark, "live"), snapshot.read("feed_runs"))
+    return lateness.catch_up(snapshot.stream("feed_readings", _FILES_PER_BATCH))
 
 
-def _deliver(table: LiveTable, *deliveries: DataFrame) -> DataFrame:
-    """Write each delivery as files, and after each start the stream anew from its saved progress."""
+def _follow_with_restart(table: LiveTable, silver: DataFrame) -> DataFrame:
+    """Deliver the earlier runs, stop, deliver the later ones and resume from saved progress."""
     inbox = new_folder(table.spark, "inbox")
-    for rows in deliveries:
-        rows.write.parquet(inbox, mode="append")
-        table.follow(parquet_stream(table.spark, inbox, rows.schema)).awaitTermination()
+    for delivery in halves(silver, "as_of"):
+        delivery.write.parquet(inbox, mode="append")
+        table.catch_up(parquet_stream(table.spark, inbox, silver.schema, _FILES_PER_BATCH))
     return table.read()

@@ -8,6 +8,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Results do not depend on these settings; they only make the jobs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -16,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream that runs for months must not pile up the checkpoints of its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One ingestion generates more classes than the default 100, which each batch would recompile.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
@@ -46,9 +50,19 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle before any coalescing."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions for a shuffle that is not coalesced by its size afterwards.
+
+    This is the session's setting. Only Spark's default of 200 is too much for a single machine.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_local(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -9,6 +9,7 @@ from hazelake import schemas
 from hazelake.functions.filing import bronze_partitions, run_folder
 from hazelake.operators.selection import last_per_key
 from hazelake.session import shuffle_width
+from hazelake.sources.folders import listing_in_bulk
 from hazelake.sources.table import Table, no_rows, replacing_partitions
 
 _FILES = schemas.struct(value=schemas.STRING, run_date=schemas.DATE, run=schemas.STRING)
@@ -49,7 +50,8 @@ class Bronze:
         if not self._register.exists():
             return no_rows(self._spark, _RESPONSES)
         runs = self.filings()
-        files = self._spark.read.schema(_FILES).text(self._responses_path, wholetext=True)
+        with listing_in_bulk(self._spark):
+            files = self._spark.read.schema(_FILES).text(self._responses_path, wholetext=True)
         if run_ids is not None:
             wanted = [F.lit(run_id) for run_id in run_ids]
             runs = runs.where(F.col("run_id").isin(wanted))

@@ -1,8 +1,18 @@
 """Folders on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
+
+from hazelake.session import session_settings, shuffle_width
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = Lock()
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -15,3 +25,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = resolve(spark, path)
     return file_system.exists(location)
+
+
+@contextmanager
+def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task lists many folders. By default each run's folder gets its own."""
+    with _listing_lock, session_settings(spark, {_LISTING_TASKS: str(shuffle_width(spark))}):
+        yield
+
+
+def stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    """A reader of arriving files, oldest first, that takes at most ``max_files`` per batch."""
+    reader = spark.readStream
+    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+
+
+def parquet_stream(
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
+) -> DataFrame:
+    """A Parquet file, or the files arriving below a folder, as a stream."""
+    file_system, location = resolve(spark, path)
+    if file_system.isFile(location):
+        # A stream needs a folder or a pattern; this pattern has the file as its only choice.
+        path = f"{location.getParent().toString()}/{{{location.getName()}}}"
+    return stream_reader(spark, max_files).schema(schema).parquet(path)

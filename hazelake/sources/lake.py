@@ -76,7 +76,11 @@ class Lake:
         )
 
     def read(self, name: str) -> DataFrame:
-        """A table of the star or a log, by name."""
+        """A table by the name that it has in a snapshot."""
+        if name == "silver_measurements":
+            return self.silver.read()
+        if name == "quarantined_measurements":
+            return self.quarantine.read()
         return self._table(name).read()
 
     def star(self) -> Star:
@@ -96,8 +100,8 @@ class Lake:
             self.dim_pollutant.append(missing)
 
     def import_tables(self, snapshot: Snapshot, names: Iterable[str]) -> None:
-        """Append all rows of some of a snapshot's tables, as they are."""
-        steps = [partial(self._table(name).append, snapshot.read(name)) for name in names]
+        """Copy some of a snapshot's tables in as they are. A table that has rows is left alone."""
+        steps = [partial(self._table(name).import_rows, snapshot.read(name)) for name in names]
         concurrently(self.spark, *steps)
 
     def register_views(self, prefix: str = "") -> None:

@@ -16,6 +16,7 @@ from hazelake import schemas
 from hazelake.functions.times import to_instant
 from hazelake.operators.selection import last_per_key
 from hazelake.session import shuffle_width
+from hazelake.sources.folders import stream_reader
 
 DEFAULT_JOB_ID = "air_ingest"
 
@@ -36,9 +37,7 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The landed files as a stream, oldest first. Pass each batch to :func:`open_files`."""
-    reader = spark.readStream
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = stream_reader(spark, max_files)
     return _describe(reader.text(folder, wholetext=True, recursiveFileLookup=True))
 
 

@@ -47,9 +47,9 @@ class RunLog:
         """All entries."""
         return self._table.read().drop(_FILED_ON)
 
-    def append(self, entries: DataFrame) -> None:
-        """Add entries as they are, such as the history of another system."""
-        self._table.append(self._filed(entries))
+    def import_rows(self, entries: DataFrame) -> None:
+        """Copy a history in as it is, unless the log has entries."""
+        self._table.import_rows(self._filed(entries))
 
     def upsert(self, entries: DataFrame) -> None:
         """Add entries, or update the stored ones with the same key."""

@@ -45,11 +45,18 @@ class RunTable:
             paths = [f"{self.path}/year={d.year}/month={d.month}/day={d.day}" for d in run_dates]
         paths = [path for path in set(paths) if folders.exists(self.spark, path)]
         reader = self.spark.read.schema(self._filed_schema).option("basePath", self.path)
-        rows = reader.parquet(*paths) if paths else no_rows(self.spark, self._filed_schema)
+        with folders.listing_in_bulk(self.spark):
+            rows = reader.parquet(*paths) if paths else no_rows(self.spark, self._filed_schema)
         if run_ids is not None:
             rows = rows.where(F.col("run").isin([run_folder(F.lit(run_id)) for run_id in run_ids]))
         return _without_blanks(rows)
 
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The rows of runs as they are written. A rerun delivers its rows again."""
+        reader = folders.stream_reader(self.spark, max_files).schema(self._filed_schema)
+        # A file that is gone by the time it is read has been replaced, and its successor follows.
+        return _without_blanks(reader.option("ignoreMissingFiles", True).parquet(self.path))
+
     def replace(self, runs: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``runs``, which have ``run_id`` and ``run_date``.
 

@@ -5,6 +5,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazelake.session import is_local
 from hazelake.sources import folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="hazelake-"))
     return context.getCheckpointDir()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hazelake import schemas
+from hazelake.sources.folders import parquet_stream
 from hazelake.star import Star
 
 _SCHEMAS = {**schemas.STAR_TABLES, **schemas.LOG_TABLES, **schemas.BACKLOG_TABLES}
@@ -19,8 +20,15 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """One table, with its declared schema."""
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(self._path(name))
+
+    def stream(self, name: str, max_files: int | None = None) -> DataFrame:
+        """One table as a stream, at most ``max_files`` of its files in each batch."""
+        return parquet_stream(self.spark, self._path(name), _SCHEMAS[name], max_files)
 
     def star(self) -> Star:
         """The fact table and its dimensions."""
         return Star(**{name: self.read(name) for name in schemas.STAR_TABLES})
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

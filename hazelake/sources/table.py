@@ -47,7 +47,12 @@ class Table:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self.append(no_rows(self.spark, self.schema))
+            self.append(no_rows(self.spark, self.schema), rebalance=False)
+
+    def import_rows(self, rows: DataFrame) -> None:
+        """Copy a history in, unless the table has rows: importing twice does not double it."""
+        if not self.exists() or self.read_own().isEmpty():
+            self.append(rows, rebalance=False)
 
     def read(self) -> DataFrame:
         """The rows that the table holds now. An absent table is empty."""
@@ -60,9 +65,15 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._laid_out(rows).write.partitionBy(*self._partitions).mode("append").parquet(self.path)
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The rows written to this table's folder, as they are appended."""
+        rows = folders.parquet_stream(self.spark, self.path, self.schema, max_files)
+        return rows.select(self.schema.names)
+
+    def append(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows. A bulk copy of well-sized files needs no ``rebalance``, which is a shuffle."""
+        writer = self._laid_out(rows, rebalance).write.partitionBy(*self._partitions)
+        writer.parquet(self.path, mode="append")
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite only the partitions that ``rows`` fall into.
@@ -90,7 +101,9 @@ class Table:
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        rows = rows.select(self._typed_columns).hint("rebalance", *self._partitions)
+    def _laid_out(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        rows = rows.select(self._typed_columns)
+        if rebalance:
+            # This gives a small partition one file and spreads a hot one over many tasks.
+            rows = rows.hint("rebalance", *self._partitions)
         return rows.sortWithinPartitions(*self._partitions, *self.sort_by) if self.sort_by else rows

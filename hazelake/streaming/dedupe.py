@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazelake import schemas
-from hazelake.operators.facts import new_measurements
+from hazelake.operators.facts import first_deliveries
+from hazelake.operators.selection import DELIVERY_ORDER
 from hazelake.sources.table import Table
 from hazelake.streaming.live_table import LiveTable
 
@@ -34,4 +35,5 @@ class NewMeasurements(LiveTable):
 
     def _write(self, updates: DataFrame, batch_number: int) -> None:
         seen = self._loaded_ids.union(self.read().select("measurement_id"))
-        self._passed_on.append(new_measurements(updates, seen))
+        deliveries = updates.select(*dict.fromkeys([*_PASSED_ON.names, *DELIVERY_ORDER]))
+        self._passed_on.append(first_deliveries(deliveries, seen))

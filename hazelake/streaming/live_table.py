@@ -27,6 +27,11 @@ class LiveTable(ABC):
         """Start or resume. Without ``every``, catch up with the stream and then end."""
         return runner.start(self._updates(stream), self._write, f"{self.folder}/progress", every)
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process all that has arrived, wait for the end and return the table."""
+        self.follow(stream).awaitTermination()
+        return self.read()
+
     @abstractmethod
     def read(self) -> DataFrame:
         """The table as it stands."""

@@ -1,5 +1,7 @@
 """Live means: per location and hour, and per zone over a sliding day."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,10 +79,12 @@ class SlidingZoneMeans(LiveTable):
     hour first, and only these are added to their 24 periods, so the stream keeps no state.
 
     Args:
-        star: Supplies the dimensions, which stand still.
+        star: Gives the dimensions for each batch, so that new locations count: ``Lake.star``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, star: Star, box: Box = PARIS) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, star: Callable[[], Star], box: Box = PARIS
+    ) -> None:
         super().__init__(spark, folder)
         self._star = star
         self._box = box
@@ -98,7 +102,7 @@ class SlidingZoneMeans(LiveTable):
         return self._means.read().select(*CELL, "window_start", "n_facts", "n_above", "pm25")
 
     def _write(self, updates: DataFrame, batch_number: int) -> None:
-        batch = self._star.with_facts(updates)
+        batch = self._star().with_facts(updates)
         above = (F.col("value_ug_m3") > PM25_GUIDELINE).alias("above")
         hourly = (
             totals.outdoor_totals(batch, [totals.utc_hour(), above], PM25, box=self._box)

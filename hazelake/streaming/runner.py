@@ -1,13 +1,12 @@
-"""What all streams share: the file source, saved progress and the trigger."""
+"""What all streams share: saved progress, the trigger and the state store."""
 
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from hazelake.session import session_settings
+from hazelake.session import SHUFFLE_PARTITIONS, session_settings, shuffle_width
 
 # Late rows always count, so state is kept for long and belongs on disk, not on the heap.
 _STATE_SETTINGS = {
@@ -18,16 +17,6 @@ _STATE_SETTINGS = {
 }
 
 
-def parquet_stream(
-    spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None
-) -> DataFrame:
-    """The Parquet files arriving below a folder, at most ``max_files`` in each batch."""
-    reader = spark.readStream.schema(schema)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
-
-
 def start(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
@@ -48,6 +37,7 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-    unset = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+    defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     with session_settings(spark, unset):
         return writer.foreachBatch(write_batch).start()
