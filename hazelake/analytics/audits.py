@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazelake import schemas
+from hazelake.functions.arithmetic import exact_sum
 from hazelake.operators.facts import GRAIN
+from hazelake.operators.id_sets import possible_repeats, surplus_per_block
+from hazelake.session import concurrently
+from hazelake.sources.scratch import Scratch, checkpoint
 
 
 @dataclass(frozen=True)
@@ -96,23 +100,30 @@ def duplicate_grains(facts: DataFrame) -> DataFrame:
 
 def fact_fingerprint(facts: DataFrame) -> DataFrame:
     """One row of figures that a replayed load must leave as they are."""
-
-    def count_repeated(key: Sequence[str]) -> DataFrame:
-        return facts.groupBy(*key).count().agg(F.count_if(F.col("count") > 1))
-
+    ids, grains = concurrently(
+        facts.sparkSession, lambda: duplicate_ids(facts), lambda: duplicate_grains(facts)
+    )
+    value_sum = F.coalesce(exact_sum(F.col("value_ug_m3")), F.lit(0))
     return facts.agg(
         F.count("*").alias("n_facts"),
-        count_repeated(["measurement_id"]).scalar().alias("n_duplicate_ids"),
-        count_repeated(GRAIN).scalar().alias("n_duplicate_grains"),
-        F.coalesce(F.sum("value_ug_m3"), F.lit(0)).cast(schemas.AMOUNT_SUM).alias("value_sum"),
+        ids.groupBy().count().scalar().alias("n_duplicate_ids"),
+        grains.groupBy().count().scalar().alias("n_duplicate_grains"),
+        value_sum.alias("value_sum"),
     )
 
 
 def _duplicates(facts: DataFrame, key: Sequence[str], varying: str, n_variants: str) -> DataFrame:
-    counts = facts.groupBy(*key).agg(
-        F.count("*").alias("occurrences"), F.count_distinct(varying).alias(n_variants)
-    )
-    return counts.where("occurrences > 1")
+    counts = [F.count("*").alias("occurrences"), F.count_distinct(varying).alias(n_variants)]
+    with Scratch(facts.sparkSession) as scratch:
+        suspects = possible_repeats(facts, key, scratch)
+        return checkpoint(suspects.groupBy(*key).agg(*counts).where("occurrences > 1"))
+
+
+def _surplus_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows whose ``n_surplus`` adds up to the number of rows beyond each key's first."""
+    if rows.schema[key[-1]].dataType == schemas.LONG:
+        return surplus_per_block(rows, key)
+    return rows.groupBy(*key).agg((F.count("*") - 1).alias("n_surplus"))
 
 
 def _violation_counts(name: str, tables: dict[str, DataFrame]) -> Iterator[tuple[str, DataFrame]]:
@@ -121,8 +132,8 @@ def _violation_counts(name: str, tables: dict[str, DataFrame]) -> Iterator[tuple
     nulls = [F.count_if(F.col(column).isNull()).alias(column) for column in constraints.not_null]
     yield "not_null", rows.agg(*nulls)
     for columns in constraints.unique:
-        surplus = F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).alias(",".join(columns))
-        yield "unique", rows.dropna(subset=columns).groupBy(*columns).count().agg(surplus)
+        surplus = F.coalesce(F.sum("n_surplus"), F.lit(0)).alias(",".join(columns))
+        yield "unique", _surplus_rows(rows.dropna(subset=columns), columns).agg(surplus)
     for key, dimension in constraints.foreign_keys.items():
         orphans = F.coalesce(F.sum("count"), F.lit(0)).alias(key)
         yield "foreign_key", dangling_keys(rows, tables[dimension], key).agg(orphans)

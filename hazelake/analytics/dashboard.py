@@ -57,12 +57,14 @@ def hour_day_pivot(star: Star, scope: Scope, today: date | None = None) -> DataF
     """
     today = today or scope.today
     week = star.from_date(today - (CALENDAR_DAYS - 1) * DAY)
-    daily = week.with_dates(totals.scope_totals(week, scope, None, ["date_key", "local_hour"]))
+    cell = ["date_key", "local_hour"]
+    cells = totals.scope_totals(week, scope, None, cell).groupBy(cell).agg(*totals.combined())
+    levels = week.with_dates(cells).withColumn("level", totals.level())
     days = [
-        totals.level_where(F.col("local_date") == today - back * DAY).alias(f"d{back}")
+        F.max(F.when(F.col("local_date") == today - back * DAY, F.col("level"))).alias(f"d{back}")
         for back in range(CALENDAR_DAYS)
     ]
-    return _in_hour_order(daily.groupBy("local_hour").agg(*days))
+    return _in_hour_order(levels.groupBy("local_hour").agg(*days))
 
 
 def hourly_profile(star: Star, scope: Scope) -> DataFrame:
@@ -99,15 +101,15 @@ def air_summary(star: Star, scope: Scope) -> DataFrame:
         "pm25",
         "pct_above_limit",
         "active_sensors",
-        "latest_ts",
+        F.col("last_seen").alias("latest_ts"),
         "best_hour",
         F.lit(PM25_GUIDELINE).alias("who_limit"),
     )
 
 
 def _per_local_hour(star: Star, scope: Scope, since: datetime) -> DataFrame:
-    per_location = totals.scope_totals(star, scope, since, ["local_hour"])
-    return per_location.groupBy("local_hour").agg(*totals.combined())
+    in_scope = totals.scope_totals(star, scope, since, ["local_hour"])
+    return in_scope.groupBy("local_hour").agg(*totals.combined())
 
 
 def _in_hour_order(hours: DataFrame) -> DataFrame:
@@ -124,13 +126,8 @@ def _headline(star: Star, scope: Scope, best_hour_since: datetime) -> DataFrame:
         .groupingSets([["local_hour"], ["active_sensor"]], "local_hour", "active_sensor")
         .agg(*totals.combined())
     )
-    of_last_day = {
-        name: F.when(F.col("active_sensor").isNotNull(), F.col(name))
-        for name in ("n_facts", "n_above", "value_sum", "last_seen")
-    }
     return per_hour_or_sensor.agg(
         totals.cleanest_hour().alias("best_hour"),
         F.count("active_sensor").alias("active_sensors"),
-        F.max(of_last_day.pop("last_seen")).alias("latest_ts"),
-        *(F.sum(column).alias(name) for name, column in of_last_day.items()),
+        *totals.combined(where=F.col("active_sensor").isNotNull()),
     ).withColumns({"pm25": totals.level(), "pct_above_limit": totals.pct_above_limit()})

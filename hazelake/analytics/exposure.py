@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hazelake.analytics import totals
 from hazelake.config import HOUR, PM25, PM25_GUIDELINE, Scope
-from hazelake.functions.arithmetic import exact_mean, mean_above, trailing_sum
-from hazelake.functions.times import time_slot, whole_periods
+from hazelake.functions.arithmetic import exact_mean, trailing_sum
+from hazelake.functions.times import slot_number, whole_periods
+from hazelake.operators.id_sets import id_bitmap, id_block
 from hazelake.operators.medians import exact_medians
 from hazelake.operators.timelines import number_spells
 from hazelake.schemas import INT
@@ -22,9 +23,11 @@ _PERCENTILE_ACCURACY = 1000
 
 def exceedance_share(star: Star) -> DataFrame:
     """Per pollutant and local date: the share of facts above the guideline, and active sensors."""
-    per_sensor = totals.outdoor_totals(star, ["pollutant_code", "date_key", "sensor_key"])
+    sensor_day = ["pollutant_code", "date_key", "sensor_key"]
+    outdoor = totals.partial_totals(star.facts(), star.outdoor_locations(), sensor_day)
+    per_sensor = outdoor.groupBy(sensor_day).agg(*totals.combined())
     daily = star.with_dates(per_sensor).groupBy("pollutant_code", "local_date")
-    return daily.agg(*totals.combined(), F.count_distinct("sensor_key").alias("sensors")).select(
+    return daily.agg(*totals.combined(), F.count("*").alias("sensors")).select(
         "pollutant_code",
         "local_date",
         "n_facts",
@@ -41,11 +44,12 @@ def daily_limit_compliance(star: Star) -> DataFrame:
     """
     day = ["pollutant_code", "who_24h_limit", "date_key"]
     daily = (
-        totals.outdoor_totals(star, [*day, "local_hour"])
+        totals.partial_totals(star.facts(), star.outdoor_locations(), [*day, "local_hour"])
+        .groupBy("location_id", *day, id_block("local_hour"))
+        .agg(*totals.combined(), F.bit_count(id_bitmap("local_hour")).alias("n_hours"))
         .groupBy("location_id", *day)
-        .agg(*totals.combined(), F.count("*").cast(INT).alias("n_hours"))
+        .agg(*totals.combined(), F.sum("n_hours").cast(INT).alias("n_hours"))
     )
-    above = mean_above(F.col("value_sum"), F.col("n_facts"), F.col("who_24h_limit"))
     return star.with_dates(daily).select(
         "location_id",
         "pollutant_code",
@@ -54,22 +58,21 @@ def daily_limit_compliance(star: Star) -> DataFrame:
         "n_hours",
         totals.mean().alias("mean_value"),
         F.col("value_max").alias("max_value"),
-        above.alias("above_limit"),
+        totals.mean_above(F.col("who_24h_limit")).alias("above_limit"),
     )
 
 
 def rolling_24h_means(star: Star, pollutant: str = PM25) -> DataFrame:
-    """Per location and hour with facts: the hour's mean, and that of the 24 hours ending with it."""
+    """Per location and hour with facts: its mean, and that of the 24 hours ending with it."""
     in_order = Window.partitionBy("location_id").orderBy("hour_number")
-    value_sum = trailing_sum(F.col("value_sum"), in_order, HOURS_PER_DAY)
-    n_facts = trailing_sum(F.col("n_facts"), in_order, HOURS_PER_DAY)
+    day = {name: trailing_sum(F.col(name), in_order, HOURS_PER_DAY) for name in totals.SUMS}
     hours = totals.hourly_totals(star, pollutant)
-    return hours.withColumn("hour_number", time_slot(F.col("hour_start"), HOUR)).select(
+    return hours.withColumn("hour_number", slot_number(F.col("hour_start"), HOUR)).select(
         "location_id",
         "hour_start",
         totals.mean().alias("hour_mean"),
-        n_facts.alias("n_facts_24h"),
-        exact_mean(value_sum, n_facts).alias("mean_24h"),
+        day["n_facts"].alias("n_facts_24h"),
+        totals.mean(of=day.get).alias("mean_24h"),
     )
 
 
@@ -82,7 +85,7 @@ def exceedance_episodes(
     """
     bad_hours = (
         totals.hourly_totals(star, pollutant)
-        .where(mean_above(F.col("value_sum"), F.col("n_facts"), F.lit(limit)))
+        .where(totals.mean_above(limit))
         .withColumnRenamed("hour_start", "started_at")
         .withColumn("ended_at", F.col("started_at") + F.lit(HOUR))
     )
@@ -94,7 +97,7 @@ def exceedance_episodes(
             F.max("ended_at").alias("ended_at"),
             F.count("*").cast(INT).alias("n_hours"),
             F.max(totals.mean()).alias("peak_hour_mean"),
-            exact_mean(F.sum("value_sum"), F.sum("n_facts")).alias("mean_value"),
+            totals.mean(of=F.sum).alias("mean_value"),
         )
     )
     return episodes.where(F.col("n_hours") >= min_hours).drop("spell")
@@ -140,7 +143,8 @@ def kpi_history(star: Star, scope: Scope) -> DataFrame:
     the number of sensors exact and additive, a sensor is counted at each clock through its latest
     active hour before it: an active hour counts for as many clocks as remain until the next one.
     """
-    activity = totals.scope_totals(star, scope, None, ["sensor_key", totals.utc_hour(), "local_hour"])
+    by = ["sensor_key", totals.utc_hour(), "local_hour"]
+    activity = totals.scope_totals(star, scope, None, by)
     per_sensor = activity.groupBy("sensor_key", "hour_start", "local_hour").agg(*totals.combined())
     next_active = F.lead("hour_start").over(Window.partitionBy("sensor_key").orderBy("hour_start"))
     hours_counted = whole_periods(next_active - F.col("hour_start"), HOUR)

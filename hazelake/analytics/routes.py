@@ -12,7 +12,7 @@ from hazelake.analytics import totals
 from hazelake.config import Scope
 from hazelake.functions.air import air_band
 from hazelake.functions.arithmetic import rounded_ratio, to_amount
-from hazelake.functions.geo import BLOCK, CELL, ZONE, distance_m, grid_cell
+from hazelake.functions.geo import BLOCK, CELL, ZONE, distance_m
 from hazelake.schemas import INT
 from hazelake.star import Star
 
@@ -62,9 +62,8 @@ def block_levels(star: Star, scope: Scope, hours: range, reach: int = 2) -> Data
     Nearer blocks weigh more. A block weighs the same however many facts it has.
     """
     measured = (
-        totals.scope_totals(star, scope, scope.last_week, ["local_hour"])
+        totals.scope_totals(star, scope, scope.last_week, ["local_hour"], grid=BLOCK)
         .where(F.col("local_hour").isin(*hours))
-        .withColumns(grid_cell(BLOCK))
         .groupBy(_BLOCK_HOUR)
         .agg(*totals.combined())
         .select(*_BLOCK_HOUR, totals.mean().alias("level"))

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from hazelake.analytics import totals
 from hazelake.config import PM25, RULES
-from hazelake.functions.geo import CELL, ZONE, grid_cell
+from hazelake.functions.geo import CELL
 from hazelake.functions.times import instant, seconds_between
 from hazelake.operators.components import label_components
+from hazelake.operators.id_sets import possible_repeats
 from hazelake.operators.medians import exact_medians
 from hazelake.operators.rules import rejected_by
 from hazelake.operators.timelines import constant_stretches, gaps
@@ -53,15 +54,14 @@ def stuck_stretches(
 def zone_comparison(star: Star, pollutant: str = PM25) -> DataFrame:
     """Each outdoor sensor's daily mean beside the exact median of all such means in its zone."""
     zone_day = ["local_date", *CELL]
-    per_location = totals.outdoor_totals(star, ["sensor_key", "date_key"], pollutant)
-    means = checkpoint(
-        star.with_sensor_ids(star.with_dates(per_location))
-        .withColumns(grid_cell(ZONE))
-        .dropna(subset=list(CELL))
-        .groupBy("sensor_id", *zone_day)
-        .agg(*totals.combined())
-        .select("sensor_id", *zone_day, totals.mean().alias("sensor_mean"))
+    placed = star.outdoor_locations().dropna(subset=CELL)
+    per_key = (
+        totals.partial_totals(star.facts(pollutant), placed, ["sensor_key", "date_key"])
+        .groupBy("sensor_key", "date_key", *CELL)
+        .agg(totals.mean(of=F.sum).alias("sensor_mean"))
     )
+    known = star.with_sensor_ids(star.with_dates(per_key))
+    means = checkpoint(known.select("sensor_id", *zone_day, "sensor_mean"))
     return means.join(exact_medians(means, zone_day, "sensor_mean"), zone_day).select(
         *means.columns, F.col("median").alias("zone_median"), F.col("n_values").alias("n_sensors")
     )
@@ -84,8 +84,7 @@ def neighbour_outliers(
 
 def reliability(star: Star, quarantine: DataFrame) -> DataFrame:
     """A scorecard per sensor: measurements loaded, and measurements rejected by each rule."""
-    distinct_ids = F.count_distinct("measurement_id").alias("n_loaded")
-    per_key = star.fact_measurement.groupBy("sensor_key").agg(distinct_ids)
+    per_key = _distinct_measurements(star)
     loaded = star.dim_sensor.join(per_key, "sensor_key", "left").select("sensor_id", "n_loaded")
     per_rule = [F.count_if(rejected_by(rule)).alias(f"n_{rule}") for rule in RULES]
     rejected = (
@@ -117,3 +116,14 @@ def station_lineage(star: Star) -> DataFrame:
         )
         members = labelled.select(F.col("node").alias("sensor_id"), "component").distinct()
         return checkpoint(members.join(families, "component").drop("component"))
+
+
+def _distinct_measurements(star: Star) -> DataFrame:
+    """Per ``sensor_key``, ``n_loaded``: its facts less the few that repeat one of its ids."""
+    facts = star.fact_measurement
+    surplus = (F.count("*") - F.count_distinct("measurement_id")).alias("n_surplus")
+    with Scratch(star.spark) as scratch:
+        suspects = possible_repeats(facts, ["measurement_id"], scratch)
+        repeats = checkpoint(suspects.groupBy("sensor_key").agg(surplus))
+    counts = facts.groupBy("sensor_key").count().join(repeats, "sensor_key", "left").fillna(0)
+    return counts.select("sensor_key", (F.col("count") - F.col("n_surplus")).alias("n_loaded"))

@@ -1,58 +1,65 @@
 """Additive totals of outdoor facts, on which nearly every analysis of the air builds.
 
-Facts are added up per location before they meet the location dimension. A busy location thus
-reaches the join as a few rows, and the result is the same whether or not the dimension is small
-enough to broadcast. Spark drops the totals that a query does not use.
+A row of totals has ``n_facts``, ``n_above`` the pollutant's guideline, ``value_max``, ``last_seen``
+and the exact sum of the values, kept as ``unit_sum`` and ``millionth_sum``. :func:`combined` merges
+such rows. Spark drops the totals that a query does not use.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.config import Box, Scope
-from hazelake.functions.arithmetic import exact_mean, rounded_ratio
+from hazelake.config import Scope
+from hazelake.functions.arithmetic import MILLION, join_amount, rounded_ratio, split_amount
+from hazelake.functions.geo import ZONE
 from hazelake.functions.times import hour_start
+from hazelake.session import fits_broadcast
 from hazelake.star import Star
 
+SUMS = ("n_facts", "n_above", "unit_sum", "millionth_sum")
+MAXIMA = ("value_max", "last_seen")
 
-def outdoor_totals(
-    star: Star,
-    by: Sequence[str | Column] = (),
-    pollutant: str | None = None,
-    since: datetime | None = None,
-    box: Box | None = None,
-) -> DataFrame:
-    """Totals per outdoor location and ``by``, with the location's id and coordinates.
+Columns = Sequence[str | Column]
+
+
+def location_totals(facts: DataFrame, locations: DataFrame, by: Columns = ()) -> DataFrame:
+    """One row of totals per location and ``by``, with the columns of the location.
 
-    The totals are ``n_facts``, ``n_above`` the pollutant's guideline, ``value_sum``, ``value_max``
-    and ``last_seen``. ``by`` may use the columns of the facts and of their pollutant.
+    Facts are added up before they meet the locations, so a busy one reaches the join as a few rows.
+
+    Args:
+        facts: From ``Star.facts``. ``by`` may use their columns.
+        locations: From ``Star.outdoor_locations``. Facts of other locations drop out.
     """
-    totals = (
-        star.facts(pollutant, since)
-        .groupBy("location_key", *by)
-        .agg(
-            F.count("*").alias("n_facts"),
-            F.count_if(F.col("value_ug_m3") > F.col("who_24h_limit")).alias("n_above"),
-            F.sum("value_ug_m3").alias("value_sum"),
-            F.max("value_ug_m3").alias("value_max"),
-            F.max("ts_utc").alias("last_seen"),
-        )
-    )
-    return totals.join(star.outdoor_locations(box), "location_key")
+    rows = _single_facts(facts, by)
+    key = rows.drop(*SUMS, *MAXIMA).columns
+    return rows.groupBy(key).agg(*combined()).join(locations, "location_key")
+
+
+def partial_totals(facts: DataFrame, locations: DataFrame, by: Columns = ()) -> DataFrame:
+    """Like :func:`location_totals`, for a caller that goes on to combine the rows.
+
+    While the locations are few enough to broadcast, adding up per location first would only cost a
+    shuffle. Each fact is then a row of totals by itself.
+    """
+    if fits_broadcast(locations):
+        return _single_facts(facts, by).join(locations, "location_key")
+    return location_totals(facts, locations, by)
 
 
 def scope_totals(
-    star: Star, scope: Scope, since: datetime | None, by: Sequence[str | Column] = ()
+    star: Star, scope: Scope, since: datetime | None, by: Columns = (), grid: int = ZONE
 ) -> DataFrame:
-    """:func:`outdoor_totals` for the pollutant and the box of a dashboard."""
-    return outdoor_totals(star, by, scope.pollutant, since, scope.box)
+    """:func:`partial_totals` for the pollutant and the box of a dashboard."""
+    facts, locations = star.facts(scope.pollutant, since), star.outdoor_locations(scope.box, grid)
+    return partial_totals(facts, locations, by)
 
 
 def hourly_totals(star: Star, pollutant: str) -> DataFrame:
-    """:func:`outdoor_totals` of one pollutant per ``hour_start``, a whole UTC hour."""
-    return outdoor_totals(star, [utc_hour()], pollutant)
+    """:func:`location_totals` of one pollutant per ``hour_start``, a whole UTC hour."""
+    return location_totals(star.facts(pollutant), star.outdoor_locations(), [utc_hour()])
 
 
 def utc_hour() -> Column:
@@ -60,26 +67,36 @@ def utc_hour() -> Column:
     return hour_start(F.col("ts_utc")).alias("hour_start")
 
 
-def combined() -> list[Column]:
-    """The aggregates that merge rows of totals into totals of the same names."""
-    sums = [F.sum(name).alias(name) for name in ("n_facts", "n_above", "value_sum")]
-    return sums + [F.max(name).alias(name) for name in ("value_max", "last_seen")]
+def combined(where: Column | None = None) -> list[Column]:
+    """The aggregates that merge rows of totals, or some of them, into totals of the same names."""
 
+    def counted(name: str) -> Column | str:
+        return name if where is None else F.when(where, F.col(name))
 
-def mean() -> Column:
-    """The unrounded mean over the single facts of a row of totals."""
-    return exact_mean(F.col("value_sum"), F.col("n_facts"))
+    sums = [F.sum(counted(name)).alias(name) for name in SUMS]
+    return sums + [F.max(counted(name)).alias(name) for name in MAXIMA]
 
 
-def level() -> Column:
-    """That mean as it is shown, with one decimal."""
-    return rounded_ratio(F.col("value_sum"), F.col("n_facts"))
+def mean(of: Callable[[str], Column] = F.col) -> Column:
+    """The unrounded mean over the single facts of a row of totals.
 
+    Dividing whole millionths rounds only once, so equal means are equal doubles and tie.
 
-def level_where(condition: Column) -> Column:
-    """An aggregate: the level over the rows of totals that meet a condition; null for none."""
-    value_sum, n_facts = (F.sum(F.when(condition, F.col(c))) for c in ("value_sum", "n_facts"))
-    return rounded_ratio(value_sum, n_facts)
+    Args:
+        of: Gives each total by its name. With ``F.sum``, this is an aggregate over several rows.
+    """
+    millionths = of("unit_sum") * float(MILLION) + of("millionth_sum")
+    return millionths / (of("n_facts") * float(MILLION))
+
+
+def mean_above(limit: Column | int) -> Column:
+    """Whether the exact mean is strictly above a limit; false for a null limit."""
+    return (_value_sum() > F.col("n_facts") * limit).eqNullSafe(True)
+
+
+def level() -> Column:
+    """The mean as it is shown, with one decimal."""
+    return rounded_ratio(_value_sum(), F.col("n_facts"))
 
 
 def pct_above_limit() -> Column:
@@ -91,3 +108,22 @@ def cleanest_hour() -> Column:
     """An aggregate over totals per ``local_hour``: the earliest hour with the lowest mean."""
     has_mean = F.col("local_hour").isNotNull() & F.col("n_facts").isNotNull()
     return F.min_by("local_hour", F.when(has_mean, F.struct(mean(), "local_hour")))
+
+
+def _single_facts(facts: DataFrame, by: Columns) -> DataFrame:
+    value = F.col("value_ug_m3")
+    units, millionths = split_amount(value)
+    return facts.select(
+        "location_key",
+        *by,
+        F.lit(1).alias("n_facts"),
+        F.when(value > F.col("who_24h_limit"), 1).otherwise(0).alias("n_above"),
+        units.alias("unit_sum"),
+        millionths.alias("millionth_sum"),
+        value.alias("value_max"),
+        F.col("ts_utc").alias("last_seen"),
+    )
+
+
+def _value_sum() -> Column:
+    return join_amount(F.col("unit_sum"), F.col("millionth_sum"))

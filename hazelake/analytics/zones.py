@@ -9,8 +9,7 @@ from hazelake.analytics import totals
 from hazelake.analytics.dashboard import location_means
 from hazelake.config import PM25_GUIDELINE, WEEK, Box, Scope
 from hazelake.functions.air import within_guideline
-from hazelake.functions.arithmetic import mean_above
-from hazelake.functions.geo import BLOCK, CELL, ZONE, cell_number, grid_cell
+from hazelake.functions.geo import BLOCK, CELL, cell_number
 from hazelake.functions.times import instant
 from hazelake.operators.components import label_components
 from hazelake.operators.nearest import nearest_points
@@ -24,18 +23,20 @@ _FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
 def weekly_zone_ranking(star: Star, scope: Scope) -> DataFrame:
     """The zones ranked by last week's level, ties sharing a rank, beside the week before."""
-    in_last_week = F.col("ts_utc") >= instant(scope.last_week)
+    by = ["sensor_key", (F.col("ts_utc") >= instant(scope.last_week)).alias("recent")]
+    weeks = (
+        totals.scope_totals(star, scope, scope.last_week - WEEK, by)
+        .groupBy(*CELL, "recent")
+        .agg(*totals.combined(), F.count_distinct("sensor_key").alias("sensors"))
+        .withColumn("level", totals.level())
+    )
     recent = F.col("recent")
     zones = (
-        totals.scope_totals(
-            star, scope, scope.last_week - WEEK, ["sensor_key", in_last_week.alias("recent")]
-        )
-        .withColumns(grid_cell(ZONE))
-        .groupBy(*CELL)
+        weeks.groupBy(*CELL)
         .agg(
-            totals.level_where(recent).alias("pm25"),
-            F.count_distinct(F.when(recent, F.col("sensor_key"))).alias("active_sensors"),
-            totals.level_where(~recent).alias("previous_pm25"),
+            F.max(F.when(recent, F.col("level"))).alias("pm25"),
+            F.max(F.when(recent, F.col("sensors"))).alias("active_sensors"),
+            F.max(F.when(~recent, F.col("level"))).alias("previous_pm25"),
         )
         .dropna(subset=["pm25"])
     )
@@ -49,7 +50,6 @@ def zone_hour_ranking(star: Star, scope: Scope) -> DataFrame:
     cleanest_first = Window.partitionBy(*CELL).orderBy(totals.mean(), "local_hour")
     return (
         totals.scope_totals(star, scope, scope.last_week, ["local_hour"])
-        .withColumns(grid_cell(ZONE))
         .groupBy(*CELL, "local_hour")
         .agg(*totals.combined())
         .select(
@@ -67,8 +67,7 @@ def coverage_grid(star: Star, scope: Scope) -> DataFrame:
     """Every block of the box as ``active`` in the last 24 hours, ``silent`` or ``no_data``."""
     active_sensor = F.when(F.col("last_seen") >= instant(scope.last_day), F.col("sensor_key"))
     measured = (
-        totals.scope_totals(star, scope, None, ["sensor_key"])
-        .withColumns(grid_cell(BLOCK))
+        totals.scope_totals(star, scope, None, ["sensor_key"], grid=BLOCK)
         .groupBy(*CELL)
         .agg(
             F.count_distinct(active_sensor).alias("active_sensors"),
@@ -104,13 +103,12 @@ def pollution_hotspots(star: Star, scope: Scope, limit: int = PM25_GUIDELINE) ->
     Hotspots do not stop at the edge of the scope's box; the whole network counts. A hotspot is
     named after its least block.
     """
+    placed = star.outdoor_locations(grid=BLOCK).dropna(subset=CELL)
     polluted = (
-        totals.outdoor_totals(star, pollutant=scope.pollutant, since=scope.last_week)
-        .withColumns(grid_cell(BLOCK))
-        .dropna(subset=list(CELL))
+        totals.partial_totals(star.facts(scope.pollutant, scope.last_week), placed)
         .groupBy(*CELL)
         .agg(*totals.combined())
-        .where(mean_above(F.col("value_sum"), F.col("n_facts"), F.lit(limit)))
+        .where(totals.mean_above(limit))
         .select(*CELL, totals.mean().alias("pm25"), cell_number().alias("node"))
     )
     with Scratch(star.spark) as scratch:

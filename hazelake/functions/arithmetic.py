@@ -1,11 +1,13 @@
 """Means, shares and rounding that do not depend on the order in which rows are added up."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hazelake.schemas import AMOUNT, COORDINATE, DOUBLE
+from hazelake.schemas import AMOUNT, AMOUNT_SUM, COORDINATE, DOUBLE, LONG
 
-_MILLION = 1_000_000
+MILLION = 1_000_000
 
 
 def to_amount(number: Column) -> Column:
@@ -28,17 +30,29 @@ def log_level(concentration: Column) -> Column:
     return F.log1p(F.when(concentration < 0, 0).otherwise(concentration))
 
 
-def exact_mean(total: Column, count: Column) -> Column:
-    """The double nearest to a six-decimal total over a count; null for a count of zero.
+def split_amount(amount: Column) -> tuple[Column, Column]:
+    """A six-decimal amount as its whole units and the remaining millionths.
 
-    Dividing whole millionths rounds only once, so equal means are equal doubles and tie.
+    Spark adds wide decimals as heap objects. These two integers add up several times faster and
+    just as exactly, with room for trillions of rows in a group.
     """
-    return F.try_divide((total * _MILLION).cast(DOUBLE), count.cast(DOUBLE) * _MILLION)
+    millionths = (amount * MILLION).cast(LONG)
+    return F.call_function("div", millionths, F.lit(MILLION)), millionths % MILLION
+
+
+def join_amount(units: Column, millionths: Column) -> Column:
+    """The exact total of amounts, given the sums of their two parts."""
+    return (units + millionths * F.lit(Decimal(1) / MILLION)).cast(AMOUNT_SUM)
 
 
-def mean_above(total: Column, count: Column, limit: Column) -> Column:
-    """Whether a mean is strictly above a limit, without dividing; false for a null limit."""
-    return (total > limit * count).eqNullSafe(True)
+def exact_sum(amount: Column) -> Column:
+    """An aggregate: the sum of six-decimal amounts."""
+    return join_amount(*map(F.sum, split_amount(amount)))
+
+
+def exact_mean(total: Column, count: Column) -> Column:
+    """The double nearest to a six-decimal total over a count; null for a count of zero."""
+    return F.try_divide((total * MILLION).cast(DOUBLE), count.cast(DOUBLE) * MILLION)
 
 
 def rounded_ratio(numerator: Column, count: Column) -> Column:

@@ -41,19 +41,20 @@ def silver_partitions() -> dict[str, Column]:
 
 def bronze_path() -> Column:
     """The folder of a run's raw response."""
-    return _path(BRONZE_FOLDER, bronze_partitions())
+    return partition_path(BRONZE_FOLDER, bronze_partitions())
 
 
 def silver_path() -> Column:
     """The folder of a run's valid measurements."""
-    return _path(SILVER_FOLDER, silver_partitions())
+    return partition_path(SILVER_FOLDER, silver_partitions())
 
 
 def quarantine_path() -> Column:
     """The folder of a run's rejected measurements."""
-    return _path(QUARANTINE_FOLDER, silver_partitions())
+    return partition_path(QUARANTINE_FOLDER, silver_partitions())
 
 
-def _path(folder: str, partitions: dict[str, Column]) -> Column:
+def partition_path(folder: str, partitions: dict[str, Column]) -> Column:
+    """The sub-folder of a table into which Spark writes a row."""
     levels = [F.concat_ws("=", F.lit(name), value) for name, value in partitions.items()]
     return F.concat_ws("/", F.lit(folder), *levels)

@@ -25,7 +25,8 @@ def parse_number(text: Column) -> Column:
     Surrounding white space and single underscores between digits are allowed.
     """
     cleaned = F.replace(F.regexp_extract(text, _NUMBER, 1), F.lit("_"))
-    return F.when(text.rlike(_NEEDS_NO_CLEANING), text).otherwise(cleaned).try_cast(DOUBLE)
+    number = F.when(text.rlike(_NEEDS_NO_CLEANING), text).when(text.rlike(_NUMBER), cleaned)
+    return number.try_cast(DOUBLE)
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -36,4 +37,4 @@ def parse_timestamp(text: Column) -> Column:
 
 def parse_flag(text: Column) -> Column:
     """False for null, the empty text, ``false`` and any spelling of zero; otherwise true."""
-    return ~(is_blank(text) | (text == "false") | parse_number(text).eqNullSafe(0))
+    return ~(is_blank(text) | text.isin("0", "false") | parse_number(text).eqNullSafe(0))

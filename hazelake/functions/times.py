@@ -5,7 +5,8 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazelake.schemas import DATE, INSTANT, LONG
+from hazelake.config import HOUR
+from hazelake.schemas import INSTANT, LONG
 
 _ORIGIN = datetime(1, 1, 1)
 _EPOCH = datetime(1970, 1, 1)
@@ -29,9 +30,17 @@ def to_instant(zoned: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(zoned), instant(_EPOCH))
 
 
+def slot_start(ts: Column, width: timedelta) -> Column:
+    """The start of an instant's slot, when time is cut into slots of equal width.
+
+    This is Spark's tumbling window: one per ``select`` or ``groupBy``, and null instants drop out.
+    """
+    return F.window(ts, f"{width // _MICROSECOND} microseconds").start
+
+
 def hour_start(ts: Column) -> Column:
-    """The start of an instant's hour. ``date_trunc`` would pass through the session's zone."""
-    return F.timestamp_add("HOUR", F.hour(ts), ts.cast(DATE).cast(INSTANT))
+    """:func:`slot_start` for whole hours. ``date_trunc`` would pass through the session's zone."""
+    return slot_start(ts, HOUR)
 
 
 def whole_periods(duration: Column, period: timedelta) -> Column:
@@ -39,8 +48,8 @@ def whole_periods(duration: Column, period: timedelta) -> Column:
     return F.call_function("div", duration, F.lit(period))
 
 
-def time_slot(ts: Column, width: timedelta) -> Column:
-    """The number of the slot that holds an instant, when time is cut into slots of equal width."""
+def slot_number(ts: Column, width: timedelta) -> Column:
+    """A number for an instant's slot of time that rises by one from each slot to the next."""
     return whole_periods(ts - instant(_ORIGIN), width)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelake.config import PM25
-from hazelake.functions.geo import CELL, ZONE, grid_cell
+from hazelake.functions.geo import CELL
 from hazelake.sources.scratch import Scratch, checkpoint
 from hazelake.star import Star
 
@@ -26,12 +26,10 @@ def observations(star: Star, pollutant: str = PM25) -> DataFrame:
         .where("value_ug_m3 >= 0")
         .groupBy("location_key", "sensor_key", "date_key")
         .agg(F.sum(F.log1p("value_ug_m3")).alias("log_sum"), F.count("*").alias("n_facts"))
-        .join(star.outdoor_locations(), "location_key")
+        .join(star.outdoor_locations().dropna(subset=CELL), "location_key")
     )
     return (
         star.with_sensor_ids(star.with_dates(per_location))
-        .withColumns(grid_cell(ZONE))
-        .dropna(subset=list(CELL))
         .groupBy("sensor_id", *_ZONE_DAY)
         .agg((F.sum("log_sum") / F.sum("n_facts")).alias("observed"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hazelake.analytics import totals
 from hazelake.config import HOUR, LOCAL_TIMEZONE, PM25
 from hazelake.functions.arithmetic import log_level, trailing_sum
-from hazelake.functions.times import instant, local_time, time_slot
+from hazelake.functions.times import instant, local_time, slot_number
 from hazelake.models.training import RIDGE_PENALTY, feature_vector, formula
 from hazelake.sources.scratch import checkpoint
 from hazelake.star import Star
@@ -57,7 +57,7 @@ def hourly_features(star: Star, timezone: str = LOCAL_TIMEZONE) -> DataFrame:
     # The network has one row per hour of history, however large it grows.
     return (
         hours.join(F.broadcast(network), "hour_start")
-        .withColumn("hour_number", time_slot(F.col("hour_start"), HOUR))
+        .withColumn("hour_number", slot_number(F.col("hour_start"), HOUR))
         .withColumns({"actual": actual, **offsets, **_time_of_day(timezone)})
         .select("location_id", "hour_start", "previous", "actual", *FEATURES)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hazelake.analytics import totals
 from hazelake.config import PM25, PM25_GUIDELINE
-from hazelake.functions.arithmetic import log_level, mean_above
+from hazelake.functions.arithmetic import log_level
 from hazelake.models.training import fit_chance, predict_chance
 from hazelake.sources.scratch import checkpoint
 from hazelake.star import Star
@@ -25,14 +25,15 @@ def daily_features(star: Star) -> DataFrame:
     it has no facts, such as tomorrow.
     """
     evening = (F.col("local_hour") >= _EVENING_FROM).alias("evening")
+    parts = totals.location_totals(star.facts(PM25), star.outdoor_locations(), ["date_key", evening])
     days = (
-        star.with_dates(totals.outdoor_totals(star, ["date_key", evening], PM25))
+        star.with_dates(parts)
         .groupBy("location_id", "local_date")
         .agg(*totals.combined(), F.max(F.when(F.col("evening"), totals.mean())).alias("evening"))
         .withColumn("day_number", F.unix_date("local_date"))
     )
     in_order = Window.partitionBy("location_id").orderBy("day_number")
-    exceeded = mean_above(F.col("value_sum"), F.col("n_facts"), F.lit(PM25_GUIDELINE))
+    exceeded = totals.mean_above(PM25_GUIDELINE)
     return days.select(
         "location_id",
         F.date_add("local_date", 1).alias("local_date"),

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType
 from hazelake import schemas
 from hazelake.config import FAILED
 from hazelake.functions.filing import run_date
+from hazelake.session import spread_by_run
 
 # from_json ignores text after the first JSON value and takes a lone object for an array of one.
 # Parsed as a field of an object that must go on after it, a body can do neither unnoticed.
@@ -20,14 +21,17 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
-# Where text is declared, from_json takes anything: it respells a number, 12.50 as 12.5, unless the
-# number is quoted first, and it passes an object or an array off as text.
-_TEXT_FIELD = (
+# Where text is declared, from_json respells a number, 12.50 as 12.5, unless it is quoted first. In
+# well-formed JSON, a quote between a letter and a colon can only be the end of a field's name.
+_INTEGER, _FRACTION, _EXPONENT = r"-?(?:0|[1-9]\d*+)", r"\.\d++", r"[eE][+-]?\d++"
+_RESPELT = rf"{_INTEGER}(?:{_FRACTION}(?:{_EXPONENT})?+|{_EXPONENT})|-0"
+_FIELD_WITH_RESPELT_NUMBER = rf'"(?=\s*+:\s*+({_RESPELT}))(?<=\w")(?<!"id")\s*+:\s*+\1'
+
+# It also passes an object or an array off as text.
+_NESTED_AS_TEXT = (
     r'"(?:timestamp|name|manufacturer|latitude|longitude|altitude|indoor|country|value_type|value)"'
-    r"\s*+:\s*+"
+    r"\s*+:\s*+[\[{]"
 )
-_UNQUOTED_NUMBER = rf"({_TEXT_FIELD})(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)"
-_NESTED_AS_TEXT = _TEXT_FIELD + r"[\[{]"
 
 
 def with_run_date(runs: DataFrame) -> DataFrame:
@@ -43,11 +47,11 @@ def decode(responses: DataFrame) -> DataFrame:
     reading. Unknown fields are ignored. An unreadable body has null readings, not even its first
     ones, whereas an empty response has an empty array.
     """
-    quoted = F.regexp_replace("body", _UNQUOTED_NUMBER, '$1"$2"')
+    quoted = F.regexp_replace("body", _FIELD_WITH_RESPELT_NUMBER, '":"$1"')
     framed = F.concat(F.lit(_FRAME_START), quoted, F.lit(_FRAME_END))
     frame = F.from_json(framed, _FRAME, _STRICT_JSON)
     # Later filters cannot be pushed below a generator, so each body is parsed once.
-    parsed = responses.select("*", F.inline_outer(F.array(frame)))
+    parsed = spread_by_run(responses).select("*", F.inline_outer(F.array(frame)))
     readable = (
         F.col("complete")
         & F.col("misfit").isNull()

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from hazelake import schemas
 from hazelake.config import LOADED
 from hazelake.functions.arithmetic import to_amount
+from hazelake.operators.id_sets import known_ids
 from hazelake.operators.rules import ROW_KEY
-from hazelake.operators.selection import DELIVERY_ORDER, first_per_key, known_ids, tally
+from hazelake.operators.selection import DELIVERY_ORDER, first_per_key, tally
 from hazelake.star import Star
 
 DIMENSION_KEYS = ("date_key", "sensor_key", "location_key", "pollutant_key")

@@ -1,8 +1,7 @@
 """The five quality rules.
 
 Every rule sees every measurement of a run, including those that another rule rejects. Three rules
-look at one row. Consistency and uniqueness compare rows; they first reduce each group to a summary
-and join back only the few groups at fault, so a group of any size is never sorted in one task.
+look at one row; consistency and uniqueness compare it with a summary of its group in the run.
 """
 
 from collections.abc import Iterable, Mapping
@@ -17,6 +16,7 @@ from hazelake.config import DEFAULT_THRESHOLDS, PM10, PM25, POLLUTANT_CODES, RUL
 from hazelake.functions.arithmetic import nan_to_null
 from hazelake.functions.parsing import is_blank
 from hazelake.functions.times import seconds_between
+from hazelake.operators.run_groups import GroupCheck, with_summaries
 
 ROW_KEY = ("run_id", "record_pos", "value_pos")
 
@@ -25,8 +25,7 @@ REQUIRED_FIELDS = ("measurement_id", "sensor_id", "location_id", "ts_utc", "lati
 
 VERDICT = ("is_valid", *(f"fails_{rule}" for rule in RULES))
 
-_ID = ["run_id", "measurement_id"]
-_INSTANT = ["run_id", "sensor_id", "ts_utc"]
+_PAIR_SIDES = {"p1": PM10, "p2": PM25}
 
 
 def validate(
@@ -34,8 +33,8 @@ def validate(
 ) -> DataFrame:
     """The measurements of ``runs`` with ``run_date``, ``as_of`` and the verdict of the rules.
 
-    The verdict is a flag ``fails_<rule>`` per rule, ``is_valid``, and ``reject_reasons``: the failed
-    rules joined by commas, or null.
+    The verdict is a flag ``fails_<rule>`` per rule, ``is_valid``, and ``reject_reasons``: the
+    failed rules joined by commas, or null. The rows of an ordinary run come out together.
     """
     timing = time_problem(thresholds)
     failures = {
@@ -137,17 +136,17 @@ def inverted_pairs(measurements: DataFrame) -> DataFrame:
 
     PM10 includes PM2.5, so a working sensor cannot report this.
     """
-    pairs = _summarise_instants(measurements).where("inverted")
+    check = _instant_check()
     sides = [
         column
-        for side in ("p1", "p2")
+        for side in _PAIR_SIDES
         for column in (
             _record_pos(F.col(f"{side}_place")).alias(f"{side}_record_pos"),
             _value_pos(F.col(f"{side}_place")).alias(f"{side}_value_pos"),
             F.col(f"{side}_value"),
         )
     ]
-    return pairs.select(*_INSTANT, *sides)
+    return check.summarise(measurements).where(_is_inverted()).select(*check.key, *sides)
 
 
 def repeats(measurements: DataFrame) -> DataFrame:
@@ -171,56 +170,48 @@ def _with_group_faults(measurements: DataFrame) -> DataFrame:
     ``repeats_id_at`` and ``repeats_grain_at`` are the place of the row that this one repeats, and
     ``in_inverted_pair`` marks both rows of an inverted pair.
     """
-    repeated_ids = (
-        measurements.dropna(subset=["measurement_id"])
-        .groupBy(_ID)
-        .agg(F.min(_place()).alias("id_first_place"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    faulty_instants = (
-        _summarise_instants(measurements)
-        .where("inverted OR repeated")
-        .withColumnsRenamed({name: f"faulty_{name}" for name in _INSTANT})
-    )
-    same_instant = [F.col(name).eqNullSafe(F.col(f"faulty_{name}")) for name in _INSTANT]
-    rows = measurements.join(repeated_ids, _ID, "left").join(faulty_instants, same_instant, "left")
-
     place = _place()
     id_first = F.col("id_first_place")
     grain_first = F.coalesce(
         *(F.when(_is(code), F.col(f"{code}_first_place")) for code in POLLUTANT_CODES)
     )
     in_pair = (place == F.col("p1_place")) | (place == F.col("p2_place"))
-    return rows.select(
+    return with_summaries(measurements, [_id_check(), _instant_check()]).select(
         *measurements.columns,
         F.when(place > id_first, id_first).alias("repeats_id_at"),
-        F.when(F.col("repeated") & (place > grain_first), grain_first).alias("repeats_grain_at"),
-        (F.col("inverted") & in_pair).alias("in_inverted_pair"),
+        F.when(_has_grain() & (place > grain_first), grain_first).alias("repeats_grain_at"),
+        (_is_inverted() & in_pair).alias("in_inverted_pair"),
     )
 
 
-def _summarise_instants(measurements: DataFrame) -> DataFrame:
-    """One row per run, sensor and instant, from which both the pair and the grain check follow.
+def _id_check() -> GroupCheck:
+    """Where each id occurs first in its run. Rows without an id do not repeat each other."""
+    first_place = F.min(F.when(F.col("measurement_id").isNotNull(), _place()))
+    summary = {"id_first_place": first_place, "n_copies": F.count("measurement_id")}
+    return GroupCheck(["measurement_id", "run_id"], summary, at_fault=F.col("n_copies") > 1)
 
-    Rows without a sensor or a time pair up with each other, but never count as repeated.
-    """
-    aggregates = [F.count("*").alias("n_rows")]
-    for code in POLLUTANT_CODES:
-        aggregates.append(F.min(F.when(_is(code), _place())).alias(f"{code}_first_place"))
-    for side, code in (("p1", PM10), ("p2", PM25)):
-        place = F.when(_is(code) & F.col("value").isNotNull(), _place())
-        aggregates.append(F.max(place).alias(f"{side}_place"))
-        aggregates.append(F.max_by("value", place).alias(f"{side}_value"))
-    n_pollutants = sum(
-        F.col(f"{code}_first_place").isNotNull().cast(schemas.INT) for code in POLLUTANT_CODES
-    )
-    identified = F.col("sensor_id").isNotNull() & F.col("ts_utc").isNotNull()
-    return (
-        measurements.groupBy(_INSTANT)
-        .agg(*aggregates)
-        .withColumn("inverted", nan_to_null(F.col("p2_value")) > F.col("p1_value"))
-        .withColumn("repeated", identified & (F.col("n_rows") > n_pollutants))
-    )
+
+def _instant_check() -> GroupCheck:
+    """Per run, sensor and instant: each pollutant's first row, and the last values of the pair."""
+    place, has_value = _place(), F.col("value").isNotNull()
+    firsts = {f"{code}_first_place": F.min(F.when(_is(code), place)) for code in POLLUTANT_CODES}
+    summary = {"n_rows": F.count("*"), **firsts}
+    for side, code in _PAIR_SIDES.items():
+        place_of_value = F.when(_is(code) & has_value, place)
+        summary[f"{side}_place"] = F.max(place_of_value)
+        summary[f"{side}_value"] = F.max_by("value", place_of_value)
+    n_pollutants = sum(F.col(name).isNotNull().cast(schemas.INT) for name in firsts)
+    has_repeats = _has_grain() & (F.col("n_rows") > n_pollutants)
+    return GroupCheck(["run_id", "sensor_id", "ts_utc"], summary, _is_inverted() | has_repeats)
+
+
+def _has_grain() -> Column:
+    """Rows without a sensor or a time pair up with each other, but never count as repeated."""
+    return F.col("sensor_id").isNotNull() & F.col("ts_utc").isNotNull()
+
+
+def _is_inverted() -> Column:
+    return nan_to_null(F.col("p2_value")) > F.col("p1_value")
 
 
 def _lacking_fields() -> dict[str, Column]:

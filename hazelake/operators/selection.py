@@ -28,18 +28,6 @@ def last_per_key(
     return _one_per_key(rows, key, order, F.max_by)
 
 
-def known_ids(rows: DataFrame, history: DataFrame, id_column: str) -> DataFrame:
-    """The distinct ids of ``rows`` that a much larger ``history`` holds as well.
-
-    Joining against the history directly would shuffle all of it. Here the batch's range of ids is
-    pushed into the scan, which skips most files since the feed's ids rise with time. What is left
-    is the probing side: if Spark finds the batch small enough to broadcast, it is not shuffled.
-    """
-    lowest, highest = (rows.agg(bound(id_column)).scalar() for bound in (F.min, F.max))
-    in_range = history.select(id_column).where(F.col(id_column).between(lowest, highest))
-    return in_range.distinct().join(rows.select(id_column).distinct(), id_column, "left_semi")
-
-
 def tally(key: str, **tables: DataFrame) -> DataFrame:
     """Per key of any of the tables, a column per keyword with its number of rows in that table."""
     labelled = [rows.select(key, F.lit(name).alias("table")) for name, rows in tables.items()]

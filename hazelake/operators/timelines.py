@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazelake.functions.times import instant, time_slot
+from hazelake.functions.times import instant, slot_number, slot_start
 
 
 def gaps(
@@ -25,7 +25,7 @@ def gaps(
     With ``until``, the pause from the last time to then counts too, with a null ``gap_end``.
     """
     # No such pause fits into a slot of this width, so a slot's first and last time suffice.
-    slots = rows.groupBy(*key, time_slot(F.col(time), longer_than)).agg(
+    slots = rows.groupBy(*key, slot_start(F.col(time), longer_than)).agg(
         F.min(time).alias("earliest"), F.max(time).alias("gap_start")
     )
     gap_end = F.lead("earliest").over(Window.partitionBy(*key).orderBy("earliest"))
@@ -56,7 +56,7 @@ def constant_stretches(
     """
     in_slot = Window.partitionBy(*key, "slot").orderBy(time)
     pieces = (
-        series.withColumn("slot", time_slot(F.col(time), at_least))
+        series.withColumn("slot", slot_start(F.col(time), at_least))
         .withColumn("changed", F.col(value) != F.lag(value).over(in_slot))
         .withColumn("ends_slot", F.lead(time).over(in_slot).isNull())
         .withColumn("piece", F.count_if("changed").over(in_slot))
@@ -109,7 +109,7 @@ def join_nearest(
 
     # An instant near the edge of a slot is shown to the neighbouring slot as well.
     at, reach, width = F.col(time), F.lit(tolerance), tolerance * 24
-    slots = F.sequence(time_slot(at - reach, width), time_slot(at + reach, width))
+    slots = F.sequence(slot_number(at - reach, width), slot_number(at + reach, width))
     in_slot = Window.partitionBy(*key, "slot")
     candidate = F.when(F.col(value).isNotNull(), F.struct(at.alias("at"), value))
     swept = instants.withColumn("slot", F.explode(slots)).withColumns(
@@ -122,7 +122,7 @@ def join_nearest(
     before, after = F.col("before"), F.col("after")
     nearest = F.when(after.at - at < at - before.at, after).otherwise(F.coalesce(before, after))
     matches = (
-        swept.where(F.col("asked") & (F.col("slot") == time_slot(at, width)))
+        swept.where(F.col("asked") & (F.col("slot") == slot_number(at, width)))
         .select(*key, time, nearest.at.alias(f"{value}_ts"), nearest[value].alias(value))
         .where(F.abs(F.col(f"{value}_ts") - at) <= reach)
     )

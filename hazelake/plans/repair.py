@@ -11,7 +11,8 @@ from hazelake import schemas
 from hazelake.analytics.audits import CONSTRAINTS, dangling_keys
 from hazelake.config import DEFAULT_THRESHOLDS, Thresholds
 from hazelake.operators import rules
-from hazelake.operators.selection import first_per_key, known_ids
+from hazelake.operators.id_sets import id_block, known_ids, surplus_per_block
+from hazelake.operators.selection import first_per_key
 from hazelake.session import concurrently
 from hazelake.sources.lake import fact_table
 from hazelake.sources.scratch import Scratch
@@ -47,7 +48,7 @@ def repair_facts(star: Star, quality_log: DataFrame, folder: str) -> Repair:
     _require_new(kept, removed)
     with Scratch(star.spark) as scratch:
         flagged = _flag_suspects(star, scratch)
-        suspect = F.col("is_orphan") | F.col("is_repeated")
+        suspect = F.col("is_orphan") | F.col("may_repeat")
         # Exact copies differ in nothing but this number. Staging pins it across task retries.
         suspects = flagged.where(suspect).withColumn("row_id", F.monotonically_increasing_id())
         judged = scratch.stage(_with_reason(scratch.stage(suspects), quality_log))
@@ -94,21 +95,22 @@ def _require_new(*tables: Table) -> None:
 
 
 def _flag_suspects(star: Star, scratch: Scratch) -> DataFrame:
-    """The facts with ``is_orphan`` and ``is_repeated``, looked up among the few offending keys."""
+    """The facts with ``is_orphan`` and ``may_repeat``, looked up among the few offending keys."""
     facts = star.fact_measurement
     foreign_keys = CONSTRAINTS["fact_measurement"].foreign_keys
     offenders = {
         key: dangling_keys(facts, getattr(star, dimension), key)
         for key, dimension in foreign_keys.items()
     }
-    offenders["measurement_id"] = facts.groupBy("measurement_id").count().where("count > 1")
-    staged = concurrently(star.spark, *(partial(scratch.stage, keys) for keys in offenders.values()))
-    for key, keys in zip(offenders, staged):
-        facts = facts.join(keys.withColumnRenamed("count", f"bad_{key}"), key, "left")
-    return facts.select(
+    offenders["id_block"] = surplus_per_block(facts, ["measurement_id"])
+    steps = [partial(scratch.stage, keys.select(key)) for key, keys in offenders.items()]
+    flagged = facts.select("*", id_block("measurement_id"))
+    for key, keys in zip(offenders, concurrently(star.spark, *steps)):
+        flagged = flagged.join(keys.withColumn(f"bad_{key}", F.lit(True)), key, "left")
+    return flagged.select(
         *schemas.FACT_MEASUREMENT.names,
         reduce(or_, (F.col(f"bad_{key}").isNotNull() for key in foreign_keys)).alias("is_orphan"),
-        F.col("bad_measurement_id").isNotNull().alias("is_repeated"),
+        F.col("bad_id_block").isNotNull().alias("may_repeat"),
     )
 
 

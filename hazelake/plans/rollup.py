@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake import schemas
-from hazelake.functions.arithmetic import to_amount
+from hazelake.functions.arithmetic import exact_sum, to_amount
 from hazelake.operators.facts import new_measurements
 from hazelake.operators.rules import plausible_value
 from hazelake.sources.running_totals import RunningTotals
@@ -58,7 +58,7 @@ class DailyRollup:
 def _summarise(rows: DataFrame, *key: str) -> DataFrame:
     return rows.groupBy(*key).agg(
         F.count("*").alias("n_facts"),
-        F.sum("value_ug_m3").alias("value_sum"),
+        exact_sum(F.col("value_ug_m3")).alias("value_sum"),
         F.min("value_ug_m3").alias("value_min"),
         F.max("value_ug_m3").alias("value_max"),
     )

@@ -48,7 +48,8 @@ def gold_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         loadable, _ = load.screen_runs(lake, silver, scratch)
         load.load_dimensions(lake, loadable, scratch)
         earlier, _ = halves(loadable, "as_of")
-        load.append_facts(lake, facts.new_measurements(earlier, lake.fact_measurement.read()))
+        written = facts.new_measurements(earlier, lake.fact_measurement.read())
+        load.append_facts(lake, scratch.stage(written))
     load.load_star(lake, silver)
     return added_facts(lake)
 

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One ingestion generates more classes than the default 100, which each batch would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -65,6 +67,22 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def spread_by_run(rows: DataFrame) -> DataFrame:
+    """Shuffle whole runs over all tasks.
+
+    Runs cost more than their bytes suggest, since each is decoded and becomes files of its own, so
+    the width is fixed and not coalesced by size.
+    """
+    return rows.repartition(shuffle_width(rows.sparkSession), "run_id")
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of stored rows is within the session's limit for a broadcast join."""
+    execution = rows._jdf.queryExecution()
+    limit = execution.sparkSession().sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(execution.optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps side by side, so that small ones do not leave the cluster idle.
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake import schemas
-from hazelake.functions.filing import bronze_partitions, run_folder
+from hazelake.functions.filing import bronze_partitions, partition_path
 from hazelake.operators.selection import last_per_key
-from hazelake.session import shuffle_width
-from hazelake.sources.folders import listing_in_bulk
+from hazelake.sources.folders import exists, listing_in_bulk
 from hazelake.sources.table import Table, no_rows, replacing_partitions
 
 _FILES = schemas.struct(value=schemas.STRING, run_date=schemas.DATE, run=schemas.STRING)
@@ -24,18 +23,14 @@ class Bronze:
 
     def __init__(self, spark: SparkSession, responses_path: str, register_path: str) -> None:
         self._spark = spark
-        self._responses_path = responses_path
+        self._path = responses_path
         self._register = Table(spark, register_path, schemas.RUN, partition_by="run_date")
 
     def archive(self, responses: DataFrame) -> None:
         """Store runs with their ``body``. A run that is archived again replaces itself only."""
         partitions = bronze_partitions()
-        files = (
-            responses.repartition(shuffle_width(self._spark), "run_id")
-            .withColumns(partitions)
-            .select("body", *partitions)
-        )
-        replacing_partitions(files, *partitions).text(self._responses_path, lineSep="\n")
+        files = responses.withColumns(partitions).select("body", *partitions)
+        replacing_partitions(files, *partitions).text(self._path, lineSep="\n")
         self._register.upsert(responses, key=["run_id"])
 
     def filings(self) -> DataFrame:
@@ -47,19 +42,24 @@ class Bronze:
 
     def read(self, run_ids: Iterable[str] | None = None) -> DataFrame:
         """The latest response of every archived run, or of the given runs."""
-        if not self._register.exists():
-            return no_rows(self._spark, _RESPONSES)
-        runs = self.filings()
-        with listing_in_bulk(self._spark):
-            files = self._spark.read.schema(_FILES).text(self._responses_path, wholetext=True)
-        if run_ids is not None:
-            wanted = [F.lit(run_id) for run_id in run_ids]
-            runs = runs.where(F.col("run_id").isin(wanted))
-            files = files.where(F.col("run").isin([run_folder(run_id) for run_id in wanted]))
         partitions = bronze_partitions()
-        latest = last_per_key(runs, ["run_id"], ["as_of", "run_date"]).withColumns(partitions)
+        runs = last_per_key(self.filings(), ["run_id"], ["as_of", "run_date"])
+        if run_ids is None:
+            paths = [self._path] if exists(self._spark, self._path) else []
+        else:
+            runs = runs.where(F.col("run_id").isin(list(run_ids)))
+            chosen = runs.select(partition_path(self._path, partitions)).collect()
+            paths = [path for (path,) in chosen]
         return (
-            files.join(latest, list(partitions))
+            self._files(paths)
+            .join(runs.withColumns(partitions), list(partitions))
             .withColumn("body", F.left("value", F.length("value") - 1))
             .select(_RESPONSES.names)
         )
+
+    def _files(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self._spark, _FILES)
+        reader = self._spark.read.schema(_FILES).option("basePath", self._path)
+        with listing_in_bulk(self._spark):
+            return reader.text(paths, wholetext=True)

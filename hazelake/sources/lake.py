@@ -4,9 +4,10 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazelake import schemas
-from hazelake.config import LOCAL_TIMEZONE
+from hazelake.config import LOCAL_TIMEZONE, QUALITY_ALERT
 from hazelake.functions.filing import BRONZE_FOLDER, QUARANTINE_FOLDER, SILVER_FOLDER
 from hazelake.operators.dimensions import missing_pollutants
 from hazelake.session import concurrently
@@ -14,7 +15,7 @@ from hazelake.sources import logs
 from hazelake.sources.bronze import Bronze
 from hazelake.sources.run_table import RunTable
 from hazelake.sources.snapshot import Snapshot
-from hazelake.sources.table import Table
+from hazelake.sources.table import Table, no_rows
 from hazelake.star import Star
 
 WAREHOUSE_TABLES = (*schemas.STAR_TABLES, *schemas.LOG_TABLES)
@@ -88,6 +89,17 @@ class Lake:
         tables = {name: self.read(name) for name in schemas.STAR_TABLES}
         return Star(**tables, filed_by_date=not self._has_base)
 
+    def dimensions(self) -> Star:
+        """The star without facts, which saves listing the files of the largest table."""
+        names = [name for name in schemas.STAR_TABLES if name != "fact_measurement"]
+        no_facts = no_rows(self.spark, schemas.FACT_MEASUREMENT)
+        return Star(no_facts, **{name: self.read(name) for name in names})
+
+    def open_alerts(self) -> DataFrame:
+        """The alerts of the runs that are still held back: no later attempt has been loaded."""
+        held_back = self.ingestion_log.read().where(F.col("status") == QUALITY_ALERT)
+        return self.quality_alerts.read().join(held_back, "run_id", "left_semi")
+
     def set_up(self) -> None:
         """Create the star and the logs where absent and seed the pollutants. Safe to repeat."""
         concurrently(self.spark, *(self._table(name).create for name in WAREHOUSE_TABLES))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hazelake import schemas
 from hazelake.functions.times import to_instant
 from hazelake.operators.selection import last_per_key
-from hazelake.session import shuffle_width
+from hazelake.session import spread_by_run
 from hazelake.sources.folders import stream_reader
 
 DEFAULT_JOB_ID = "air_ingest"
@@ -25,8 +25,7 @@ _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 def land(payloads: DataFrame, folder: str) -> None:
     """Deliver fetched responses to a landing zone, one envelope file per run."""
-    envelopes = payloads.select(schemas.FEED_PAYLOAD.names)
-    writer = envelopes.repartition(shuffle_width(payloads.sparkSession), "run_id").write
+    writer = spread_by_run(payloads.select(schemas.FEED_PAYLOAD.names)).write
     writer.options(maxRecordsPerFile=1, timestampNTZFormat=_MICROSECONDS).json(folder, "append")
 
 
@@ -54,9 +53,7 @@ def open_files(files: DataFrame) -> DataFrame:
         "landed_at",
         "name",
     )
-    # Responses compress well but are slow to decode, so the width is not left to their size.
-    spread = deliveries.repartition(shuffle_width(files.sparkSession), "run_id")
-    latest = last_per_key(spread, ["run_id"], ["as_of", "landed_at", "name"])
+    latest = last_per_key(spread_by_run(deliveries), ["run_id"], ["as_of", "landed_at", "name"])
     return latest.select(schemas.FEED_PAYLOAD.names)
 
 

@@ -2,15 +2,14 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazelake import schemas
-from hazelake.functions.filing import run_folder, silver_partitions
-from hazelake.session import shuffle_width
+from hazelake.functions.filing import partition_path, run_folder, silver_partitions
+from hazelake.functions.times import date_parts
 from hazelake.sources import folders
 from hazelake.sources.table import no_rows, replacing_partitions
 
@@ -19,8 +18,8 @@ _PARTITIONS = schemas.struct(
 )
 _FILING = ["run_date", "run_id"]
 
-# A run with more readings than this is written by several tasks.
-_READINGS_PER_TASK = 50_000
+# Up to this many runs are looked up one by one. For more, their days are listed.
+_MAX_LOOKUPS = 500
 
 
 @dataclass(frozen=True)
@@ -35,22 +34,17 @@ class RunTable:
     path: str
     schema: StructType
 
-    def read(
-        self, run_ids: Iterable[str] | None = None, run_dates: Iterable[date] | None = None
-    ) -> DataFrame:
-        """Rows with their ``year``, ``month`` and ``day``: all, or those of some runs or dates."""
-        if run_dates is None:
-            paths = [self.path]
-        else:
-            paths = [f"{self.path}/year={d.year}/month={d.month}/day={d.day}" for d in run_dates]
-        paths = [path for path in set(paths) if folders.exists(self.spark, path)]
-        reader = self.spark.read.schema(self._filed_schema).option("basePath", self.path)
-        with folders.listing_in_bulk(self.spark):
-            rows = reader.parquet(*paths) if paths else no_rows(self.spark, self._filed_schema)
+    def read(self, run_ids: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all runs, or of some, with their ``year``, ``month`` and ``day``."""
+        rows = self._scan([self.path])
         if run_ids is not None:
             rows = rows.where(F.col("run").isin([run_folder(F.lit(run_id)) for run_id in run_ids]))
         return _without_blanks(rows)
 
+    def read_folders(self, paths: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's folders, without listing the others."""
+        return _without_blanks(self._scan(paths))
+
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows of runs as they are written. A rerun delivers its rows again."""
         reader = folders.stream_reader(self.spark, max_files).schema(self._filed_schema)
@@ -60,26 +54,36 @@ class RunTable:
     def replace(self, runs: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of ``runs``, which have ``run_id`` and ``run_date``.
 
-        Other runs are left alone, and a run that never had rows gets no folder.
+        Other runs are left alone, and a run that never had rows gets no folder. The rows are not
+        shuffled: validation leaves those of a run together, so each run becomes one file.
         """
         rows = rows.select(self.schema.names)
         if folders.exists(self.spark, self.path):
             rows = rows.unionByName(self._emptied(runs, rows), allowMissingColumns=True)
-        # The cost lies in the number of files, so the width is fixed and not coalesced by size.
-        chunk = F.floor(F.col("record_pos") / _READINGS_PER_TASK)
-        filed = rows.repartition(shuffle_width(self.spark), "run_id", chunk)
-        filed = filed.withColumns(silver_partitions())
+        filed = rows.withColumns(silver_partitions())
         replacing_partitions(filed, *_PARTITIONS.names).parquet(self.path)
 
     @property
     def _filed_schema(self) -> StructType:
         return schemas.struct(self.schema, _PARTITIONS)
 
+    def _scan(self, paths: Iterable[str]) -> DataFrame:
+        paths = [path for path in set(paths) if folders.exists(self.spark, path)]
+        if not paths:
+            return no_rows(self.spark, self._filed_schema)
+        reader = self.spark.read.schema(self._filed_schema).option("basePath", self.path)
+        with folders.listing_in_bulk(self.spark):
+            return reader.parquet(*paths)
+
     def _emptied(self, runs: DataFrame, rows: DataFrame) -> DataFrame:
-        """The runs that have stored rows but no new ones. Only their days are listed."""
-        run_dates = runs.agg(F.collect_set("run_date")).first()[0]
+        """The runs that have stored rows but no new ones."""
         without_rows = runs.select(_FILING).subtract(rows.select(_FILING).distinct())
-        stored = self.read(run_dates=run_dates).select(_FILING).distinct()
+        run_path = partition_path(self.path, silver_partitions())
+        paths = without_rows.select(run_path).take(_MAX_LOOKUPS + 1)
+        if len(paths) > _MAX_LOOKUPS:
+            day_path = partition_path(self.path, date_parts(F.col("run_date")))
+            paths = without_rows.select(day_path).distinct().collect()
+        stored = self.read_folders(path for (path,) in paths).select(_FILING).distinct()
         return stored.join(without_rows, _FILING, "left_semi")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.config import DAY, Box
-from hazelake.functions.geo import in_box
+from hazelake.functions.geo import CELL, ZONE, grid_cell, in_box
 from hazelake.functions.times import date_key, instant
 
 
@@ -57,12 +57,17 @@ class Star:
         facts = self.fact_measurement.join(F.broadcast(dates), "date_key", "left_semi")
         return replace(self, fact_measurement=facts, dim_date=dates)
 
-    def outdoor_locations(self, box: Box | None = None) -> DataFrame:
-        """Key, id and coordinates of the locations known to be outdoors, optionally in a box."""
-        locations = self.dim_location.where(~F.col("indoor"))
+    def outdoor_locations(self, box: Box | None = None, grid: int = ZONE) -> DataFrame:
+        """Key, id, coordinates and grid cell of the locations known to be outdoors.
+
+        Args:
+            box: Where they must lie; anywhere by default, even without coordinates.
+            grid: The number of cells per degree.
+        """
+        locations = self.dim_location.where(~F.col("indoor")).withColumns(grid_cell(grid))
         if box is not None:
             locations = locations.where(in_box(F.col("latitude"), F.col("longitude"), box))
-        return locations.select("location_key", "location_id", "latitude", "longitude")
+        return locations.select("location_key", "location_id", "latitude", "longitude", *CELL)
 
     def with_dates(self, rows: DataFrame) -> DataFrame:
         """Add ``local_date`` and ``is_weekend``; rows with an unknown ``date_key`` drop out."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazelake import schemas
 from hazelake.analytics import totals
 from hazelake.config import PARIS, PM25, PM25_GUIDELINE, Box
-from hazelake.functions.geo import CELL, ZONE, grid_cell
+from hazelake.functions.geo import CELL
 from hazelake.operators.rules import plausible_value
 from hazelake.sources.running_totals import RunningTotals
 from hazelake.sources.scratch import Scratch
@@ -29,10 +29,8 @@ _SLIDING = schemas.struct(
     cell_lat=schemas.INT,
     cell_lon=schemas.INT,
     window_start=schemas.INSTANT,
-    n_facts=schemas.LONG,
-    n_above=schemas.LONG,
+    **dict.fromkeys(totals.SUMS, schemas.LONG),
     pm25=schemas.DOUBLE,
-    value_sum=schemas.AMOUNT_SUM,
     day=schemas.DATE,
 )
 
@@ -79,7 +77,7 @@ class SlidingZoneMeans(LiveTable):
     hour first, and only these are added to their 24 periods, so the stream keeps no state.
 
     Args:
-        star: Gives the dimensions for each batch, so that new locations count: ``Lake.star``.
+        star: Asked for each batch, so that new locations count, such as ``Lake.dimensions``.
     """
 
     def __init__(
@@ -94,7 +92,7 @@ class SlidingZoneMeans(LiveTable):
             _SLIDING,
             key=[*CELL, "window_start", "day"],
             partition_by="day",
-            measures=dict.fromkeys(["n_facts", "n_above", "value_sum"], F.sum),
+            measures=dict.fromkeys(totals.SUMS, F.sum),
             derived={"pm25": totals.mean()},
         )
 
@@ -103,11 +101,11 @@ class SlidingZoneMeans(LiveTable):
 
     def _write(self, updates: DataFrame, batch_number: int) -> None:
         batch = self._star().with_facts(updates)
+        facts, locations = batch.facts(PM25), batch.outdoor_locations(self._box)
         above = (F.col("value_ug_m3") > PM25_GUIDELINE).alias("above")
         hourly = (
-            totals.outdoor_totals(batch, [totals.utc_hour(), above], PM25, box=self._box)
+            totals.partial_totals(facts, locations, [totals.utc_hour(), above])
             .withColumn("n_above", F.when(F.col("above"), F.col("n_facts")).otherwise(0))
-            .withColumns(grid_cell(ZONE))
             .groupBy(*CELL, "hour_start")
             .agg(*totals.combined())
         )

@@ -9,7 +9,7 @@ from hazelake import schemas
 from hazelake.config import DEFAULT_THRESHOLDS, FEED_WINDOW, HOUR, PM25, Thresholds
 from hazelake.functions.air import air_band, within_guideline
 from hazelake.functions.parsing import parse_timestamp
-from hazelake.functions.times import hour_start, instant, time_slot
+from hazelake.functions.times import hour_start, instant, slot_start
 from hazelake.operators.rules import plausible_value, time_problem
 from hazelake.operators.selection import DELIVERY_ORDER
 from hazelake.operators.timelines import number_spells
@@ -99,7 +99,7 @@ class ExceedanceAlerts(LiveTable):
         self._max_gap = max_gap
         self._min_duration = min_duration
         self._n_buckets = n_buckets
-        by_day = schemas.struct(_SPELL, slot=schemas.LONG, day=schemas.DATE)
+        by_day = schemas.struct(_SPELL, slot=schemas.INSTANT, day=schemas.DATE)
         by_bucket = schemas.struct(_SPELL, bucket=schemas.INT)
         self._slots = Table(spark, f"{folder}/slots", by_day, partition_by="day")
         self._alerts = Table(spark, f"{folder}/alerts", by_bucket, partition_by="bucket")
@@ -114,7 +114,7 @@ class ExceedanceAlerts(LiveTable):
             .groupBy(
                 "location_id",
                 F.col("ts_utc").cast(schemas.DATE).alias("day"),
-                time_slot(F.col("ts_utc"), self._max_gap).alias("slot"),
+                slot_start(F.col("ts_utc"), self._max_gap).alias("slot"),
             )
             .agg(
                 F.min("ts_utc").alias("started_at"),
