@@ -89,9 +89,9 @@ def cleanest_routes(levels: DataFrame, n_blocks: int) -> DataFrame:
     """
     steps = F.array(
         *(
-            F.struct(F.lit(way).alias("way"), F.lit(north).alias("north"), F.lit(east).alias("east"))
+            F.struct(F.lit(way).alias("way"), F.lit(up).alias("north"), F.lit(right).alias("east"))
             for way, allowed in _STEPS.items()
-            for north, east in allowed
+            for up, right in allowed
         )
     )
     this_block = F.array(F.struct(*CELL))

@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from hazelake import config
 from hazelake.config import DEFAULT_THRESHOLDS, Box, Scope, Thresholds
 from hazelake.functions.times import utc_now
+from hazelake.models.catalog import MODELS
 from hazelake.plans import backfill, ingest, load, publish, repair
 from hazelake.reports import REPORTS, Tables
 from hazelake.session import build_session
 from hazelake.sources.lake import WAREHOUSE_TABLES, Lake
+from hazelake.sources.scratch import Scratch
 from hazelake.sources.snapshot import Snapshot
+from hazelake.streaming.catalog import LIVE_TABLES
 from hazelake.streaming.ingest import start_ingestion
 
 Arguments = argparse.Namespace
@@ -56,11 +59,10 @@ def build_parser() -> Parser:
     sub = add("ingest", _ingest, _lake_options, _threshold_options)
     sub.add_argument("landing", help="the folder in which responses land")
 
-    sub = add("stream", _stream, _lake_options, _threshold_options)
+    sub = add("stream", _stream, _lake_options, _threshold_options, _trigger_options)
     sub.add_argument("landing", help="the folder in which responses land")
-    sub.add_argument("--every", type=_minutes, default=config.RUN_INTERVAL, metavar="MINUTES")
-    sub.add_argument("--until-caught-up", dest="every", action="store_const", const=None)
-    sub.add_argument("--max-files", type=int, help="the most files to take into one batch")
+
+    add("alerts", _alerts, _lake_options, _output_options)
 
     sub = add("replay", _replay, _lake_options, _threshold_options)
     sub.add_argument("run_ids", nargs="*", help="the runs to replay; all by default")
@@ -86,6 +88,18 @@ def build_parser() -> Parser:
 
     sub = add("sql", _sql, _lake_options, _output_options)
     sub.add_argument("statement", help=f"Spark SQL over {', '.join(WAREHOUSE_TABLES)}")
+
+    sub = add("live", _live, _lake_options, _trigger_options)
+    sub.add_argument("name", choices=LIVE_TABLES)
+    sub.add_argument("folder", help="the folder of the table and of its saved progress")
+
+    sub = add("train", _train, _lake_options)
+    sub.add_argument("name", choices=MODELS)
+    sub.add_argument("model", help="a new folder for the model")
+
+    sub = add("predict", _predict, _lake_options, _clock_option, _output_options)
+    sub.add_argument("name", choices=MODELS)
+    sub.add_argument("model", help="the folder of a trained model")
     return parser
 
 
@@ -108,6 +122,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     start_ingestion(lake, args.landing, thresholds, args.every, args.max_files).awaitTermination()
 
 
+def _alerts(spark: SparkSession, args: Arguments) -> None:
+    """List the runs that the gate still holds back, with the cause and the rejects of each."""
+    _emit(_lake(spark, args).open_alerts(), args)
+
+
 def _replay(spark: SparkSession, args: Arguments) -> DataFrame:
     """Process runs again from the raw archive, with the same or corrected thresholds."""
     return ingest.replay_archive(_lake(spark, args), args.run_ids or None, _thresholds(args))
@@ -156,6 +175,26 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
     _emit(spark.sql(args.statement), args)
 
 
+def _live(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live table current with what ingestion writes."""
+    table, source = LIVE_TABLES[args.name](_lake(spark, args), args.folder)
+    table.follow(source.stream(args.max_files), args.every).awaitTermination()
+
+
+def _train(spark: SparkSession, args: Arguments) -> None:
+    """Fit a model on the whole history and save it."""
+    model = MODELS[args.name]
+    with Scratch(spark) as scratch:
+        model.train(scratch.stage(model.features(_lake(spark, args))), args.model)
+
+
+def _predict(spark: SparkSession, args: Arguments) -> None:
+    """Predict what comes next with a saved model."""
+    model, lake = MODELS[args.name], _lake(spark, args)
+    upcoming = model.features(lake).where(model.upcoming(lake, args.clock))
+    _emit(model.predict(upcoming, args.model), args)
+
+
 def _lake_options(parser: Parser) -> None:
     parser.add_argument("--lake", required=True, help="the root folder of the lake")
     parser.add_argument("--timezone", default=config.LOCAL_TIMEZONE, help="of local dates")
@@ -188,16 +227,29 @@ def _thresholds(args: Arguments) -> Thresholds:
     return Thresholds(args.max_value, args.max_age, args.future_tolerance, args.min_pass_rate)
 
 
+def _trigger_options(parser: Parser) -> None:
+    group = parser.add_argument_group("batches")
+    group.add_argument("--every", type=_minutes, default=config.RUN_INTERVAL, metavar="MINUTES")
+    group.add_argument("--until-caught-up", dest="every", action="store_const", const=None)
+    group.add_argument("--max-files", type=int, help="the most files to take into one batch")
+
+
+def _clock_option(parser: Parser) -> None:
+    parser.add_argument(
+        "--clock", type=datetime.fromisoformat, default=utc_now(), help="in UTC; now by default"
+    )
+
+
 def _scope_options(parser: Parser) -> None:
+    _clock_option(parser)
     group = parser.add_argument_group("scope")
-    group.add_argument("--clock", type=datetime.fromisoformat, help="in UTC; now by default")
     group.add_argument("--pollutant", choices=config.POLLUTANT_CODES, default=config.PM25)
     group.add_argument("--box", nargs=4, type=Decimal, metavar=("SOUTH", "NORTH", "WEST", "EAST"))
 
 
 def _scope(args: Arguments) -> Scope:
     box = Box(*args.box) if args.box else config.PARIS
-    return Scope(args.clock or utc_now(), args.pollutant, box)
+    return Scope(args.clock, args.pollutant, box)
 
 
 def _output_options(parser: Parser) -> None:

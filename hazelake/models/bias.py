@@ -45,7 +45,7 @@ def fit_gains(observed: DataFrame, iterations: int = 10) -> DataFrame:
         observed = scratch.stage(observed)
         few_levels = observed.select(_ZONE_DAY).distinct().count() <= _MAX_BROADCAST_LEVELS
         if few_levels:
-            # The levels travel to the observations, which are then shuffled once for all iterations.
+            # The levels travel to the observations, which are then shuffled only once.
             observed = observed.repartition("sensor_id")
         biased = observed.withColumn("bias", F.lit(0.0))
         for _ in range(iterations):

@@ -77,20 +77,18 @@ def train(features: DataFrame, model_path: str) -> None:
 
 
 def predict(features: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's ``fault_score``, from 0 to 1."""
-    return predict_chance(features, model_path, "fault_score")
+    """The saved model's ``fault_score``, from 0 to 1, beside the week's symptoms as evidence."""
+    return predict_chance(features, model_path, "fault_score").select(
+        *_SENSOR_DAY, "fault_score", *(f"{symptom}_week" for symptom in SYMPTOMS)
+    )
 
 
 def score_sensors(star: Star, quarantine: DataFrame, model_path: str) -> DataFrame:
     """Train on the whole history, then score each sensor as of its last day, with the evidence."""
     features = checkpoint(daily_features(daily_symptoms(star, quarantine)))
     train(features, model_path)
-    return predict(features.where("is_latest"), model_path).select(
-        "sensor_id",
-        F.col("local_date").alias("last_active"),
-        "fault_score",
-        *(f"{symptom}_week" for symptom in SYMPTOMS),
-    )
+    scores = predict(features.where("is_latest"), model_path)
+    return scores.withColumnRenamed("local_date", "last_active")
 
 
 def _own_rejects(quarantine: DataFrame) -> DataFrame:

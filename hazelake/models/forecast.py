@@ -54,7 +54,7 @@ def hourly_features(star: Star, timezone: str = LOCAL_TIMEZONE) -> DataFrame:
         for span in _OFFSET_HOURS
     }
     actual = F.first("previous").over(in_order.rangeBetween(1, 1))
-    # The network has one row per hour of history, however large it grows.
+    # However many locations there are, the network has one row per hour: 2 MB for ten years.
     return (
         hours.join(F.broadcast(network), "hour_start")
         .withColumn("hour_number", slot_number(F.col("hour_start"), HOUR))
@@ -64,7 +64,7 @@ def hourly_features(star: Star, timezone: str = LOCAL_TIMEZONE) -> DataFrame:
 
 
 def train(features: DataFrame, model_path: str) -> None:
-    """Fit on the rows with an ``actual`` and save the model. Without any, it repeats ``previous``."""
+    """Fit on the rows with an ``actual`` and save the model. With none, it gives ``previous``."""
     examples = features.dropna(subset=["actual"]).withColumn("label", log_level(F.col("actual")))
     if examples.isEmpty():
         model = PipelineModel([formula("greatest(previous, 0)", "predicted")])

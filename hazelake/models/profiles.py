@@ -33,7 +33,8 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int = 4, seed: int = 1) ->
     vectors = feature_vector(PARTS).transform(checkpoint(profiles))
     if vectors.isEmpty():
         return profiles.withColumn("cluster", F.lit(None).cast(INT))
-    model = KMeans(k=n_clusters, seed=seed, initSteps=n_clusters, maxIter=100, tol=1e-3).fit(vectors)
+    k_means = KMeans(k=n_clusters, seed=seed, initSteps=n_clusters, maxIter=100, tol=1e-3)
+    model = k_means.fit(vectors)
     levels = [(centre.sum(), number) for number, centre in enumerate(model.clusterCenters())]
     by_level = F.lit([sorted(levels).index(level) for level in levels])
     cluster = by_level[F.col("prediction")].alias("cluster")

@@ -24,8 +24,8 @@ def daily_features(star: Star) -> DataFrame:
     Features use only facts of earlier dates. ``exceeded`` is the date's own outcome, and null where
     it has no facts, such as tomorrow.
     """
-    evening = (F.col("local_hour") >= _EVENING_FROM).alias("evening")
-    parts = totals.location_totals(star.facts(PM25), star.outdoor_locations(), ["date_key", evening])
+    by = ["date_key", (F.col("local_hour") >= _EVENING_FROM).alias("evening")]
+    parts = totals.location_totals(star.facts(PM25), star.outdoor_locations(), by)
     days = (
         star.with_dates(parts)
         .groupBy("location_id", "local_date")

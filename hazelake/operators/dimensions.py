@@ -41,7 +41,8 @@ def new_dates(measurements: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def new_sensors(measurements: DataFrame, dim_sensor: DataFrame) -> DataFrame:
     """Rows for the sensors that the dimension lacks, with the ``run_id`` that brought each."""
-    sensors = _first_sightings(measurements, dim_sensor, "sensor_id", "sensor_model", "manufacturer")
+    attributes = ("sensor_model", "manufacturer")
+    sensors = _first_sightings(measurements, dim_sensor, "sensor_id", *attributes)
     return sensors.withColumn("sensor_key", _next_key(dim_sensor, "sensor_key", "sensor_id"))
 
 

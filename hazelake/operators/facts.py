@@ -77,7 +77,7 @@ def with_dimension_keys(measurements: DataFrame, star: Star) -> DataFrame:
 def to_facts(measurements: DataFrame, star: Star) -> DataFrame:
     """Measurements as fact rows. A missing dimension member is an error, not a lost row."""
     keys = {
-        key: F.coalesce(key, F.raise_error(f"a measurement has no {key}; load the dimensions first"))
+        key: F.coalesce(key, F.raise_error(f"found no {key}; load the dimensions first"))
         for key in DIMENSION_KEYS
     }
     return (

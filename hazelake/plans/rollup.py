@@ -36,7 +36,7 @@ class DailyRollup:
         self._totals.add(summary.select(SUMMARY.names), load_number=0)
 
     def merge(self, measurements: DataFrame, star: Star, load_number: int) -> None:
-        """Add what loading ``measurements`` into ``star`` is about to insert, however late it is."""
+        """Add what loading ``measurements`` into ``star`` is about to insert, late rows too."""
         new = new_measurements(measurements.where(plausible_value()), star.fact_measurement)
         valued = new.withColumn("value_ug_m3", to_amount(F.col("value")))
         self._totals.add(_summarise(valued, *_KEY), load_number)

@@ -55,6 +55,6 @@ def log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a fact table whose keys hold. One row per fact removed, with its reason."""
-    snapshot = Snapshot(spark, data_dir)
-    repair = repair_facts(snapshot.star(), snapshot.read("quality_log"), new_folder(spark, "repair"))
+    snapshot, folder = Snapshot(spark, data_dir), new_folder(spark, "repair")
+    repair = repair_facts(snapshot.star(), snapshot.read("quality_log"), folder)
     return repair.removed.drop("date_key", "local_hour")

@@ -21,9 +21,9 @@ WITH stored AS (
     FROM staged
 )
 SELECT
-    stage, count(*) AS n_facts,
+    stage, count(measurement_id) AS n_facts,
     count(*) FILTER (id_copy = 2) AS n_duplicate_ids,
     count(*) FILTER (grain_copy = 2) AS n_duplicate_grains,
-    sum(value_ug_m3)::DECIMAL(28, 6) AS value_sum
-FROM numbered
+    coalesce(sum(value_ug_m3), 0)::DECIMAL(28, 6) AS value_sum
+FROM (VALUES ('before'), ('loaded'), ('replayed')) stages(stage) LEFT JOIN numbered USING (stage)
 GROUP BY stage

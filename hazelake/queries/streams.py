@@ -35,8 +35,8 @@ def stream_new_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_exceedance_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per outdoor location and spell of PM2.5 above the guideline."""
-    alerts = ExceedanceAlerts(spark, new_folder(spark, "live"))
-    return alerts.catch_up(Snapshot(spark, data_dir).stream("silver_measurements", _FILES_PER_BATCH))
+    silver = Snapshot(spark, data_dir).stream("silver_measurements", _FILES_PER_BATCH)
+    return ExceedanceAlerts(spark, new_folder(spark, "live")).catch_up(silver)
 
 
 def stream_sliding_zone_means(spark: SparkSession, data_dir: str) -> DataFrame:

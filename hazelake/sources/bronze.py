@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazelake import schemas
 from hazelake.functions.filing import bronze_partitions, partition_path
 from hazelake.operators.selection import last_per_key
-from hazelake.sources.folders import exists, listing_in_bulk
+from hazelake.sources.folders import listing_in_bulk
 from hazelake.sources.table import Table, no_rows, replacing_partitions
 
 _FILES = schemas.struct(value=schemas.STRING, run_date=schemas.DATE, run=schemas.STRING)
@@ -45,7 +45,7 @@ class Bronze:
         partitions = bronze_partitions()
         runs = last_per_key(self.filings(), ["run_id"], ["as_of", "run_date"])
         if run_ids is None:
-            paths = [self._path] if exists(self._spark, self._path) else []
+            paths = [self._path] if self._register.exists() else []
         else:
             runs = runs.where(F.col("run_id").isin(list(run_ids)))
             chosen = runs.select(partition_path(self._path, partitions)).collect()

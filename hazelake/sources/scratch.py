@@ -58,8 +58,8 @@ class Scratch:
         file_system, location = folders.resolve(self._spark, self._folder)
         file_system.delete(location, True)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Write rows once and return them as read back."""
+    def stage(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
+        """Write rows once and return them as read back. ``rows_per_file`` of 0 sets no limit."""
         path = f"{self._folder}/{uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from hazelake import Lake, build_session
+from hazelake.sources.scratch import Scratch
+from tests.hostile import write_hostile_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +16,9 @@ def spark():
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny jobs end sooner without the optimising compiler and detailed plan texts.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -26,6 +31,18 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> str:
+    """A small snapshot full of ties, repeats, nulls and boundary values."""
+    return write_hostile_snapshot(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture
+def scratch(spark):
+    with Scratch(spark) as folder:
+        yield folder
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

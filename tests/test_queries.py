@@ -7,8 +7,8 @@ import pytest
 
 from hazelake.queries import air, audits, ingestion, loading, quality, sensors, streams
 from hazelake.queries.sql import has_statement, statement
+from tests.builders import write_snapshot
 from tests.comparison import assert_same_rows, connect
-from tests.hostile import write_hostile_snapshot
 
 QUERIES = {
     name: query
@@ -17,23 +17,34 @@ QUERIES = {
     if query.__module__ == module.__name__ and has_statement(name)
 }
 
+# With tables too large to broadcast, Spark and the library choose other plans.
+NO_BROADCASTS = "unbroadcast"
 
-@pytest.fixture(scope="module", params=["sample", "hostile"])
-def snapshot(request, data_dir, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return str(data_dir / "sf0.001")
-    return write_hostile_snapshot(tmp_path_factory.mktemp("hostile"))
+
+@pytest.fixture(scope="module", params=["sample", "hostile", NO_BROADCASTS, "empty"])
+def case(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def snapshot(case, data_dir, hostile_dir, tmp_path_factory) -> str:
+    if case == "empty":
+        return write_snapshot(tmp_path_factory.mktemp("empty"))
+    return str(data_dir / "sf0.001") if case == "sample" else hostile_dir
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, snapshot):
+def results(request, spark, case, snapshot):
     """The selected queries' rows to come. Small queries mostly wait, so several run at a time."""
+    session = spark.newSession()
+    if case == NO_BROADCASTS:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     selected = {item.name for item in request.session.items}
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with ThreadPoolExecutor(max_workers=8) as pool:
         yield {
-            name: pool.submit(lambda query: query(spark, snapshot).toArrow(), query)
+            name: pool.submit(lambda query: query(session, snapshot).toArrow(), query)
             for name, query in QUERIES.items()
-            if any(test.endswith(f"-{name}]") for test in selected)
+            if f"test_query_equals_its_sql[{case}-{name}]" in selected
         }
         pool.shutdown(cancel_futures=True)
 
@@ -45,6 +56,7 @@ def test_query_equals_its_sql(name, snapshot, results):
     assert_same_rows((row.values() for row in actual.to_pylist()), expected.fetchall())
 
 
+@pytest.mark.parametrize("on_sample", [True, False], ids=["sample", "hostile"])
 @pytest.mark.parametrize(
     "query, expected",
     [
@@ -52,10 +64,13 @@ def test_query_equals_its_sql(name, snapshot, results):
         (loading.dim_location_load, "locations_after_load"),
     ],
 )
-def test_dimension_load_equals_its_sql_but_for_new_keys(spark, snapshot, query, expected):
-    rows = query(spark, snapshot).collect()
+def test_dimension_load_equals_its_sql_but_for_new_keys(
+    spark, data_dir, hostile_dir, on_sample, query, expected
+):
+    folder = str(data_dir / "sf0.001") if on_sample else hostile_dir
+    rows = query(spark, folder).collect()
     without_new_keys = [(row[0], None if row.is_new else row[1], *row[2:]) for row in rows]
-    assert_same_rows(without_new_keys, connect(snapshot).sql(statement(expected)).fetchall())
+    assert_same_rows(without_new_keys, connect(folder).sql(statement(expected)).fetchall())
     stored, new = ([row[1] for row in rows if row.is_new == flag] for flag in (False, True))
     assert len(set(new)) == len(new) > 0
     assert min(new) > max(stored)
