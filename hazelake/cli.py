@@ -1,6 +1,7 @@
 """The command line: one sub-command per job.
 
-The exit status is 1 if a run failed, so that a scheduler notices. A quality alert is not an error.
+A job that handles runs puts out how each ended, those that need attention first. Its exit status is
+1 if a run failed, so that a scheduler notices. A quality alert is not an error.
 """
 
 import argparse
@@ -10,6 +11,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazelake import config
 from hazelake.config import DEFAULT_THRESHOLDS, Box, Scope, Thresholds
@@ -37,7 +39,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("hazelake").setLevel(logging.INFO)
     outcomes = args.command(SparkSession.getActiveSession() or build_session(args.master), args)
-    return int(outcomes is not None and config.FAILED in ingest.log_outcomes(outcomes))
+    if outcomes is None:
+        return 0
+    _emit(outcomes.orderBy(F.col("status") == config.LOADED, "status", "run_id"), args)
+    return int(config.FAILED in ingest.log_outcomes(outcomes))
 
 
 def build_parser() -> Parser:
@@ -56,7 +61,7 @@ def build_parser() -> Parser:
     sub = add("setup", _set_up, _lake_options)
     sub.add_argument("--history", help="a snapshot whose star and logs to import")
 
-    sub = add("ingest", _ingest, _lake_options, _threshold_options)
+    sub = add("ingest", _ingest, _lake_options, _threshold_options, _output_options)
     sub.add_argument("landing", help="the folder in which responses land")
 
     sub = add("stream", _stream, _lake_options, _threshold_options, _trigger_options)
@@ -64,13 +69,13 @@ def build_parser() -> Parser:
 
     add("alerts", _alerts, _lake_options, _output_options)
 
-    sub = add("replay", _replay, _lake_options, _threshold_options)
+    sub = add("replay", _replay, _lake_options, _threshold_options, _output_options)
     sub.add_argument("run_ids", nargs="*", help="the runs to replay; all by default")
 
-    sub = add("reload", _reload, _lake_options)
+    sub = add("reload", _reload, _lake_options, _output_options)
     sub.add_argument("run_ids", nargs="*", help="the runs to load; all by default")
 
-    sub = add("backfill", _backfill, _lake_options, _threshold_options)
+    sub = add("backfill", _backfill, _lake_options, _threshold_options, _output_options)
     sub.add_argument("archive", help="the folder with one folder of CSV files per day")
 
     sub = add("repair", _repair, _source_options)

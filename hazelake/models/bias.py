@@ -8,7 +8,8 @@ sensor with little history stays near a gain of 1.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazelake.config import PM25
+from hazelake.analytics import totals
+from hazelake.config import PM25, Scope
 from hazelake.functions.geo import CELL
 from hazelake.sources.scratch import Scratch, checkpoint
 from hazelake.star import Star
@@ -57,3 +58,23 @@ def fit_gains(observed: DataFrame, iterations: int = 10) -> DataFrame:
         gain = F.exp(F.sum(residual) / (F.count("*") + 1)).alias("gain")
         per_sensor = levelled.groupBy("sensor_id")
         return checkpoint(per_sensor.agg(F.count("*").alias("n_observations"), gain))
+
+
+def calibrated_map(star: Star, scope: Scope) -> DataFrame:
+    """The 24-hour map with ``calibrated_pm25``: each sensor's values with its gain taken out.
+
+    A gain cannot tell a sensor that reads high from a spot that is always dirtier than its zone, so
+    the measured ``pm25`` stays beside it. A sensor without a gain counts as it is.
+    """
+    gains = fit_gains(observations(star, scope.pollutant)).join(star.dim_sensor, "sensor_id")
+    corrected = F.greatest((1 + totals.mean()) / F.coalesce("gain", F.lit(1)) - 1, F.lit(0))
+    calibrated = F.round(F.sum(corrected * F.col("n_facts")) / F.sum("n_facts"), 1)
+    return (
+        totals.scope_totals(star, scope, scope.last_day, ["sensor_key"])
+        .groupBy("latitude", "longitude", "sensor_key")
+        .agg(*totals.combined())
+        .join(gains, "sensor_key", "left")
+        .groupBy("latitude", "longitude")
+        .agg(*totals.combined(), calibrated.alias("calibrated_pm25"))
+        .select("latitude", "longitude", totals.level().alias("pm25"), "calibrated_pm25")
+    )

@@ -43,7 +43,7 @@ def daily_symptoms(star: Star, quarantine: DataFrame, timezone: str = LOCAL_TIME
     per_day = per_key.agg(F.count("*").alias("n_loaded"), scatter.alias("scatter"))
     loaded = star.with_sensor_ids(star.with_dates(per_day))
     return (
-        loaded.join(_own_rejects(quarantine), _SENSOR_DAY, "full")
+        loaded.join(_own_rejects(quarantine, timezone), _SENSOR_DAY, "full")
         .join(_frozen_days(star, timezone), _SENSOR_DAY, "left")
         .join(_deviations(star), _SENSOR_DAY, "left")
         .fillna(0)
@@ -91,7 +91,7 @@ def score_sensors(star: Star, quarantine: DataFrame, model_path: str) -> DataFra
     return scores.withColumnRenamed("local_date", "last_active")
 
 
-def _own_rejects(quarantine: DataFrame) -> DataFrame:
+def _own_rejects(quarantine: DataFrame, timezone: str) -> DataFrame:
     """Rejects that point at the device, unlike stale or repeated rows or a ceiling set too low."""
     own_fault = (
         rules.value_problem().isNotNull()
@@ -101,7 +101,7 @@ def _own_rejects(quarantine: DataFrame) -> DataFrame:
     )
     return (
         quarantine.where(own_fault & F.col("sensor_id").isNotNull())
-        .groupBy("sensor_id", F.col("as_of").cast(DATE).alias("local_date"))
+        .groupBy("sensor_id", local_time(F.col("as_of"), timezone).cast(DATE).alias("local_date"))
         .agg(F.count("*").alias("n_rejected"))
     )
 

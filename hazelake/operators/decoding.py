@@ -21,10 +21,10 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
-# Where text is declared, from_json respells a number, 12.50 as 12.5, unless it is quoted first. In
-# well-formed JSON, a quote between a letter and a colon can only be the end of a field's name.
+# Where text is declared, from_json respells a number, 12.50 as 12.5, and refuses a very long one,
+# unless it is quoted first. A quote between a letter and a colon can only end a field's name.
 _INTEGER, _FRACTION, _EXPONENT = r"-?(?:0|[1-9]\d*+)", r"\.\d++", r"[eE][+-]?\d++"
-_RESPELT = rf"{_INTEGER}(?:{_FRACTION}(?:{_EXPONENT})?+|{_EXPONENT})|-0"
+_RESPELT = rf"{_INTEGER}(?:{_FRACTION}(?:{_EXPONENT})?+|{_EXPONENT}|(?<=-0|\d{{20}}))"
 _FIELD_WITH_RESPELT_NUMBER = rf'"(?=\s*+:\s*+({_RESPELT}))(?<=\w")(?<!"id")\s*+:\s*+\1'
 
 # It also passes an object or an array off as text.

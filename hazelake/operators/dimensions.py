@@ -7,7 +7,7 @@ from hazelake import schemas
 from hazelake.config import POLLUTANTS
 from hazelake.functions.arithmetic import to_amount, to_coordinate
 from hazelake.functions.times import calendar_attributes
-from hazelake.operators.selection import DELIVERY_ORDER, first_per_key, last_per_key, serial_number
+from hazelake.operators.selection import DELIVERY_ORDER, first_per_key, serial_number
 
 
 def missing_pollutants(dim_pollutant: DataFrame) -> DataFrame:
@@ -59,23 +59,6 @@ def new_locations(measurements: DataFrame, dim_location: DataFrame) -> DataFrame
     )
 
 
-def drifted_locations(measurements: DataFrame, dim_location: DataFrame) -> DataFrame:
-    """The locations whose latest position or indoor flag is not the stored one."""
-    compared = ("latitude", "longitude", "indoor")
-    sightings = measurements.select("location_id", *compared, *DELIVERY_ORDER)
-    latest = last_per_key(sightings, ["location_id"]).select(
-        "location_id",
-        to_coordinate(F.col("latitude")).alias("latitude"),
-        to_coordinate(F.col("longitude")).alias("longitude"),
-        "indoor",
-        F.col("as_of").alias("reported_at"),
-    )
-    stored_names = {name: f"stored_{name}" for name in compared}
-    stored = dim_location.select("location_id", *compared).withColumnsRenamed(stored_names)
-    unchanged = F.struct(*compared).eqNullSafe(F.struct(*stored_names.values()))
-    return stored.join(latest, "location_id").where(~unchanged)
-
-
 def _first_sightings(
     measurements: DataFrame, dimension: DataFrame, natural_id: str, *attributes: str
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake.analytics import audits, feed
+from hazelake.analytics import audits, feed, locations
 from hazelake.config import LOADED
 from hazelake.operators import dimensions, facts
 from hazelake.plans import load
@@ -96,8 +96,12 @@ def fact_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The locations that now report another position or indoor flag than the dimension keeps."""
     snapshot = Snapshot(spark, data_dir)
-    silver = snapshot.read("silver_measurements")
-    return dimensions.drifted_locations(silver, snapshot.read("dim_location"))
+    return locations.drift(snapshot.read("silver_measurements"), snapshot.read("dim_location"))
+
+
+def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each location's successive positions and indoor flags, with the days on which each held."""
+    return locations.history(Snapshot(spark, data_dir).read("silver_measurements"))
 
 
 def cross_run_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hazelake.config import Scope
 from hazelake.models import bias, faults, forecast, profiles, risk
+from hazelake.queries.rehearsal import DASHBOARD
 from hazelake.sources.scratch import new_folder
 from hazelake.sources.snapshot import Snapshot
 
@@ -39,6 +41,13 @@ def sensor_bias_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bias.fit_gains(bias.observations(Snapshot(spark, data_dir).star()))
 
 
+def calibrated_location_means(
+    spark: SparkSession, data_dir: str, scope: Scope = DASHBOARD
+) -> DataFrame:
+    """The 24-hour map as measured, and with each sensor's fitted gain taken out."""
+    return bias.calibrated_map(Snapshot(spark, data_dir).star(), scope)
+
+
 def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's learned chance of a fault in the next three days, with its symptoms."""
     snapshot = Snapshot(spark, data_dir)

@@ -1,10 +1,12 @@
 """The quality rules on the decoded readings, and what they say about runs and about the feed."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazelake.analytics import feed
+from hazelake.analytics.thresholds import STRICTER_THRESHOLDS, sensitivity
 from hazelake.config import DEFAULT_THRESHOLDS, Thresholds
 from hazelake.operators import facts, gate, rules
 from hazelake.operators.decoding import with_run_date
@@ -83,6 +85,14 @@ def quality_alerts(
     return gate.alerts(_report(Snapshot(spark, data_dir), thresholds)).drop("run_date")
 
 
+def threshold_sensitivity(
+    spark: SparkSession, data_dir: str, candidates: Sequence[Thresholds] = STRICTER_THRESHOLDS
+) -> DataFrame:
+    """Per set of thresholds: how many of the waiting runs and measurements would get through."""
+    runs = with_run_date(Snapshot(spark, data_dir).read("feed_runs"))
+    return sensitivity(_measurements(spark, data_dir), runs, candidates)
+
+
 def quality_log_upsert(
     spark: SparkSession,
     data_dir: str,

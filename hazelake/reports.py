@@ -4,10 +4,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hazelake.analytics import audits, dashboard, exposure, feed, routes, runs, sensors, zones
+from hazelake.analytics import (
+    audits,
+    dashboard,
+    exposure,
+    feed,
+    locations,
+    routes,
+    runs,
+    sensors,
+    zones,
+)
 from hazelake.config import Scope
 from hazelake.models import bias, profiles
-from hazelake.operators.dimensions import drifted_locations
 from hazelake.sources.lake import Lake
 from hazelake.sources.snapshot import Snapshot
 from hazelake.star import Star
@@ -56,13 +65,15 @@ REPORTS: dict[str, Report] = {
     "neighbour_outliers": _of_star(sensors.neighbour_outliers),
     "station_lineage": _of_star(sensors.station_lineage),
     "sensor_bias_fit": _of_star(lambda star: bias.fit_gains(bias.observations(star))),
+    "calibrated_location_means": _in_scope(bias.calibrated_map),
     "daily_profile_clusters": _of_star(
         lambda star: profiles.cluster_profiles(profiles.daily_profiles(star))
     ),
     "sensor_reliability": lambda tables, _scope: sensors.reliability(
         tables.star(), tables.read(_QUARANTINE)
     ),
-    "location_drift": _of_tables(drifted_locations, "silver_measurements", "dim_location"),
+    "location_drift": _of_tables(locations.drift, "silver_measurements", "dim_location"),
+    "location_history": _of_tables(locations.history, "silver_measurements"),
     "cross_run_repeats": _of_tables(feed.cross_run_repeats, "silver_measurements"),
     "quarantine_breakdown": _of_tables(feed.quarantine_breakdown, _QUARANTINE),
     "fact_fingerprint": _of_tables(audits.fact_fingerprint, "fact_measurement"),

@@ -42,7 +42,8 @@ class RunningTotals:
         number = F.lit(load_number).cast(schemas.LONG)
         with Scratch(self.spark) as scratch:
             delta = scratch.stage(totals).withColumns({"first_load": number, "last_load": number})
-            self._table.merge(delta, lambda stored: self._combine(stored, delta, load_number))
+            touched = self._table.partitions_of(delta)
+            self._table.rewrite(touched, lambda stored: self._combine(stored, delta, load_number))
 
     @property
     def _table(self) -> Table:

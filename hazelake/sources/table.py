@@ -1,6 +1,6 @@
-"""A Parquet table with a declared schema that can be appended to and merged into."""
+"""A Parquet table with a declared schema that is appended to, or rewritten by partition."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -28,7 +28,7 @@ class Table:
 
     Attributes:
         partition_by: The column that names the sub-folders. It must have few values, such as a
-            date or a bucket number. Only partitioned tables can be merged into.
+            date or a bucket number. Only partitioned tables can be rewritten.
         sort_by: The order of rows within a file, which lets filters skip row groups.
         inherited: Rows that count as part of the table but are stored elsewhere and never change.
     """
@@ -75,23 +75,26 @@ class Table:
         writer = self._laid_out(rows, rebalance).write.partitionBy(*self._partitions)
         writer.parquet(self.path, mode="append")
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite only the partitions that ``rows`` fall into.
+    def partitions_of(self, rows: DataFrame) -> list:
+        """The values of the partition column among some rows."""
+        return rows.agg(F.collect_set(self.partition_by)).first()[0]
 
-        ``combine`` receives the stored rows of these partitions and returns their new content.
-        """
+    def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some partitions by what ``change`` makes of them."""
         if self.partition_by is None or self.inherited is not None:
             raise ValueError(f"{self.path} can only be appended to")
-        touched = rows.agg(F.collect_set(self.partition_by)).first()[0]
-        if touched:
-            stored = self.read().where(F.col(self.partition_by).isin(touched))
-            merged = self._laid_out(combine(stored))
-            replacing_partitions(merged, self.partition_by).parquet(self.path)
+        if partitions:
+            stored = self.read().where(F.col(self.partition_by).isin(*partitions))
+            changed = self._laid_out(change(stored))
+            replacing_partitions(changed, self.partition_by).parquet(self.path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows in place of the stored ones with the same key. A key keeps its partition."""
         rows = rows.select(self._typed_columns)
-        self.merge(rows, lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows))
+        self.rewrite(
+            self.partitions_of(rows),
+            lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows),
+        )
 
     @property
     def _partitions(self) -> list[str]:

@@ -33,7 +33,9 @@ class NewMeasurements(LiveTable):
     def read(self) -> DataFrame:
         return self._passed_on.read()
 
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*dict.fromkeys([*_PASSED_ON.names, *DELIVERY_ORDER]))
+
     def _write(self, updates: DataFrame, batch_number: int) -> None:
         seen = self._loaded_ids.union(self.read().select("measurement_id"))
-        deliveries = updates.select(*dict.fromkeys([*_PASSED_ON.names, *DELIVERY_ORDER]))
-        self._passed_on.append(first_deliveries(deliveries, seen))
+        self._passed_on.append(first_deliveries(updates, seen), rebalance=False)

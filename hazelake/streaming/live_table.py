@@ -36,9 +36,9 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The table as it stands."""
 
+    @abstractmethod
     def _updates(self, stream: DataFrame) -> DataFrame:
-        """The streaming part, whose state Spark keeps."""
-        return stream
+        """The streaming part. It has to drop unused columns, since a batch is always read whole."""
 
     @abstractmethod
     def _write(self, updates: DataFrame, batch_number: int) -> None:

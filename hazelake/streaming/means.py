@@ -9,13 +9,22 @@ from hazelake import schemas
 from hazelake.analytics import totals
 from hazelake.config import PARIS, PM25, PM25_GUIDELINE, Box
 from hazelake.functions.geo import CELL
+from hazelake.functions.times import instant
 from hazelake.operators.rules import plausible_value
 from hazelake.sources.running_totals import RunningTotals
-from hazelake.sources.scratch import Scratch
 from hazelake.sources.table import Table
 from hazelake.star import Star
 from hazelake.streaming.live_table import LiveTable
 
+_ARRIVAL = schemas.struct(
+    measurement_id=schemas.LONG,
+    location_id=schemas.LONG,
+    pollutant_code=schemas.STRING,
+    ts_utc=schemas.INSTANT,
+    value=schemas.DOUBLE,
+    hour_start=schemas.INSTANT,
+    day=schemas.DATE,
+)
 _HOURLY = schemas.struct(
     location_id=schemas.LONG,
     pollutant_code=schemas.STRING,
@@ -38,36 +47,42 @@ _SLIDING = schemas.struct(
 class HourlyMeans(LiveTable):
     """Follows silver: count, mean and maximum per location, pollutant and UTC hour.
 
-    A measurement that is delivered again with the same content counts once.
+    A measurement that is delivered again with the same content counts once, however much later. As
+    streaming state, that memory would grow for ever. The arrivals are filed by day instead, and
+    a batch recomputes the days that it brings rows for, from its earliest hour on.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._means = Table(spark, f"{folder}/means", _HOURLY, partition_by="day")
+        self._arrivals = Table(spark, f"{folder}/arrivals", _ARRIVAL, "day", sort_by=["hour_start"])
+        self._means = Table(spark, f"{folder}/means", _HOURLY, "day")
 
     def read(self) -> DataFrame:
         return self._means.read().drop("day")
 
     def _updates(self, stream: DataFrame) -> DataFrame:
-        # The values are not negative, so ``abs`` only makes -0.0 the same key as 0.0.
-        value = F.abs("value").alias("value")
-        return (
-            stream.where(plausible_value())
-            .select("measurement_id", "location_id", "pollutant_code", "ts_utc", value)
-            .dropDuplicates()
-            .groupBy("location_id", "pollutant_code", totals.utc_hour())
+        day = F.col("ts_utc").cast(schemas.DATE).alias("day")
+        timed = stream.where(plausible_value()).drop("day").select("*", totals.utc_hour(), day)
+        return timed.select(_ARRIVAL.names)
+
+    def _write(self, updates: DataFrame, batch_number: int) -> None:
+        days, first_hour = updates.agg(F.collect_set("day"), F.min("hour_start")).first()
+        if not days:
+            return
+        self._arrivals.append(updates)
+        touched = F.col("day").isin(days) & (F.col("hour_start") >= instant(first_hour))
+        fresh = (
+            self._arrivals.read()
+            .where(touched)
+            .distinct()
+            .groupBy("location_id", "pollutant_code", "hour_start", "day")
             .agg(
                 F.count("*").alias("n_measurements"),
                 F.avg("value").alias("mean_value"),
                 F.max("value").alias("max_value"),
             )
-            .withColumn("day", F.col("hour_start").cast(schemas.DATE))
         )
-
-    def _write(self, updates: DataFrame, batch_number: int) -> None:
-        with Scratch(self.spark) as scratch:
-            key = ["location_id", "pollutant_code", "hour_start"]
-            self._means.upsert(scratch.stage(updates), key)
+        self._means.rewrite(days, lambda stored: stored.where(~touched).unionByName(fresh))
 
 
 class SlidingZoneMeans(LiveTable):
@@ -99,6 +114,9 @@ class SlidingZoneMeans(LiveTable):
     def read(self) -> DataFrame:
         return self._means.read().select(*CELL, "window_start", "n_facts", "n_above", "pm25")
 
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return stream.select("location_key", "pollutant_key", "value_ug_m3", "ts_utc")
+
     def _write(self, updates: DataFrame, batch_number: int) -> None:
         batch = self._star().with_facts(updates)
         facts, locations = batch.facts(PM25), batch.outdoor_locations(self._box)

@@ -178,13 +178,15 @@ class FeedLateness(LiveTable):
     def read(self) -> DataFrame:
         return self._counts.read().select("hour_start", *_DELAY_COUNTS)
 
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return stream.select("run_id", parse_timestamp(F.col("timestamp")).alias("ts_utc"))
+
     def _write(self, updates: DataFrame, batch_number: int) -> None:
         age = F.col("as_of") - F.col("ts_utc")
         usable = F.when(age.isNull(), "no_time").when(age > F.lit(FEED_WINDOW), "late")
         delay = F.coalesce(time_problem(self._thresholds), usable.otherwise("on_time"))
         counts = (
-            updates.select("run_id", parse_timestamp(F.col("timestamp")).alias("ts_utc"))
-            .join(self._clocks, "run_id")
+            updates.join(self._clocks, "run_id")
             .groupBy(hour_start(F.col("as_of")).alias("hour_start"))
             .agg(
                 F.count("*").alias("n_readings"),

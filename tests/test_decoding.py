@@ -51,7 +51,7 @@ def test_an_empty_response_is_not_a_broken_one(spark):
 
 
 def test_values_keep_their_literal_text(spark):
-    literals = ["12.50", "1E+2", "-0", "-0.0", "7", "true", "1" * 30]
+    literals = ["12.50", "1E+2", "-0", "-0.0", "7", "true", "1" * 30, "1" * 3000]
     strings = {r'"a\":1.50"': 'a":1.50', '":1.50"': ":1.50", r'"é"': "é", '"[1]"': "[1]"}
     entries = ", ".join(f'{{"value" : {value}}}' for value in [*literals, *strings])
     readings = explode_readings(decoded(spark, f'[{{"id": -0, "sensordatavalues": [{entries}]}}]'))

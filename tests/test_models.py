@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hazelake import Snapshot, schemas
+from hazelake import Scope, Snapshot, schemas
 from hazelake.config import DAY, HOUR
 from hazelake.functions.times import instant
 from hazelake.models import bias, faults, forecast, profiles, risk
 from hazelake.queries import models
-from tests.builders import CLOCK, fact, frame, star_of, values, write_snapshot
+from tests.builders import CLOCK, fact, frame, location, star_of, values, write_snapshot
 from tests.comparison import assert_same_rows, connect
 
 OBSERVATIONS = """
@@ -121,6 +121,19 @@ def test_gains_equal_the_same_iterations_in_numpy(spark, hostile_dir, monkeypatc
     assert_same_rows(models.sensor_bias_fit(spark, hostile_dir).collect(), expected)
 
 
+def test_calibration_takes_a_planted_gain_out_of_the_map(spark):
+    gains = {1: 0.5, 2: 1, 3: 2}
+    facts = [
+        fact((1 + 9 + back % 5) * gain - 1, CLOCK - 2 * back * DAY, place)
+        for place, gain in gains.items()
+        for back in range(100)
+    ]
+    star = star_of(spark, facts, [location(place, f"48.8{place}") for place in gains])
+    points = bias.calibrated_map(star, Scope(CLOCK)).orderBy("latitude").toPandas()
+    assert list(points.pm25) == [4, 9, 19]
+    assert list(points.calibrated_pm25) == [8.9, 9, 9.1]
+
+
 def test_fault_scores_rank_held_out_failures_first(sample, model_path, scratch):
     symptoms = faults.daily_symptoms(sample.star(), sample.read("quarantined_measurements"))
     features, split = scratch.stage(faults.daily_features(symptoms)), date(2026, 10, 21)
@@ -142,6 +155,7 @@ def test_fault_scores_rank_held_out_failures_first(sample, model_path, scratch):
         models.next_day_exceedance_risk,
         models.daily_profile_clusters,
         models.sensor_bias_fit,
+        models.calibrated_location_means,
         models.sensor_fault_scores,
     ],
 )

@@ -49,9 +49,14 @@ def results(request, spark, case, snapshot):
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.fixture(scope="module")
+def database(snapshot):
+    return connect(snapshot)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_sql(name, snapshot, results):
-    actual, expected = results[name].result(), connect(snapshot).sql(statement(name))
+def test_query_equals_its_sql(name, results, database):
+    actual, expected = results[name].result(), database.sql(statement(name))
     assert actual.column_names == expected.columns
     assert_same_rows((row.values() for row in actual.to_pylist()), expected.fetchall())
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazelake import Snapshot, Thresholds, schemas
+from hazelake.analytics.thresholds import sensitivity
 from hazelake.operators import gate, rules
 from hazelake.operators.decoding import with_run_date
 from hazelake.operators.normalize import normalize
@@ -117,3 +118,19 @@ def test_gate_compares_the_rounded_rate(spark, min_pass_rate, passed):
     two_of_three = [reading((1, "P0", "-1"), (2, "P1", "5"), (3, "P2", "5"))]
     judged = report(spark, two_of_three, Thresholds(min_pass_rate=min_pass_rate))
     assert values(judged, "passed") == [passed]
+
+
+def test_sensitivity_equals_validating_under_each_candidate(spark):
+    candidates = [
+        Thresholds(max_value=5, min_pass_rate=10),
+        Thresholds(max_value=20, max_age=minutes(5), future_tolerance=minutes(0)),
+        Thresholds(max_value=1000, max_age=minutes(90), min_pass_rate=40),
+    ]
+    expected = []
+    for candidate in candidates:
+        (judged,) = report(spark, edge_readings(), candidate).collect()
+        admitted = judged.n_valid if judged.passed else 0
+        expected.append((candidate.max_value, admitted, judged.n_rejected))
+    measurements, runs = normalize(feed(spark, *edge_readings())), frame(spark, schemas.RUN, [run()])
+    found = sensitivity(measurements, runs, candidates)
+    assert values(found, "max_value", "n_admitted", "n_rejected") == expected
