@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from hazelake.config import PM25
 from hazelake.operators.normalize import normalize
 from hazelake.operators.rules import plausible_value
-from hazelake.operators.timelines import join_nearest
-
-_PLACE_AND_TIME = ["location_id", "ts_utc"]
+from hazelake.operators.timelines import nearest_values
 
 
 def with_humidity(readings: DataFrame, tolerance: timedelta = timedelta(minutes=5)) -> DataFrame:
@@ -18,19 +16,19 @@ def with_humidity(readings: DataFrame, tolerance: timedelta = timedelta(minutes=
 
     The humidity comes from a separate climate sensor at the same location, and from any run.
     """
-    particles = normalize(readings, value_types=[PM25]).where(plausible_value())
-    climate = normalize(readings, value_types=["humidity"]).where(F.col("value").between(0, 100))
-    return join_nearest(
-        particles.dropna(subset=_PLACE_AND_TIME),
-        climate.dropna(subset=_PLACE_AND_TIME).withColumnRenamed("value", "humidity"),
-        key=["location_id"],
-        time="ts_utc",
-        value="humidity",
-        tolerance=tolerance,
+    value, is_particles = F.col("value"), F.col("pollutant_code") == PM25
+    events = (
+        normalize(readings, value_types=[PM25, "humidity"])
+        .where(F.when(is_particles, plausible_value()).otherwise(value.between(0, 100)))
+        .dropna(subset=["location_id", "ts_utc"])
+        .withColumn("humidity", F.when(~is_particles, value))
     )
+    nearest = nearest_values(events, ["location_id"], "ts_utc", "humidity", tolerance)
+    particles = events.where(is_particles).drop("humidity")
+    return particles.join(nearest, ["location_id", "ts_utc"], "left")
 
 
-def humidity_effect(paired: DataFrame) -> DataFrame:
+def humidity_effect(readings: DataFrame) -> DataFrame:
     """Per sensor model, the least-squares line of ln(1 + PM2.5) on humidity as a fraction.
 
     There is no line unless both take at least two values.
@@ -38,7 +36,8 @@ def humidity_effect(paired: DataFrame) -> DataFrame:
     x, y = F.col("humidity") / 100, F.log1p("value")
     varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return (
-        paired.dropna(subset=["humidity", "sensor_model"])
+        with_humidity(readings)
+        .dropna(subset=["humidity", "sensor_model"])
         .groupBy("sensor_model")
         .agg(
             F.count("*").alias("n_pairs"),

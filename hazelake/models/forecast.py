@@ -46,7 +46,12 @@ def hourly_features(star: Star, timezone: str = LOCAL_TIMEZONE) -> DataFrame:
         totals.mean().alias("previous"),
         log_level(totals.mean()).alias("log_previous"),
     )
-    network = hours.groupBy("hour_start").agg(F.avg("log_previous").alias("log_network"))
+    network = (
+        hours.groupBy("hour_start")
+        .agg(F.avg("log_previous").alias("log_network"))
+        .withColumn("hour_number", slot_number(F.col("hour_start"), HOUR))
+        .withColumns(_time_of_day(timezone))
+    )
     in_order = Window.partitionBy("location_id").orderBy("hour_number")
     offset, one = F.col("log_previous") - F.col("log_network"), F.lit(1)
     offsets = {
@@ -57,8 +62,7 @@ def hourly_features(star: Star, timezone: str = LOCAL_TIMEZONE) -> DataFrame:
     # However many locations there are, the network has one row per hour: 2 MB for ten years.
     return (
         hours.join(F.broadcast(network), "hour_start")
-        .withColumn("hour_number", slot_number(F.col("hour_start"), HOUR))
-        .withColumns({"actual": actual, **offsets, **_time_of_day(timezone)})
+        .withColumns({"actual": actual, **offsets})
         .select("location_id", "hour_start", "previous", "actual", *FEATURES)
     )
 

@@ -23,7 +23,8 @@ def normalize(
     Nothing is judged here: what cannot be parsed becomes null and is left to the quality rules.
     ``record_pos`` and ``value_pos`` keep the order of the feed. There is no shuffle.
     """
-    entries = explode_entries(flatten_readings(readings, timezone))
+    has_wanted_entry = F.arrays_overlap("sensordatavalues.value_type", F.lit(list(value_types)))
+    entries = explode_entries(flatten_readings(readings.where(has_wanted_entry), timezone))
     return (
         entries.where(F.col("value_type").isin(*value_types))
         .withColumnRenamed("value_type", "pollutant_code")

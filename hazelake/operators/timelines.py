@@ -54,22 +54,21 @@ def constant_stretches(
     ``series`` has one row per key and time. The result has the key, the value, ``started_at``,
     ``ended_at`` and ``n_instants``.
     """
-    in_slot = Window.partitionBy(*key, "slot").orderBy(time)
-    pieces = (
+    slot = Window.partitionBy(*key, "slot")
+    # A piece in the middle of a slot is too short by itself and cannot join a neighbouring slot.
+    edge_pieces = (
         series.withColumn("slot", slot_start(F.col(time), at_least))
-        .withColumn("changed", F.col(value) != F.lag(value).over(in_slot))
-        .withColumn("ends_slot", F.lead(time).over(in_slot).isNull())
-        .withColumn("piece", F.count_if("changed").over(in_slot))
+        .withColumn("changed", F.col(value) != F.lag(value).over(slot.orderBy(time)))
+        .withColumn("piece", F.count_if("changed").over(slot.orderBy(time)))
+        .withColumn("last_piece", F.max("piece").over(slot))
+        .where("piece IN (0, last_piece)")
         .groupBy(*key, "slot", "piece", value)
         .agg(
             F.min(time).alias("started_at"),
             F.max(time).alias("ended_at"),
             F.count("*").alias("n_instants"),
-            F.max("ends_slot").alias("ends_slot"),
         )
     )
-    # A piece in the middle of a slot is too short by itself and cannot join a neighbouring slot.
-    edge_pieces = pieces.where((F.col("piece") == 0) | F.col("ends_slot"))
     in_order = Window.partitionBy(*key).orderBy("started_at")
     starts_anew = (F.col("piece") > 0) | (F.col(value) != F.lag(value).over(in_order))
     return (
@@ -86,25 +85,17 @@ def constant_stretches(
     )
 
 
-def join_nearest(
-    rows: DataFrame,
-    candidates: DataFrame,
-    key: Sequence[str],
-    time: str,
-    value: str,
-    tolerance: timedelta,
+def nearest_values(
+    events: DataFrame, key: Sequence[str], time: str, value: str, tolerance: timedelta
 ) -> DataFrame:
-    """Add ``value`` and its time, ``<value>_ts``, from the key's candidate nearest in time.
+    """Per key and time of the events without a ``value``: the nearest one, and its ``<value>_ts``.
 
     Of two equally near times the earlier wins, and of several values at one time the greatest.
-    Both columns are null if no candidate lies within ``tolerance``. No pairs are formed: the
-    distinct times of both sides are merged and swept once in each direction.
+    A time without a value within ``tolerance`` has no row. No pairs are formed: the distinct times
+    are swept once in each direction.
     """
-    asked = rows.select(*key, time, F.lit(True).alias("asked"))
-    instants = (
-        asked.unionByName(candidates.select(*key, time, value), allowMissingColumns=True)
-        .groupBy(*key, time)
-        .agg(F.max(value).alias(value), F.max("asked").alias("asked"))
+    instants = events.groupBy(*key, time).agg(
+        F.max(value).alias(value), F.bool_or(F.col(value).isNull()).alias("asked")
     )
 
     # An instant near the edge of a slot is shown to the neighbouring slot as well.
@@ -121,9 +112,8 @@ def join_nearest(
 
     before, after = F.col("before"), F.col("after")
     nearest = F.when(after.at - at < at - before.at, after).otherwise(F.coalesce(before, after))
-    matches = (
+    return (
         swept.where(F.col("asked") & (F.col("slot") == slot_number(at, width)))
         .select(*key, time, nearest.at.alias(f"{value}_ts"), nearest[value].alias(value))
         .where(F.abs(F.col(f"{value}_ts") - at) <= reach)
     )
-    return rows.join(matches, [*key, time], "left").select(*rows.columns, f"{value}_ts", value)

@@ -29,11 +29,11 @@ class DailyRollup:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._totals = RunningTotals(spark, folder, SUMMARY, _KEY, "local_date", _MEASURES)
 
-    def build(self, star: Star) -> None:
-        """Summarise the stored facts."""
+    def add_facts(self, star: Star, load_number: int = 0) -> None:
+        """Add the facts of a star: the whole history at first, or those that a load appended."""
         per_key = _summarise(star.facts(), "location_key", "pollutant_code", "date_key")
         summary = star.with_location_ids(star.with_dates(per_key))
-        self._totals.add(summary.select(SUMMARY.names), load_number=0)
+        self._totals.add(summary.select(SUMMARY.names), load_number)
 
     def merge(self, measurements: DataFrame, star: Star, load_number: int) -> None:
         """Add what loading ``measurements`` into ``star`` is about to insert, late rows too."""

@@ -1,6 +1,6 @@
 """Loading the waiting silver measurements into the star, and the proofs that this is safe."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from hazelake.plans import load
 from hazelake.plans.ingest import log_outcomes
 from hazelake.plans.rollup import DailyRollup
 from hazelake.queries.rehearsal import added_facts, empty_lake, halves, working_copy
+from hazelake.session import concurrently
 from hazelake.sources.lake import WAREHOUSE_TABLES, Lake
 from hazelake.sources.scratch import Scratch, checkpoint, new_folder
 from hazelake.sources.snapshot import Snapshot
@@ -58,15 +59,15 @@ def idempotence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Figures of the fact table before a load, after it, and after loading the same rows again."""
     lake, silver = _star_and_backlog(spark, data_dir)
 
-    def measure(stage: str) -> DataFrame:
-        figures = audits.fact_fingerprint(lake.fact_measurement.read())
-        return checkpoint(figures.select(F.lit(stage).alias("stage"), "*"))
+    def measure(stage: str, stored: DataFrame) -> DataFrame:
+        return audits.fact_fingerprint(stored).select(F.lit(stage).alias("stage"), "*")
 
-    stages = [measure("before")]
+    # A DataFrame keeps the files that its table had when it was read.
+    stages = [partial(measure, "before", lake.fact_measurement.read())]
     for stage in ("loaded", "replayed"):
         load.load_star(lake, silver)
-        stages.append(measure(stage))
-    return reduce(DataFrame.union, stages)
+        stages.append(partial(measure, stage, lake.fact_measurement.read()))
+    return reduce(DataFrame.union, concurrently(spark, *stages))
 
 
 def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +115,7 @@ def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     star = snapshot.star()
     rollup = DailyRollup(spark, new_folder(spark, "rollup"))
-    rollup.build(star)
+    rollup.add_facts(star)
     rollup.merge(snapshot.read("silver_measurements"), star, load_number=1)
     return rollup.changes(load_number=1)
 

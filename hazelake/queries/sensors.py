@@ -55,5 +55,4 @@ def humidity_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def humidity_effect_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor model, how much its PM2.5 values rise with humidity."""
-    paired = humidity.with_humidity(Snapshot(spark, data_dir).read("feed_readings"))
-    return humidity.humidity_effect(paired)
+    return humidity.humidity_effect(Snapshot(spark, data_dir).read("feed_readings"))

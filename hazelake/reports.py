@@ -5,18 +5,23 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from hazelake.analytics import (
+    activity,
     audits,
     dashboard,
     exposure,
     feed,
+    humidity,
     locations,
     routes,
     runs,
     sensors,
+    thresholds,
     zones,
 )
 from hazelake.config import Scope
 from hazelake.models import bias, profiles
+from hazelake.operators.decoding import with_run_date
+from hazelake.operators.normalize import normalize
 from hazelake.sources.lake import Lake
 from hazelake.sources.snapshot import Snapshot
 from hazelake.star import Star
@@ -64,6 +69,9 @@ REPORTS: dict[str, Report] = {
     "stuck_sensors": _of_star(sensors.stuck_stretches),
     "neighbour_outliers": _of_star(sensors.neighbour_outliers),
     "station_lineage": _of_star(sensors.station_lineage),
+    "approx_active_sensors": _of_star(
+        lambda star: activity.active_sensors(activity.daily_sketches(star))
+    ),
     "sensor_bias_fit": _of_star(lambda star: bias.fit_gains(bias.observations(star))),
     "calibrated_location_means": _in_scope(bias.calibrated_map),
     "daily_profile_clusters": _of_star(
@@ -75,6 +83,13 @@ REPORTS: dict[str, Report] = {
     "location_drift": _of_tables(locations.drift, "silver_measurements", "dim_location"),
     "location_history": _of_tables(locations.history, "silver_measurements"),
     "cross_run_repeats": _of_tables(feed.cross_run_repeats, "silver_measurements"),
+    "feed_value_profile": _of_tables(feed.value_profile, "feed_readings"),
+    "humidity_effect_fit": _of_tables(humidity.humidity_effect, "feed_readings"),
+    "threshold_sensitivity": _of_tables(
+        lambda readings, known: thresholds.sensitivity(normalize(readings), with_run_date(known)),
+        "feed_readings",
+        "feed_runs",
+    ),
     "quarantine_breakdown": _of_tables(feed.quarantine_breakdown, _QUARANTINE),
     "fact_fingerprint": _of_tables(audits.fact_fingerprint, "fact_measurement"),
     "duplicate_id_audit": _of_tables(audits.duplicate_ids, "fact_measurement"),

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from hazelake import schemas
 from hazelake.functions.filing import bronze_partitions, partition_path
+from hazelake.functions.times import instant, utc_now
 from hazelake.operators.selection import last_per_key
 from hazelake.sources.folders import listing_in_bulk
 from hazelake.sources.table import Table, no_rows, replacing_partitions
 
 _FILES = schemas.struct(value=schemas.STRING, run_date=schemas.DATE, run=schemas.STRING)
+_REGISTER = schemas.struct(schemas.RUN, archived_at=schemas.INSTANT)
 _RESPONSES = schemas.struct(schemas.RUN, body=schemas.STRING)
 
 
@@ -24,14 +26,14 @@ class Bronze:
     def __init__(self, spark: SparkSession, responses_path: str, register_path: str) -> None:
         self._spark = spark
         self._path = responses_path
-        self._register = Table(spark, register_path, schemas.RUN, partition_by="run_date")
+        self._register = Table(spark, register_path, _REGISTER, partition_by="run_date")
 
     def archive(self, responses: DataFrame) -> None:
         """Store runs with their ``body``. A run that is archived again replaces itself only."""
         partitions = bronze_partitions()
         files = responses.withColumns(partitions).select("body", *partitions)
         replacing_partitions(files, *partitions).text(self._path, lineSep="\n")
-        self._register.upsert(responses, key=["run_id"])
+        self._register.append(responses.withColumn("archived_at", instant(utc_now())))
 
     def filings(self) -> DataFrame:
         """Each run with every date under which it was filed.
@@ -40,12 +42,15 @@ class Bronze:
         """
         return self._register.read()
 
+    def runs(self) -> DataFrame:
+        """Each run with the date and the clock of the response that was archived last."""
+        return last_per_key(self.filings(), ["run_id"], ["archived_at"]).drop("archived_at")
+
     def read(self, run_ids: Iterable[str] | None = None) -> DataFrame:
         """The latest response of every archived run, or of the given runs."""
-        partitions = bronze_partitions()
-        runs = last_per_key(self.filings(), ["run_id"], ["as_of", "run_date"])
+        runs, partitions = self.runs(), bronze_partitions()
         if run_ids is None:
-            paths = [self._path] if self._register.exists() else []
+            paths = [] if self.filings().isEmpty() else [self._path]
         else:
             runs = runs.where(F.col("run_id").isin(list(run_ids)))
             chosen = runs.select(partition_path(self._path, partitions)).collect()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hazelake import schemas
 from hazelake.config import LOCAL_TIMEZONE, QUALITY_ALERT
 from hazelake.functions.filing import BRONZE_FOLDER, QUARANTINE_FOLDER, SILVER_FOLDER
+from hazelake.operators.decoding import decode, explode_readings
 from hazelake.operators.dimensions import missing_pollutants
 from hazelake.session import concurrently
 from hazelake.sources import logs
@@ -77,12 +78,14 @@ class Lake:
         )
 
     def read(self, name: str) -> DataFrame:
-        """A table by the name that it has in a snapshot."""
-        if name == "silver_measurements":
-            return self.silver.read()
-        if name == "quarantined_measurements":
-            return self.quarantine.read()
-        return self._table(name).read()
+        """A table by the name that it has in a snapshot. The feed is decoded from the archive."""
+        layers = {
+            "feed_runs": lambda: self.bronze.runs().withColumnRenamed("run_date", "logical_date"),
+            "feed_readings": lambda: explode_readings(decode(self.bronze.read())),
+            "silver_measurements": self.silver.read,
+            "quarantined_measurements": self.quarantine.read,
+        }
+        return layers[name]() if name in layers else self._table(name).read()
 
     def star(self) -> Star:
         """The fact table and its dimensions as they stand now."""

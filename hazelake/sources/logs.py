@@ -16,7 +16,7 @@ _FILED_ON = "filed_on"
 class RunLog:
     """A log filed by the day on which each entry was first written.
 
-    An entry never changes folder, so a write touches today and the days of reruns, not the history.
+    New entries are appended. An entry never changes folder, so a rerun rewrites only its own day.
 
     Args:
         key: The columns that identify an entry.
@@ -53,20 +53,17 @@ class RunLog:
 
     def upsert(self, entries: DataFrame) -> None:
         """Add entries, or update the stored ones with the same key."""
-        # The semi-join comes first so that a small batch scans the history without shuffling it.
-        earlier = (
-            self._table.read()
-            .join(entries, self._key, "left_semi")
-            .select(*self._key, F.struct(*self._kept).alias("earlier"))
-        )
-        updated = (
-            self._filed(entries)
-            .join(earlier, self._key, "left")
-            .withColumns({name: F.coalesce(f"earlier.{name}", name) for name in self._kept})
-            .drop("earlier")
-        )
+        entries = self._filed(entries)
+        # With a semi-join, a small batch scans the history without shuffling it.
+        stored = self._table.read().join(entries, self._key, "left_semi")
         with Scratch(entries.sparkSession) as scratch:
-            self._table.upsert(scratch.stage(updated), self._key)
+            earlier = scratch.stage(stored.select(*self._key, F.struct(self._kept).alias("first")))
+            if earlier.isEmpty():
+                self._table.append(entries)
+            else:
+                kept = {name: F.coalesce(f"first.{name}", name) for name in self._kept}
+                updated = entries.join(earlier, self._key, "left").withColumns(kept)
+                self._table.upsert(updated, self._key)
 
     def _filed(self, entries: DataFrame) -> DataFrame:
         return entries.withColumn(_FILED_ON, F.col(self._timed_by).cast(schemas.DATE))

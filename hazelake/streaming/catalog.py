@@ -1,4 +1,7 @@
-"""The live tables that can follow a lake, by name, each with the stream that feeds it."""
+"""The live tables that can follow a lake, by name, each with the stream that feeds it.
+
+Those that follow silver see every valid measurement, also of runs that the gate holds back.
+"""
 
 from collections.abc import Callable
 
@@ -6,7 +9,7 @@ from hazelake.sources.lake import Lake
 from hazelake.sources.run_table import RunTable
 from hazelake.sources.table import Table
 from hazelake.streaming.live_table import LiveTable
-from hazelake.streaming.means import HourlyMeans, SlidingZoneMeans
+from hazelake.streaming.means import DailyTotals, HourlyMeans, SlidingZoneMeans
 from hazelake.streaming.monitors import ExceedanceAlerts, SensorBoard
 
 # From a lake and the folder of a live table to that table and the one that it follows.
@@ -14,6 +17,10 @@ LIVE_TABLES: dict[str, Callable[[Lake, str], tuple[LiveTable, RunTable | Table]]
     "hourly_means": lambda lake, folder: (HourlyMeans(lake.spark, folder), lake.silver),
     "sensor_board": lambda lake, folder: (SensorBoard(lake.spark, folder), lake.silver),
     "exceedance_alerts": lambda lake, folder: (ExceedanceAlerts(lake.spark, folder), lake.silver),
+    "daily_totals": lambda lake, folder: (
+        DailyTotals(lake.spark, folder, lake.dimensions),
+        lake.fact_measurement,
+    ),
     "zone_means": lambda lake, folder: (
         SlidingZoneMeans(lake.spark, folder, lake.dimensions),
         lake.fact_measurement,

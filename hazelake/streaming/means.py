@@ -1,4 +1,4 @@
-"""Live means: per location and hour, and per zone over a sliding day."""
+"""Live totals: per location by the hour and by the day, and per zone over a sliding day."""
 
 from collections.abc import Callable
 
@@ -11,6 +11,7 @@ from hazelake.config import PARIS, PM25, PM25_GUIDELINE, Box
 from hazelake.functions.geo import CELL
 from hazelake.functions.times import instant
 from hazelake.operators.rules import plausible_value
+from hazelake.plans.rollup import DailyRollup
 from hazelake.sources.running_totals import RunningTotals
 from hazelake.sources.table import Table
 from hazelake.star import Star
@@ -85,6 +86,28 @@ class HourlyMeans(LiveTable):
         self._means.rewrite(days, lambda stored: stored.where(~touched).unionByName(fresh))
 
 
+class DailyTotals(LiveTable):
+    """Follows the facts: keeps a :class:`DailyRollup` current, with one load per batch.
+
+    Args:
+        star: Asked for each batch, so that new locations count, such as ``Lake.dimensions``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, star: Callable[[], Star]) -> None:
+        super().__init__(spark, folder)
+        self._star = star
+        self._rollup = DailyRollup(spark, f"{folder}/totals")
+
+    def read(self) -> DataFrame:
+        return self._rollup.read()
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return stream.select("location_key", "pollutant_key", "date_key", "value_ug_m3")
+
+    def _write(self, updates: DataFrame, batch_number: int) -> None:
+        self._rollup.add_facts(self._star().with_facts(updates), batch_number)
+
+
 class SlidingZoneMeans(LiveTable):
     """Follows the facts: outdoor PM2.5 per zone over the 24 hours from every whole UTC hour.
 

@@ -72,7 +72,8 @@ def feed(spark: SparkSession, *readings: dict, run_id: str = "run") -> DataFrame
 
 
 def payload(run_id: str, *readings: dict, as_of: datetime = CLOCK, **overrides) -> dict:
-    return {"run_id": run_id, "job_id": "job", "as_of": as_of, "body": json.dumps(readings)} | overrides
+    defaults = {"run_id": run_id, "job_id": "job", "as_of": as_of, "body": json.dumps(readings)}
+    return defaults | overrides
 
 
 def run(run_id: str = "run", as_of: datetime = CLOCK) -> dict:
@@ -136,7 +137,7 @@ def date_row(day: date) -> tuple:
 
 
 def star_of(spark: SparkSession, facts: list[dict], locations: Rows | None = None) -> Star:
-    """A star around some facts. Ids equal keys, and locations are outdoors in Paris unless given."""
+    """A star around some facts. Ids equal keys; locations are outdoors in Paris unless given."""
     days = {datetime.strptime(str(row["date_key"]), "%Y%m%d").date() for row in facts}
     sensors = {(row["sensor_key"], row["sensor_key"]) for row in facts}
     if locations is None:

@@ -14,7 +14,8 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in (*schemas.STAR_TABLES, *schemas.LOG_TABLES, *schemas.BACKLOG_TABLES):
         path = Path(folder) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 

@@ -33,10 +33,13 @@ _RUN_IDS = [
     "__HIVE_DEFAULT_PARTITION__",
 ]
 _GOOD_VALUES = ["0", "-0", "1", "5", "15", "15.0000005", "20.05", "999", " 7 ", "1e1", "1_0", ".5"]
-_BAD_VALUES = ["999.9", "-1", "nan", "-NaN", "inf", "1e999", "", " ", None, "1d", "1__0", "x" * 5000]
+_NO_NUMBERS = ["", " ", None, "1d", "1__0", "x" * 5000]
+_BAD_VALUES = ["999.9", "-1", "nan", "-NaN", "inf", "1e999", *_NO_NUMBERS]
 _GOOD_PLACES = [("48.5", "1.9"), ("49.1000004", "2.9"), ("48.8500005", "2.35"), ("nan", "2.35")]
 _BAD_PLACES = [("0", "-0.0"), ("90.1", "nan"), (None, "2"), ("north", "181")]
 _BAD_TIMES = [None, "", "2026-10-26T12:00:00", "2026-02-30 00:00:00", "0000-01-01 00:00:00"]
+_OUTDOOR_FLAGS, _INDOOR_FLAGS = ["0", "0.0", "false", "", None], ["1", "FALSE", "nan", " "]
+_ODD_REASONS = ["accuracy,accuracy", "accuracy,freshness", " accuracy", ","]
 _MODELS = ["DX-1", " dx-1 ", "dé-1", "", "  ", None]
 
 
@@ -87,6 +90,7 @@ def _readings(random: Random, as_of: datetime) -> list[dict]:
     for _ in range(random.choice([0, 2, 30, 40, 60])):
         age = _mostly(random, [0, 120, 300, 301, 600, 3600, -300], [3601, -301, 10**9], 0.1)
         at = (as_of - timedelta(seconds=age)).replace(microsecond=0)
+        unpadded = f"{at:%Y-%m-%d}   {at.hour}:{at.minute}:{at.second}"
         latitude, longitude = _mostly(random, _GOOD_PLACES, _BAD_PLACES)
         entries = [
             (
@@ -99,11 +103,11 @@ def _readings(random: Random, as_of: datetime) -> list[dict]:
         reading = builders.reading(
             *entries,
             sensor_id=_mostly(random, range(25), [None, _BIG]),
-            at=_mostly(random, [at, f"{at:%Y-%m-%d}   {at.hour}:{at.minute}:{at.second}"], _BAD_TIMES),
+            at=_mostly(random, [at, unpadded], _BAD_TIMES),
             id=_mostly(random, range(15, 25), [None]),
             latitude=latitude,
             longitude=longitude,
-            indoor=_mostly(random, ["0", "0.0", "false", "", None], ["1", "FALSE", "nan", " "], 0.2),
+            indoor=_mostly(random, _OUTDOOR_FLAGS, _INDOOR_FLAGS, 0.2),
         )
         reading["sensor"]["sensor_type"]["name"] = random.choice(_MODELS)
         if random.random() < 0.05:
@@ -159,19 +163,20 @@ def _silver(random: Random, runs: list[dict]) -> list[dict]:
 
 
 def _quarantine(random: Random, runs: list[dict]) -> list[dict]:
-    reasons = ["accuracy"] * 6 + [*RULES, "accuracy,accuracy", "accuracy,freshness", " accuracy", ","]
+    reasons = ["accuracy"] * 6 + [*RULES, *_ODD_REASONS]
     rows = []
     for place in range(200):
         value = _mostly(random, [0.0, 5.0, 999.0], [999.9, -1.0, math.nan, None], 0.3)
         row = _measurement(random, runs, place, value) | {"reject_reasons": random.choice(reasons)}
-        rows.append(row | _mostly(random, [{}], [{"sensor_id": None}, {"measurement_id": None}], 0.2))
+        lacking = _mostly(random, [{}], [{"sensor_id": None}, {"measurement_id": None}], 0.2)
+        rows.append(row | lacking)
     return rows
 
 
 def _locations(random: Random) -> list[dict]:
     near = [(f"48.8{i}", f"2.3{j}") for i in (0, 1, 3) for j in (0, 1, 2)]
-    edges = [("48.5", "1.9"), ("49.1", "2.9"), ("49.100001", "2.9"), ("-0.005", "-0.005"), (None, "2")]
-    places = [random.choice(near) for _ in range(15)] + edges
+    edges = [("48.5", "1.9"), ("49.1", "2.9"), ("49.100001", "2.9"), ("-0.005", "-0.005")]
+    places = [random.choice(near) for _ in range(15)] + edges + [(None, "2")]
     return [
         builders.location(key, *place, indoor=_mostly(random, [False], [True, None], 0.15))
         for key, place in enumerate(places, start=1)
@@ -179,10 +184,11 @@ def _locations(random: Random) -> list[dict]:
 
 
 def _facts(random: Random) -> list[dict]:
+    habits = [[15], [0, 0.1], [15, 15.1], [14.9, 15, 40], [20, 31, 45.5], [-3, 7]]
     boundaries = [timedelta(days=days) for days in (0, 1, 7, 14)]
     rows = []
     for sensor in range(1, 22):
-        levels = random.choice([[15], [0, 0.1], [15, 15.1], [14.9, 15, 40], [20, 31, 45.5], [-3, 7]])
+        levels = random.choice(habits)
         hours = sorted(random.sample(range(-2, 120), 50) + random.sample(range(120, 345), 20))
         ages = [timedelta(hours=hour) + random.choice([0, 30]) * minutes(1) for hour in hours]
         ages += [edge + timedelta(microseconds=random.randrange(-1, 2)) for edge in boundaries]

@@ -67,7 +67,8 @@ def test_a_saved_model_predicts_the_coming_hour(command, answer, hostile_dir, tm
     assert command("setup", "--history", hostile_dir) == 0
     assert command("train", "next_hour", tmp_path / "model") == 0
     forecasts = answer("predict", "next_hour", tmp_path / "model", "--clock", "2026-10-26T01:45")
-    assert {(row["hour_start"][:13], row["actual"]) for row in forecasts} == {("2026-10-26T02", None)}
+    assert {row["hour_start"] for row in forecasts} == {"2026-10-26T02:00:00.000"}
+    assert all(row["actual"] is None and row["predicted"] >= 0 for row in forecasts)
 
 
 def test_every_report_runs_on_an_empty_lake(spark, lake: Lake):

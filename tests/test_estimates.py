@@ -9,7 +9,8 @@ from tests.comparison import connect
 
 OUTDOOR_VALUES = """
 SELECT location_id, pollutant_code, list(value_ug_m3 ORDER BY value_ug_m3)
-FROM fact_measurement JOIN dim_location USING (location_key) JOIN dim_pollutant USING (pollutant_key)
+FROM fact_measurement
+JOIN dim_location USING (location_key) JOIN dim_pollutant USING (pollutant_key)
 WHERE NOT indoor GROUP BY ALL
 """
 REGIONAL_SENSORS = """
@@ -36,7 +37,8 @@ def test_percentiles_are_within_one_point_of_their_rank(spark, snapshot):
         ordered = exact[row[:2]]
         assert row.n_facts == len(ordered) and row.p50 <= row.p90 <= row.p98
         for percent in (50, 90, 98):
-            below, up_to = (find(ordered, row[f"p{percent}"]) for find in (bisect_left, bisect_right))
+            estimate = row[f"p{percent}"]
+            below, up_to = bisect_left(ordered, estimate), bisect_right(ordered, estimate)
             assert below < up_to
             assert 100 * below <= (percent + 1) * len(ordered)
             assert 100 * up_to >= (percent - 1) * len(ordered)

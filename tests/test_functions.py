@@ -3,6 +3,7 @@
 import math
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial
 from itertools import product
 from random import Random
 
@@ -58,9 +59,10 @@ def test_flag_is_false_only_for_nothing_false_and_zero(spark):
 
 def test_local_time_and_hour_start_across_clock_changes(spark):
     # The clocks change in Paris on the first two days, and in the session's zone on the third.
-    days = [datetime(2026, 3, 29), datetime(2026, 10, 25), datetime(2026, 3, 8), datetime(1969, 1, 1)]
+    days = map(datetime.fromisoformat, ["2026-03-29", "2026-10-25", "2026-03-08", "1969-01-01"])
     instants = [day + timedelta(minutes=20 * step) for day in days for step in range(72)]
-    local = evaluate(spark, lambda t: times.local_time(t, "Europe/Paris"), "x timestamp_ntz", instants)
+    in_paris = partial(times.local_time, zone="Europe/Paris")
+    local = evaluate(spark, in_paris, "x timestamp_ntz", instants)
     assert local == [paris_time(at) for at in instants]
     starts = evaluate(spark, times.hour_start, "x timestamp_ntz", instants)
     assert starts == [at.replace(minute=0) for at in instants]

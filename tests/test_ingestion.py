@@ -9,16 +9,19 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
-from hazelake import Lake, Thresholds, schemas
+from hazelake import Lake, Scope, Thresholds, schemas
 from hazelake.config import DAY
 from hazelake.plans import ingest
 from hazelake.plans.load import reload_silver
+from hazelake.reports import REPORTS
 from hazelake.sources.landing import land, read_landed
+from hazelake.streaming.catalog import LIVE_TABLES
 from hazelake.streaming.ingest import start_ingestion
 from tests.builders import CLOCK, frame, minutes, payload, reading, values
 
 LOGGED_AT = datetime(2026, 7, 8)
 SOUND = reading((1, "P1", "20"), (2, "P2", "10"), (3, "temperature", "21.5"))
+REVISED_AND_MOVED = reading((1, "P1", "30"), (9, "P2", "10"), latitude="45")
 
 # The cut-off body is deliberately corrupted for the test.
 RESPONSES = [
@@ -27,7 +30,7 @@ RESPONSES = [
     payload("poor", reading((6, "P0", "1"), (7, "P1", "1"), (8, "P2", "2"), sensor_id=3)),
     payload("empty"),
     payload("broken", body=json.dumps([SOUND])[:-1]),
-    payload("again", reading((1, "P1", "30"), (9, "P2", "10"), latitude="45"), as_of=CLOCK + minutes(1)),
+    payload("again", REVISED_AND_MOVED, as_of=CLOCK + minutes(1)),
 ]
 OUTCOMES = [
     ("again", "loaded", 2, 2, 0, 100.0, 1, 1),
@@ -90,6 +93,30 @@ def test_logged_paths_lead_to_the_files_of_their_run(spark, ingested):
     assert log["empty"].silver_path is None and alerts["empty"] is None
 
 
+def test_feed_analyses_read_the_archive(ingested):
+    lake, _ = ingested
+    profile = REPORTS["feed_value_profile"](lake, Scope(CLOCK))
+    assert values(profile.where("NOT is_kept"), "value_type", "n_entries") == [("temperature", 1)]
+    what_if = REPORTS["threshold_sensitivity"](lake, Scope(CLOCK)).where("min_pass_rate = 75")
+    assert values(what_if, "n_runs", "n_runs_passed") == [(5, 2)]
+
+
+@pytest.mark.parametrize(
+    "name, column, expected",
+    [
+        # PM1 is 3 in a loaded run and 1 in a run that is held back; silver has both.
+        ("hourly_means", "mean_value", [2, 10, 25]),
+        ("sensor_board", "n_rows", [2]),
+        ("exceedance_alerts", "n_rows", []),
+        ("daily_totals", "value_sum", [3, 20, 20]),
+        ("zone_means", "n_facts", [2] * 24),
+    ],
+)
+def test_live_tables_follow_the_lake(ingested, tmp_path, name, column, expected):
+    table, source = LIVE_TABLES[name](ingested[0], str(tmp_path))
+    assert values(table.catch_up(source.stream()), column) == expected
+
+
 def test_reloading_silver_inserts_nothing_and_respects_the_gate(ingested):
     lake, _ = ingested
     reloaded = reload_silver(lake, ["first:+", "poor", "unknown"])

@@ -3,7 +3,9 @@
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from hazelake import Lake, Snapshot, schemas
 from hazelake.analytics.audits import constraint_violations
@@ -52,11 +54,28 @@ def test_a_load_that_stopped_is_completed_with_the_same_keys(spark, lake, monkey
 
     later = measurement(9, sensor_id=-1, run_id="later", as_of=CLOCK + minutes(15))
     outcomes = load.load_star(lake, silver(spark, *first, later))
-    assert values(outcomes, "run_id", "n_inserted", "n_new_sensors") == [("later", 1, 1), ("run", 5, 0)]
+    counts = values(outcomes, "run_id", "n_inserted", "n_new_sensors")
+    assert counts == [("later", 1, 1), ("run", 5, 0)]
     assert values(lake.dim_sensor.read(), "sensor_key", "sensor_id")[:-1] == keys
     assert violations(lake) == []
 
 
+def test_a_load_survives_tasks_that_die_half_way(spark, lake):
+    @F.udf(schemas.LONG)
+    def die_on_first_attempt(measurement_id):
+        if measurement_id % 10 == 9 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+        return measurement_id
+
+    lake.seed_pollutants()
+    rows = silver(spark, *(measurement(number, sensor_id=number) for number in range(20)))
+    ids = {name: die_on_first_attempt(name) for name in ("measurement_id", "sensor_id")}
+    outcomes = load.load_star(lake, rows.coalesce(2).withColumns(ids))
+    assert values(outcomes, "n_inserted", "n_new_sensors") == [(20, 20)]
+    stored = values(lake.star().flattened(), "measurement_id", "sensor_id")
+    assert stored == [(number, number) for number in range(20)]
+
+
 def test_an_unloadable_run_fails_whole_and_claims_no_id(spark, lake):
     lake.seed_pollutants()
     rows = [
@@ -83,7 +102,7 @@ def test_a_retried_rollup_merge_counts_nothing_twice(spark, tmp_path):
     star = star_of(spark, [fact(10), fact(7, place=2, measurement_id=2)])
     loaded, late, elsewhere = measurement(1), measurement(3, 0.5, location_id=1), measurement(4)
     rollup = DailyRollup(spark, str(tmp_path / "rollup"))
-    rollup.build(star)
+    rollup.add_facts(star)
     for _ in range(2):
         rollup.merge(silver(spark, loaded, late, elsewhere), star, load_number=1)
         assert values(rollup.changes(1), "location_id", "n_facts", "value_sum", "change") == [
@@ -98,7 +117,8 @@ def test_repair_loses_no_fact_and_leaves_nothing_to_repair(spark, hostile_dir, t
     star, log = snapshot.star(), snapshot.read("quality_log")
     kept, removed = repair.repair_facts(star, log, str(tmp_path / "once"))
     assert values(kept.union(removed.drop("reason"))) == values(star.fact_measurement)
-    assert repair.repair_facts(star.with_facts(kept), log, str(tmp_path / "twice")).removed.isEmpty()
+    again = repair.repair_facts(star.with_facts(kept), log, str(tmp_path / "twice"))
+    assert again.removed.isEmpty()
     with pytest.raises(FileExistsError):
         repair.repair_facts(star, log, str(tmp_path / "once"))
 

@@ -78,14 +78,15 @@ def test_without_examples_the_forecast_repeats_the_last_hour(spark, model_path):
 
 
 @pytest.mark.parametrize("training_days, expected", [(0, [0.5, 0.5]), (2, [1.0])])
-def test_without_both_outcomes_the_risk_is_the_base_rate(spark, model_path, training_days, expected):
+def test_with_one_outcome_risk_is_the_base_rate(spark, model_path, training_days, expected):
     star = star_of(spark, [fact(level, CLOCK + i * DAY) for i, level in enumerate([5, 20, 15])])
     predicted = risk.backtest(star, CLOCK.date() + training_days * DAY, model_path)
     assert values(predicted, "risk") == expected
 
 
 def spread(points: np.ndarray, labels: np.ndarray) -> float:
-    return sum(points[labels == label].var(axis=0).sum() * sum(labels == label) for label in range(4))
+    groups = [points[labels == label] for label in range(4)]
+    return sum(group.var(axis=0).sum() * len(group) for group in groups)
 
 
 def test_clusters_are_settled_and_tighter_than_quartiles(sample):
@@ -137,7 +138,8 @@ def test_calibration_takes_a_planted_gain_out_of_the_map(spark):
 def test_fault_scores_rank_held_out_failures_first(sample, model_path, scratch):
     symptoms = faults.daily_symptoms(sample.star(), sample.read("quarantined_measurements"))
     features, split = scratch.stage(faults.daily_features(symptoms)), date(2026, 10, 21)
-    faults.train(features.where(F.col("local_date") < split - faults.HORIZON_DAYS * DAY), model_path)
+    known_by_then = F.col("local_date") < split - faults.HORIZON_DAYS * DAY
+    faults.train(features.where(known_by_then), model_path)
     held_out = features.where(F.col("local_date") >= split)
     scored = faults.predict(held_out, model_path).join(held_out, ["sensor_id", "local_date"])
     failing, sound = (

@@ -3,7 +3,6 @@
 import math
 import statistics
 from collections import Counter, defaultdict
-from datetime import timedelta
 from decimal import Decimal
 from itertools import groupby, pairwise
 from random import Random
@@ -171,20 +170,13 @@ def test_nearest_in_time_prefers_the_earlier_and_the_greater(spark, random):
     def moment():
         return random.randrange(3), CLOCK + minutes(random.randrange(1500))
 
-    tolerance = timedelta(minutes=5)
-    rows = [moment() for _ in range(1500)]
+    asking = [(*moment(), None) for _ in range(1500)]
     candidates = [(*moment(), random.randrange(9)) for _ in range(600)]
-    expected = []
-    for key, at in rows:
-        near = [(abs(t - at), t, -x) for k, t, x in candidates if k == key]
-        distance, time, negated = min(near)
-        expected.append((key, at, time, -negated) if distance <= tolerance else (key, at, None, None))
-    found = timelines.join_nearest(
-        frame(spark, "key int, time timestamp_ntz", rows),
-        frame(spark, "key int, time timestamp_ntz, x int", candidates),
-        ["key"],
-        "time",
-        "x",
-        tolerance,
-    )
+    expected = set()
+    for key, at, _ in asking:
+        distance, time, negated = min((abs(t - at), t, -x) for k, t, x in candidates if k == key)
+        if distance <= minutes(5):
+            expected.add((key, at, time, -negated))
+    events = frame(spark, "key int, time timestamp_ntz, x int", asking + candidates)
+    found = timelines.nearest_values(events, ["key"], "time", "x", minutes(5))
     assert values(found) == sorted(expected)

@@ -71,7 +71,7 @@ def edge_readings() -> list[dict]:
     ]
 
 
-@pytest.mark.parametrize("first_pos", [0, MAX_READINGS_PER_TASK - 19], ids=["ordinary", "oversized"])
+@pytest.mark.parametrize("first_pos", [0, MAX_READINGS_PER_TASK - 19], ids=["usual", "oversized"])
 def test_edge_cases(spark, first_pos):
     checked = check(spark, edge_readings(), first_pos=first_pos)
     assert reasons(checked) == [case[-1] for case in EDGE_CASES]
@@ -131,6 +131,6 @@ def test_sensitivity_equals_validating_under_each_candidate(spark):
         (judged,) = report(spark, edge_readings(), candidate).collect()
         admitted = judged.n_valid if judged.passed else 0
         expected.append((candidate.max_value, admitted, judged.n_rejected))
-    measurements, runs = normalize(feed(spark, *edge_readings())), frame(spark, schemas.RUN, [run()])
-    found = sensitivity(measurements, runs, candidates)
+    measurements = normalize(feed(spark, *edge_readings()))
+    found = sensitivity(measurements, frame(spark, schemas.RUN, [run()]), candidates)
     assert values(found, "max_value", "n_admitted", "n_rejected") == expected

@@ -48,16 +48,18 @@ def test_the_archive_returns_every_text_unchanged(spark, lake):
     assert lake.bronze.read([]).isEmpty()
 
 
-def test_a_log_write_leaves_the_files_of_other_days_alone(spark, lake):
+def test_a_log_rewrites_only_the_day_of_a_rerun(spark, lake):
     def entries(*rows):
         return frame(spark, schemas.INGESTION_LOG, rows)
 
     lake.ingestion_log.import_rows(entries(("old", "job", CLOCK - DAY), ("rerun", "job", CLOCK)))
     before = files(lake.root)
-    lake.ingestion_log.upsert(entries(("rerun", "other", CLOCK + DAY), ("new", "other", CLOCK + DAY)))
+    lake.ingestion_log.upsert(entries(("new", "other", CLOCK)))
+    assert before < files(lake.root)
+    lake.ingestion_log.upsert(entries(("rerun", "other", CLOCK + DAY)))
     assert [path.parent.name for path in before & files(lake.root)] == ["filed_on=2026-07-06"]
     assert values(lake.ingestion_log.read(), "run_id", "job_id", "executed_at") == [
-        ("new", "other", CLOCK + DAY),
+        ("new", "other", CLOCK),
         ("old", "job", CLOCK - DAY),
         ("rerun", "job", CLOCK + DAY),
     ]

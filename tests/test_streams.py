@@ -45,7 +45,7 @@ def deliver(spark, inbox, *rows):
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_shuffled_batches_and_a_crash_change_nothing(spark, hostile_dir, tmp_path, monkeypatch, name):
+def test_any_order_and_a_crash_change_nothing(spark, hostile_dir, tmp_path, monkeypatch, name):
     source, kind, other_inputs = LIVE_TABLES[name]
     rows, inbox = pq.read_table(f"{hostile_dir}/{source}.parquet"), tmp_path / "inbox"
     order = Random(0).sample(range(len(rows)), len(rows))
@@ -75,8 +75,8 @@ def test_a_late_row_merges_two_alerts_into_one(spark, tmp_path):
     def alerts_after(*offsets):
         rows = [measurement(offset, 20.0, at=CLOCK + minutes(offset)) for offset in offsets]
         alerts = ExceedanceAlerts(spark, str(tmp_path / "live"))
-        found = alerts.catch_up(deliver(spark, tmp_path / "inbox", *rows))
-        return [(end - start) // minutes(1) for start, end in values(found, "started_at", "ended_at")]
+        found = alerts.catch_up(deliver(spark, tmp_path / "inbox", *rows)).collect()
+        return sorted((alert.ended_at - alert.started_at) // minutes(1) for alert in found)
 
     assert alerts_after(0, 30, 150, 190, 300) == [30, 40]
     assert alerts_after(90) == [190]
