@@ -13,6 +13,7 @@ from hazelake.operators.components import label_components
 from hazelake.operators.id_sets import possible_repeats
 from hazelake.operators.medians import exact_medians
 from hazelake.operators.rules import rejected_by
+from hazelake.operators.selection import join_summaries
 from hazelake.operators.timelines import constant_stretches, gaps
 from hazelake.sources.scratch import Scratch, checkpoint
 from hazelake.star import Star
@@ -62,7 +63,7 @@ def zone_comparison(star: Star, pollutant: str = PM25) -> DataFrame:
     )
     known = star.with_sensor_ids(star.with_dates(per_key))
     means = checkpoint(known.select("sensor_id", *zone_day, "sensor_mean"))
-    return means.join(exact_medians(means, zone_day, "sensor_mean"), zone_day).select(
+    return join_summaries(means, exact_medians(means, zone_day, "sensor_mean"), zone_day).select(
         *means.columns, F.col("median").alias("zone_median"), F.col("n_values").alias("n_sensors")
     )
 
@@ -107,7 +108,7 @@ def station_lineage(star: Star) -> DataFrame:
         links = scratch.stage(id_pairs.select(F.col("sensor_id").alias("node"), "location_id"))
         # Tying a location's sensors to its least one connects them without forming all pairs.
         anchors = links.groupBy("location_id").agg(F.min("node").alias("b"))
-        edges = links.join(anchors, "location_id").withColumnRenamed("node", "a")
+        edges = join_summaries(links, anchors, ["location_id"]).withColumnRenamed("node", "a")
         labelled = scratch.stage(label_components(links, edges, scratch))
         families = labelled.groupBy("component").agg(
             F.min("node").alias("family_id"),
@@ -115,7 +116,7 @@ def station_lineage(star: Star) -> DataFrame:
             F.count_distinct("location_id").alias("n_locations"),
         )
         members = labelled.select(F.col("node").alias("sensor_id"), "component").distinct()
-        return checkpoint(members.join(families, "component").drop("component"))
+        return checkpoint(join_summaries(members, families, ["component"]).drop("component"))
 
 
 def _distinct_measurements(star: Star) -> DataFrame:

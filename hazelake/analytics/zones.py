@@ -13,6 +13,7 @@ from hazelake.functions.geo import BLOCK, CELL, cell_number
 from hazelake.functions.times import instant
 from hazelake.operators.components import label_components
 from hazelake.operators.nearest import nearest_points
+from hazelake.operators.selection import join_summaries
 from hazelake.schemas import INT
 from hazelake.sources.scratch import Scratch, checkpoint
 from hazelake.star import Star
@@ -123,7 +124,8 @@ def pollution_hotspots(star: Star, scope: Scope, limit: int = PM25_GUIDELINE) ->
             F.min_by("cell_lon", "node").alias("hotspot_lon"),
             F.count("*").alias("hotspot_cells"),
         )
-        return checkpoint(labelled.join(hotspots, "component").drop("component", "node"))
+        named = join_summaries(labelled, hotspots, ["component"])
+        return checkpoint(named.drop("component", "node"))
 
 
 def _all_blocks(star: Star, box: Box) -> DataFrame:

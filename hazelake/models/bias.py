@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hazelake.analytics import totals
 from hazelake.config import PM25, Scope
 from hazelake.functions.geo import CELL
+from hazelake.operators.selection import join_summaries
 from hazelake.sources.scratch import Scratch, checkpoint
 from hazelake.star import Star
 
@@ -52,7 +53,8 @@ def fit_gains(observed: DataFrame, iterations: int = 10) -> DataFrame:
         for _ in range(iterations):
             level = F.avg(F.col("observed") - F.col("bias")).alias("level")
             levels = biased.groupBy(_ZONE_DAY).agg(level)
-            levelled = observed.join(F.broadcast(levels) if few_levels else levels, _ZONE_DAY)
+            levels = F.broadcast(levels) if few_levels else levels
+            levelled = join_summaries(observed, levels, _ZONE_DAY)
             bias = F.sum(residual).over(of_sensor) / (F.count("*").over(of_sensor) + 1)
             biased = levelled.withColumn("bias", bias)
         gain = F.exp(F.sum(residual) / (F.count("*") + 1)).alias("gain")

@@ -9,6 +9,7 @@ a chain of n nodes needs about log n passes, on ever smaller tables.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hazelake.operators.selection import join_summaries
 from hazelake.sources.scratch import Scratch
 
 
@@ -43,7 +44,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
-        joined = links.join(leaders.withColumnRenamed("node", end), end)
+        joined = join_summaries(links, leaders.withColumnRenamed("node", end), [end])
         links = joined.drop(end).withColumnRenamed("component", end)
     return links.where("a != b").distinct()
 
@@ -51,5 +52,5 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Follow each row's ``component`` one step further, where ``labels`` knows it as a node."""
     onward = labels.select(F.col("node").alias("component"), F.col("component").alias("onward"))
-    followed = rows.join(onward, "component", "left")
+    followed = join_summaries(rows, onward, ["component"], "left")
     return followed.withColumn("component", F.coalesce("onward", "component")).select(rows.columns)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazelake.operators.selection import join_summaries
+
 # Bins are this many per factor of e, so values up to a trillion fill at most 14,000 of them.
 _BINS_PER_LOG_UNIT = 256
 
@@ -35,13 +37,10 @@ def exact_medians(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
         )
         .where(holds_middle)
         .drop("count")
-        .withColumnsRenamed({name: f"middle_{name}" for name in (*key, "bin")})
     )
-    # A null-safe join adds no filters, so both uses of the frequencies share one scan and shuffle.
-    same_bin = [F.col(name).eqNullSafe(F.col(f"middle_{name}")) for name in (*key, "bin")]
     in_bin = Window.partitionBy(*key, "bin").orderBy(value)
     return (
-        frequencies.join(middle_bins, same_bin)
+        join_summaries(frequencies, middle_bins, [*key, "bin"])
         .withColumn("before", F.col("before") + F.sum(count).over(in_bin) - count)
         .where(holds_middle)
         .groupBy(*key)

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazelake.operators.selection import join_summaries
 from hazelake.session import spread_by_run
 
 MAX_READINGS_PER_TASK = 20_000
@@ -63,10 +64,6 @@ def _by_windows(rows: DataFrame, checks: Sequence[GroupCheck]) -> DataFrame:
 def _by_joins(rows: DataFrame, checks: Sequence[GroupCheck]) -> DataFrame:
     joined = rows
     for check in checks:
-        # As one struct, a key matches on nulls too. It also gives the groups at fault an exchange
-        # of their own, by which Spark sees that it can broadcast them, or else splits a hot group.
-        group = F.struct(*check.key)
         faulty = check.summarise(rows).where(check.at_fault)
-        faulty = faulty.select(group.alias("faulty_group"), *check.summary)
-        joined = joined.join(faulty, group == F.col("faulty_group"), "left").drop("faulty_group")
+        joined = join_summaries(joined, faulty, check.key, "left")
     return joined

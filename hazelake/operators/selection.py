@@ -1,4 +1,4 @@
-"""Choosing rows by key without ever gathering a key's rows in one task."""
+"""Choosing, counting and annotating rows by key, without gathering a key's rows in one task."""
 
 from collections.abc import Callable, Sequence
 from functools import reduce
@@ -28,6 +28,19 @@ def last_per_key(
     return _one_per_key(rows, key, order, F.max_by)
 
 
+def join_summaries(
+    rows: DataFrame, summaries: DataFrame, key: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Add the columns of ``summaries``, an aggregate by ``key``, to the rows. Null keys match.
+
+    A plain join would reuse the aggregate's partitions and send all rows of a hot key to one task.
+    With the key as a struct, the summaries get a shuffle of their own, from which Spark can tell
+    that they are small enough to broadcast, or else split the hot key.
+    """
+    keyed = summaries.withColumn("summary_key", F.struct(*key)).drop(*key)
+    return rows.join(keyed, F.struct(*key) == F.col("summary_key"), how).drop("summary_key")
+
+
 def tally(key: str, **tables: DataFrame) -> DataFrame:
     """Per key of any of the tables, a column per keyword with its number of rows in that table."""
     labelled = [rows.select(key, F.lit(name).alias("table")) for name, rows in tables.items()]

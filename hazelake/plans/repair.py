@@ -12,7 +12,7 @@ from hazelake.analytics.audits import CONSTRAINTS, dangling_keys
 from hazelake.config import DEFAULT_THRESHOLDS, Thresholds
 from hazelake.operators import rules
 from hazelake.operators.id_sets import id_block, known_ids, surplus_per_block
-from hazelake.operators.selection import first_per_key
+from hazelake.operators.selection import first_per_key, join_summaries
 from hazelake.session import concurrently
 from hazelake.sources.lake import fact_table
 from hazelake.sources.scratch import Scratch
@@ -99,7 +99,7 @@ def _flag_suspects(star: Star, scratch: Scratch) -> DataFrame:
     facts = star.fact_measurement
     foreign_keys = CONSTRAINTS["fact_measurement"].foreign_keys
     offenders = {
-        key: dangling_keys(facts, getattr(star, dimension), key)
+        key: dangling_keys(facts, star.read(dimension), key)
         for key, dimension in foreign_keys.items()
     }
     offenders["id_block"] = surplus_per_block(facts, ["measurement_id"])
@@ -118,8 +118,7 @@ def _with_reason(suspects: DataFrame, quality_log: DataFrame) -> DataFrame:
     first_logged = quality_log.groupBy("run_id").agg(F.min("created_at").alias("logged_at"))
     load_order = _nulls_last("logged_at", *schemas.FACT_MEASUREMENT.names, "row_id")
     survivors = (
-        suspects.where("NOT is_orphan")
-        .join(first_logged, "run_id", "left")
+        join_summaries(suspects.where("NOT is_orphan"), first_logged, ["run_id"], "left")
         .groupBy("measurement_id")
         .agg(F.min_by("row_id", load_order).alias("row_id"))
         .select("row_id", F.lit(True).alias("survives"))

@@ -41,7 +41,7 @@ def halves(rows: DataFrame, time: str) -> tuple[DataFrame, DataFrame]:
 
 def added_facts(lake: Lake) -> DataFrame:
     """The facts that a working copy has gained, read through its four dimensions."""
-    added = lake.dimensions().with_facts(lake.fact_measurement.read_own())
+    added = lake.star().replacing(fact_measurement=lake.fact_measurement.read_own())
     return added.flattened().select(
         "measurement_id",
         "run_id",

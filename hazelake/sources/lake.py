@@ -1,7 +1,7 @@
 """The whole lakehouse under one root folder."""
 
 from collections.abc import Iterable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +16,13 @@ from hazelake.sources import logs
 from hazelake.sources.bronze import Bronze
 from hazelake.sources.run_table import RunTable
 from hazelake.sources.snapshot import Snapshot
-from hazelake.sources.table import Table, no_rows
+from hazelake.sources.table import Inherited, Table
 from hazelake.star import Star
 
 WAREHOUSE_TABLES = (*schemas.STAR_TABLES, *schemas.LOG_TABLES)
 
 
-def fact_table(spark: SparkSession, path: str, inherited: DataFrame | None = None) -> Table:
+def fact_table(spark: SparkSession, path: str, inherited: Inherited = None) -> Table:
     """A fact table filed by local date and sorted so that filters on pollutant and time skip."""
     order = ("pollutant_key", "ts_utc")
     return Table(spark, path, schemas.FACT_MEASUREMENT, "date_key", order, inherited)
@@ -48,11 +48,12 @@ class Lake:
         timezone: str = LOCAL_TIMEZONE,
         base: Snapshot | None = None,
     ) -> None:
-        inherited = {name: base.read(name) for name in schemas.STAR_TABLES} if base else {}
+        def inherited(name: str) -> Inherited:
+            return cache(partial(base.read, name)) if base else None
 
         def dimension(name: str) -> Table:
             schema = schemas.STAR_TABLES[name]
-            return Table(spark, f"{root}/gold/{name}", schema, inherited=inherited.get(name))
+            return Table(spark, f"{root}/gold/{name}", schema, inherited=inherited(name))
 
         self.spark = spark
         self.root = root
@@ -69,7 +70,7 @@ class Lake:
         self.dim_sensor = dimension("dim_sensor")
         self.dim_location = dimension("dim_location")
         self.fact_measurement = fact_table(
-            spark, f"{root}/gold/fact_measurement", inherited.get("fact_measurement")
+            spark, f"{root}/gold/fact_measurement", inherited("fact_measurement")
         )
         self.ingestion_log = logs.ingestion_log(spark, f"{root}/meta/ingestion_log")
         self.quality_log = logs.quality_log(spark, f"{root}/meta/quality_log")
@@ -88,15 +89,8 @@ class Lake:
         return layers[name]() if name in layers else self._table(name).read()
 
     def star(self) -> Star:
-        """The fact table and its dimensions as they stand now."""
-        tables = {name: self.read(name) for name in schemas.STAR_TABLES}
-        return Star(**tables, filed_by_date=not self._has_base)
-
-    def dimensions(self) -> Star:
-        """The star without facts, which saves listing the files of the largest table."""
-        names = [name for name in schemas.STAR_TABLES if name != "fact_measurement"]
-        no_facts = no_rows(self.spark, schemas.FACT_MEASUREMENT)
-        return Star(no_facts, **{name: self.read(name) for name in names})
+        """The fact table and its dimensions, each as it stands when it is first used."""
+        return Star(self.read, filed_by_date=not self._has_base)
 
     def open_alerts(self) -> DataFrame:
         """The alerts of the runs that are still held back: no later attempt has been loaded."""

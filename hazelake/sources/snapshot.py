@@ -28,7 +28,7 @@ class Snapshot:
 
     def star(self) -> Star:
         """The fact table and its dimensions."""
-        return Star(**{name: self.read(name) for name in schemas.STAR_TABLES})
+        return Star(self.read)
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from hazelake.sources import folders
 
+Inherited = Callable[[], DataFrame] | None
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
@@ -30,7 +32,7 @@ class Table:
         partition_by: The column that names the sub-folders. It must have few values, such as a
             date or a bucket number. Only partitioned tables can be rewritten.
         sort_by: The order of rows within a file, which lets filters skip row groups.
-        inherited: Rows that count as part of the table but are stored elsewhere and never change.
+        inherited: Gives rows that are part of the table, but stored elsewhere and never changed.
     """
 
     spark: SparkSession
@@ -38,7 +40,7 @@ class Table:
     schema: StructType
     partition_by: str | None = None
     sort_by: Sequence[str] = ()
-    inherited: DataFrame | None = None
+    inherited: Inherited = None
 
     def exists(self) -> bool:
         """Whether the table has been created or written to."""
@@ -57,7 +59,7 @@ class Table:
     def read(self) -> DataFrame:
         """The rows that the table holds now. An absent table is empty."""
         own = self.read_own()
-        return own if self.inherited is None else own.unionByName(self.inherited)
+        return own if self.inherited is None else own.unionByName(self.inherited())
 
     def read_own(self) -> DataFrame:
         """The rows written to this table's folder, without the inherited ones."""

@@ -1,7 +1,8 @@
 """The star schema as five DataFrames, with the filters and joins that the analyses share."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +12,60 @@ from hazelake.functions.geo import CELL, ZONE, grid_cell, in_box
 from hazelake.functions.times import date_key, instant
 
 
-@dataclass(frozen=True)
 class Star:
     """The fact table and its four dimensions.
 
     Pollutants (three rows) and dates (one row per day) are bounded and always broadcast. Sensors
     and locations grow with the network, so Spark broadcasts them only if it measures them as small.
 
-    Attributes:
+    Args:
+        read: Gives a table by name. Listing a large table takes time, so each is asked for only
+            when it is first used.
         filed_by_date: The facts are partitioned by the key of their local date, so that a bound on
             ``ts_utc`` can skip whole folders.
     """
 
-    fact_measurement: DataFrame
-    dim_date: DataFrame
-    dim_sensor: DataFrame
-    dim_location: DataFrame
-    dim_pollutant: DataFrame
-    filed_by_date: bool = False
+    def __init__(self, read: Callable[[str], DataFrame], filed_by_date: bool = False) -> None:
+        self.read = cache(read)
+        self.filed_by_date = filed_by_date
+
+    @classmethod
+    def of(cls, **tables: DataFrame) -> "Star":
+        """A star of the given DataFrames."""
+        return cls(lambda name: tables[name])
+
+    def replacing(self, **tables: DataFrame) -> "Star":
+        """The same star with other rows in some tables, such as one batch of the facts."""
+
+        def read(name: str) -> DataFrame:
+            return tables[name] if name in tables else self.read(name)
+
+        return Star(read, self.filed_by_date)
+
+    @property
+    def fact_measurement(self) -> DataFrame:
+        """One row per pollutant, sensor and instant."""
+        return self.read("fact_measurement")
+
+    @property
+    def dim_date(self) -> DataFrame:
+        """The local dates loaded so far."""
+        return self.read("dim_date")
+
+    @property
+    def dim_sensor(self) -> DataFrame:
+        """The sensors as first seen."""
+        return self.read("dim_sensor")
+
+    @property
+    def dim_location(self) -> DataFrame:
+        """The locations as first seen."""
+        return self.read("dim_location")
+
+    @property
+    def dim_pollutant(self) -> DataFrame:
+        """The pollutants with their guidelines."""
+        return self.read("dim_pollutant")
 
     @property
     def spark(self) -> SparkSession:
@@ -47,15 +84,11 @@ class Star:
                 facts = facts.where(F.col("date_key") >= date_key(F.lit(since.date() - DAY)))
         return facts.join(F.broadcast(pollutants), "pollutant_key")
 
-    def with_facts(self, facts: DataFrame) -> "Star":
-        """The same dimensions around other facts, such as one batch of them."""
-        return replace(self, fact_measurement=facts)
-
     def from_date(self, first_day: date) -> "Star":
         """The star without the local dates before ``first_day`` and without their facts."""
         dates = self.dim_date.where(F.col("date") >= first_day)
         facts = self.fact_measurement.join(F.broadcast(dates), "date_key", "left_semi")
-        return replace(self, fact_measurement=facts, dim_date=dates)
+        return self.replacing(fact_measurement=facts, dim_date=dates)
 
     def outdoor_locations(self, box: Box | None = None, grid: int = ZONE) -> DataFrame:
         """Key, id, coordinates and grid cell of the locations known to be outdoors.

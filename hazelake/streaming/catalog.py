@@ -18,11 +18,11 @@ LIVE_TABLES: dict[str, Callable[[Lake, str], tuple[LiveTable, RunTable | Table]]
     "sensor_board": lambda lake, folder: (SensorBoard(lake.spark, folder), lake.silver),
     "exceedance_alerts": lambda lake, folder: (ExceedanceAlerts(lake.spark, folder), lake.silver),
     "daily_totals": lambda lake, folder: (
-        DailyTotals(lake.spark, folder, lake.dimensions),
+        DailyTotals(lake.spark, folder, lake.star),
         lake.fact_measurement,
     ),
     "zone_means": lambda lake, folder: (
-        SlidingZoneMeans(lake.spark, folder, lake.dimensions),
+        SlidingZoneMeans(lake.spark, folder, lake.star),
         lake.fact_measurement,
     ),
 }

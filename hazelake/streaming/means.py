@@ -90,7 +90,7 @@ class DailyTotals(LiveTable):
     """Follows the facts: keeps a :class:`DailyRollup` current, with one load per batch.
 
     Args:
-        star: Asked for each batch, so that new locations count, such as ``Lake.dimensions``.
+        star: Asked for each batch, so that new locations count, such as ``Lake.star``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, star: Callable[[], Star]) -> None:
@@ -105,7 +105,7 @@ class DailyTotals(LiveTable):
         return stream.select("location_key", "pollutant_key", "date_key", "value_ug_m3")
 
     def _write(self, updates: DataFrame, batch_number: int) -> None:
-        self._rollup.add_facts(self._star().with_facts(updates), batch_number)
+        self._rollup.add_facts(self._star().replacing(fact_measurement=updates), batch_number)
 
 
 class SlidingZoneMeans(LiveTable):
@@ -115,7 +115,7 @@ class SlidingZoneMeans(LiveTable):
     hour first, and only these are added to their 24 periods, so the stream keeps no state.
 
     Args:
-        star: Asked for each batch, so that new locations count, such as ``Lake.dimensions``.
+        star: Asked for each batch, so that new locations count, such as ``Lake.star``.
     """
 
     def __init__(
@@ -141,7 +141,7 @@ class SlidingZoneMeans(LiveTable):
         return stream.select("location_key", "pollutant_key", "value_ug_m3", "ts_utc")
 
     def _write(self, updates: DataFrame, batch_number: int) -> None:
-        batch = self._star().with_facts(updates)
+        batch = self._star().replacing(fact_measurement=updates)
         facts, locations = batch.facts(PM25), batch.outdoor_locations(self._box)
         above = (F.col("value_ug_m3") > PM25_GUIDELINE).alias("above")
         hourly = (

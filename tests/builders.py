@@ -142,7 +142,7 @@ def star_of(spark: SparkSession, facts: list[dict], locations: Rows | None = Non
     sensors = {(row["sensor_key"], row["sensor_key"]) for row in facts}
     if locations is None:
         locations = [location(key) for key in {row["location_key"] for row in facts}]
-    return Star(
+    return Star.of(
         fact_measurement=frame(spark, schemas.FACT_MEASUREMENT, facts),
         dim_date=frame(spark, schemas.DIM_DATE, map(date_row, days)),
         dim_sensor=frame(spark, schemas.DIM_SENSOR, sensors),

@@ -95,7 +95,7 @@ def test_an_unloadable_run_fails_whole_and_claims_no_id(spark, lake):
 
 def test_a_fact_without_its_dimension_is_an_error(spark, lake):
     with pytest.raises(PySparkException, match="load the dimensions first"):
-        facts.to_facts(silver(spark, measurement(1)), lake.dimensions()).collect()
+        facts.to_facts(silver(spark, measurement(1)), lake.star()).collect()
 
 
 def test_a_retried_rollup_merge_counts_nothing_twice(spark, tmp_path):
@@ -117,7 +117,7 @@ def test_repair_loses_no_fact_and_leaves_nothing_to_repair(spark, hostile_dir, t
     star, log = snapshot.star(), snapshot.read("quality_log")
     kept, removed = repair.repair_facts(star, log, str(tmp_path / "once"))
     assert values(kept.union(removed.drop("reason"))) == values(star.fact_measurement)
-    again = repair.repair_facts(star.with_facts(kept), log, str(tmp_path / "twice"))
+    again = repair.repair_facts(star.replacing(fact_measurement=kept), log, str(tmp_path / "twice"))
     assert again.removed.isEmpty()
     with pytest.raises(FileExistsError):
         repair.repair_facts(star, log, str(tmp_path / "once"))

@@ -68,7 +68,8 @@ def test_features_do_not_depend_on_the_future(spark, hostile_dir, model):
         return hourly.where(F.col("hour_start") <= midnight_in_paris).drop("actual")
 
     star = Snapshot(spark, hostile_dir).star()
-    past = star.with_facts(star.fact_measurement.where(F.col("ts_utc") < midnight_in_paris))
+    earlier = star.fact_measurement.where(F.col("ts_utc") < midnight_in_paris)
+    past = star.replacing(fact_measurement=earlier)
     assert_same_rows(features(past).collect(), features(star).collect())
 
 
