@@ -88,6 +88,9 @@ def build_parser() -> Parser:
     sub.add_argument("kind", choices=("map", "extract"))
     sub.add_argument("exports", help="the folder of all exports")
 
+    sub = add("snapshot", _snapshot, _lake_options)
+    sub.add_argument("output", help="a new folder for the tables")
+
     sub = add("report", _report, _source_options, _scope_options, _output_options)
     sub.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
 
@@ -169,6 +172,11 @@ def _export(spark: SparkSession, args: Arguments) -> None:
         publish.export_extract(star, scope.today, args.exports)
 
 
+def _snapshot(spark: SparkSession, args: Arguments) -> None:
+    """Copy every table to a folder, as a backup or to rehearse jobs on."""
+    publish.export_snapshot(_lake(spark, args), args.output)
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run one analysis."""
     _emit(REPORTS[args.name](_source(spark, args), _scope(args)), args)

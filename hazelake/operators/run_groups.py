@@ -40,7 +40,10 @@ class GroupCheck(NamedTuple):
 
 
 def with_summaries(measurements: DataFrame, checks: Sequence[GroupCheck]) -> DataFrame:
-    """Add the summary of each check's group. It may be null for a group that is not at fault."""
+    """Add the summary of each check's group. It may be null for a group that is not at fault.
+
+    This runs a small job at once, to learn whether any run is oversized.
+    """
     # Places are unique within a run, so they bound its size. Parquet's statistics answer this.
     far_back = measurements.where(~F.col("record_pos").between(0, MAX_READINGS_PER_TASK - 1))
     if far_back.isEmpty():

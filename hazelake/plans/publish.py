@@ -1,12 +1,16 @@
-"""Exports for readers outside the lake. Each kind has its own sub-folder."""
+"""Exports for readers outside the lake."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazelake import schemas
 from hazelake.analytics.dashboard import CALENDAR_DAYS, map_layer
 from hazelake.config import DAY, Scope
+from hazelake.session import concurrently
+from hazelake.sources.lake import Lake
+from hazelake.sources.snapshot import Snapshot
 from hazelake.star import Star
 
 MAP_POINT = schemas.struct(
@@ -61,3 +65,17 @@ def read_extract(spark: SparkSession, today: date, exports: str) -> DataFrame:
     """The extract that was exported for a day."""
     extract = spark.read.schema(EXTRACT).parquet(f"{exports}/{_EXTRACT_FOLDER}/{today}")
     return extract.select(EXTRACT.names)
+
+
+def export_snapshot(lake: Lake, folder: str) -> Snapshot:
+    """Copy every table to a folder, as a backup or to rehearse jobs on.
+
+    An existing table in ``folder`` is an error and is never overwritten.
+    """
+    snapshot = Snapshot(lake.spark, folder)
+
+    def export(name: str) -> None:
+        lake.read(name).select(schemas.ALL_TABLES[name].names).write.parquet(snapshot.path(name))
+
+    concurrently(lake.spark, *(partial(export, name) for name in schemas.ALL_TABLES))
+    return snapshot

@@ -153,3 +153,4 @@ BACKLOG_TABLES = {
     "silver_measurements": MEASUREMENT,
     "quarantined_measurements": QUARANTINED_MEASUREMENT,
 }
+ALL_TABLES = {**STAR_TABLES, **LOG_TABLES, **BACKLOG_TABLES}

@@ -80,8 +80,10 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """A table by the name that it has in a snapshot. The feed is decoded from the archive."""
+        as_delivered = {"run_date": "logical_date"}
         layers = {
-            "feed_runs": lambda: self.bronze.runs().withColumnRenamed("run_date", "logical_date"),
+            "feed_payloads": lambda: self.bronze.read().withColumnsRenamed(as_delivered),
+            "feed_runs": lambda: self.bronze.runs().withColumnsRenamed(as_delivered),
             "feed_readings": lambda: explode_readings(decode(self.bronze.read())),
             "silver_measurements": self.silver.read,
             "quarantined_measurements": self.quarantine.read,

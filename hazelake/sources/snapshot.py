@@ -8,8 +8,6 @@ from hazelake import schemas
 from hazelake.sources.folders import parquet_stream
 from hazelake.star import Star
 
-_SCHEMAS = {**schemas.STAR_TABLES, **schemas.LOG_TABLES, **schemas.BACKLOG_TABLES}
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -20,15 +18,16 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """One table, with its declared schema."""
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(schemas.ALL_TABLES[name]).parquet(self.path(name))
 
     def stream(self, name: str, max_files: int | None = None) -> DataFrame:
         """One table as a stream, at most ``max_files`` of its files in each batch."""
-        return parquet_stream(self.spark, self._path(name), _SCHEMAS[name], max_files)
+        return parquet_stream(self.spark, self.path(name), schemas.ALL_TABLES[name], max_files)
 
     def star(self) -> Star:
         """The fact table and its dimensions."""
         return Star(self.read)
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where one table is."""
         return f"{self.folder}/{name}.parquet"

@@ -24,7 +24,6 @@ POLLUTANT_ROWS = [
     (2, "P1", "PM10", Decimal(45)),
     (3, "P2", "PM2.5", Decimal(15)),
 ]
-TABLES = {**schemas.STAR_TABLES, **schemas.LOG_TABLES, **schemas.BACKLOG_TABLES}
 
 Rows = Iterable[dict | tuple]
 
@@ -42,7 +41,7 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Rows) -> DataFram
 def write_snapshot(folder: Path, **tables: Rows) -> str:
     """A snapshot of the given rows, in which all other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, schema in TABLES.items():
+    for name, schema in schemas.ALL_TABLES.items():
         pq.write_table(_arrow(schema, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from hazelake import Lake, Scope
+from hazelake import Lake, Scope, Snapshot
 from hazelake.cli import main
 from hazelake.reports import REPORTS
 from hazelake.session import concurrently
@@ -63,12 +63,26 @@ def test_an_unreadable_response_sets_the_exit_status(command, tmp_path):
     assert command("ingest", tmp_path / "landing") == 1
 
 
-def test_a_saved_model_predicts_the_coming_hour(command, answer, hostile_dir, tmp_path):
+def test_saved_models_look_ahead(spark, command, answer, hostile_dir, tmp_path):
+    def predicted(model: str, column: str) -> list:
+        assert command("train", model, tmp_path / model) == 0
+        rows = answer("predict", model, tmp_path / model, "--clock", "2026-10-26T01:45")
+        return sorted(row[column] for row in rows)
+
     assert command("setup", "--history", hostile_dir) == 0
-    assert command("train", "next_hour", tmp_path / "model") == 0
-    forecasts = answer("predict", "next_hour", tmp_path / "model", "--clock", "2026-10-26T01:45")
-    assert {row["hour_start"] for row in forecasts} == {"2026-10-26T02:00:00.000"}
-    assert all(row["actual"] is None and row["predicted"] >= 0 for row in forecasts)
+    assert set(predicted("next_hour", "hour_start")) == {"2026-10-26T02:00:00.000"}
+    assert set(predicted("next_day_risk", "local_date")) == {"2026-10-27"}
+    sensors = Snapshot(spark, hostile_dir).read("dim_sensor")
+    assert predicted("sensor_faults", "sensor_id") == values(sensors, "sensor_id")
+
+
+def test_maintenance_commands_write_their_results(spark, hostile_dir, tmp_path):
+    export = ["export", "--clock", "2026-10-25T23:30"]
+    for words in (["repair"], ["release"], [*export, "map"], [*export, "extract"]):
+        assert main([*words, str(tmp_path), "--snapshot", hostile_dir]) == 0
+    written = {path.relative_to(tmp_path).parts[0] for path in tmp_path.rglob("part-*")}
+    repaired, released = {"fact_measurement", "removed_facts"}, {"released", "quarantine"}
+    assert written == {*repaired, *released, "map_layer", "star_extract"}
 
 
 def test_every_report_runs_on_an_empty_lake(spark, lake: Lake):

@@ -13,6 +13,8 @@ from hazelake import Lake, Scope, Thresholds, schemas
 from hazelake.config import DAY
 from hazelake.plans import ingest
 from hazelake.plans.load import reload_silver
+from hazelake.plans.publish import export_snapshot
+from hazelake.queries.quality import quality_report
 from hazelake.reports import REPORTS
 from hazelake.sources.landing import land, read_landed
 from hazelake.streaming.catalog import LIVE_TABLES
@@ -93,6 +95,15 @@ def test_logged_paths_lead_to_the_files_of_their_run(spark, ingested):
     assert log["empty"].silver_path is None and alerts["empty"] is None
 
 
+def test_a_snapshot_of_the_lake_gives_the_logged_verdicts_again(spark, ingested, tmp_path):
+    lake, _ = ingested
+    snapshot = export_snapshot(lake, str(tmp_path))
+    counts = ("run_id", "n_total", "n_valid", "n_rejected")
+    logged = values(snapshot.read("ingestion_log"), *counts)
+    assert values(quality_report(spark, snapshot.folder), *counts) == logged != []
+    assert values(snapshot.read("fact_measurement")) == values(lake.fact_measurement.read())
+
+
 def test_feed_analyses_read_the_archive(ingested):
     lake, _ = ingested
     profile = REPORTS["feed_value_profile"](lake, Scope(CLOCK))

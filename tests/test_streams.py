@@ -12,7 +12,7 @@ from hazelake.sources.folders import parquet_stream
 from hazelake.streaming.dedupe import NewMeasurements
 from hazelake.streaming.means import HourlyMeans, SlidingZoneMeans
 from hazelake.streaming.monitors import ExceedanceAlerts, FeedLateness, SensorBoard
-from tests.builders import CLOCK, TABLES, fact, frame, measurement, minutes, values
+from tests.builders import CLOCK, fact, frame, measurement, minutes, values
 from tests.comparison import assert_same_rows, connect
 
 # The statement of the result, the table that is streamed, the live table and its other inputs.
@@ -54,7 +54,7 @@ def test_any_order_and_a_crash_change_nothing(spark, hostile_dir, tmp_path, monk
         pq.write_table(rows.take(order[batch::3]), inbox / f"{batch}.parquet")
 
     table = kind(spark, str(tmp_path / "live"), *other_inputs(Snapshot(spark, hostile_dir)))
-    stream = parquet_stream(spark, str(inbox), TABLES[source], max_files=1)
+    stream = parquet_stream(spark, str(inbox), schemas.ALL_TABLES[source], max_files=1)
     crash_once_written(table, stream, monkeypatch, batch=1)
     expected = connect(hostile_dir).sql(statement(name)).fetchall()
     assert expected
