@@ -1,6 +1,6 @@
 """Default clocks, and working copies on which jobs are rehearsed."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,7 @@ def empty_lake(snapshot: Snapshot) -> Lake:
     return Lake(snapshot.spark, new_folder(snapshot.spark, "lake"))
 
 
-def working_copy(snapshot: Snapshot, logs: Iterable[str] = ()) -> Lake:
+def working_copy(snapshot: Snapshot, logs: Collection[str] = ()) -> Lake:
     """A new lake that continues the snapshot's star and the named logs."""
     lake = Lake(snapshot.spark, new_folder(snapshot.spark, "lake"), base=snapshot)
     lake.import_tables(snapshot, logs)

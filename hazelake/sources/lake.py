@@ -1,6 +1,6 @@
 """The whole lakehouse under one root folder."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,8 +110,10 @@ class Lake:
         if not missing.isEmpty():
             self.dim_pollutant.append(missing)
 
-    def import_tables(self, snapshot: Snapshot, names: Iterable[str]) -> None:
+    def import_tables(self, snapshot: Snapshot, names: Collection[str]) -> None:
         """Copy some of a snapshot's tables in as they are. A table that has rows is left alone."""
+        if "dim_pollutant" in names:
+            self._require_same_pollutant_keys(snapshot)
         steps = [partial(self._table(name).import_rows, snapshot.read(name)) for name in names]
         concurrently(self.spark, *steps)
 
@@ -120,6 +122,15 @@ class Lake:
         for name in WAREHOUSE_TABLES:
             self.read(name).createOrReplaceTempView(prefix + name)
 
+    def _require_same_pollutant_keys(self, snapshot: Snapshot) -> None:
+        """Imported facts keep their keys, which must not mean other pollutants here."""
+        ours, theirs = (
+            tables.read("dim_pollutant").select("pollutant_key", "pollutant_code")
+            for tables in (self, snapshot)
+        )
+        if not (ours.isEmpty() or theirs.subtract(ours).isEmpty()):
+            raise ValueError(f"{self.root} has other pollutant keys; import into a new lake")
+
     def _table(self, name: str) -> Table | logs.RunLog:
         if name not in WAREHOUSE_TABLES:
             raise ValueError(f"no such table: {name}")

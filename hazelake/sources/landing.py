@@ -7,6 +7,7 @@ A file is one of two things:
 * the bare response. The file's name is then the run id, and its modification time the run's clock.
 
 Fetchers should write under a name that starts with a dot and rename the file when it is complete.
+Spark skips empty files and cannot read names with a colon; such runs need an envelope.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from secrets import randbits
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from hazelake.sources import folders
 
 Inherited = Callable[[], DataFrame] | None
 
+# Hadoop gathers finished tasks in a folder named after this number, and then commits all it finds
+# there. With the default of 0, a retry would also commit the rows of a job that was killed.
+_WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimiser knows to be empty."""
@@ -69,13 +74,15 @@ class Table:
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows written to this table's folder, as they are appended."""
-        rows = folders.parquet_stream(self.spark, self.path, self.schema, max_files)
+        # Batches have the partition column last, which a stream cannot tell from an empty folder.
+        as_filed = sorted(self.schema, key=lambda field: field.name == self.partition_by)
+        rows = folders.parquet_stream(self.spark, self.path, StructType(as_filed), max_files)
         return rows.select(self.schema.names)
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows. A bulk copy of well-sized files needs no ``rebalance``, which is a shuffle."""
         writer = self._laid_out(rows, rebalance).write.partitionBy(*self._partitions)
-        writer.parquet(self.path, mode="append")
+        writer.option(_WRITE_ATTEMPT, randbits(31)).parquet(self.path, mode="append")
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The values of the partition column among some rows."""

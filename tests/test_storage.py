@@ -7,12 +7,23 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from hazelake import Scope, schemas
+from hazelake import Scope, Snapshot, schemas
 from hazelake.config import DAY
 from hazelake.plans import publish
 from hazelake.session import concurrently, session_settings
 from hazelake.sources import run_table, scratch
-from tests.builders import CLOCK, fact, frame, location, measurement, run, star_of, values
+from hazelake.sources.lake import WAREHOUSE_TABLES
+from tests.builders import (
+    CLOCK,
+    fact,
+    frame,
+    location,
+    measurement,
+    run,
+    star_of,
+    values,
+    write_snapshot,
+)
 
 
 def files(folder) -> set[Path]:
@@ -34,6 +45,35 @@ def test_a_rerun_replaces_its_own_rows_even_with_none(lake, monkeypatch, max_loo
     assert not list(Path(lake.root).rglob("run=never*"))
 
 
+def facts(spark, *ids):
+    return frame(spark, schemas.FACT_MEASUREMENT, [fact(5, measurement_id=id_) for id_ in ids])
+
+
+def test_an_append_ignores_what_a_killed_one_left_behind(spark, lake):
+    table = lake.fact_measurement
+    finished_task = f"{table.path}/_temporary/0/task_202607070905_0001_m_000000"
+    facts(spark, 1).write.parquet(finished_task, partitionBy="date_key")
+    assert table.read().isEmpty()
+    table.append(facts(spark, 1, 2))
+    assert values(table.read(), "measurement_id") == [1, 2]
+
+
+def test_a_stream_may_be_opened_before_its_table_has_rows(spark, lake, tmp_path):
+    lake.fact_measurement.create()
+    stream, copy = lake.fact_measurement.stream(), str(tmp_path / "copy")
+    lake.fact_measurement.append(facts(spark, 1))
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(copy, checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert values(spark.read.parquet(copy)) == values(facts(spark, 1))
+
+
+def test_a_history_with_other_pollutant_keys_is_refused(spark, lake, tmp_path):
+    history = write_snapshot(tmp_path / "history", dim_pollutant=[(1, "P2", "PM2.5")])
+    lake.seed_pollutants()
+    with pytest.raises(ValueError, match="pollutant"):
+        lake.import_tables(Snapshot(spark, history), WAREHOUSE_TABLES)
+
+
 def test_the_archive_returns_every_text_unchanged(spark, lake):
     def archive(bodies):
         rows = [run(run_id) | {"body": body} for run_id, body in bodies.items()]
