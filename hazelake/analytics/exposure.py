@@ -118,7 +118,8 @@ def weekday_weekend_profile(star: Star) -> DataFrame:
 def value_percentiles(star: Star, percentiles: tuple[int, ...] = (50, 90, 98)) -> DataFrame:
     """Estimated percentiles per location and pollutant, in columns such as ``p50``.
 
-    Each task condenses its rows into a small sketch, so a busy location is no burden.
+    Each task condenses its rows into a small sketch, so a busy location is no burden. The sketch
+    holds doubles, which keep all six decimals of any value below a billion.
     """
     fractions = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx("value_ug_m3", fractions, _PERCENTILE_ACCURACY)

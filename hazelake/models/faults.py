@@ -22,7 +22,8 @@ from hazelake.sources.scratch import checkpoint
 from hazelake.star import Star
 
 SYMPTOMS = ("frozen", "deviation", "reject_share", "scatter")
-FEATURES = (*SYMPTOMS, *(f"{symptom}_week" for symptom in SYMPTOMS))
+WEEKLY_SYMPTOMS = (*(f"{symptom}_week" for symptom in SYMPTOMS), "drift_week")
+FEATURES = (*SYMPTOMS, *WEEKLY_SYMPTOMS)
 
 HORIZON_DAYS = 3
 
@@ -35,8 +36,9 @@ _MIN_SENSORS_IN_ZONE = 3
 def daily_symptoms(star: Star, quarantine: DataFrame, timezone: str = LOCAL_TIMEZONE) -> DataFrame:
     """The symptoms of each sensor on each local date on which it delivered anything.
 
-    ``frozen`` is 1 on a day that a stuck stretch touches. ``deviation`` is the distance from the
-    zone's median and ``scatter`` the standard deviation of PM2.5, both on the log scale.
+    ``frozen`` is 1 on a day that a stuck stretch touches. ``offset`` is the difference from the
+    zone's median, ``deviation`` its size, and ``scatter`` the standard deviation of PM2.5, all on
+    the log scale.
     """
     scatter = F.stddev_pop(F.when(F.col("pollutant_code") == PM25, log_level(F.col("value_ug_m3"))))
     per_key = star.facts().groupBy("sensor_key", "date_key")
@@ -46,14 +48,14 @@ def daily_symptoms(star: Star, quarantine: DataFrame, timezone: str = LOCAL_TIME
         loaded.join(_own_rejects(quarantine, timezone), _SENSOR_DAY, "full")
         .join(_frozen_days(star, timezone), _SENSOR_DAY, "left")
         .join(_deviations(star), _SENSOR_DAY, "left")
-        .fillna(0)
+        .fillna(0, ["n_loaded", "n_rejected", "frozen", "deviation", "scatter"])
         .withColumn("reject_share", F.col("n_rejected") / (F.col("n_rejected") + F.col("n_loaded")))
-        .select(*_SENSOR_DAY, *SYMPTOMS)
+        .select(*_SENSOR_DAY, *SYMPTOMS, "offset")
     )
 
 
 def daily_features(symptoms: DataFrame) -> DataFrame:
-    """Add the weekly mean of each symptom and the outcome ``fails_soon``.
+    """Add each symptom's weekly mean, the offset's drift per day, and the outcome ``fails_soon``.
 
     The outcome is null where the sensor delivered nothing in the next ``HORIZON_DAYS``.
     """
@@ -65,6 +67,8 @@ def daily_features(symptoms: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("sensor_id").orderBy("day_number")
     last_week, next_days = in_order.rangeBetween(-6, 0), in_order.rangeBetween(1, HORIZON_DAYS)
     columns = {f"{symptom}_week": F.avg(symptom).over(last_week) for symptom in SYMPTOMS}
+    slope = F.regr_slope("offset", "day_number").over(last_week)
+    columns["drift_week"] = F.coalesce(F.abs(slope), F.lit(0.0))
     columns["fails_soon"] = F.max(faulty).over(next_days)
     columns["is_latest"] = F.lead("local_date").over(in_order).isNull()
     numbered = symptoms.withColumn("day_number", F.unix_date("local_date"))
@@ -78,9 +82,8 @@ def train(features: DataFrame, model_path: str) -> None:
 
 def predict(features: DataFrame, model_path: str) -> DataFrame:
     """The saved model's ``fault_score``, from 0 to 1, beside the week's symptoms as evidence."""
-    return predict_chance(features, model_path, "fault_score").select(
-        *_SENSOR_DAY, "fault_score", *(f"{symptom}_week" for symptom in SYMPTOMS)
-    )
+    scored = predict_chance(features, model_path, "fault_score")
+    return scored.select(*_SENSOR_DAY, "fault_score", *WEEKLY_SYMPTOMS)
 
 
 def score_sensors(star: Star, quarantine: DataFrame, model_path: str) -> DataFrame:
@@ -114,6 +117,8 @@ def _frozen_days(star: Star, timezone: str) -> DataFrame:
 
 
 def _deviations(star: Star) -> DataFrame:
-    distance = F.abs(log_level(F.col("sensor_mean")) - log_level(F.col("zone_median")))
+    offset = log_level(F.col("sensor_mean")) - log_level(F.col("zone_median"))
     compared = sensors.zone_comparison(star).where(F.col("n_sensors") >= _MIN_SENSORS_IN_ZONE)
-    return compared.groupBy(_SENSOR_DAY).agg(F.max(distance).alias("deviation"))
+    return compared.groupBy(_SENSOR_DAY).agg(
+        F.max(F.abs(offset)).alias("deviation"), F.avg(offset).alias("offset")
+    )

@@ -5,32 +5,21 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from hazelake.queries import air, sensors
+from hazelake.queries.sql import statement
 from tests.comparison import connect
 
-OUTDOOR_VALUES = """
-SELECT location_id, pollutant_code, list(value_ug_m3 ORDER BY value_ug_m3)
-FROM fact_measurement
-JOIN dim_location USING (location_key) JOIN dim_pollutant USING (pollutant_key)
-WHERE NOT indoor GROUP BY ALL
-"""
-REGIONAL_SENSORS = """
-SELECT floor(latitude)::INT, floor(longitude)::INT, date, list(sensor_key)
-FROM fact_measurement JOIN dim_location USING (location_key) JOIN dim_date USING (date_key)
-WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY ALL
-"""
-
 
 @pytest.fixture(params=["sample", "hostile"])
 def snapshot(request, data_dir, hostile_dir) -> str:
     return str(data_dir / "sf0.1") if request.param == "sample" else hostile_dir
 
 
-def groups(snapshot: str, sql: str) -> dict:
-    return {row[:-1]: row[-1] for row in connect(snapshot).sql(sql).fetchall()}
+def groups(snapshot: str, name: str) -> dict:
+    return {row[:-1]: row[-1] for row in connect(snapshot).sql(statement(name)).fetchall()}
 
 
 def test_percentiles_are_within_one_point_of_their_rank(spark, snapshot):
-    exact = groups(snapshot, OUTDOOR_VALUES)
+    exact = groups(snapshot, "sorted_outdoor_values")
     rows = air.approx_value_percentiles(spark, snapshot).collect()
     assert sorted(row[:2] for row in rows) == sorted(exact)
     for row in rows:
@@ -45,7 +34,7 @@ def test_percentiles_are_within_one_point_of_their_rank(spark, snapshot):
 
 
 def test_active_sensors_are_within_five_percent(spark, snapshot):
-    exact = groups(snapshot, REGIONAL_SENSORS)
+    exact = groups(snapshot, "regional_sensors")
     rows = sensors.approx_active_sensors(spark, snapshot).collect()
     assert sorted(row[:3] for row in rows) == sorted(exact)
     for row in rows:

@@ -2,6 +2,7 @@
 
 import math
 from datetime import date, datetime
+from random import Random
 
 import numpy as np
 import pytest
@@ -12,18 +13,10 @@ from hazelake.config import DAY, HOUR
 from hazelake.functions.times import instant
 from hazelake.models import bias, faults, forecast, profiles, risk
 from hazelake.queries import models
+from hazelake.queries.sql import statement
 from tests.builders import CLOCK, fact, frame, location, star_of, values, write_snapshot
 from tests.comparison import assert_same_rows, connect
 
-OBSERVATIONS = """
-SELECT sensor_id, concat_ws(' ', date, floor(latitude * 10), floor(longitude * 10)),
-       avg(ln(1 + value_ug_m3))
-FROM fact_measurement JOIN dim_location USING (location_key) JOIN dim_sensor USING (sensor_key)
-JOIN dim_pollutant USING (pollutant_key) JOIN dim_date USING (date_key)
-WHERE pollutant_code = 'P2' AND NOT indoor AND value_ug_m3 >= 0 AND latitude + longitude IS NOT NULL
-GROUP BY ALL
-"""
-
 
 @pytest.fixture
 def sample(spark, data_dir) -> Snapshot:
@@ -112,7 +105,8 @@ def test_rare_profiles_get_their_own_clusters(spark, n_kinds):
 @pytest.mark.parametrize("max_levels", [1000, 0], ids=["levels broadcast", "levels joined"])
 def test_gains_equal_the_same_iterations_in_numpy(spark, hostile_dir, monkeypatch, max_levels):
     monkeypatch.setattr(bias, "_MAX_BROADCAST_LEVELS", max_levels)
-    sensor_ids, groups, observed = zip(*connect(hostile_dir).sql(OBSERVATIONS).fetchall())
+    observations = connect(hostile_dir).sql(statement("log_observations")).fetchall()
+    sensor_ids, groups, observed = zip(*observations)
     ids, sensor, counts = np.unique(sensor_ids, return_inverse=True, return_counts=True)
     _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
     biases = np.zeros(len(ids))
@@ -136,6 +130,26 @@ def test_calibration_takes_a_planted_gain_out_of_the_map(spark):
     assert list(points.calibrated_pm25) == [8.9, 9, 9.1]
 
 
+def test_frozen_and_drifting_sensors_get_the_highest_scores(spark, model_path):
+    random, frozen, drifted, drifting = Random(0), 1, 2, 3
+
+    def level(sensor: int, day: float) -> float:
+        # The second sensor has long read twice too high. The third is on its way, but not there.
+        growth_per_day = {drifted: 0.1, drifting: 0.04}.get(sensor, 0)
+        sound = random.uniform(18, 22) * math.exp(growth_per_day * day)
+        return 20 if sensor == frozen and day >= 7 else sound
+
+    facts = [
+        fact(level(sensor, step / 24), CLOCK + step * HOUR, sensor)
+        for sensor in range(1, 13)
+        for step in range(14 * 24)
+    ]
+    no_rejects = frame(spark, schemas.QUARANTINED_MEASUREMENT, [])
+    scores = faults.score_sensors(star_of(spark, facts), no_rejects, model_path)
+    ranking = [sensor for _, sensor in values(scores, "fault_score", "sensor_id")]
+    assert set(ranking[-3:]) == {frozen, drifted, drifting}
+
+
 def test_fault_scores_rank_held_out_failures_first(sample, model_path, scratch):
     symptoms = faults.daily_symptoms(sample.star(), sample.read("quarantined_measurements"))
     features, split = scratch.stage(faults.daily_features(symptoms)), date(2026, 10, 21)
