@@ -10,10 +10,10 @@ from hazelake.functions.filing import run_date
 from hazelake.session import spread_by_run
 
 # from_json ignores text after the first JSON value and takes a lone object for an array of one.
-# Parsed as a field of an object that must go on after it, a body can do neither unnoticed.
-_FRAME_START, _FRAME_END = '{"readings":', ',"complete":true}'
+# As the only item of a list in a frame that must go on after it, a body can do neither unnoticed.
+_FRAME_START, _FRAME_END = '{"bodies":[', '],"complete":true}'
 _FRAME = schemas.struct(
-    readings=ArrayType(schemas.READING), complete=schemas.BOOLEAN, misfit=schemas.STRING
+    bodies=ArrayType(ArrayType(schemas.READING)), complete=schemas.BOOLEAN, misfit=schemas.STRING
 )
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "misfit",
@@ -52,16 +52,18 @@ def decode(responses: DataFrame) -> DataFrame:
     frame = F.from_json(framed, _FRAME, _STRICT_JSON)
     # Later filters cannot be pushed below a generator, so each body is parsed once.
     parsed = spread_by_run(responses).select("*", F.inline_outer(F.array(frame)))
+    readings = F.get("bodies", 0)
     readable = (
         F.col("complete")
         & F.col("misfit").isNull()
-        & F.forall("readings", F.isnotnull)
-        & ~(F.exists("readings", _has_bracketed_text) & F.col("body").rlike(_NESTED_AS_TEXT))
+        & (F.array_size("bodies") == 1)
+        & F.forall(readings, F.isnotnull)
+        & ~(F.exists(readings, _has_bracketed_text) & F.col("body").rlike(_NESTED_AS_TEXT))
     )
     return (
         parsed.withColumn("readable", readable.eqNullSafe(True))
-        .withColumn("readings", F.when(F.col("readable"), F.col("readings")))
-        .drop("complete", "misfit")
+        .withColumn("readings", F.when(F.col("readable"), readings))
+        .drop(*_FRAME.names)
     )
 
 

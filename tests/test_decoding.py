@@ -15,6 +15,8 @@ UNREADABLE = [
     '[{"id": 1}, {"id"',
     '[{"id": 1}] and more',
     '[{"id": 1}], [{"id": 2}]',
+    '[{"id": 1}], "count": 1',
+    '[{"id": 1}]]',
     '[{"id": 1},]',
     "[{'id': 1}]",
     "[null]",
@@ -24,7 +26,9 @@ UNREADABLE = [
     '[{"id": 1.5}]',
     '[{"id": 9223372036854775808}]',
     '[{"sensor": 5}]',
+    '[{"sensor": ""}]',
     '[{"sensor": []}]',
+    '[{"sensordatavalues": [1]}]',
     '[{"sensordatavalues": {"id": 1}}]',
     '[{"sensordatavalues": [{"value": NaN}]}]',
     '[{"sensordatavalues": [{"value": 01.5}]}]',
