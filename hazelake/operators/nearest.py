@@ -7,11 +7,13 @@ however dense the points are, and distances are measured only when these cells h
 """
 
 import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelake.functions.geo import cartesian_m, distance_m
+from hazelake.operators.selection import join_summaries
 from hazelake.schemas import LONG
 from hazelake.sources.scratch import Scratch
 
@@ -74,11 +76,18 @@ def _cell(bits: int) -> Column:
     return F.shiftleft(F.shiftright("row", bits), 32) + F.shiftright("column", bits)
 
 
+def _split(candidates: DataFrame) -> DataFrame:
+    """Each origin with the parts of its cells, numbered as cells of the next level."""
+    steps = product(range(2**_BITS_PER_LEVEL), repeat=2)
+    offsets = F.lit([(row << 32) + column for row, column in steps])
+    part = F.shiftleft("cell", _BITS_PER_LEVEL) + F.col("offset")
+    return candidates.withColumn("offset", F.explode(offsets)).select(*POINT, part.alias("cell"))
+
+
 def _refine(candidates: DataFrame, placed: DataFrame, bits: int) -> DataFrame:
     """Replace each origin's cells by those of their parts that can hold its nearest target."""
-    cells = placed.groupBy(_cell(bits + _BITS_PER_LEVEL).alias("cell"), _cell(bits).alias("part"))
     origin = cartesian_m(F.col("latitude"), F.col("longitude"))
-    parts = cells.agg(
+    parts = placed.groupBy(_cell(bits).alias("cell")).agg(
         F.count("*").alias("n_targets"),
         *(F.min(axis).alias(f"low_{axis}") for axis in origin),
         *(F.max(axis).alias(f"high_{axis}") for axis in origin),
@@ -90,13 +99,12 @@ def _refine(candidates: DataFrame, placed: DataFrame, bits: int) -> DataFrame:
         F.least(F.greatest(axis, f"low_{axis}"), f"high_{axis}") - F.col(axis) for axis in origin
     ]
     return (
-        candidates.drop("n_targets")
+        join_summaries(_split(candidates), parts, ["cell"])
         .withColumns(origin)
-        .join(parts, "cell")
         .withColumn("at_least", _length(to_box))
         .withColumn("best_known", F.min(_length(to_sample)).over(Window.partitionBy(*POINT)))
         .where(F.col("at_least") <= F.col("best_known") + _TIE_MARGIN_M)
-        .select(*POINT, F.col("part").alias("cell"), "n_targets")
+        .select(*POINT, "cell", "n_targets")
     )
 
 

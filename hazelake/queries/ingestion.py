@@ -23,6 +23,7 @@ from hazelake.sources.snapshot import Snapshot
 from hazelake.streaming.ingest import start_ingestion
 
 _FILED_ROW = (*rules.ROW_KEY, "year", "month", "day")
+_NOT_IN_STAR = ("run_date", "reading_id", "raw_value", "reject_reasons")
 _CEILING_TOO_LOW = Thresholds(max_value=1)
 
 
@@ -184,7 +185,7 @@ def feed_to_map(
     """From decoded readings through rules, gate and a star built from empty to the 24-hour map."""
     checked, runs = checked_feed(Snapshot(spark, data_dir), thresholds)
     with Scratch(spark) as scratch:
-        checked = scratch.stage(checked)
+        checked = scratch.stage(checked.drop(*_NOT_IN_STAR))
         report = scratch.stage(gate.run_report(checked, runs, thresholds))
         points = dashboard.map_points(build_star(gate.admitted(checked, report)), scope)
         return checkpoint(points.withColumnRenamed("n_facts", "n_measurements"))

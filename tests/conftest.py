@@ -14,6 +14,8 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # A join that turns out to have no keys is an error.
+        "spark.sql.crossJoin.enabled": "false",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # Thousands of tiny jobs end sooner without the optimising compiler and detailed plan texts.
