@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.analytics import totals
-from hazelake.config import DAY, PM25_GUIDELINE, Scope
-from hazelake.functions.air import air_band, heat_weight, within_guideline
+from hazelake.config import DAY, Scope
+from hazelake.functions.air import air_band, guideline, heat_weight, within_guideline
 from hazelake.functions.arithmetic import exact_mean, to_amount
 from hazelake.functions.geo import CELL, ZONE, grid_cell
 from hazelake.functions.times import instant
@@ -36,9 +36,9 @@ def location_means(star: Star, scope: Scope) -> DataFrame:
 
 def map_layer(star: Star, scope: Scope) -> DataFrame:
     """The map's points with their colour band and their weight on the heat map."""
-    pm25 = F.col("pm25")
+    judgements = {"band": air_band, "within_limit": within_guideline, "heat": heat_weight}
     return location_means(star, scope).withColumns(
-        {"band": air_band(pm25), "within_limit": within_guideline(pm25), "heat": heat_weight(pm25)}
+        {name: judge(F.col("pm25"), scope.pollutant) for name, judge in judgements.items()}
     )
 
 
@@ -84,7 +84,7 @@ def hour_slots(star: Star, scope: Scope) -> DataFrame:
     return slots.select(
         "local_hour",
         pm25.alias("pm25"),
-        air_band(pm25).alias("band"),
+        air_band(pm25, scope.pollutant).alias("band"),
         F.col("local_hour").eqNullSafe(F.col("best_hour")).alias("is_best"),
     )
 
@@ -103,7 +103,7 @@ def air_summary(star: Star, scope: Scope) -> DataFrame:
         "active_sensors",
         F.col("last_seen").alias("latest_ts"),
         "best_hour",
-        F.lit(PM25_GUIDELINE).alias("who_limit"),
+        guideline(scope.pollutant).alias("who_limit"),
     )
 
 

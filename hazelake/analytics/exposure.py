@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelake.analytics import totals
-from hazelake.config import HOUR, PM25, PM25_GUIDELINE, Scope
-from hazelake.functions.arithmetic import exact_mean, trailing_sum
+from hazelake.config import HOUR, PM25, Scope
+from hazelake.functions.air import guideline
+from hazelake.functions.arithmetic import MILLION, exact_mean, join_amount, trailing_sum
 from hazelake.functions.times import slot_number, whole_periods
-from hazelake.operators.id_sets import id_bitmap, id_block
 from hazelake.operators.medians import exact_medians
 from hazelake.operators.timelines import number_spells
-from hazelake.schemas import INT
+from hazelake.schemas import AMOUNT, INT, LONG
 from hazelake.star import Star
 
 HOURS_PER_DAY = 24
 
-# The percentile sketches misplace a value by about one part in this many.
-_PERCENTILE_ACCURACY = 1000
+# A percentile sketch of this size misplaces a value by under 0.2% of its group, 99 times in 100.
+_SKETCH_SIZE = 2000
 
 
 def exceedance_share(star: Star) -> DataFrame:
@@ -45,10 +45,8 @@ def daily_limit_compliance(star: Star) -> DataFrame:
     day = ["pollutant_code", "who_24h_limit", "date_key"]
     daily = (
         totals.partial_totals(star.facts(), star.outdoor_locations(), [*day, "local_hour"])
-        .groupBy("location_id", *day, id_block("local_hour"))
-        .agg(*totals.combined(), F.bit_count(id_bitmap("local_hour")).alias("n_hours"))
         .groupBy("location_id", *day)
-        .agg(*totals.combined(), F.sum("n_hours").cast(INT).alias("n_hours"))
+        .agg(*totals.combined(), F.size(F.collect_set("local_hour")).alias("n_hours"))
     )
     return star.with_dates(daily).select(
         "location_id",
@@ -77,15 +75,16 @@ def rolling_24h_means(star: Star, pollutant: str = PM25) -> DataFrame:
 
 
 def exceedance_episodes(
-    star: Star, pollutant: str = PM25, limit: int = PM25_GUIDELINE, min_hours: int = 3
+    star: Star, pollutant: str = PM25, limit: int | None = None, min_hours: int = 3
 ) -> DataFrame:
     """The unbroken sequences of hours in which a location's mean stayed above a limit.
 
-    An hour without facts ends an episode, since nothing is known about it.
+    An hour without facts ends an episode, since nothing is known about it. The limit is the
+    pollutant's guideline unless given.
     """
     bad_hours = (
         totals.hourly_totals(star, pollutant)
-        .where(totals.mean_above(limit))
+        .where(totals.mean_above(guideline(pollutant) if limit is None else limit))
         .withColumnRenamed("hour_start", "started_at")
         .withColumn("ended_at", F.col("started_at") + F.lit(HOUR))
     )
@@ -103,11 +102,15 @@ def exceedance_episodes(
     return episodes.where(F.col("n_hours") >= min_hours).drop("spell")
 
 
+def outdoor_facts(star: Star) -> DataFrame:
+    """The single facts of the outdoor locations."""
+    return star.facts().join(star.outdoor_locations(), "location_key", "left_semi")
+
+
 def weekday_weekend_profile(star: Star) -> DataFrame:
     """Mean and exact median per pollutant and local hour, on weekdays and on weekends."""
     key = ["pollutant_code", "is_weekend", "local_hour"]
-    outdoor = star.facts().join(star.outdoor_locations(), "location_key", "left_semi")
-    return exact_medians(star.with_dates(outdoor), key, "value_ug_m3").select(
+    return exact_medians(star.with_dates(outdoor_facts(star)), key, "value_ug_m3").select(
         *key,
         F.col("n_values").alias("n_facts"),
         exact_mean(F.col("value_sum"), F.col("n_values")).alias("mean_value"),
@@ -119,10 +122,14 @@ def value_percentiles(star: Star, percentiles: tuple[int, ...] = (50, 90, 98)) -
     """Estimated percentiles per location and pollutant, in columns such as ``p50``.
 
     Each task condenses its rows into a small sketch, so a busy location is no burden. The sketch
-    holds doubles, which keep all six decimals of any value below a billion.
+    holds whole millionths, so every estimate is a stored value, however large.
     """
     fractions = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx("value_ug_m3", fractions, _PERCENTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint((F.col("value_ug_m3") * MILLION).cast(LONG), _SKETCH_SIZE)
+    estimates = F.transform(
+        F.kll_sketch_get_quantile_bigint(sketch, F.lit(fractions)),
+        lambda millionths: join_amount(F.lit(0), millionths).cast(AMOUNT),
+    )
     return (
         star.facts()
         .groupBy("location_key", "pollutant_code")

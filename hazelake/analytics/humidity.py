@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from hazelake.config import PM25
 from hazelake.operators.normalize import normalize
-from hazelake.operators.rules import plausible_value
+from hazelake.operators.rules import ROW_KEY, plausible_value
 from hazelake.operators.timelines import nearest_values
+from hazelake.sources.scratch import checkpoint
+
+_EVENT = (*ROW_KEY, "sensor_model", "location_id", "ts_utc", "value")
 
 
 def with_humidity(readings: DataFrame, tolerance: timedelta = timedelta(minutes=5)) -> DataFrame:
@@ -17,14 +20,15 @@ def with_humidity(readings: DataFrame, tolerance: timedelta = timedelta(minutes=
     The humidity comes from a separate climate sensor at the same location, and from any run.
     """
     value, is_particles = F.col("value"), F.col("pollutant_code") == PM25
-    events = (
+    # The events are used twice, but the feed is read and parsed once.
+    events = checkpoint(
         normalize(readings, value_types=[PM25, "humidity"])
         .where(F.when(is_particles, plausible_value()).otherwise(value.between(0, 100)))
         .dropna(subset=["location_id", "ts_utc"])
-        .withColumn("humidity", F.when(~is_particles, value))
+        .select(*_EVENT, F.when(~is_particles, value).alias("humidity"))
     )
     nearest = nearest_values(events, ["location_id"], "ts_utc", "humidity", tolerance)
-    particles = events.where(is_particles).drop("humidity")
+    particles = events.where(F.col("humidity").isNull()).drop("humidity")
     return particles.join(nearest, ["location_id", "ts_utc"], "left")
 
 

@@ -1,11 +1,11 @@
 """Locations that have moved. The dimension keeps each one as first seen, so it cannot tell."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hazelake.config import HOUR
 from hazelake.functions.arithmetic import to_coordinate
+from hazelake.functions.times import slot_number
 from hazelake.operators.selection import DELIVERY_ORDER, last_per_key
 
 _SITING = ("latitude", "longitude", "indoor")
@@ -15,7 +15,7 @@ def drift(measurements: DataFrame, dim_location: DataFrame) -> DataFrame:
     """The locations whose latest position or indoor flag is not the stored one."""
     stored_names = {name: f"stored_{name}" for name in _SITING}
     stored = dim_location.select("location_id", *_SITING).withColumnsRenamed(stored_names)
-    latest = _last_reports(measurements, ["location_id"])
+    latest = _last_reports(measurements)
     unchanged = F.struct(*_SITING).eqNullSafe(F.struct(*stored_names.values()))
     return stored.join(latest, "location_id").where(~unchanged)
 
@@ -23,31 +23,36 @@ def drift(measurements: DataFrame, dim_location: DataFrame) -> DataFrame:
 def history(measurements: DataFrame) -> DataFrame:
     """Each location's successive positions and indoor flags, numbered by ``version``.
 
-    A day counts with its last report. A version holds from the run date ``valid_from`` until, and
-    not including, ``valid_until``, which is null for the current one.
+    Every report counts, in the order of its time and then of its delivery. A version holds from the
+    instant ``valid_from`` until, and not including, ``valid_until``, which is null for the current
+    one. Changes are found within each hour first, so a busy location is never sorted as a whole.
     """
-    in_order = Window.partitionBy("location_id").orderBy("run_date")
+    order = ("ts_utc", *DELIVERY_ORDER)
     siting = F.struct(*_SITING)
-    return (
-        _last_reports(measurements, ["location_id", "run_date"])
-        .withColumn("unchanged", siting.eqNullSafe(F.lag(siting).over(in_order)))
-        .where("NOT unchanged")
-        .select(
-            "location_id",
-            F.row_number().over(in_order).alias("version"),
-            *_SITING,
-            F.col("run_date").alias("valid_from"),
-            F.lead("run_date").over(in_order).alias("valid_until"),
-        )
+
+    def changes(reports: DataFrame, in_order: WindowSpec) -> DataFrame:
+        unchanged = siting.eqNullSafe(F.lag(siting).over(in_order))
+        return reports.withColumn("unchanged", unchanged).where("NOT unchanged")
+
+    reports = measurements.select("location_id", *_as_stored(), *order)
+    hour = Window.partitionBy("location_id", slot_number(F.col("ts_utc"), HOUR)).orderBy(*order)
+    whole = Window.partitionBy("location_id").orderBy(*order)
+    return changes(changes(reports, hour), whole).select(
+        "location_id",
+        F.row_number().over(whole).alias("version"),
+        *_SITING,
+        F.col("ts_utc").alias("valid_from"),
+        F.lead("ts_utc").over(whole).alias("valid_until"),
     )
 
 
-def _last_reports(measurements: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each key's last siting, with its coordinates as the dimension would store them."""
-    return last_per_key(measurements.select(*key, *_SITING, *DELIVERY_ORDER), key).select(
-        *key,
-        to_coordinate(F.col("latitude")).alias("latitude"),
-        to_coordinate(F.col("longitude")).alias("longitude"),
-        "indoor",
-        F.col("as_of").alias("reported_at"),
-    )
+def _last_reports(measurements: DataFrame) -> DataFrame:
+    reports = measurements.select("location_id", *_SITING, *DELIVERY_ORDER)
+    last = last_per_key(reports, ["location_id"])
+    return last.select("location_id", *_as_stored(), F.col("as_of").alias("reported_at"))
+
+
+def _as_stored() -> list[Column]:
+    """The siting, with its coordinates as the dimension would store them."""
+    coordinates = [to_coordinate(F.col(axis)).alias(axis) for axis in ("latitude", "longitude")]
+    return [*coordinates, F.col("indoor")]

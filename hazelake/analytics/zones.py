@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from hazelake.analytics import totals
 from hazelake.analytics.dashboard import location_means
-from hazelake.config import PM25_GUIDELINE, WEEK, Box, Scope
-from hazelake.functions.air import within_guideline
+from hazelake.config import WEEK, Box, Scope
+from hazelake.functions.air import guideline, within_guideline
 from hazelake.functions.geo import BLOCK, CELL, cell_number
 from hazelake.functions.times import instant
 from hazelake.operators.components import label_components
@@ -59,7 +59,7 @@ def zone_hour_ranking(star: Star, scope: Scope) -> DataFrame:
             "n_facts",
             totals.level().alias("pm25"),
             F.row_number().over(cleanest_first).alias("hour_rank"),
-            (~within_guideline(totals.level())).alias("avoid"),
+            (~within_guideline(totals.level(), scope.pollutant)).alias("avoid"),
         )
     )
 
@@ -92,24 +92,24 @@ def nearest_clean_points(star: Star, scope: Scope) -> DataFrame:
     """For each point of the map above the guideline, the nearest point within it."""
     with Scratch(star.spark) as scratch:
         points = scratch.stage(location_means(star, scope))
-        clean = within_guideline(F.col("pm25"))
+        clean = within_guideline(F.col("pm25"), scope.pollutant)
         matched = nearest_points(points.where(~clean), points.where(clean), scratch)
         nearest = [F.col("nearest")[name].alias(f"clean_{name}") for name in points.columns]
         return checkpoint(matched.select(*points.columns, *nearest, "distance_m"))
 
 
-def pollution_hotspots(star: Star, scope: Scope, limit: int = PM25_GUIDELINE) -> DataFrame:
+def pollution_hotspots(star: Star, scope: Scope, limit: int | None = None) -> DataFrame:
     """Last week's blocks above a limit, each with the hotspot of adjoining blocks that it is in.
 
     Hotspots do not stop at the edge of the scope's box; the whole network counts. A hotspot is
-    named after its least block.
+    named after its least block. The limit is the pollutant's guideline unless given.
     """
     placed = star.outdoor_locations(grid=BLOCK).dropna(subset=CELL)
     polluted = (
         totals.partial_totals(star.facts(scope.pollutant, scope.last_week), placed)
         .groupBy(*CELL)
         .agg(*totals.combined())
-        .where(totals.mean_above(limit))
+        .where(totals.mean_above(guideline(scope.pollutant) if limit is None else limit))
         .select(*CELL, totals.mean().alias("pm25"), cell_number().alias("node"))
     )
     with Scratch(star.spark) as scratch:

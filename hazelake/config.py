@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from typing import NamedTuple
 
 # The feed's codes for the three particle sizes.
 PM1, PM10, PM25 = "P0", "P1", "P2"
@@ -15,10 +16,18 @@ POLLUTANTS = (
 )
 POLLUTANT_CODES = tuple(code for code, _, _ in POLLUTANTS)
 
-# PM2.5 levels in µg/m³: the tops of the good and moderate bands, and full heat on the map.
-PM25_GUIDELINE = 15
-PM25_MODERATE = 30
-PM25_FULL_HEAT = 40
+
+class Bands(NamedTuple):
+    """Levels in µg/m³: the tops of the good and moderate bands, and full heat on the map."""
+
+    good: int | None
+    moderate: int | None
+    full_heat: int | None
+
+
+# The good band ends at the guideline. The other levels keep the proportions that PM2.5 has.
+BANDS = {PM1: Bands(None, None, None), PM10: Bands(45, 90, 120), PM25: Bands(15, 30, 40)}
+PM25_GUIDELINE = BANDS[PM25].good
 
 # The quality rules, in the order in which they are reported.
 RULES = ("completeness", "accuracy", "consistency", "freshness", "uniqueness")

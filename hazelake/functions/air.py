@@ -1,25 +1,30 @@
-"""How a PM2.5 level is presented to runners."""
+"""How a level is presented to runners. A pollutant without a guideline is not judged at all."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazelake.config import PM25_FULL_HEAT, PM25_GUIDELINE, PM25_MODERATE
+from hazelake.config import BANDS, PM25
+from hazelake.schemas import INT
 
 
-def within_guideline(pm25: Column) -> Column:
+def guideline(pollutant: str = PM25) -> Column:
+    """The WHO guideline for a 24-hour mean, or null."""
+    return F.lit(BANDS[pollutant].good).cast(INT)
+
+
+def within_guideline(level: Column, pollutant: str = PM25) -> Column:
     """Whether a level is at most the WHO guideline."""
-    return pm25 <= PM25_GUIDELINE
+    return level <= guideline(pollutant)
 
 
-def air_band(pm25: Column) -> Column:
+def air_band(level: Column, pollutant: str = PM25) -> Column:
     """``good``, ``moderate`` or ``poor``; null without a level."""
-    return (
-        F.when(within_guideline(pm25), "good")
-        .when(pm25 <= PM25_MODERATE, "moderate")
-        .when(pm25.isNotNull(), "poor")
-    )
+    is_poor = level > BANDS[pollutant].moderate
+    good = F.when(within_guideline(level, pollutant), "good")
+    return good.when(~is_poor, "moderate").when(is_poor, "poor")
 
 
-def heat_weight(pm25: Column) -> Column:
+def heat_weight(level: Column, pollutant: str = PM25) -> Column:
     """The weight of a point on the heat map, at most 1; null without a level."""
-    return F.when(pm25 > PM25_FULL_HEAT, 1.0).otherwise(pm25 / PM25_FULL_HEAT)
+    full_heat = BANDS[pollutant].full_heat
+    return F.when(level > full_heat, 1.0).otherwise(level / full_heat)

@@ -1,22 +1,21 @@
-WITH daily AS (
+WITH reports AS (
     SELECT
-        location_id, run_date, indoor,
+        location_id, ts_utc, indoor,
         TRY_CAST(latitude::VARCHAR AS DECIMAL(9, 6)) AS latitude,
-        TRY_CAST(longitude::VARCHAR AS DECIMAL(9, 6)) AS longitude
+        TRY_CAST(longitude::VARCHAR AS DECIMAL(9, 6)) AS longitude,
+        row_number() OVER (
+            PARTITION BY location_id ORDER BY ts_utc, as_of, run_id, record_pos, value_pos
+        ) AS place
     FROM silver_measurements
-    QUALIFY row_number() OVER (
-        PARTITION BY location_id, run_date
-        ORDER BY as_of DESC, run_id DESC, record_pos DESC, value_pos DESC
-    ) = 1
 ), changes AS (
-    FROM daily
-    WINDOW days AS (PARTITION BY location_id ORDER BY run_date)
-    QUALIFY latitude IS DISTINCT FROM lag(latitude) OVER days
-        OR longitude IS DISTINCT FROM lag(longitude) OVER days
-        OR indoor IS DISTINCT FROM lag(indoor) OVER days
+    FROM reports
+    WINDOW in_order AS (PARTITION BY location_id ORDER BY place)
+    QUALIFY latitude IS DISTINCT FROM lag(latitude) OVER in_order
+        OR longitude IS DISTINCT FROM lag(longitude) OVER in_order
+        OR indoor IS DISTINCT FROM lag(indoor) OVER in_order
 )
 SELECT
     location_id, (row_number() OVER versions)::INTEGER AS version, latitude, longitude, indoor,
-    run_date AS valid_from, lead(run_date) OVER versions AS valid_until
+    ts_utc AS valid_from, lead(ts_utc) OVER versions AS valid_until
 FROM changes
-WINDOW versions AS (PARTITION BY location_id ORDER BY run_date)
+WINDOW versions AS (PARTITION BY location_id ORDER BY place)

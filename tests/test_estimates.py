@@ -1,11 +1,14 @@
 """Sketches stay within their stated error of the exact figures."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
+from hazelake.analytics.exposure import value_percentiles
 from hazelake.queries import air, sensors
 from hazelake.queries.sql import statement
+from tests.builders import fact, star_of, values
 from tests.comparison import connect
 
 
@@ -33,6 +36,12 @@ def test_percentiles_are_within_one_point_of_their_rank(spark, snapshot):
             assert 100 * up_to >= (percent - 1) * len(ordered)
 
 
+def test_percentiles_are_stored_values_over_the_whole_range(spark):
+    stored = [Decimal(text) for text in ("-0.000001", "123456789012.345678", "999999999999.999999")]
+    star = star_of(spark, [fact(value, place=place) for place, value in enumerate(stored)])
+    assert values(value_percentiles(star), "p50", "p98") == [(value, value) for value in stored]
+
+
 def test_active_sensors_are_within_five_percent(spark, snapshot):
     exact = groups(snapshot, "regional_sensors")
     rows = sensors.approx_active_sensors(spark, snapshot).collect()

@@ -55,9 +55,10 @@ def database(snapshot):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_sql(name, results, database):
+def test_query_equals_its_sql(name, case, results, database):
     actual, expected = results[name].result(), database.sql(statement(name))
     assert actual.column_names == expected.columns
+    assert len(actual) or case == "empty"
     assert_same_rows((row.values() for row in actual.to_pylist()), expected.fetchall())
 
 

@@ -77,7 +77,11 @@ def test_edge_cases(spark, first_pos):
     assert reasons(checked) == [case[-1] for case in EDGE_CASES]
 
 
-def test_oversized_runs_among_ordinary_ones_get_the_same_verdicts(spark, hostile_dir):
+@pytest.mark.parametrize("max_broadcast", [1000, 0], ids=["runs broadcast", "runs joined"])
+def test_oversized_runs_among_ordinary_ones_get_the_same_verdicts(
+    spark, hostile_dir, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr("hazelake.operators.run_groups._MAX_BROADCAST_RUNS", max_broadcast)
     snapshot = Snapshot(spark, hostile_dir)
     runs, readings = with_run_date(snapshot.read("feed_runs")), snapshot.read("feed_readings")
     stretch = F.when(F.length("run_id") > 4, MAX_READINGS_PER_TASK).otherwise(1)
