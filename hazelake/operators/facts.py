@@ -47,16 +47,18 @@ def unloadable_runs(measurements: DataFrame, dim_pollutant: DataFrame) -> DataFr
     )
 
 
-def first_deliveries(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """The first delivery of each ``measurement_id`` that the history lacks.
+def first_deliveries(rows: DataFrame, history: DataFrame | None) -> DataFrame:
+    """The first delivery of each ``measurement_id`` that the history, if there is one, lacks.
 
     The id alone decides: a revised value is ignored, and the same grain under a new id is new.
     """
-    known = known_ids(rows, history, "measurement_id")
-    return first_per_key(rows, ["measurement_id"]).join(known, "measurement_id", "left_anti")
+    first = first_per_key(rows, ["measurement_id"])
+    if history is None:
+        return first
+    return first.join(known_ids(rows, history, "measurement_id"), "measurement_id", "left_anti")
 
 
-def new_measurements(measurements: DataFrame, fact_measurement: DataFrame) -> DataFrame:
+def new_measurements(measurements: DataFrame, fact_measurement: DataFrame | None) -> DataFrame:
     """The measurements that a load inserts, with only the columns that a fact needs."""
     deliveries = measurements.select(*_FACT_INPUTS, *DELIVERY_ORDER)
     return first_deliveries(deliveries, fact_measurement).select(*_FACT_INPUTS, "run_id")

@@ -6,15 +6,22 @@ give the same results and merely save less.
 """
 
 from collections.abc import Sequence
+from heapq import nlargest
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hazelake.operators.selection import any_of
 from hazelake.schemas import INT, LONG
 from hazelake.sources.scratch import Scratch
 
 _BLOCK_BITS = 6
 _LAST_OFFSET = 2**_BLOCK_BITS - 1
+_MAX_CELLS, _MAX_RANGES = 4096, 16
+
+# This many ids make a broadcast of some 30 MB.
+_MAX_BROADCAST_IDS = 500_000
 
 
 def id_block(id_column: str) -> Column:
@@ -31,11 +38,17 @@ def id_bitmap(id_column: str) -> Column:
 def known_ids(rows: DataFrame, history: DataFrame, id_column: str) -> DataFrame:
     """The distinct ids of ``rows`` that a much larger ``history`` holds as well.
 
-    The batch's range of ids is pushed into the scan of the history, which skips most files since
-    ids rise with time. Of the rest, only bitmaps are shuffled.
+    A job runs at once to cover the batch's ids with a few tight ranges. These are pushed into the
+    scan of the history, which skips most files since ids rise with time; one old id opens only its
+    own range. An ordinary batch is then broadcast, so that only its matches are shuffled. A larger
+    one meets the history as bitmaps.
     """
-    lowest, highest = (rows.agg(bound(id_column)).scalar() for bound in (F.min, F.max))
-    in_range = history.where(F.col(id_column).between(lowest, highest))
+    ranges, n_ids = id_ranges(rows, id_column)
+    in_range = history.where(any_of(F.col(id_column).between(*ends) for ends in ranges))
+    if n_ids <= _MAX_BROADCAST_IDS:
+        matches = in_range.join(F.broadcast(rows.select(id_column)), id_column, "left_semi")
+        return matches.select(id_column).distinct()
+
     asked, stored = (
         side.groupBy(id_block(id_column)).agg(id_bitmap(id_column).alias(name))
         for name, side in {"asked": rows, "stored": in_range}.items()
@@ -50,6 +63,21 @@ def known_ids(rows: DataFrame, history: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def id_ranges(rows: DataFrame, id_column: str) -> tuple[list[tuple[int, int]], int]:
+    """A bounded number of ranges that cover all ids and skip their widest gaps; and their count."""
+    for bits in range(12, 64, 8):
+        cells = rows.dropna(subset=[id_column]).groupBy(F.shiftright(id_column, bits))
+        spans = cells.agg(F.min(id_column), F.max(id_column), F.count("*"))
+        # Cells that are too many are tried again coarser. The coarsest are always few enough.
+        if len(found := spans.limit(_MAX_CELLS + 1).collect()) <= _MAX_CELLS:
+            break
+    found.sort()
+    gaps = [(before[2], after[1]) for before, after in pairwise(found)]
+    widest = sorted(nlargest(_MAX_RANGES - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    ends = [found[0][1], *chain(*widest), found[-1][2]] if found else []
+    return list(zip(ends[::2], ends[1::2])), sum(cell[3] for cell in found)
+
+
 def surplus_per_block(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The blocks in which a key repeats, with their ``n_surplus`` rows beyond each key's first.
 

@@ -1,6 +1,6 @@
 """Choosing, counting and annotating rows by key, without gathering a key's rows in one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +14,13 @@ DELIVERY_ORDER = ("as_of", "run_id", "record_pos", "value_pos")
 _NUMBERING_STRIPES = 4096
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any condition holds, as a balanced tree, which stays shallow for thousands."""
+    terms = list(conditions) or [F.lit(False)]
+    half = len(terms) // 2
+    return any_of(terms[:half]) | any_of(terms[half:]) if half else terms[0]
+
+
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[str | Column] = DELIVERY_ORDER
 ) -> DataFrame:

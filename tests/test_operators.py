@@ -32,12 +32,21 @@ def by_key(rows) -> dict:
     return groups
 
 
-def test_known_ids_are_the_intersection(spark, random):
+@pytest.mark.parametrize("max_broadcast", [1000, 0], ids=["ids broadcast", "bitmaps joined"])
+def test_known_ids_are_the_intersection(spark, random, monkeypatch, max_broadcast):
+    monkeypatch.setattr(id_sets, "_MAX_BROADCAST_IDS", max_broadcast)
     batch, history = (random.choices(range(-300, 300), k=400) + EXTREME_IDS for _ in range(2))
     tables = (frame(spark, "id long", zip([*ids, None])) for ids in (batch, history))
     assert values(id_sets.known_ids(*tables, "id"), "id") == sorted(set(batch) & set(history))
 
 
+def test_scattered_ids_are_covered_by_few_ranges(spark, random):
+    ids = [random.getrandbits(64) - 2**63 for _ in range(6000)]
+    ranges, n_ids = id_sets.id_ranges(frame(spark, "id long", zip(ids)), "id")
+    assert n_ids == len(ids) and len(ranges) == 16
+    assert all(any(first <= one <= last for first, last in ranges) for one in ids)
+
+
 def test_repeats_are_counted_and_found(spark, scratch, random):
     keys = [(random.choice("ab"), random.randrange(-9000, 9000)) for _ in range(2000)]
     keys += [("a", number) for number in EXTREME_IDS * 2] + [("b", 5)] * 1000
