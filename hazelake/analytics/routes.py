@@ -1,145 +1,164 @@
 """Running routes and start times with the least exposure to particles.
 
-The lake knows no streets, so a route is a chain of adjoining blocks of about a kilometre, run out
-and back. It heads north or east and may shift one block sideways at each step, so it never crosses
-itself. Blocks without a sensor nearby are never used: no data does not mean clean air.
+A runner names a junction and how far from it, in a straight line, to get before turning back.
+Exposure is the level of the air times the distance run in it. A path can be used at an hour only if
+both its ends lie in the box, in blocks that were measured at that hour of the day last week: no
+data does not mean clean air.
+
+The search is Bellman-Ford from all starts and for all hours at once. Its rows are a start, an hour
+and a junction, so neither a popular start nor the number of hours limits the parallelism.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.analytics import totals
 from hazelake.config import Scope
 from hazelake.functions.air import air_band
-from hazelake.functions.arithmetic import rounded_ratio, to_amount
-from hazelake.functions.geo import BLOCK, CELL, ZONE, distance_m
-from hazelake.schemas import INT
+from hazelake.functions.arithmetic import rounded_ratio
+from hazelake.functions.geo import BLOCK, CELL, distance_m, grid_cell, in_box
+from hazelake.operators.selection import join_summaries
+from hazelake.schemas import DOUBLE, LONG
+from hazelake.sources.scratch import Scratch, checkpoint
 from hazelake.star import Star
 
-TRAINING_HOURS = range(6, 22)
-
-_BLOCK_HOUR = [*CELL, "local_hour"]
-
-# The steps, in blocks north and east, that each heading allows.
-_STEPS = {
-    "north": ((1, -1), (1, 0), (1, 1)),
-    "east": ((-1, 1), (0, 1), (1, 1)),
-}
+_STATE = ["start_node", "local_hour", "node"]
+# What a way is judged by, in this order. At equal cost, the way known earlier stays.
+_WAY = ["exposure", "length_m", "is_fresh", "path", "support", "distance_m"]
+_SEARCH = ["origin", "farthest_m"]
+# Levels are whole thousandths of a µg/m³, so that equal ways tie exactly.
+_LEVEL_UNITS = 1000
 
 
 def recommend_routes(
-    star: Star, scope: Scope, n_blocks: int = 5, per_zone: int = 3, hours: range = TRAINING_HOURS
+    star: Star,
+    scope: Scope,
+    segments: DataFrame,
+    requests: DataFrame,
+    hours: Iterable[int] = range(24),
 ) -> DataFrame:
-    """For each zone, its best start hours of last week, each with the best route at that hour.
+    """One row per request, with the start hour and the route of the least exposure.
 
-    ``route`` is a WKT line through the blocks' centres, ``length_km`` the way out and back, and
-    ``pm25`` the mean level along it.
-    """
-    routes = cleanest_routes(block_levels(star, scope, hours), n_blocks)
-    zone = [F.floor(F.col(axis) * ZONE / BLOCK).cast(INT).alias(axis) for axis in CELL]
-    best = (
-        routes.groupBy(*zone, F.col("local_hour").alias("start_hour"))
-        .agg(F.min(F.struct("exposure", "path")).alias("best"))
-        .select(*CELL, "start_hour", "best.*")
-    )
-    rank = F.row_number().over(Window.partitionBy(*CELL).orderBy("exposure", "start_hour"))
-    pm25 = rounded_ratio(F.col("exposure"), F.lit(n_blocks))
-    points = F.transform("path", _centre)
-    return best.select(
-        *CELL,
-        rank.alias("route_rank"),
-        "start_hour",
-        _line_string(points).alias("route"),
-        F.round(2 * _length_m(points, n_blocks) / 1000, 1).alias("length_km"),
-        pm25.alias("pm25"),
-        air_band(pm25).alias("band"),
-    ).where(F.col("route_rank") <= per_zone)
-
-
-def block_levels(star: Star, scope: Scope, hours: range, reach: int = 2) -> DataFrame:
-    """Last week's ``level`` per block and local hour, from the measured blocks within ``reach``.
-
-    Nearer blocks weigh more. A block weighs the same however many facts it has.
+    ``status`` is ``recommended``, ``no_measured_route`` or, without a start or a positive reach,
+    ``invalid_request``. ``route`` is a WKT line up to the turn. ``length_km`` and ``exposure``
+    (µg/m³ times km) are for the way out and back, and ``pm25`` is the mean level along it. The
+    support is shown by ``min_facts``, the fewest facts behind any block on the route at that hour,
+    and ``n_hours``, the number of start hours that could be compared.
     """
-    measured = (
+    is_valid = F.col("start_node").isNotNull() & (F.col("reach_m") > 0)
+    with Scratch(star.spark) as scratch:
+        steps = scratch.stage(measured_steps(segments, block_levels(star, scope, hours), scope))
+        wishes = scratch.stage(requests.where(is_valid).select("start_node", "reach_m").distinct())
+        starts = wishes.groupBy("start_node").agg(F.max("reach_m").alias("farthest_m"))
+        ways = cleanest_ways(steps, starts, scratch)
+        choice = F.struct("exposure", "local_hour", "length_m", "path", "support")
+        best = (
+            join_summaries(ways, wishes, ["start_node"])
+            .where("distance_m >= reach_m")
+            .groupBy("start_node", "reach_m")
+            .agg(F.min(choice).alias("best"), F.size(F.collect_set("local_hour")).alias("n_hours"))
+        )
+        served = F.when(F.col("best").isNotNull(), "recommended")
+        status = served.when(is_valid, "no_measured_route").otherwise("invalid_request")
+        pm25 = rounded_ratio(F.col("best.exposure"), F.col("best.length_m") * _LEVEL_UNITS)
+        answers = join_summaries(requests, best, ["start_node", "reach_m"], "left").select(
+            "request_id",
+            status.alias("status"),
+            F.col("best.local_hour").alias("start_hour"),
+            _line_string(F.col("best.path")).alias("route"),
+            (2 * F.col("best.length_m") / 1000).alias("length_km"),
+            (2 * F.col("best.exposure") / (1000 * _LEVEL_UNITS)).alias("exposure"),
+            pm25.alias("pm25"),
+            air_band(pm25, scope.pollutant).alias("band"),
+            F.col("best.support").alias("min_facts"),
+            F.coalesce("n_hours", F.lit(0)).alias("n_hours"),
+        )
+        return checkpoint(answers)
+
+
+def block_levels(star: Star, scope: Scope, hours: Iterable[int]) -> DataFrame:
+    """Last week's ``level`` and ``n_facts`` of each block and local hour that was measured."""
+    level = F.greatest(F.round(totals.mean() * _LEVEL_UNITS).cast(LONG), F.lit(0))
+    return (
         totals.scope_totals(star, scope, scope.last_week, ["local_hour"], grid=BLOCK)
         .where(F.col("local_hour").isin(*hours))
-        .groupBy(_BLOCK_HOUR)
+        .groupBy(*CELL, "local_hour")
         .agg(*totals.combined())
-        .select(*_BLOCK_HOUR, totals.mean().alias("level"))
+        .select(*CELL, "local_hour", level.alias("level"), "n_facts")
     )
-    offsets = F.explode(F.sequence(F.lit(-reach), F.lit(reach)))
-    weight = 1 / (1 + F.col("north") ** 2 + F.col("east") ** 2)
-    # Hours are independent and the box bounds their size, so one shuffle serves all later steps.
-    return (
-        measured.repartition(len(hours), "local_hour")
-        .withColumn("north", offsets)
-        .withColumn("east", offsets)
-        .withColumns(_moved(+1))
-        .groupBy(_BLOCK_HOUR)
-        .agg(to_amount(F.sum(F.col("level") * weight) / F.sum(weight)).alias("level"))
+
+
+def measured_steps(segments: DataFrame, levels: DataFrame, scope: Scope) -> DataFrame:
+    """Each usable segment in both directions and at each hour, at the mean level of its ends.
+
+    Segments without both nodes, without a positive length, or from a node to itself are unusable.
+    """
+    usable = segments.where("from_node != to_node AND length_m > 0")
+    for end, key in (("from", CELL), ("to", (*CELL, "local_hour"))):
+        place = {axis: F.col(f"{end}_{axis}") for axis in ("latitude", "longitude")}
+        placed = usable.where(in_box(*place.values(), scope.box)).withColumns(place)
+        point = F.struct(*(F.col(axis).cast(DOUBLE).alias(axis) for axis in place)).alias("point")
+        described = F.struct(F.col(f"{end}_node").alias("node"), point, "level", "n_facts")
+        measured = join_summaries(placed.withColumns(grid_cell(BLOCK)), levels, key)
+        usable = measured.withColumn(f"{end}_end", described).drop("level", "n_facts")
+    both_ways = usable.selectExpr("*", "stack(2, from_end, to_end, to_end, from_end) AS (a, b)")
+    return both_ways.selectExpr(
+        "local_hour",
+        "a.node",
+        "a.point",
+        "b.node AS next_node",
+        "b.point AS next_point",
+        "length_m AS step_m",
+        "length_m * ((a.level + b.level) DIV 2) AS step_exposure",
+        "least(a.n_facts, b.n_facts) AS step_support",
     )
 
 
-def cleanest_routes(levels: DataFrame, n_blocks: int) -> DataFrame:
-    """Per start block, hour and heading, the ``path`` with the least ``exposure``, a sum of levels.
+def cleanest_ways(steps: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per start, hour and junction, the way there with the least ``exposure``.
 
-    Routes grow backwards by one block per join, keeping only the best way on from each block. The
-    work is linear in the length of a route, and the result is that of trying every route.
+    A way goes on until it is ``farthest_m`` from its start. Each pass extends only the ways that
+    the last one improved. The result is staged in ``scratch``.
     """
-    steps = F.array(
-        *(
-            F.struct(F.lit(way).alias("way"), F.lit(up).alias("north"), F.lit(right).alias("east"))
-            for way, allowed in _STEPS.items()
-            for up, right in allowed
-        )
+    # A junction that segments place differently lies at the least of those points.
+    origins = (
+        join_summaries(steps.withColumnRenamed("node", "start_node"), starts, ["start_node"])
+        .groupBy("start_node", "local_hour", "farthest_m")
+        .agg(F.min("point").alias("origin"))
     )
-    this_block = F.array(F.struct(*CELL))
-    routes = levels.select(
-        *_BLOCK_HOUR,
-        F.explode(F.lit(list(_STEPS))).alias("heading"),
-        F.col("level").alias("exposure"),
-        this_block.alias("path"),
+    ways = origins.selectExpr(
+        "*",
+        "start_node AS node",
+        "0L AS exposure",
+        "0L AS length_m",
+        "true AS is_fresh",
+        "array(origin) AS path",
+        "bigint(NULL) AS support",
+        "0D AS distance_m",
     )
-    for _ in range(n_blocks - 1):
-        onward = (
-            routes.select("*", F.inline(steps))
-            .where("way = heading")
-            .withColumns(_moved(-1))
-            .groupBy(*_BLOCK_HOUR, "heading")
-            .agg(F.min(F.struct("exposure", "path")).alias("onward"))
-        )
-        routes = onward.join(levels, _BLOCK_HOUR).select(
-            *_BLOCK_HOUR,
-            "heading",
-            (F.col("level") + F.col("onward.exposure")).alias("exposure"),
-            F.concat(this_block, "onward.path").alias("path"),
-        )
-    return routes
+    ways, goes_on = scratch.stage(ways), "is_fresh AND distance_m < farthest_m"
+    while not ways.where(goes_on).isEmpty():
+        extended = ways.where(goes_on).join(steps, ["node", "local_hour"]).withColumns(_stepped())
+        rivals = ways.withColumn("is_fresh", F.lit(False)).union(extended.select(ways.columns))
+        best = rivals.groupBy(*_STATE, *_SEARCH).agg(F.min(F.struct(_WAY)).alias("way"))
+        ways = scratch.stage(best.select(*_STATE, *_SEARCH, "way.*"))
+    return ways
 
 
-def _moved(direction: int) -> dict[str, Column]:
-    """A row's block after its step ``north`` and ``east``, forwards or backwards."""
+def _stepped() -> dict[str, Column]:
+    start, point = F.col("origin"), F.col("next_point")
     return {
-        "cell_lat": F.col("cell_lat") + direction * F.col("north"),
-        "cell_lon": F.col("cell_lon") + direction * F.col("east"),
+        "node": F.col("next_node"),
+        "exposure": F.col("exposure") + F.col("step_exposure"),
+        "length_m": F.col("length_m") + F.col("step_m"),
+        "path": F.concat("path", F.array(point)),
+        "support": F.least("support", "step_support"),
+        "distance_m": distance_m(start.latitude, start.longitude, point.latitude, point.longitude),
     }
 
 
-def _centre(block: Column) -> Column:
-    latitude, longitude = ((block[axis] + 0.5) / BLOCK for axis in CELL)
-    return F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
-
-
 def _line_string(points: Column) -> Column:
-    pairs = F.transform(points, lambda p: F.format_string("%.3f %.3f", p.longitude, p.latitude))
-    return F.format_string("LINESTRING (%s)", F.array_join(pairs, ", "))
-
-
-def _length_m(points: Column, n_points: int) -> Column:
-    legs = F.zip_with(
-        F.slice(points, 1, n_points - 1),
-        F.slice(points, 2, n_points - 1),
-        lambda a, b: distance_m(a.latitude, a.longitude, b.latitude, b.longitude),
-    )
-    return F.aggregate(legs, F.lit(0.0), lambda total, leg: total + leg)
+    pairs = F.transform(points, lambda p: F.format_string("%.6f %.6f", p.longitude, p.latitude))
+    return F.concat(F.lit("LINESTRING ("), F.array_join(pairs, ", "), F.lit(")"))

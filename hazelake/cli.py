@@ -7,23 +7,24 @@ A job that handles runs puts out how each ended, those that need attention first
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelake import config
+from hazelake import config, schemas
+from hazelake.analytics.routes import recommend_routes
 from hazelake.config import DEFAULT_THRESHOLDS, Box, Scope, Thresholds
 from hazelake.functions.times import utc_now
 from hazelake.models.catalog import MODELS
-from hazelake.plans import backfill, ingest, load, publish, repair
+from hazelake.plans import backfill, compaction, ingest, publish, recovery, repair
 from hazelake.reports import REPORTS, Tables
 from hazelake.session import build_session
 from hazelake.sources.lake import WAREHOUSE_TABLES, Lake
 from hazelake.sources.scratch import Scratch
 from hazelake.sources.snapshot import Snapshot
-from hazelake.streaming.catalog import LIVE_TABLES
+from hazelake.streaming.catalog import LIVE_TABLES, follow_lake
 from hazelake.streaming.ingest import start_ingestion
 
 Arguments = argparse.Namespace
@@ -75,8 +76,14 @@ def build_parser() -> Parser:
     sub = add("reload", _reload, _lake_options, _output_options)
     sub.add_argument("run_ids", nargs="*", help="the runs to load; all by default")
 
+    add("recover", _recover, _lake_options, _output_options)
+
+    sub = add("compact", _compact, _lake_options)
+    sub.add_argument("first_open_day", type=date.fromisoformat, help="earlier days are compacted")
+
     sub = add("backfill", _backfill, _lake_options, _threshold_options, _output_options)
     sub.add_argument("archive", help="the folder with one folder of CSV files per day")
+    sub.add_argument("--runs-per-day", type=int, default=backfill.RUNS_PER_DAY)
 
     sub = add("repair", _repair, _source_options)
     sub.add_argument("output", help="a new folder for the result")
@@ -94,6 +101,11 @@ def build_parser() -> Parser:
     sub = add("report", _report, _source_options, _scope_options, _output_options)
     sub.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
 
+    sub = add("routes", _routes, _source_options, _scope_options, _output_options)
+    sub.add_argument("segments", help="a Parquet table of path segments")
+    sub.add_argument("requests", help="a Parquet table of route requests")
+    sub.add_argument("--hours", nargs="+", type=int, default=range(24), help="all 24 by default")
+
     sub = add("sql", _sql, _lake_options, _output_options)
     sub.add_argument("statement", help=f"Spark SQL over {', '.join(WAREHOUSE_TABLES)}")
 
@@ -142,12 +154,24 @@ def _replay(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _reload(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load runs that passed the gate into the star again, from silver."""
-    return load.reload_silver(_lake(spark, args), args.run_ids or None)
+    return recovery.reload_silver(_lake(spark, args), args.run_ids or None)
+
+
+def _recover(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Finish, from silver, the runs that stopped before they were logged."""
+    return recovery.recover_runs(_lake(spark, args))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small fact files of the days that are closed."""
+    first_open_day = int(f"{args.first_open_day:%Y%m%d}")
+    compaction.compact_facts(_lake(spark, args).fact_measurement, first_open_day)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fill the history from the daily CSV archive."""
-    return backfill.backfill(_lake(spark, args), args.archive, _thresholds(args))
+    lake, thresholds = _lake(spark, args), _thresholds(args)
+    return backfill.backfill(lake, args.archive, thresholds, runs_per_day=args.runs_per_day)
 
 
 def _repair(spark: SparkSession, args: Arguments) -> None:
@@ -182,6 +206,14 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     _emit(REPORTS[args.name](_source(spark, args), _scope(args)), args)
 
 
+def _routes(spark: SparkSession, args: Arguments) -> None:
+    """Recommend the start hour and the route of the least exposure for each request."""
+    segments = spark.read.schema(schemas.PATH_SEGMENT).parquet(args.segments)
+    requests = spark.read.schema(schemas.ROUTE_REQUEST).parquet(args.requests)
+    star = _source(spark, args).star()
+    _emit(recommend_routes(star, _scope(args), segments, requests, args.hours), args)
+
+
 def _sql(spark: SparkSession, args: Arguments) -> None:
     """Ask the star and the logs a question of your own."""
     _lake(spark, args).register_views()
@@ -190,8 +222,8 @@ def _sql(spark: SparkSession, args: Arguments) -> None:
 
 def _live(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table current with what ingestion writes."""
-    table, source = LIVE_TABLES[args.name](_lake(spark, args), args.folder)
-    table.follow(source.stream(args.max_files), args.every).awaitTermination()
+    lake = _lake(spark, args)
+    follow_lake(lake, args.name, args.folder, args.every, args.max_files).awaitTermination()
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:

@@ -1,5 +1,7 @@
 """From the text of a response to typed readings."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -7,31 +9,30 @@ from pyspark.sql.types import ArrayType
 from hazelake import schemas
 from hazelake.config import FAILED
 from hazelake.functions.filing import run_date
-from hazelake.session import spread_by_run
 
-# from_json ignores text after the first JSON value and takes a lone object for an array of one.
-# As the only item of a list in a frame that must go on after it, a body can do neither unnoticed.
-_FRAME_START, _FRAME_END = '{"bodies":[', '],"complete":true}'
-_FRAME = schemas.struct(
-    bodies=ArrayType(ArrayType(schemas.READING)), complete=schemas.BOOLEAN, misfit=schemas.STRING
-)
-_STRICT_JSON = {
+# Strict JSON of any size. By default the parser gives up on a text of 20 million characters.
+JSON_OPTIONS = {
     "columnNameOfCorruptRecord": "misfit",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
+# from_json ignores text after the first JSON value and takes a lone object for an array of one.
+# So a body is framed as the first of two items of a list. The list's name and its second item are a
+# secret, so a body that breaks out of its place cannot rebuild the frame.
+_SEAL = f"seal_{token_hex(16)}"
+_FRAME_START, _FRAME_END = f'{{"{_SEAL}":[', f',[{{"timestamp":"{_SEAL}"}}]]}}'
+_FRAME = schemas.struct(**{_SEAL: ArrayType(ArrayType(schemas.READING))}, misfit=schemas.STRING)
+
 # Where text is declared, from_json respells a number, 12.50 as 12.5, and refuses a very long one,
 # unless it is quoted first. A quote between a letter and a colon can only end a field's name.
 _INTEGER, _FRACTION, _EXPONENT = r"-?(?:0|[1-9]\d*+)", r"\.\d++", r"[eE][+-]?\d++"
 _RESPELT = rf"{_INTEGER}(?:{_FRACTION}(?:{_EXPONENT})?+|{_EXPONENT}|(?<=-0|\d{{20}}))"
 _FIELD_WITH_RESPELT_NUMBER = rf'"(?=\s*+:\s*+({_RESPELT}))(?<=\w")(?<!"id")\s*+:\s*+\1'
 
-# It also passes an object or an array off as text.
-_NESTED_AS_TEXT = (
-    r'"(?:timestamp|name|manufacturer|latitude|longitude|altitude|indoor|country|value_type|value)"'
-    r"\s*+:\s*+[\[{]"
-)
+# It also passes an object or an array off as text. This quote opens a string that looks like one.
+_QUOTE_BEFORE_BRACKET = r'"(?=[\[{]|\\u00[57][bB])'
 
 
 def with_run_date(runs: DataFrame) -> DataFrame:
@@ -45,20 +46,23 @@ def decode(responses: DataFrame) -> DataFrame:
 
     A body is readable if it is one well-formed JSON array of objects that fit the declared
     reading. Unknown fields are ignored. An unreadable body has null readings, not even its first
-    ones, whereas an empty response has an empty array.
+    ones, whereas an empty response has an empty array. Bodies are decoded where they lie.
     """
     quoted = F.regexp_replace("body", _FIELD_WITH_RESPELT_NUMBER, '":"$1"')
-    framed = F.concat(F.lit(_FRAME_START), quoted, F.lit(_FRAME_END))
-    frame = F.from_json(framed, _FRAME, _STRICT_JSON)
     # Later filters cannot be pushed below a generator, so each body is parsed once.
-    parsed = spread_by_run(responses).select("*", F.inline_outer(F.array(frame)))
-    readings = F.get("bodies", 0)
+    parsed = responses.select("*", F.inline_outer(F.array(_parse_framed(quoted))))
+    readings, seal = F.get(_SEAL, 0), F.get(F.get(_SEAL, 1), 0)["timestamp"]
+    # Only a body with such a text is parsed again, with its strings no longer starting like that.
+    disarmed = _parse_framed(F.regexp_replace(quoted, _QUOTE_BEFORE_BRACKET, '" '))
+    nested_as_text = F.when(
+        F.exists(readings, _has_bracketed_text),
+        F.exists(F.get(disarmed[_SEAL], 0), _has_bracketed_text),
+    )
     readable = (
-        F.col("complete")
+        (seal == _SEAL)
         & F.col("misfit").isNull()
-        & (F.array_size("bodies") == 1)
         & F.forall(readings, F.isnotnull)
-        & ~(F.exists(readings, _has_bracketed_text) & F.col("body").rlike(_NESTED_AS_TEXT))
+        & ~nested_as_text.otherwise(False)
     )
     return (
         parsed.withColumn("readable", readable.eqNullSafe(True))
@@ -99,6 +103,10 @@ def describe_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def _parse_framed(body: Column) -> Column:
+    return F.from_json(F.concat(F.lit(_FRAME_START), body, F.lit(_FRAME_END)), _FRAME, JSON_OPTIONS)
+
+
 def _has_bracketed_text(reading: Column) -> Column:
     """Whether a text field begins like an object or an array."""
     model, place = reading.sensor.sensor_type, reading.location

@@ -37,11 +37,12 @@ def gaps(
 def number_spells(periods: DataFrame, key: Sequence[str], max_gap: timedelta) -> DataFrame:
     """Add ``spell``, which is equal for periods that follow each other within ``max_gap``.
 
-    ``periods`` have ``started_at`` and ``ended_at``, do not overlap, and are already reduced to
-    one per key and slot of time, such as an hour.
+    ``periods`` have ``started_at`` and ``ended_at``, may overlap, and are already reduced to a few
+    per key and slot of time, such as an hour.
     """
     in_order = Window.partitionBy(*key).orderBy("started_at")
-    pause = F.col("started_at") - F.lag("ended_at").over(in_order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.col("started_at") - F.max("ended_at").over(earlier)
     marked = periods.withColumn("spell", pause > F.lit(max_gap))
     return marked.withColumn("spell", F.count_if("spell").over(in_order))
 

@@ -9,8 +9,10 @@ from hazelake import schemas
 from hazelake.analytics.dashboard import CALENDAR_DAYS, map_layer
 from hazelake.config import DAY, Scope
 from hazelake.session import concurrently
+from hazelake.sources import folders
 from hazelake.sources.lake import Lake
 from hazelake.sources.snapshot import Snapshot
+from hazelake.sources.table import replacing_partitions
 from hazelake.star import Star
 
 MAP_POINT = schemas.struct(
@@ -39,6 +41,7 @@ EXTRACT = schemas.struct(
 
 _MAP_LAYER_FOLDER = "map_layer"
 _EXTRACT_FOLDER = "star_extract"
+_FINISHED = "_SUCCESS"
 
 
 def export_map_layer(star: Star, scope: Scope, exports: str) -> None:
@@ -54,11 +57,15 @@ def read_map_layer(spark: SparkSession, exports: str) -> DataFrame:
 def export_extract(star: Star, today: date, exports: str, days: int = CALENDAR_DAYS) -> None:
     """Write the facts of the last calendar days with all their attributes, by local date.
 
-    Each day's extract has its own folder, and an existing one is never overwritten.
+    Each day's extract has its own folder. A finished one is left as it is, and one that was
+    interrupted is completed.
     """
-    flat = star.from_date(today - (days - 1) * DAY).flattened()
-    extract = flat.withColumnRenamed("label", "pollutant").select(EXTRACT.names)
-    extract.write.parquet(f"{exports}/{_EXTRACT_FOLDER}/{today}", partitionBy="local_date")
+    folder = f"{exports}/{_EXTRACT_FOLDER}/{today}"
+    if not folders.exists(star.spark, f"{folder}/{_FINISHED}"):
+        flat = star.from_date(today - (days - 1) * DAY).flattened()
+        extract = flat.withColumnRenamed("label", "pollutant").select(EXTRACT.names)
+        replacing_partitions(extract, "local_date").parquet(folder)
+        folders.mark(star.spark, folder, _FINISHED)
 
 
 def read_extract(spark: SparkSession, today: date, exports: str) -> DataFrame:
@@ -75,7 +82,7 @@ def export_snapshot(lake: Lake, folder: str) -> Snapshot:
     snapshot = Snapshot(lake.spark, folder)
 
     def export(name: str) -> None:
-        lake.read(name).select(schemas.ALL_TABLES[name].names).write.parquet(snapshot.path(name))
+        lake.read(name).select(schemas.LAKE_TABLES[name].names).write.parquet(snapshot.path(name))
 
-    concurrently(lake.spark, *(partial(export, name) for name in schemas.ALL_TABLES))
+    concurrently(lake.spark, *(partial(export, name) for name in schemas.LAKE_TABLES))
     return snapshot

@@ -1,5 +1,10 @@
-"""Corrections to stored tables. They write to a new folder and lose no row; the input stays."""
+"""Corrections to stored tables. They write to a new folder and lose no row; the input stays.
 
+A correction that was interrupted is run again on the same folder. A finished one is never replaced.
+"""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
@@ -14,12 +19,14 @@ from hazelake.operators import rules
 from hazelake.operators.id_sets import id_block, known_ids, surplus_per_block
 from hazelake.operators.selection import first_per_key, join_summaries
 from hazelake.session import concurrently
+from hazelake.sources import folders
 from hazelake.sources.lake import fact_table
 from hazelake.sources.scratch import Scratch
 from hazelake.sources.table import Table
 from hazelake.star import Star
 
 _REMOVED_FACT = schemas.struct(schemas.FACT_MEASUREMENT, reason=schemas.STRING)
+_BEGUN, _FINISHED = "_BEGUN", "_FINISHED"
 
 
 class Repair(NamedTuple):
@@ -44,9 +51,8 @@ def repair_facts(star: Star, quality_log: DataFrame, folder: str) -> Repair:
     shuffled; sound facts stream from the old table to the new one.
     """
     kept = fact_table(star.spark, f"{folder}/fact_measurement")
-    removed = Table(star.spark, f"{folder}/removed_facts", _REMOVED_FACT)
-    _require_new(kept, removed)
-    with Scratch(star.spark) as scratch:
+    removed = Table(star.spark, f"{folder}/removed_facts", _REMOVED_FACT, "date_key")
+    with _writing(kept, removed), Scratch(star.spark) as scratch:
         flagged = _flag_suspects(star, scratch)
         suspect = F.col("is_orphan") | F.col("may_repeat")
         # Exact copies differ in nothing but this number. Staging pins it across task retries.
@@ -55,8 +61,8 @@ def repair_facts(star: Star, quality_log: DataFrame, folder: str) -> Repair:
         cleared = judged.where(F.col("reason").isNull()).select(flagged.columns)
         concurrently(
             star.spark,
-            lambda: kept.append(flagged.where(~suspect).unionByName(cleared), rebalance=False),
-            lambda: removed.append(judged.dropna(subset=["reason"])),
+            lambda: _fill(kept, flagged.where(~suspect).unionByName(cleared)),
+            lambda: _fill(removed, judged.dropna(subset=["reason"])),
         )
     return Repair(kept.read(), removed.read())
 
@@ -74,7 +80,6 @@ def release_quarantine(
     spark = quarantine.sparkSession
     released = Table(spark, f"{folder}/released", schemas.MEASUREMENT, "run_date")
     remaining = Table(spark, f"{folder}/quarantine", schemas.QUARANTINED_MEASUREMENT, "run_date")
-    _require_new(released, remaining)
     sound = quarantine.where(
         (F.col("reject_reasons") == "accuracy")
         & F.col("measurement_id").isNotNull()
@@ -83,15 +88,28 @@ def release_quarantine(
     )
     loaded = known_ids(sound, fact_measurement, "measurement_id")
     first = first_per_key(sound, ["measurement_id"])
-    released.append(first.join(loaded, "measurement_id", "left_anti"))
-    remaining.append(quarantine.join(released.read(), list(rules.ROW_KEY), "left_anti"))
+    with _writing(released, remaining):
+        _fill(released, first.join(loaded, "measurement_id", "left_anti"))
+        _fill(remaining, quarantine.join(released.read(), list(rules.ROW_KEY), "left_anti"))
     return Release(released.read(), remaining.read())
 
 
-def _require_new(*tables: Table) -> None:
+@contextmanager
+def _writing(*tables: Table) -> Iterator[None]:
+    """Admit only tables that are new, or that an interrupted correction began."""
+    spark, first = tables[0].spark, tables[0].path
+    finished = folders.exists(spark, f"{first}/{_FINISHED}")
     for table in tables:
-        if table.exists():
+        if table.exists() and (finished or not folders.exists(spark, f"{table.path}/{_BEGUN}")):
             raise FileExistsError(f"{table.path} exists already; choose a new folder")
+    for table in tables:
+        folders.mark(spark, table.path, _BEGUN)
+    yield
+    folders.mark(spark, first, _FINISHED)
+
+
+def _fill(table: Table, rows: DataFrame) -> None:
+    table.replace_partitions(rows.select(table.schema.names))
 
 
 def _flag_suspects(star: Star, scratch: Scratch) -> DataFrame:

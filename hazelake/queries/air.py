@@ -122,5 +122,7 @@ def pollution_hotspots(spark: SparkSession, data_dir: str, scope: Scope = DASHBO
 def clean_route_recommendation(
     spark: SparkSession, data_dir: str, scope: Scope = DASHBOARD
 ) -> DataFrame:
-    """Each zone's three best start hours, each with its least exposed out-and-back route."""
-    return routes.recommend_routes(Snapshot(spark, data_dir).star(), scope)
+    """For each runner's request, the start hour and the measured route of the least exposure."""
+    snapshot = Snapshot(spark, data_dir)
+    segments, requests = snapshot.read("path_segments"), snapshot.read("route_requests")
+    return routes.recommend_routes(snapshot.star(), scope, segments, requests)

@@ -1,5 +1,7 @@
 """From raw responses to the star: the ingestion job, its recovery paths and its layers."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,11 +9,12 @@ from hazelake import schemas
 from hazelake.analytics import dashboard
 from hazelake.analytics.runs import count_per_run
 from hazelake.config import DEFAULT_THRESHOLDS, Scope, Thresholds
+from hazelake.functions.times import instant
 from hazelake.operators import decoding, gate, rules
 from hazelake.operators.decoding import decode, with_run_date
 from hazelake.operators.normalize import normalize
-from hazelake.plans import ingest
-from hazelake.plans.load import build_star, reload_silver
+from hazelake.plans import ingest, recovery
+from hazelake.plans.load import build_star, load_star
 from hazelake.queries import rehearsal
 from hazelake.queries.quality import checked_feed
 from hazelake.queries.rehearsal import BACKLOG_END, LOGGED_AT
@@ -67,12 +70,40 @@ def replay_bronze(
 def replay_silver(
     spark: SparkSession, data_dir: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Ingest, then load the star again from silver. Per loaded run: 0 inserted, all ignored."""
+    """Ingest, then load again from silver. Each loaded run's log entry: all ignored, 0 inserted."""
     snapshot = Snapshot(spark, data_dir)
-    lake = rehearsal.working_copy(snapshot)
+    lake = rehearsal.working_copy(snapshot, schemas.LOG_TABLES)
     runs, readings = with_run_date(snapshot.read("feed_runs")), snapshot.read("feed_readings")
     ingest.ingest_readings(lake, runs, readings, thresholds, LOGGED_AT)
-    return reload_silver(lake).select("run_id", "status", "n_inserted", "n_ignored")
+    reloaded = recovery.reload_silver(lake, logged_at=LOGGED_AT)
+    logged = lake.ingestion_log.read().join(reloaded, "run_id", "left_semi")
+    return logged.select("run_id", "status", "n_inserted", "n_ignored")
+
+
+def recover_crashed_runs(
+    spark: SparkSession,
+    data_dir: str,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    loaded_until: datetime = rehearsal.CRASHED_AT,
+) -> DataFrame:
+    """Stop an ingestion after silver and the earlier facts, then recover from what is stored.
+
+    One row per entry of the ingestion log afterwards, with the facts that bear its run's id.
+    """
+    snapshot = Snapshot(spark, data_dir)
+    stopped = rehearsal.working_copy(snapshot, schemas.LOG_TABLES)
+    runs, readings = with_run_date(snapshot.read("feed_runs")), snapshot.read("feed_readings")
+    with Scratch(spark) as scratch:
+        attempt, checked = ingest.check_runs(stopped, runs, readings, thresholds, scratch)
+        ingest.store_checked(stopped, attempt, checked, LOGGED_AT)
+        stopped.seed_pollutants()
+        admitted = gate.admitted(checked, attempt.report)
+        load_star(stopped, admitted.where(F.col("as_of") < instant(loaded_until)))
+
+    lake = Lake(spark, stopped.root, base=snapshot)
+    recovery.recover_runs(lake, LOGGED_AT)
+    logged = lake.ingestion_log.read().select("run_id", "status", *gate.RUN_COUNTS)
+    return count_per_run(logged, n_facts=lake.fact_measurement.read())
 
 
 def rerun_after_quality_alert(
@@ -103,9 +134,10 @@ def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing = new_folder(spark, "landing")
     land(Snapshot(spark, data_dir).read("feed_payloads"), landing)
-    decoded = checkpoint(decode(read_landed(spark, landing)).drop("body"))
-    ingest.log_outcomes(decoding.scan_outcomes(decoded))
-    return decoding.describe_readings(decoding.explode_readings(decoded))
+    with Scratch(spark) as scratch:
+        decoded = ingest.stage_decoded(decode(read_landed(spark, landing)).drop("body"), scratch)
+        ingest.log_outcomes(decoding.scan_outcomes(decoded))
+        return checkpoint(decoding.describe_readings(decoding.explode_readings(decoded)))
 
 
 def feed_scan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

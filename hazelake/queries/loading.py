@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.analytics import audits, feed, locations
-from hazelake.config import LOADED
+from hazelake.config import LOADED, RUN_INTERVAL
+from hazelake.functions.arithmetic import exact_sum
+from hazelake.functions.times import slot_number
 from hazelake.operators import dimensions, facts
-from hazelake.plans import load
+from hazelake.operators.id_sets import id_bitmap, id_block
+from hazelake.plans import compaction, load
 from hazelake.plans.ingest import log_outcomes
 from hazelake.plans.rollup import DailyRollup
-from hazelake.queries.rehearsal import added_facts, empty_lake, halves, working_copy
-from hazelake.session import concurrently
-from hazelake.sources.lake import WAREHOUSE_TABLES, Lake
+from hazelake.queries.rehearsal import FIRST_OPEN_DAY, added_facts, empty_lake, halves, working_copy
+from hazelake.schemas import AMOUNT_SUM
+from hazelake.session import concurrently, shuffle_width
+from hazelake.sources.lake import WAREHOUSE_TABLES, Lake, fact_table
 from hazelake.sources.scratch import Scratch, checkpoint, new_folder
 from hazelake.sources.snapshot import Snapshot
 from hazelake.sources.table import Table
@@ -101,7 +105,7 @@ def location_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each location's successive positions and indoor flags, with the days on which each held."""
+    """Each location's successive positions and indoor flags, with the period in which each held."""
     return locations.history(Snapshot(spark, data_dir).read("silver_measurements"))
 
 
@@ -120,6 +124,53 @@ def daily_rollup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.changes(load_number=1)
 
 
+def fact_compaction(
+    spark: SparkSession, data_dir: str, first_open_day: int = FIRST_OPEN_DAY
+) -> DataFrame:
+    """Compact the closed days of facts filed by the quarter-hour, stop half-way and run again.
+
+    Per day: whether it is closed, the figures of its facts, and its files before and after.
+    """
+    table = _filed_by_load(Snapshot(spark, data_dir).read("fact_measurement"))
+    before = compaction.file_counts(table).selectExpr("date_key", "n_files AS files_before")
+    before = checkpoint(before)
+    if wanted := compaction.files_wanted(table, first_open_day):
+        first_half = dict(sorted(wanted.items())[: (len(wanted) + 1) // 2])
+        compaction.merge_files(table, compaction.set_aside(table, wanted), first_half)
+
+    table = fact_table(spark, table.path)
+    compaction.compact_facts(table, first_open_day)
+    blocks = table.read().groupBy("date_key", id_block("measurement_id"))
+    per_block = blocks.agg(
+        F.bit_count(id_bitmap("measurement_id")).alias("n_ids"),
+        exact_sum(F.col("value_ug_m3")).alias("value_sum"),
+    )
+    figures = per_block.groupBy("date_key").agg(
+        F.sum("n_ids").alias("n_ids"), F.sum("value_sum").cast(AMOUNT_SUM).alias("value_sum")
+    )
+    days = compaction.file_counts(table).join(figures, "date_key").join(before, "date_key")
+    return days.select(
+        "date_key",
+        (F.col("date_key") < first_open_day).alias("closed"),
+        "n_facts",
+        "n_ids",
+        "value_sum",
+        "files_before",
+        F.col("n_files").alias("files_after"),
+    )
+
+
+def _filed_by_load(rows: DataFrame) -> Table:
+    """A working copy of facts as the ingestion leaves them: a file per day and quarter-hour."""
+    spark = rows.sparkSession
+    table = fact_table(spark, f"{new_folder(spark, 'compaction')}/fact_measurement")
+    # No two quarter-hours of one local day, which has up to 100, share a task.
+    tasks = max(shuffle_width(spark), 100)
+    task = F.pmod(slot_number(F.col("ts_utc"), RUN_INTERVAL), F.lit(tasks)).cast("int")
+    table.append(rows.repartitionById(tasks, task), rebalance=False)
+    return table
+
+
 def _star_and_backlog(spark: SparkSession, data_dir: str) -> tuple[Lake, DataFrame]:
     snapshot = Snapshot(spark, data_dir)
     return working_copy(snapshot), snapshot.read("silver_measurements")

@@ -19,6 +19,12 @@ BACKLOG_END = Scope(clock=datetime(2026, 10, 27, 12, 0))
 # The time put on log entries, so that a rehearsal gives the same result whenever it is run.
 LOGGED_AT = datetime(2026, 10, 28)
 
+# In a rehearsed crash, the runs before this time have loaded their facts.
+CRASHED_AT = datetime(2026, 10, 26)
+
+# The key of the first local date that still gains facts.
+FIRST_OPEN_DAY = 20261025
+
 
 def empty_lake(snapshot: Snapshot) -> Lake:
     """A new lake without any rows."""

@@ -12,7 +12,6 @@ from hazelake.analytics import (
     feed,
     humidity,
     locations,
-    routes,
     runs,
     sensors,
     thresholds,
@@ -58,7 +57,6 @@ REPORTS: dict[str, Report] = {
     "coverage_grid": _in_scope(zones.coverage_grid),
     "nearest_clean_point": _in_scope(zones.nearest_clean_points),
     "pollution_hotspots": _in_scope(zones.pollution_hotspots),
-    "clean_route_recommendation": _in_scope(routes.recommend_routes),
     "exceedance_share": _of_star(exposure.exceedance_share),
     "daily_limit_compliance": _of_star(exposure.daily_limit_compliance),
     "rolling_24h_means": _of_star(exposure.rolling_24h_means),

@@ -138,6 +138,29 @@ QUALITY_ALERT = struct(
     quarantine_path=STRING,
 )
 
+# Inputs from outside the lake.
+ARCHIVE_FILE = struct(file_id=LONG, archive_date=DATE, body=STRING)
+FAULT_REPORT = struct(
+    fault_id=LONG, sensor_id=LONG, kind=STRING, started_at=INSTANT, ended_at=INSTANT
+)
+PATH_SEGMENT = struct(
+    segment_id=LONG,
+    from_node=LONG,
+    from_latitude=COORDINATE,
+    from_longitude=COORDINATE,
+    to_node=LONG,
+    to_latitude=COORDINATE,
+    to_longitude=COORDINATE,
+    length_m=INT,
+)
+ROUTE_REQUEST = struct(
+    request_id=LONG,
+    start_node=LONG,
+    start_latitude=COORDINATE,
+    start_longitude=COORDINATE,
+    reach_m=INT,
+)
+
 STAR_TABLES = {
     "dim_date": DIM_DATE,
     "dim_pollutant": DIM_POLLUTANT,
@@ -153,4 +176,11 @@ BACKLOG_TABLES = {
     "silver_measurements": MEASUREMENT,
     "quarantined_measurements": QUARANTINED_MEASUREMENT,
 }
-ALL_TABLES = {**STAR_TABLES, **LOG_TABLES, **BACKLOG_TABLES}
+LAKE_TABLES = {**STAR_TABLES, **LOG_TABLES, **BACKLOG_TABLES}
+OUTSIDE_TABLES = {
+    "archive_files": ARCHIVE_FILE,
+    "sensor_faults": FAULT_REPORT,
+    "path_segments": PATH_SEGMENT,
+    "route_requests": ROUTE_REQUEST,
+}
+ALL_TABLES = {**LAKE_TABLES, **OUTSIDE_TABLES}

@@ -1,5 +1,6 @@
 """Folders on any file system that Spark can reach."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
@@ -27,6 +28,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mark(spark: SparkSession, folder: str, name: str) -> None:
+    """Put an empty file into a folder. Spark's readers skip names that start with an underscore."""
+    file_system, location = resolve(spark, f"{folder}/{name}")
+    file_system.createNewFile(location)
+
+
+def marked(spark: SparkSession, parent: str, name: str, unless: str) -> list[str]:
+    """The names of a folder's sub-folders that hold one mark and lack another, in order."""
+    literal = re.sub(r"[][{}*?\\]", r"\\\g<0>", parent)
+
+    def holding(wanted: str) -> set[str]:
+        file_system, pattern = resolve(spark, f"{literal}/*/{wanted}")
+        found = file_system.globStatus(pattern) or []
+        return {status.getPath().getParent().getName() for status in found}
+
+    candidates = holding(name)
+    return sorted(candidates and candidates - holding(unless))
+
+
 @contextmanager
 def listing_in_bulk(spark: SparkSession) -> Iterator[None]:
     """Within the block, a task lists many folders. By default each run's folder gets its own."""

@@ -13,6 +13,7 @@ from hazelake.operators.decoding import decode, explode_readings
 from hazelake.operators.dimensions import missing_pollutants
 from hazelake.session import concurrently
 from hazelake.sources import logs
+from hazelake.sources.attempts import Attempts
 from hazelake.sources.bronze import Bronze
 from hazelake.sources.run_table import RunTable
 from hazelake.sources.snapshot import Snapshot
@@ -74,9 +75,10 @@ class Lake:
         )
         self.ingestion_log = logs.ingestion_log(spark, f"{root}/meta/ingestion_log")
         self.quality_log = logs.quality_log(spark, f"{root}/meta/quality_log")
-        self.quality_alerts = Table(
-            spark, f"{root}/meta/quality_alerts", schemas.QUALITY_ALERT, partition_by="run_date"
-        )
+        self.quality_alerts = logs.quality_alerts(spark, f"{root}/meta/quality_alerts")
+        self.attempts = Attempts(spark, f"{root}/meta/attempts")
+        # The hosts' fault reports, if someone keeps them; no job here writes this table.
+        self.sensor_faults = Table(spark, f"{root}/meta/sensor_faults", schemas.FAULT_REPORT)
 
     def read(self, name: str) -> DataFrame:
         """A table by the name that it has in a snapshot. The feed is decoded from the archive."""

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from hazelake import schemas
 from hazelake.functions.times import to_instant
-from hazelake.operators.selection import last_per_key
+from hazelake.operators.decoding import JSON_OPTIONS
 from hazelake.session import spread_by_run
 from hazelake.sources.folders import stream_reader
+from hazelake.sources.scratch import Scratch
 
 DEFAULT_JOB_ID = "air_ingest"
 
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_ENVELOPE = schemas.struct(schemas.FEED_PAYLOAD, misfit=schemas.STRING)
+# The id of an envelope, even of one that is cut off. Within a body, every quote is escaped.
+_RUN_ID_FIELD = r'(?s)\A\s*+\{.*?(?<!\\)("run_id"\s*+:\s*+"(?:[^"\\]++|\\.)*+")'
 
 
 def land(payloads: DataFrame, folder: str) -> None:
@@ -31,7 +35,7 @@ def land(payloads: DataFrame, folder: str) -> None:
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per landed run, with its ``body``. A missing folder is an error."""
+    """One row per landed file, as from :func:`open_files`. A missing folder is an error."""
     return open_files(_describe(spark.read.text(folder, wholetext=True, recursiveFileLookup=True)))
 
 
@@ -42,20 +46,39 @@ def stream_landed(spark: SparkSession, folder: str, max_files: int | None = None
 
 
 def open_files(files: DataFrame) -> DataFrame:
-    """Turn landed files into runs. Of several deliveries of one run, the latest counts."""
-    envelope = F.col("envelope")
-    is_envelope = envelope.run_id.isNotNull()
-    deliveries = files.withColumn("envelope", F.from_json("content", schemas.FEED_PAYLOAD)).select(
-        F.coalesce(envelope.run_id, "name").alias("run_id"),
-        F.coalesce(envelope.job_id, F.lit(DEFAULT_JOB_ID)).alias("job_id"),
-        envelope.logical_date.alias("logical_date"),
-        F.coalesce(envelope.as_of, "landed_at").alias("as_of"),
-        F.when(is_envelope, envelope.body).otherwise(F.col("content")).alias("body"),
-        "landed_at",
-        "name",
+    """Turn each landed file into a run with its ``body``, where it is read and without a shuffle.
+
+    A run may be delivered several times; ``delivery`` orders these. A damaged envelope has no body,
+    so its run fails, under its own id if that much of the file is whole.
+    """
+    envelope = F.from_json("content", _ENVELOPE, JSON_OPTIONS)
+    # Later steps cannot be merged into a generator, so each file is parsed once.
+    opened = files.select("*", F.inline_outer(F.array(envelope)))
+    id_field = F.concat(F.lit("{"), F.regexp_extract("content", _RUN_ID_FIELD, 1), F.lit("}"))
+    own_id = F.coalesce("run_id", F.get_json_object(id_field, "$.run_id"))
+    as_of = F.coalesce("as_of", "landed_at").alias("as_of")
+    body = F.when(own_id.isNull(), F.col("content")).when(F.col("misfit").isNull(), F.col("body"))
+    return opened.select(
+        F.coalesce(own_id, "name").alias("run_id"),
+        F.coalesce("job_id", F.lit(DEFAULT_JOB_ID)).alias("job_id"),
+        "logical_date",
+        as_of,
+        body.alias("body"),
+        F.struct(as_of, "landed_at", "path").alias("delivery"),
     )
-    latest = last_per_key(spread_by_run(deliveries), ["run_id"], ["as_of", "landed_at", "name"])
-    return latest.select(schemas.FEED_PAYLOAD.names)
+
+
+def latest_deliveries(deliveries: DataFrame, scratch: Scratch) -> DataFrame:
+    """Of staged rows with a ``delivery``, the latest of each run.
+
+    Redeliveries are rare. They are found on two narrow columns and then left out, so nothing large
+    is shuffled. The result reads a table staged in ``scratch``.
+    """
+    per_run = deliveries.groupBy(F.col("run_id").alias("repeated_id"))
+    latest = per_run.agg(F.max("delivery").alias("latest"), F.count("*").alias("n_deliveries"))
+    repeated = scratch.stage(latest.where("n_deliveries > 1"))
+    superseded = F.expr("run_id = repeated_id AND delivery < latest")
+    return deliveries.join(repeated, superseded, "left_anti").drop("delivery")
 
 
 def _describe(files: DataFrame) -> DataFrame:
@@ -64,5 +87,6 @@ def _describe(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("value").alias("content"),
         F.regexp_replace(name, r"\.json(\.\w+)?$", "").alias("name"),
+        F.col("_metadata.file_path").alias("path"),
         to_instant(F.col("_metadata.file_modification_time")).alias("landed_at"),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazelake import schemas
-from hazelake.sources.scratch import Scratch
+from hazelake.sources.scratch import Scratch, has_rows
 from hazelake.sources.table import Table
 
 _FILED_ON = "filed_on"
@@ -58,7 +58,7 @@ class RunLog:
         stored = self._table.read().join(entries, self._key, "left_semi")
         with Scratch(entries.sparkSession) as scratch:
             earlier = scratch.stage(stored.select(*self._key, F.struct(self._kept).alias("first")))
-            if earlier.isEmpty():
+            if not has_rows(earlier):
                 self._table.append(entries)
             else:
                 kept = {name: F.coalesce(f"first.{name}", name) for name in self._kept}
@@ -76,6 +76,11 @@ def ingestion_log(spark: SparkSession, path: str) -> RunLog:
     )
 
 
+def quality_alerts(spark: SparkSession, path: str) -> RunLog:
+    """The latest alert of each run that the gate has held back."""
+    return RunLog(spark, path, schemas.QUALITY_ALERT, key=["run_id"], timed_by="run_date", kept=[])
+
+
 def quality_log(spark: SparkSession, path: str) -> RunLog:
     """Each rule's latest result for each run, dated by the run's first attempt."""
     return RunLog(

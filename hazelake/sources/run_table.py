@@ -41,9 +41,15 @@ class RunTable:
             rows = rows.where(F.col("run").isin([run_folder(F.lit(run_id)) for run_id in run_ids]))
         return _without_blanks(rows)
 
-    def read_folders(self, paths: Iterable[str]) -> DataFrame:
-        """The rows in some of the table's folders, without listing the others."""
-        return _without_blanks(self._scan(paths))
+    def read_runs(self, runs: DataFrame) -> DataFrame:
+        """The rows of some pairs of ``run_date`` and ``run_id``, without listing other days."""
+        run_path = partition_path(self.path, silver_partitions())
+        paths = runs.select(run_path).take(_MAX_LOOKUPS + 1)
+        if len(paths) <= _MAX_LOOKUPS:
+            return _without_blanks(self._scan(path for (path,) in paths))
+        day_path = partition_path(self.path, date_parts(F.col("run_date")))
+        days = self._scan(path for (path,) in runs.select(day_path).distinct().collect())
+        return _without_blanks(days).join(runs, _FILING, "left_semi")
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """The rows of runs as they are written. A rerun delivers its rows again."""
@@ -78,13 +84,7 @@ class RunTable:
     def _emptied(self, runs: DataFrame, rows: DataFrame) -> DataFrame:
         """The runs that have stored rows but no new ones."""
         without_rows = runs.select(_FILING).subtract(rows.select(_FILING).distinct())
-        run_path = partition_path(self.path, silver_partitions())
-        paths = without_rows.select(run_path).take(_MAX_LOOKUPS + 1)
-        if len(paths) > _MAX_LOOKUPS:
-            day_path = partition_path(self.path, date_parts(F.col("run_date")))
-            paths = without_rows.select(day_path).distinct().collect()
-        stored = self.read_folders(path for (path,) in paths).select(_FILING).distinct()
-        return stored.join(without_rows, _FILING, "left_semi")
+        return self.read_runs(without_rows).select(_FILING).distinct()
 
 
 def _without_blanks(rows: DataFrame) -> DataFrame:

@@ -3,10 +3,12 @@
 import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hazelake.session import is_local
 from hazelake.sources import folders
+from hazelake.sources.table import no_rows
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -59,7 +61,19 @@ class Scratch:
         file_system.delete(location, True)
 
     def stage(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
-        """Write rows once and return them as read back. ``rows_per_file`` of 0 sets no limit."""
-        path = f"{self._folder}/{uuid4().hex}"
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        """Write rows once and return them as read back. ``rows_per_file`` of 0 sets no limit.
+
+        The rows are counted on their way. If there are none, the optimiser is told so, and drops
+        the joins and unions that they take part in.
+        """
+        path, written = f"{self._folder}/{uuid4().hex}", Observation()
+        counted = rows.observe(written, F.count("*").alias("n_rows"))
+        counted.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        if written.get.get("n_rows") == 0:
+            return no_rows(self._spark, rows.schema.toNullable())
         return self._spark.read.schema(rows.schema).parquet(path)
+
+
+def has_rows(staged: DataFrame) -> bool:
+    """Whether a table that :meth:`Scratch.stage` returned has rows. This runs no job."""
+    return bool(staged.inputFiles())

@@ -8,10 +8,15 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hazelake import schemas
 from hazelake.sources import folders
+from hazelake.sources.redo import Redo
 
 Inherited = Callable[[], DataFrame] | None
 
+# The file that holds a row now, and the one that it was first written to.
+FILE, ORIGIN = "file", "origin"
+
 # Hadoop gathers finished tasks in a folder named after this number, and then commits all it finds
 # there. With the default of 0, a retry would also commit the rows of a job that was killed.
 _WRITE_ATTEMPT = "mapreduce.job.application.attempt.id"
@@ -68,34 +73,74 @@ class Table:
 
     def read_own(self) -> DataFrame:
         """The rows written to this table's folder, without the inherited ones."""
+        if self.exists():
+            rows = self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+        else:
+            rows = no_rows(self.spark, self.schema)
+        if redo := Redo.unpublished(self.spark, self.path):
+            newer = redo.read(self.schema)
+            replaced = F.col(self.partition_by).isin(self.partitions_of(newer))
+            return rows.where(~replaced).unionByName(newer)
+        return rows
+
+    def read_filed(self) -> DataFrame:
+        """The rows in the table's files as they lie, each with its ``file`` and ``origin``."""
         if not self.exists():
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(self.schema.names)
+            return no_rows(self.spark, schemas.struct(self.filed_schema, **{FILE: schemas.STRING}))
+        return _with_files(self.spark.read.schema(self.filed_schema).parquet(self.path))
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The rows written to this table's folder, as they are appended."""
+        """The rows written to this table's folder, as they are appended.
+
+        Compacted rows come again, with the ``origin`` that they had the first time.
+        """
         # Batches have the partition column last, which a stream cannot tell from an empty folder.
-        as_filed = sorted(self.schema, key=lambda field: field.name == self.partition_by)
-        rows = folders.parquet_stream(self.spark, self.path, StructType(as_filed), max_files)
-        return rows.select(self.schema.names)
+        as_filed = sorted(self.filed_schema, key=lambda field: field.name == self.partition_by)
+        reader = folders.stream_reader(self.spark, max_files).schema(StructType(as_filed))
+        # A file that is gone by the time it is read has been compacted, and its successor follows.
+        rows = reader.option("ignoreMissingFiles", True).parquet(self.path)
+        return _with_files(rows).select(self.filed_schema.names)
 
     def append(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Add rows. A bulk copy of well-sized files needs no ``rebalance``, which is a shuffle."""
-        writer = self._laid_out(rows, rebalance).write.partitionBy(*self._partitions)
-        writer.option(_WRITE_ATTEMPT, randbits(31)).parquet(self.path, mode="append")
+        self.finish_rewrite()
+        rows = rows.select(self._typed_columns)
+        writer = self._sorted(self._balanced(rows) if rebalance else rows).write
+        writer = writer.partitionBy(*self._partitions).option(_WRITE_ATTEMPT, randbits(31))
+        writer.parquet(self.path, mode="append")
 
     def partitions_of(self, rows: DataFrame) -> list:
         """The values of the partition column among some rows."""
         return rows.agg(F.collect_set(self.partition_by)).first()[0]
 
     def rewrite(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows of some partitions by what ``change`` makes of them."""
+        """Replace the rows of some partitions by what ``change`` makes of them, all or none.
+
+        A partition for which ``change`` returns no row stays as it was.
+        """
         if self.partition_by is None or self.inherited is not None:
             raise ValueError(f"{self.path} can only be appended to")
+        self.finish_rewrite()
         if partitions:
             stored = self.read().where(F.col(self.partition_by).isin(*partitions))
-            changed = self._laid_out(change(stored))
-            replacing_partitions(changed, self.partition_by).parquet(self.path)
+            changed = self._balanced(change(stored).select(self._typed_columns))
+            redo = Redo.write(self.path, changed)
+            self.replace_partitions(redo.read(self.schema))
+            redo.close()
+
+    def finish_rewrite(self) -> None:
+        """Publish the rest of a rewrite that was stopped, if there is one."""
+        if redo := Redo.unpublished(self.spark, self.path):
+            rows = redo.read(self.filed_schema)
+            # Compacted rows of one origin have to stay in one file.
+            if not rows.where(F.col(ORIGIN).isNotNull()).isEmpty():
+                rows = rows.repartition(self.partition_by, ORIGIN)
+            self.replace_partitions(rows)
+            redo.close()
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Write rows in place of their partitions. A crash can lose these, so keep the source."""
+        replacing_partitions(self._sorted(rows), self.partition_by).parquet(self.path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add rows in place of the stored ones with the same key. A key keeps its partition."""
@@ -105,6 +150,11 @@ class Table:
             lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows),
         )
 
+    @property
+    def filed_schema(self) -> StructType:
+        """The columns in the files. Only compacted ones have an ``origin``."""
+        return schemas.struct(self.schema, **{ORIGIN: schemas.STRING})
+
     @property
     def _partitions(self) -> list[str]:
         return [self.partition_by] if self.partition_by else []
@@ -113,9 +163,14 @@ class Table:
     def _typed_columns(self) -> list[Column]:
         return [F.col(field.name).cast(field.dataType) for field in self.schema]
 
-    def _laid_out(self, rows: DataFrame, rebalance: bool = True) -> DataFrame:
-        rows = rows.select(self._typed_columns)
-        if rebalance:
-            # This gives a small partition one file and spreads a hot one over many tasks.
-            rows = rows.hint("rebalance", *self._partitions)
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        # This gives a small partition one file and spreads a hot one over many tasks.
+        return rows.hint("rebalance", *self._partitions)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self._partitions, *self.sort_by) if self.sort_by else rows
+
+
+def _with_files(scan: DataFrame) -> DataFrame:
+    name = F.col("_metadata.file_name")
+    return scan.withColumns({FILE: name, ORIGIN: F.coalesce(ORIGIN, name)})

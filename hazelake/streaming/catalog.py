@@ -1,28 +1,46 @@
-"""The live tables that can follow a lake, by name, each with the stream that feeds it.
+"""The live tables that can follow a lake, by name.
 
-Those that follow silver see every valid measurement, also of runs that the gate holds back.
+Those that follow silver see every valid measurement, also of runs that the gate holds back. A lake
+writes rows anew when it replays a run or compacts a day; its followers count them only once.
 """
 
 from collections.abc import Callable
+from datetime import timedelta
 
+from pyspark.sql.streaming import StreamingQuery
+
+from hazelake.operators.rules import ROW_KEY
 from hazelake.sources.lake import Lake
-from hazelake.sources.run_table import RunTable
-from hazelake.sources.table import Table
+from hazelake.sources.table import ORIGIN
 from hazelake.streaming.live_table import LiveTable
 from hazelake.streaming.means import DailyTotals, HourlyMeans, SlidingZoneMeans
+from hazelake.streaming.memory import Identity
 from hazelake.streaming.monitors import ExceedanceAlerts, SensorBoard
 
-# From a lake and the folder of a live table to that table and the one that it follows.
-LIVE_TABLES: dict[str, Callable[[Lake, str], tuple[LiveTable, RunTable | Table]]] = {
-    "hourly_means": lambda lake, folder: (HourlyMeans(lake.spark, folder), lake.silver),
-    "sensor_board": lambda lake, folder: (SensorBoard(lake.spark, folder), lake.silver),
-    "exceedance_alerts": lambda lake, folder: (ExceedanceAlerts(lake.spark, folder), lake.silver),
-    "daily_totals": lambda lake, folder: (
-        DailyTotals(lake.spark, folder, lake.star),
-        lake.fact_measurement,
-    ),
-    "zone_means": lambda lake, folder: (
-        SlidingZoneMeans(lake.spark, folder, lake.star),
-        lake.fact_measurement,
-    ),
+# From a lake and the folder of a live table to that table.
+Opener = Callable[[Lake, str], LiveTable]
+
+_OF_SILVER: dict[str, Opener] = {
+    "hourly_means": lambda lake, folder: HourlyMeans(lake.spark, folder),
+    "sensor_board": lambda lake, folder: SensorBoard(lake.spark, folder),
+    "exceedance_alerts": lambda lake, folder: ExceedanceAlerts(lake.spark, folder),
+}
+_OF_FACTS: dict[str, Opener] = {
+    "daily_totals": lambda lake, folder: DailyTotals(lake.spark, folder, lake.star),
+    "zone_means": lambda lake, folder: SlidingZoneMeans(lake.spark, folder, lake.star),
 }
+LIVE_TABLES = {**_OF_SILVER, **_OF_FACTS}
+
+# A run that is fetched again has another clock, and its rows are new ones.
+_SILVER_ROW = Identity(key=("run_date", "as_of", *ROW_KEY), day="run_date", time="as_of")
+_LOADED_FILE = Identity(key=("date_key", ORIGIN), day="date_key")
+
+
+def follow_lake(
+    lake: Lake, name: str, folder: str, every: timedelta | None = None, max_files: int | None = None
+) -> StreamingQuery:
+    """Start or resume a live table. Without ``every``, catch up with the lake and then end."""
+    table = LIVE_TABLES[name](lake, folder)
+    if name in _OF_SILVER:
+        return table.follow(lake.silver.stream(max_files), every, once_by=_SILVER_ROW)
+    return table.follow(lake.fact_measurement.stream(max_files), every, once_by=_LOADED_FILE)

@@ -25,6 +25,8 @@ class NewMeasurements(LiveTable):
     a retried batch finds its rows there already.
     """
 
+    COLUMNS = (*_PASSED_ON.names, *DELIVERY_ORDER)
+
     def __init__(self, spark: SparkSession, folder: str, fact_measurement: DataFrame) -> None:
         super().__init__(spark, folder)
         self._loaded_ids = fact_measurement.select("measurement_id")
@@ -33,9 +35,6 @@ class NewMeasurements(LiveTable):
     def read(self) -> DataFrame:
         return self._passed_on.read()
 
-    def _updates(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*dict.fromkeys([*_PASSED_ON.names, *DELIVERY_ORDER]))
-
-    def _write(self, updates: DataFrame, batch_number: int) -> None:
+    def _write(self, batch: DataFrame, batch_number: int) -> None:
         seen = self._loaded_ids.union(self.read().select("measurement_id"))
-        self._passed_on.append(first_deliveries(updates, seen), rebalance=False)
+        self._passed_on.append(first_deliveries(batch, seen), rebalance=False)

@@ -2,10 +2,12 @@
 
 Rows may arrive in any order and any number of days late; after each batch a table is what a batch
 job over everything delivered so far would give. There is deliberately no watermark, since a replay
-of old runs has to count. Sinks rewrite only the partitions that a batch touches.
+of old runs has to count. Nor is there streaming state, which could then never expire: each batch is
+summarised by itself and merged into the partitions that it touches.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,19 +15,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazelake import schemas
+from hazelake.sources.scratch import Scratch
 from hazelake.streaming import runner
+from hazelake.streaming.memory import Identity, first_arrivals
 
 
 class LiveTable(ABC):
     """A table and the saved progress of its stream, together in one folder."""
 
+    # What the table needs of its stream. A batch is always read whole, so the rest goes first.
+    COLUMNS: Sequence[str]
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
-    def follow(self, stream: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Start or resume. Without ``every``, catch up with the stream and then end."""
-        return runner.start(self._updates(stream), self._write, f"{self.folder}/progress", every)
+    def follow(
+        self, stream: DataFrame, every: timedelta | None = None, once_by: Identity | None = None
+    ) -> StreamingQuery:
+        """Start or resume. Without ``every``, catch up with the stream and then end.
+
+        With ``once_by``, rows that an earlier batch has brought are left out.
+        """
+
+        def write_first_arrivals(batch: DataFrame, number: int) -> None:
+            with Scratch(self.spark) as scratch:
+                seen = f"{self.folder}/seen"
+                fresh = first_arrivals(scratch.stage(batch), number, once_by, seen, scratch)
+                self._write(fresh, number)
+
+        rows = stream.select(*dict.fromkeys([*self.COLUMNS, *(once_by.key if once_by else ())]))
+        write = write_first_arrivals if once_by else self._write
+        return runner.start(rows, write, f"{self.folder}/progress", every)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, wait for the end and return the table."""
@@ -37,11 +58,7 @@ class LiveTable(ABC):
         """The table as it stands."""
 
     @abstractmethod
-    def _updates(self, stream: DataFrame) -> DataFrame:
-        """The streaming part. It has to drop unused columns, since a batch is always read whole."""
-
-    @abstractmethod
-    def _write(self, updates: DataFrame, batch_number: int) -> None:
+    def _write(self, batch: DataFrame, batch_number: int) -> None:
         """Bring one batch into the table. Doing so twice changes nothing."""
 
 

@@ -9,23 +9,14 @@ from hazelake import schemas
 from hazelake.analytics import totals
 from hazelake.config import PARIS, PM25, PM25_GUIDELINE, Box
 from hazelake.functions.geo import CELL
-from hazelake.functions.times import instant
 from hazelake.operators.rules import plausible_value
 from hazelake.plans.rollup import DailyRollup
 from hazelake.sources.running_totals import RunningTotals
-from hazelake.sources.table import Table
+from hazelake.sources.scratch import Scratch
 from hazelake.star import Star
 from hazelake.streaming.live_table import LiveTable
+from hazelake.streaming.memory import Identity, first_arrivals
 
-_ARRIVAL = schemas.struct(
-    measurement_id=schemas.LONG,
-    location_id=schemas.LONG,
-    pollutant_code=schemas.STRING,
-    ts_utc=schemas.INSTANT,
-    value=schemas.DOUBLE,
-    hour_start=schemas.INSTANT,
-    day=schemas.DATE,
-)
 _HOURLY = schemas.struct(
     location_id=schemas.LONG,
     pollutant_code=schemas.STRING,
@@ -33,7 +24,6 @@ _HOURLY = schemas.struct(
     n_measurements=schemas.LONG,
     mean_value=schemas.DOUBLE,
     max_value=schemas.DOUBLE,
-    day=schemas.DATE,
 )
 _SLIDING = schemas.struct(
     cell_lat=schemas.INT,
@@ -49,41 +39,40 @@ class HourlyMeans(LiveTable):
     """Follows silver: count, mean and maximum per location, pollutant and UTC hour.
 
     A measurement that is delivered again with the same content counts once, however much later. As
-    streaming state, that memory would grow for ever. The arrivals are filed by day instead, and
-    a batch recomputes the days that it brings rows for, from its earliest hour on.
+    streaming state, that memory would grow for ever, so the arrivals are filed by day instead. A
+    batch adds only its new ones to the totals of their own locations and hours.
     """
 
+    COLUMNS = ("measurement_id", "location_id", "pollutant_code", "ts_utc", "value")
+    _ARRIVAL = Identity(key=(*COLUMNS, "day"), day="day", time="ts_utc")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._arrivals = Table(spark, f"{folder}/arrivals", _ARRIVAL, "day", sort_by=["hour_start"])
-        self._means = Table(spark, f"{folder}/means", _HOURLY, "day")
+        self._means = RunningTotals(
+            spark,
+            f"{folder}/means",
+            schemas.struct(_HOURLY, value_sum=schemas.DOUBLE, day=schemas.DATE),
+            key=["location_id", "pollutant_code", "hour_start", "day"],
+            partition_by="day",
+            measures={"n_measurements": F.sum, "value_sum": F.sum, "max_value": F.max},
+            derived={"mean_value": F.col("value_sum") / F.col("n_measurements")},
+        )
 
     def read(self) -> DataFrame:
-        return self._means.read().drop("day")
+        return self._means.read().select(_HOURLY.names)
 
-    def _updates(self, stream: DataFrame) -> DataFrame:
+    def _write(self, batch: DataFrame, batch_number: int) -> None:
         day = F.col("ts_utc").cast(schemas.DATE).alias("day")
-        timed = stream.where(plausible_value()).drop("day").select("*", totals.utc_hour(), day)
-        return timed.select(_ARRIVAL.names)
-
-    def _write(self, updates: DataFrame, batch_number: int) -> None:
-        days, first_hour = updates.agg(F.collect_set("day"), F.min("hour_start")).first()
-        if not days:
-            return
-        self._arrivals.append(updates)
-        touched = F.col("day").isin(days) & (F.col("hour_start") >= instant(first_hour))
-        fresh = (
-            self._arrivals.read()
-            .where(touched)
-            .distinct()
-            .groupBy("location_id", "pollutant_code", "hour_start", "day")
-            .agg(
+        rows = batch.where(plausible_value()).select(*self.COLUMNS, day).distinct()
+        seen = f"{self.folder}/arrivals"
+        with Scratch(self.spark) as scratch:
+            new = first_arrivals(scratch.stage(rows), batch_number, self._ARRIVAL, seen, scratch)
+            hours = new.groupBy("location_id", "pollutant_code", totals.utc_hour(), "day").agg(
                 F.count("*").alias("n_measurements"),
-                F.avg("value").alias("mean_value"),
+                F.sum("value").alias("value_sum"),
                 F.max("value").alias("max_value"),
             )
-        )
-        self._means.rewrite(days, lambda stored: stored.where(~touched).unionByName(fresh))
+            self._means.add(hours, batch_number)
 
 
 class DailyTotals(LiveTable):
@@ -93,6 +82,8 @@ class DailyTotals(LiveTable):
         star: Asked for each batch, so that new locations count, such as ``Lake.star``.
     """
 
+    COLUMNS = ("location_key", "pollutant_key", "date_key", "value_ug_m3")
+
     def __init__(self, spark: SparkSession, folder: str, star: Callable[[], Star]) -> None:
         super().__init__(spark, folder)
         self._star = star
@@ -101,11 +92,8 @@ class DailyTotals(LiveTable):
     def read(self) -> DataFrame:
         return self._rollup.read()
 
-    def _updates(self, stream: DataFrame) -> DataFrame:
-        return stream.select("location_key", "pollutant_key", "date_key", "value_ug_m3")
-
-    def _write(self, updates: DataFrame, batch_number: int) -> None:
-        self._rollup.add_facts(self._star().replacing(fact_measurement=updates), batch_number)
+    def _write(self, batch: DataFrame, batch_number: int) -> None:
+        self._rollup.add_facts(self._star().replacing(fact_measurement=batch), batch_number)
 
 
 class SlidingZoneMeans(LiveTable):
@@ -118,6 +106,8 @@ class SlidingZoneMeans(LiveTable):
         star: Asked for each batch, so that new locations count, such as ``Lake.star``.
     """
 
+    COLUMNS = ("location_key", "pollutant_key", "value_ug_m3", "ts_utc")
+
     def __init__(
         self, spark: SparkSession, folder: str, star: Callable[[], Star], box: Box = PARIS
     ) -> None:
@@ -137,12 +127,9 @@ class SlidingZoneMeans(LiveTable):
     def read(self) -> DataFrame:
         return self._means.read().select(*CELL, "window_start", "n_facts", "n_above", "pm25")
 
-    def _updates(self, stream: DataFrame) -> DataFrame:
-        return stream.select("location_key", "pollutant_key", "value_ug_m3", "ts_utc")
-
-    def _write(self, updates: DataFrame, batch_number: int) -> None:
-        batch = self._star().replacing(fact_measurement=updates)
-        facts, locations = batch.facts(PM25), batch.outdoor_locations(self._box)
+    def _write(self, batch: DataFrame, batch_number: int) -> None:
+        star = self._star().replacing(fact_measurement=batch)
+        facts, locations = star.facts(PM25), star.outdoor_locations(self._box)
         above = (F.col("value_ug_m3") > PM25_GUIDELINE).alias("above")
         hourly = (
             totals.partial_totals(facts, locations, [totals.utc_hour(), above])

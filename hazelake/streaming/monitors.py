@@ -2,19 +2,19 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake import schemas
 from hazelake.config import DEFAULT_THRESHOLDS, FEED_WINDOW, HOUR, PM25, Thresholds
 from hazelake.functions.air import air_band, within_guideline
 from hazelake.functions.parsing import parse_timestamp
-from hazelake.functions.times import hour_start, instant, slot_start
+from hazelake.functions.times import hour_start, instant, slot_start, whole_periods
 from hazelake.operators.rules import plausible_value, time_problem
 from hazelake.operators.selection import DELIVERY_ORDER
 from hazelake.operators.timelines import number_spells
 from hazelake.sources.running_totals import RunningTotals
-from hazelake.sources.scratch import Scratch
+from hazelake.sources.scratch import Scratch, has_rows
 from hazelake.sources.table import Table
 from hazelake.streaming.live_table import LiveTable, hash_bucket
 
@@ -25,8 +25,13 @@ _BOARD = schemas.struct(
     pm25=schemas.DOUBLE,
     band=schemas.STRING,
     n_rows=schemas.LONG,
-    bucket=schemas.INT,
 )
+# A sensor's current row is the least of these: the youngest, then the first to be delivered.
+_SIGHTING = schemas.struct(
+    schemas.struct(age=schemas.LONG),
+    [schemas.MEASUREMENT[name] for name in (*DELIVERY_ORDER, "ts_utc", "location_id", "value")],
+)
+_TICK = timedelta(microseconds=1)
 _SPELL = schemas.struct(
     location_id=schemas.LONG,
     started_at=schemas.INSTANT,
@@ -44,106 +49,116 @@ _LATENESS = schemas.struct(
 class SensorBoard(LiveTable):
     """Follows silver: every sensor's latest PM2.5 value, its place and its air band.
 
-    A late row never replaces a newer one. The state is one row per sensor.
+    A late row never replaces a newer one.
     """
 
+    COLUMNS = ("sensor_id", "pollutant_code", *_SIGHTING.names[1:])
+
     def __init__(self, spark: SparkSession, folder: str, n_buckets: int = 16) -> None:
         super().__init__(spark, folder)
         self._n_buckets = n_buckets
-        self._board = Table(spark, f"{folder}/board", _BOARD, partition_by="bucket")
+        self._board = RunningTotals(
+            spark,
+            f"{folder}/board",
+            schemas.struct(_BOARD, current=_SIGHTING, bucket=schemas.INT),
+            key=["sensor_id", "bucket"],
+            partition_by="bucket",
+            measures={"current": F.min, "n_rows": F.sum},
+            derived={
+                "last_seen": F.col("current.ts_utc"),
+                "location_id": F.col("current.location_id"),
+                "pm25": F.col("current.value"),
+                "band": air_band(F.col("current.value")),
+            },
+        )
 
     def read(self) -> DataFrame:
-        return self._board.read().drop("bucket")
-
-    def _updates(self, stream: DataFrame) -> DataFrame:
-        newest_first = instant(datetime.max) - F.col("ts_utc")
-        current = F.min(F.struct(newest_first, *DELIVERY_ORDER, "ts_utc", "location_id", "value"))
-        return (
-            stream.where((F.col("pollutant_code") == PM25) & plausible_value())
-            .groupBy("sensor_id")
-            .agg(current.alias("current"), F.count("*").alias("n_rows"))
-            .select(
-                "sensor_id",
-                F.col("current.ts_utc").alias("last_seen"),
-                "current.location_id",
-                F.col("current.value").alias("pm25"),
-                air_band(F.col("current.value")).alias("band"),
-                "n_rows",
-                hash_bucket("sensor_id", self._n_buckets),
-            )
+        return self._board.read().select(_BOARD.names)
+
+    def _write(self, batch: DataFrame, batch_number: int) -> None:
+        sensors = (
+            batch.where((F.col("pollutant_code") == PM25) & plausible_value())
+            .withColumn("age", whole_periods(instant(datetime.max) - F.col("ts_utc"), _TICK))
+            .groupBy("sensor_id", hash_bucket("sensor_id", self._n_buckets))
+            .agg(F.min(F.struct(_SIGHTING.names)).alias("current"), F.count("*").alias("n_rows"))
         )
-
-    def _write(self, updates: DataFrame, batch_number: int) -> None:
-        with Scratch(self.spark) as scratch:
-            self._board.upsert(scratch.stage(updates), ["sensor_id"])
+        self._board.add(sensors, batch_number)
 
 
 class ExceedanceAlerts(LiveTable):
     """Follows silver: one alert per outdoor location and spell of PM2.5 above the guideline.
 
     Values at most ``max_gap`` apart belong to one spell, which raises an alert once it lasts
-    ``min_duration``. The stream keeps one summary per location and slot of that width, since a slot
-    cannot hold two spells. The alerts of a location with news are then derived anew from its slots,
-    so a late row can join two spells and the superseded alerts disappear.
+    ``min_duration``. All spells are filed by the day on which they end. A batch is reduced to short
+    periods, and these are merged with just the spells that they touch. So a late row can join two
+    spells, and rows that are on time never read the spells of earlier days.
     """
 
+    COLUMNS = ("location_id", "pollutant_code", "indoor", "ts_utc", "value")
+
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         max_gap: timedelta = HOUR,
         min_duration: timedelta = timedelta(minutes=30),
-        n_buckets: int = 16,
     ) -> None:
         super().__init__(spark, folder)
         self._max_gap = max_gap
         self._min_duration = min_duration
-        self._n_buckets = n_buckets
-        by_day = schemas.struct(_SPELL, slot=schemas.INSTANT, day=schemas.DATE)
-        by_bucket = schemas.struct(_SPELL, bucket=schemas.INT)
-        self._slots = Table(spark, f"{folder}/slots", by_day, partition_by="day")
-        self._alerts = Table(spark, f"{folder}/alerts", by_bucket, partition_by="bucket")
+        filed = schemas.struct(_SPELL, batch_number=schemas.LONG, day=schemas.DATE)
+        self._spells = Table(spark, f"{folder}/spells", filed, "day", sort_by=["started_at"])
 
     def read(self) -> DataFrame:
-        return self._alerts.read().drop("bucket")
+        lasting = F.col("ended_at") - F.col("started_at") >= F.lit(self._min_duration)
+        return self._spells.read().where(lasting).select(_SPELL.names)
 
-    def _updates(self, stream: DataFrame) -> DataFrame:
+    def _write(self, batch: DataFrame, batch_number: int) -> None:
+        with Scratch(self.spark) as scratch:
+            periods = scratch.stage(self._periods(batch))
+            if not has_rows(periods):
+                return
+            touched = scratch.stage(self._touched_by(periods))
+            # A rewrite is all or nothing, so one spell of this batch shows that it is a retry.
+            if not touched.where(F.col("batch_number") >= batch_number).isEmpty():
+                return
+            parts = touched.select(_SPELL.names).unionByName(periods)
+            merged = number_spells(parts, ["location_id"], self._max_gap)
+            merged = merged.groupBy("location_id", "spell").agg(*_merged_spell())
+            day = F.col("ended_at").cast(schemas.DATE).alias("day")
+            new = merged.select(*_SPELL.names, F.lit(batch_number).alias("batch_number"), day)
+            # A day whose spells all move on is rewritten with one blank row.
+            blanks = touched.select("day").distinct()
+            new = scratch.stage(new.unionByName(blanks, allowMissingColumns=True))
+
+            def replace_touched(stored: DataFrame) -> DataFrame:
+                spells = stored.where(F.col("location_id").isNotNull())
+                others = spells.join(touched, ["location_id", "started_at"], "left_anti")
+                return others.unionByName(new)
+
+            self._spells.rewrite(self._spells.partitions_of(new), replace_touched)
+
+    def _periods(self, batch: DataFrame) -> DataFrame:
+        """One per location and slot as wide as the gap, which cannot hold two spells."""
         outdoor_pm25 = (F.col("pollutant_code") == PM25) & ~F.col("indoor")
-        return (
-            stream.where(outdoor_pm25 & plausible_value() & ~within_guideline(F.col("value")))
-            .groupBy(
-                "location_id",
-                F.col("ts_utc").cast(schemas.DATE).alias("day"),
-                slot_start(F.col("ts_utc"), self._max_gap).alias("slot"),
-            )
-            .agg(
-                F.min("ts_utc").alias("started_at"),
-                F.max("ts_utc").alias("ended_at"),
-                F.max("value").alias("peak_value"),
-                F.count("*").alias("n_rows"),
-            )
+        above = batch.where(outdoor_pm25 & plausible_value() & ~within_guideline(F.col("value")))
+        single = above.selectExpr(
+            "*", "ts_utc AS started_at", "ts_utc AS ended_at", "value AS peak_value", "1 AS n_rows"
         )
-
-    def _write(self, updates: DataFrame, batch_number: int) -> None:
-        with Scratch(self.spark) as scratch:
-            changed = scratch.stage(updates)
-            self._slots.upsert(changed, ["location_id", "day", "slot"])
-            slots = self._slots.read().join(changed, "location_id", "left_semi")
-            self._alerts.upsert(scratch.stage(self._spells(slots)), ["location_id"])
-
-    def _spells(self, slots: DataFrame) -> DataFrame:
-        return (
-            number_spells(slots, ["location_id"], self._max_gap)
-            .groupBy("location_id", "spell")
-            .agg(
-                F.min("started_at").alias("started_at"),
-                F.max("ended_at").alias("ended_at"),
-                F.max("peak_value").alias("peak_value"),
-                F.sum("n_rows").alias("n_rows"),
-            )
-            .where(F.col("ended_at") - F.col("started_at") >= F.lit(self._min_duration))
-            .select(*_SPELL.names, hash_bucket("location_id", self._n_buckets))
+        slots = single.groupBy("location_id", slot_start(F.col("ts_utc"), self._max_gap))
+        return slots.agg(*_merged_spell()).select(_SPELL.names)
+
+    def _touched_by(self, periods: DataFrame) -> DataFrame:
+        gap = F.lit(self._max_gap)
+        reaches = periods.select(
+            F.col("location_id").alias("place"),
+            (F.col("started_at") - gap).alias("since"),
+            (F.col("ended_at") + gap).alias("until"),
         )
+        since, until = reaches.agg(F.min("since"), F.max("until")).first()
+        in_span = (F.col("day") >= since.date()) & (F.col("started_at") <= instant(until))
+        touching = F.expr("location_id = place AND started_at <= until AND ended_at >= since")
+        return self._spells.read().where(in_span).join(reaches, touching, "left_semi")
 
 
 class FeedLateness(LiveTable):
@@ -156,6 +171,8 @@ class FeedLateness(LiveTable):
         runs: The known runs with their ``as_of``. Readings of other runs are ignored.
     """
 
+    COLUMNS = ("run_id", "timestamp")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -178,15 +195,13 @@ class FeedLateness(LiveTable):
     def read(self) -> DataFrame:
         return self._counts.read().select("hour_start", *_DELAY_COUNTS)
 
-    def _updates(self, stream: DataFrame) -> DataFrame:
-        return stream.select("run_id", parse_timestamp(F.col("timestamp")).alias("ts_utc"))
-
-    def _write(self, updates: DataFrame, batch_number: int) -> None:
+    def _write(self, batch: DataFrame, batch_number: int) -> None:
         age = F.col("as_of") - F.col("ts_utc")
         usable = F.when(age.isNull(), "no_time").when(age > F.lit(FEED_WINDOW), "late")
         delay = F.coalesce(time_problem(self._thresholds), usable.otherwise("on_time"))
         counts = (
-            updates.join(self._clocks, "run_id")
+            batch.withColumn("ts_utc", parse_timestamp(F.col("timestamp")))
+            .join(self._clocks, "run_id")
             .groupBy(hour_start(F.col("as_of")).alias("hour_start"))
             .agg(
                 F.count("*").alias("n_readings"),
@@ -195,3 +210,8 @@ class FeedLateness(LiveTable):
             .withColumn("day", F.col("hour_start").cast(schemas.DATE))
         )
         self._counts.add(counts, batch_number)
+
+
+def _merged_spell() -> list[Column]:
+    merges = {"started_at": F.min, "ended_at": F.max, "peak_value": F.max, "n_rows": F.sum}
+    return [merge(name).alias(name) for name, merge in merges.items()]

@@ -1,4 +1,4 @@
-"""What all streams share: saved progress, the trigger and the state store."""
+"""What all streams share: saved progress and the trigger."""
 
 from collections.abc import Callable
 from datetime import timedelta
@@ -8,16 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hazelake.session import SHUFFLE_PARTITIONS, session_settings, shuffle_width
 
-# Late rows always count, so state is kept for long and belongs on disk, not on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the rows of the state costs a lookup before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def start(
     rows: DataFrame,
@@ -25,7 +15,7 @@ def start(
     progress: str,
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Pass each batch of new or updated rows, with its number, to ``write_batch``.
+    """Pass each batch of new rows, with its number, to ``write_batch``.
 
     A batch is repeated after a failure, so ``write_batch`` has to be idempotent.
 
@@ -34,12 +24,10 @@ def start(
         every: The time between batches. Without it, the stream catches up and then ends.
     """
     spark = rows.sparkSession
-    writer = rows.writeStream.outputMode("update").option("checkpointLocation", progress)
+    writer = rows.writeStream.option("checkpointLocation", progress)
     if every is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{every // timedelta(milliseconds=1)} milliseconds")
-    defaults = {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(shuffle_width(spark))}
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
+    with session_settings(spark, {SHUFFLE_PARTITIONS: str(shuffle_width(spark))}):
         return writer.foreachBatch(write_batch).start()

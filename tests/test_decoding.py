@@ -17,6 +17,10 @@ UNREADABLE = [
     '[{"id": 1}], [{"id": 2}]',
     '[{"id": 1}], "count": 1',
     '[{"id": 1}]]',
+    '[{"id":1}]],"x":[',
+    '[{"id":1}]],"x":[[]',
+    '[{"id":1}]],"complete":true}',
+    '[{"id":1}],[{"timestamp":"seal"}]]}',
     '[{"id": 1},]',
     "[{'id': 1}]",
     "[null]",
@@ -35,6 +39,7 @@ UNREADABLE = [
     '[{"sensordatavalues": [{"value": 1.5.2}]}]',
     '[{"sensordatavalues": [{"value": [1]}]}]',
     '[{"location": {"latitude": {"degrees": 48}}}]',
+    '[{"timestamp": "[text]", "location": {"country": ["[FR]"]}}]',
 ]
 
 
@@ -54,6 +59,13 @@ def test_an_empty_response_is_not_a_broken_one(spark):
     assert outcomes == [("empty", 0), ("empty", 0), ("read", 2)]
 
 
+def test_unknown_fields_and_texts_that_look_nested_do_not_combine(spark):
+    entries = r'[{"id":1,"value_type":"P2","value":"[n/a]"},{"value":"\u007b"},{"value":"\"["}]'
+    unknown = f'{{"name":["a"],"deep":{2000 * "["}{2000 * "1"}{2000 * "]"}}}'
+    responses = decoded(spark, f'[{{"id":1,"extra":{unknown},"sensordatavalues":{entries}}}]')
+    assert values(explode_readings(responses), "sensordatavalues.value") == [["[n/a]", "{", '"[']]
+
+
 def test_values_keep_their_literal_text(spark):
     literals = ["12.50", "1E+2", "-0", "-0.0", "7", "true", "1" * 30, "1" * 3000]
     strings = {r'"a\":1.50"': 'a":1.50', '":1.50"': ":1.50", r'"é"': "é", '"[1]"': "[1]"}

@@ -12,12 +12,12 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from hazelake import Lake, Scope, Thresholds, schemas
 from hazelake.config import DAY
 from hazelake.plans import ingest
-from hazelake.plans.load import reload_silver
 from hazelake.plans.publish import export_snapshot
+from hazelake.plans.recovery import recover_runs, reload_silver
 from hazelake.queries.quality import quality_report
 from hazelake.reports import REPORTS
-from hazelake.sources.landing import land, read_landed
-from hazelake.streaming.catalog import LIVE_TABLES
+from hazelake.sources.landing import land, latest_deliveries, read_landed
+from hazelake.streaming.catalog import LIVE_TABLES, follow_lake
 from hazelake.streaming.ingest import start_ingestion
 from tests.builders import CLOCK, frame, minutes, payload, reading, values
 
@@ -53,6 +53,11 @@ def facts(lake: Lake) -> list:
     return values(lake.star().flattened(), "measurement_id", "run_id", "sensor_id", "value_ug_m3")
 
 
+def caught_up(lake: Lake, name: str, folder: Path):
+    follow_lake(lake, name, str(folder)).awaitTermination()
+    return LIVE_TABLES[name](lake, str(folder)).read()
+
+
 def assert_holds_all_responses(lake: Lake) -> None:
     readable = sorted(run_id for run_id, status, *_ in OUTCOMES if status != "failed")
     assert facts(lake) == FACTS
@@ -124,15 +129,47 @@ def test_feed_analyses_read_the_archive(ingested):
     ],
 )
 def test_live_tables_follow_the_lake(ingested, tmp_path, name, column, expected):
-    table, source = LIVE_TABLES[name](ingested[0], str(tmp_path))
-    assert values(table.catch_up(source.stream()), column) == expected
+    assert values(caught_up(ingested[0], name, tmp_path), column) == expected
 
 
-def test_reloading_silver_inserts_nothing_and_respects_the_gate(ingested):
-    lake, _ = ingested
-    reloaded = reload_silver(lake, ["first:+", "poor", "unknown"])
-    assert values(reloaded, "run_id", "n_inserted", "n_ignored") == [("first:+", 0, 2)]
-    assert facts(lake) == FACTS
+def crash(*_, **__):
+    raise OSError("made-up failure")
+
+
+def test_reloading_silver_inserts_nothing_respects_the_gate_and_is_logged(spark, lake):
+    ingest.ingest_responses(lake, payloads(spark, RESPONSES), logged_at=LOGGED_AT)
+    reloaded = reload_silver(lake, ["first:+", "poor", "unknown"], LOGGED_AT + DAY)
+    logged = lake.ingestion_log.read().where(f"executed_at > '{LOGGED_AT}'")
+    for rows in (reloaded, logged):
+        assert values(rows, "run_id", "n_inserted", "n_ignored") == [("first:+", 0, 2)]
+    assert_holds_all_responses(lake)
+
+
+def test_runs_that_crashed_while_loading_are_finished_from_silver(spark, lake, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(ingest, "load_star", crash)
+        ingest.ingest_responses(lake, payloads(spark, RESPONSES))
+    assert facts(lake) == [] and lake.ingestion_log.read().isEmpty()
+    assert values(recover_runs(lake)) == [row for row in OUTCOMES if row[1] != "failed"]
+    assert_holds_all_responses(lake)
+    log = values(lake.ingestion_log.read())
+    assert recover_runs(lake).isEmpty() and values(lake.ingestion_log.read()) == log
+
+
+def test_silver_that_was_never_whole_is_not_loaded(spark, lake, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(ingest, "load_star", crash)
+        patch.setattr(ingest, "store_checked", crash)
+        ingest.ingest_responses(lake, payloads(spark, RESPONSES[:1]))
+    assert recover_runs(lake).isEmpty() and reload_silver(lake).isEmpty()
+
+
+def test_a_replay_adds_to_a_live_table_only_what_is_new(spark, lake, tmp_path):
+    response = payload("a", reading((1, "P2", "5")), reading((2, "P2", "50"), sensor_id=2))
+    ingest.ingest_responses(lake, payloads(spark, [response]), Thresholds(max_value=10))
+    assert values(caught_up(lake, "sensor_board", tmp_path / "board"), "n_rows") == [1]
+    ingest.replay_archive(lake)
+    assert values(caught_up(lake, "sensor_board", tmp_path / "board"), "n_rows") == [1, 1]
 
 
 def test_replay_recovers_a_run_held_back_by_a_wrong_ceiling(spark, lake):
@@ -157,15 +194,14 @@ def test_replay_recovers_a_run_held_back_by_a_wrong_ceiling(spark, lake):
 def test_a_manual_run_repeated_on_a_later_day_moves_there(spark, lake):
     next_day = payload("manual", reading((7, "P2", "5"), at=CLOCK + DAY), as_of=CLOCK + DAY)
     for response in (payload("manual", SOUND), next_day):
-        ingest.ingest_responses(lake, payloads(spark, [response]))
+        held_back = payload("empty", as_of=response["as_of"])
+        ingest.ingest_responses(lake, payloads(spark, [response, held_back]))
+    assert values(lake.open_alerts(), "run_id", "run_date") == [("empty", (CLOCK + DAY).date())]
     assert values(lake.silver.read(), "day", "measurement_id") == [(8, 7)]
-    assert values(lake.bronze.read(), "body") == [next_day["body"]]
+    assert values(lake.bronze.read(), "body") == ["[]", next_day["body"]]
 
 
 def test_stream_equals_batch_across_a_crash(spark, lake, tmp_path, monkeypatch):
-    def crash(_entries):
-        raise OSError("made-up failure after the facts are written")
-
     landing = str(tmp_path / "landing")
     land(payloads(spark, RESPONSES[:3]), landing)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -187,13 +223,34 @@ def test_a_bare_response_is_named_and_timed_by_its_file(spark, tmp_path):
     assert values(landed, "run_id", "as_of", "body") == [("run+1 é", CLOCK, "[\n]\n")]
 
 
-def test_of_two_deliveries_of_a_run_the_later_counts(spark, tmp_path):
+def test_of_two_deliveries_of_a_run_the_later_counts(spark, scratch, tmp_path):
     later = payload("run", SOUND, as_of=CLOCK + minutes(0.0001))
     land(payloads(spark, [later, payload("run")]), str(tmp_path))
-    landed = read_landed(spark, str(tmp_path))
+    landed = latest_deliveries(scratch.stage(read_landed(spark, str(tmp_path))), scratch)
     assert values(landed, "as_of", "body") == [(later["as_of"], later["body"])]
 
 
+def test_a_damaged_envelope_fails_under_its_own_id(spark, tmp_path):
+    # Deliberately corrupted for the test.
+    (tmp_path / "1.json").write_text('{"run_id": "cut \\"off\\"", "body": "[]')
+    (tmp_path / "2.json").write_text('{"as_of": "noon", "run_id": "undated", "body": "[]"}')
+    landed = read_landed(spark, str(tmp_path))
+    assert values(landed, "run_id", "body") == [('cut "off"', None), ("undated", None)]
+
+
+@pytest.mark.parametrize("as_stream", [False, True], ids=["batch", "stream"])
+def test_a_response_of_25_megabytes_is_archived_and_loaded(spark, lake, tmp_path, as_stream):
+    landing, huge = str(tmp_path / "landing"), payload("huge", SOUND | {"note": "x" * 25_000_000})
+    land(payloads(spark, [huge]), landing)
+    if as_stream:
+        start_ingestion(lake, landing, every=None).awaitTermination()
+    else:
+        ingest.ingest_landed(lake, landing)
+    assert facts(lake) == [(1, "huge", 1, 20), (2, "huge", 1, 10)]
+    archived = lake.bronze.read().selectExpr("run_id", "length(body)")
+    assert values(archived) == [("huge", len(huge["body"]))]
+
+
 def test_a_missing_landing_zone_is_an_error_and_writes_nothing(lake, tmp_path):
     with pytest.raises(AnalysisException):
         ingest.ingest_landed(lake, str(tmp_path / "nowhere"))

@@ -123,6 +123,20 @@ def test_repair_loses_no_fact_and_leaves_nothing_to_repair(spark, hostile_dir, t
         repair.repair_facts(star, log, str(tmp_path / "once"))
 
 
+def test_an_interrupted_repair_is_run_again(spark, tmp_path, monkeypatch):
+    def fill_then_crash(table, rows):
+        fill(table, rows)
+        raise OSError("made-up failure")
+
+    fill, star = repair._fill, star_of(spark, [fact(1), fact(2)])
+    no_log = frame(spark, schemas.QUALITY_LOG, [])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(repair, "_fill", fill_then_crash)
+        repair.repair_facts(star, no_log, str(tmp_path))
+    parts = repair.repair_facts(star, no_log, str(tmp_path))
+    assert [values(part, "value_ug_m3") for part in parts] == [[1], [2]]
+
+
 def test_release_splits_the_quarantine_without_loss(spark, hostile_dir, tmp_path):
     snapshot = Snapshot(spark, hostile_dir)
     quarantine = snapshot.read("quarantined_measurements")

@@ -1,62 +1,101 @@
-"""Recommended routes against trying every route."""
+"""Recommended routes against Dijkstra's algorithm, and on a network small enough to see."""
 
+import math
+from collections import defaultdict
 from decimal import Decimal
-from itertools import accumulate, product
-from random import Random
+from heapq import heappop, heappush
 
-from hazelake import Scope
+import pytest
+
+from hazelake import Scope, Snapshot, schemas
 from hazelake.analytics import routes
 from hazelake.config import HOUR
+from hazelake.functions.geo import EARTH_RADIUS_M
 from hazelake.queries.air import clean_route_recommendation
-from tests.builders import CLOCK, MEASURED_AT, fact, frame, location, star_of, values
+from hazelake.queries.rehearsal import DASHBOARD
+from tests.builders import (
+    CLOCK,
+    MEASURED_AT,
+    fact,
+    frame,
+    location,
+    star_of,
+    values,
+    write_snapshot,
+)
+
+
+def metres_apart(*points) -> float:
+    ends = [
+        (math.cos(north) * math.cos(east), math.cos(north) * math.sin(east), math.sin(north))
+        for north, east in (map(math.radians, point) for point in points)
+    ]
+    return 2 * EARTH_RADIUS_M * math.asin(math.dist(*ends) / 2)
 
 
-def every_route(start, heading, n_blocks):
-    for shifts in product((-1, 0, 1), repeat=n_blocks - 1):
-        moves = enumerate(accumulate(shifts, initial=0))
-        offsets = [move if heading == "north" else move[::-1] for move in moves]
-        yield [(start[0] + north, start[1] + east) for north, east in offsets]
+def least_exposure(steps: dict, hour: int, start: int, reach: int) -> float:
+    leaving = steps[hour, start]
+    waiting, settled = [(0, start, leaving[0].point)] if leaving else [], set()
+    while waiting:
+        exposure, node, point = heappop(waiting)
+        if metres_apart(leaving[0].point, point) >= reach:
+            return exposure
+        if node not in settled:
+            settled.add(node)
+            for step in steps[hour, node]:
+                heappush(waiting, (exposure + step.step_exposure, step.next_node, step.next_point))
+    return math.inf
 
 
-def test_cleanest_routes_equal_exhaustive_search(spark):
-    random = Random(3)
-    levels = {
-        block_hour: Decimal(random.randrange(4))
-        for block_hour in product(range(-3, 4), range(-3, 4), (7, 18))
-        if random.random() < 0.75
+def test_every_request_of_the_sample_gets_its_least_exposure(spark, data_dir):
+    snapshot, steps = Snapshot(spark, str(data_dir / "sf0.001")), defaultdict(list)
+    levels = routes.block_levels(snapshot.star(), DASHBOARD, range(24))
+    for step in routes.measured_steps(snapshot.read("path_segments"), levels, DASHBOARD).collect():
+        steps[step.local_hour, step.node].append(step)
+    requests = snapshot.read("route_requests")
+    answers = clean_route_recommendation(spark, snapshot.folder).join(requests, "request_id")
+    answers = answers.collect()
+    assert len(answers) == requests.count() and len({answer.status for answer in answers}) == 3
+    for answer in answers:
+        wish = answer.start_node, answer.reach_m or math.inf
+        by_hour = [least_exposure(steps, hour, *wish) for hour in range(24)]
+        assert answer.n_hours == sum(map(math.isfinite, by_hour))
+        if answer.n_hours:
+            assert answer.start_hour == by_hour.index(min(by_hour))
+            assert answer.exposure == pytest.approx(2 * min(by_hour) / 1e6)
+
+
+def test_a_route_takes_the_clean_detour_and_only_measured_paths_in_the_box(spark):
+    # The start lies at the box's southern edge. All but the park are over 1.5 km from it.
+    places = {
+        "start": ("48.505", "2.305"),
+        "park": ("48.515", "2.305"),
+        "meadow": ("48.525", "2.305"),
+        "road": ("48.505", "2.335"),
+        "unmeasured": ("48.505", "2.275"),
+        "outside": ("48.485", "2.305"),
     }
-    expected = []
-    for (*start, hour), heading in product(levels, ("north", "east")):
-        runnable = [
-            (sum(levels[(*block, hour)] for block in path), path)
-            for path in every_route(start, heading, n_blocks=4)
-            if all((*block, hour) in levels for block in path)
-        ]
-        if runnable:
-            expected.append((*start, hour, heading, *min(runnable)))
-
-    schema = "cell_lat int, cell_lon int, local_hour int, level decimal(18,6)"
-    table = frame(spark, schema, [(*block_hour, level) for block_hour, level in levels.items()])
-    assert values(routes.cleanest_routes(table, n_blocks=4)) == sorted(expected)
-
-
-def test_the_clean_side_of_a_zone_and_its_clean_hour_come_first(spark):
-    park, road = location(1, "48.825", "2.325"), location(2, "48.875", "2.375")
-    indoors = location(3, "48.875", "2.325", indoor=True)
+    levels = {"start": 10, "park": 4, "meadow": 2, "road": 40, "outside": 0}
+    node = {name: (n, *map(Decimal, point)) for n, (name, point) in enumerate(places.items())}
     facts = [
-        fact(level, MEASURED_AT + hours * HOUR, place)
-        for hours, levels in {0: (12, 40, 0), -3: (5, 30, 0), -8: (1, 1, 0)}.items()
-        for place, level in enumerate(levels, start=1)
+        fact(level * factor, MEASURED_AT + hours * HOUR, node[name][0])
+        for name, level in levels.items()
+        for hours, factor in ((0, 2), (-8, 1), (-8, 1))
     ]
-    best = routes.recommend_routes(star_of(spark, facts, [park, road, indoors]), Scope(CLOCK))
-    assert values(best, "route_rank", "start_hour", "pm25") == [(1, 8, 5.0), (2, 11, 12.0)]
-    for route, length_km in values(best, "route", "length_km"):
-        assert route.startswith("LINESTRING (2.305 48.805, ") and 5 < length_km < 11
-
-
-def test_ranks_are_consecutive_and_ordered_on_odd_rows(spark, hostile_dir):
-    best = clean_route_recommendation(spark, hostile_dir).toPandas().sort_values("route_rank")
-    assert len(best) and best.notna().all(axis=None)
-    for _, zone in best.groupby(["cell_lat", "cell_lon"]):
-        assert list(zone.route_rank) == [1, 2, 3][: len(zone)]
-        assert zone.pm25.is_monotonic_increasing and zone.start_hour.is_unique
+    star = star_of(spark, facts, [location(node[name][0], *places[name]) for name in levels])
+    paths = [("start", "park", 1200), ("meadow", "park", 1800), ("start", "park", 5000)]
+    paths += [("start", "road", 2300), ("start", "meadow", 0), ("park", "park", 1)]
+    paths += [("start", "unmeasured", 1), ("start", "outside", 1)]
+    segments = [(0, *node[a], *node[b], length) for a, b, length in paths]
+    wishes = [(1, *node["start"], 1500), (2, *node["start"], 9000), (3, *node["start"], 0), (4,)]
+    requests = frame(spark, schemas.ROUTE_REQUEST, wishes)
+    tables = frame(spark, schemas.PATH_SEGMENT, segments), requests
+    served, *others = values(routes.recommend_routes(star, Scope(CLOCK), *tables))
+    line = "LINESTRING (2.305000 48.505000, 2.305000 48.515000, 2.305000 48.525000)"
+    # At 3 in the morning: 1.2 km at 7 and 1.8 km at 3, out and back.
+    assert served == (1, "recommended", 3, line, 6.0, 27.6, 4.6, "good", 2, 2)
+    assert [row[1] for row in others] == ["no_measured_route", "invalid_request", "invalid_request"]
+
+
+def test_empty_tables(spark, tmp_path):
+    assert clean_route_recommendation(spark, write_snapshot(tmp_path)).isEmpty()

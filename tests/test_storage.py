@@ -5,7 +5,6 @@ from datetime import date
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from hazelake import Scope, Snapshot, schemas
 from hazelake.config import DAY
@@ -64,7 +63,7 @@ def test_a_stream_may_be_opened_before_its_table_has_rows(spark, lake, tmp_path)
     lake.fact_measurement.append(facts(spark, 1))
     writer = stream.writeStream.trigger(availableNow=True)
     writer.start(copy, checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    assert values(spark.read.parquet(copy)) == values(facts(spark, 1))
+    assert values(spark.read.parquet(copy).drop("origin")) == values(facts(spark, 1))
 
 
 def test_a_history_with_other_pollutant_keys_is_refused(spark, lake, tmp_path):
@@ -117,13 +116,18 @@ def test_a_map_export_replaces_the_last_and_writes_numbers(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_an_extract_is_filed_by_date_and_never_overwritten(spark, tmp_path):
-    star = star_of(spark, [fact(1, CLOCK - back * DAY) for back in (0, 6, 7)])
-    publish.export_extract(star, date(2026, 7, 7), str(tmp_path))
-    days = {path.parent.name for path in files(tmp_path)}
-    assert days == {"local_date=2026-07-01", "local_date=2026-07-07"}
-    with pytest.raises(AnalysisException):
-        publish.export_extract(star, date(2026, 7, 7), str(tmp_path))
+def test_an_interrupted_extract_is_completed_and_a_finished_one_stays(spark, tmp_path):
+    star, today = star_of(spark, [fact(1, CLOCK - back * DAY) for back in (0, 6, 7)]), CLOCK.date()
+    half_written = tmp_path / f"star_extract/{today}/local_date={today}/part-0.parquet"
+    half_written.parent.mkdir(parents=True)
+    half_written.write_text("deliberately cut off for the test")
+    publish.export_extract(star, today, str(tmp_path))
+    extract = publish.read_extract(spark, today, str(tmp_path))
+    assert values(extract, "local_date") == [date(2026, 7, 1), today]
+    written = files(tmp_path)
+    assert {path.parent.name for path in written} == {f"local_date=2026-07-0{n}" for n in (1, 7)}
+    publish.export_extract(star, today, str(tmp_path))
+    assert files(tmp_path) == written
 
 
 @pytest.fixture
