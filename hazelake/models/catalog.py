@@ -35,7 +35,8 @@ def _from_tomorrow(lake: Lake, clock: datetime) -> Column:
 
 def _fault_features(lake: Lake) -> DataFrame:
     symptoms = faults.daily_symptoms(lake.star(), lake.quarantine.read(), lake.timezone)
-    return faults.daily_features(symptoms)
+    reports = lake.sensor_faults.read() if lake.sensor_faults.exists() else None
+    return faults.daily_features(symptoms, reports, lake.timezone)
 
 
 MODELS = {

@@ -1,27 +1,27 @@
-"""A learned score of how likely each sensor is to fail or drift in the next days.
+"""A learned score of how likely each sensor is to be failing or drifting in the next days.
 
-Nobody labels citizen sensors, so the history labels itself. A day is faulty if the sensor was
-frozen on one value, read twice or half as much as its zone, or had most of its measurements
-rejected through its own fault. The model learns which symptoms of the last week, many of them below
-those limits, are followed by a faulty day.
+The model learns which symptoms of the last week, many of them slight, go with a fault on the
+following days. What counts as a fault comes from the reports of the sensors' hosts. Where there are
+none, the history labels itself by :func:`is_plainly_faulty`.
 """
 
 import math
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelake.analytics import sensors
-from hazelake.config import LOCAL_TIMEZONE, PM25
+from hazelake.config import DAY, LOCAL_TIMEZONE, PM25
 from hazelake.functions.arithmetic import log_level
-from hazelake.functions.times import local_time
+from hazelake.functions.times import local_time, seconds_between
 from hazelake.models.training import fit_chance, predict_chance
 from hazelake.operators import rules
 from hazelake.schemas import DATE
 from hazelake.sources.scratch import checkpoint
 from hazelake.star import Star
 
-SYMPTOMS = ("frozen", "deviation", "reject_share", "scatter")
+SYMPTOMS = ("silent", "shortfall", "overdue", "frozen", "deviation", "reject_share", "scatter")
 WEEKLY_SYMPTOMS = (*(f"{symptom}_week" for symptom in SYMPTOMS), "drift_week")
 FEATURES = (*SYMPTOMS, *WEEKLY_SYMPTOMS)
 
@@ -31,48 +31,66 @@ _SENSOR_DAY = ["sensor_id", "local_date"]
 _FAULTY_DEVIATION = math.log(2)
 _FAULTY_REJECT_SHARE = 0.5
 _MIN_SENSORS_IN_ZONE = 3
+# Of fewer expected measurements, as on a day that has just begun, none may come by chance.
+_MIN_EXPECTED = 6
 
 
 def daily_symptoms(star: Star, quarantine: DataFrame, timezone: str = LOCAL_TIMEZONE) -> DataFrame:
-    """The symptoms of each sensor on each local date on which it delivered anything.
+    """The symptoms of each sensor on each local date from its first to the network's last.
 
-    ``frozen`` is 1 on a day that a stuck stretch touches. ``offset`` is the difference from the
-    zone's median, ``deviation`` its size, and ``scatter`` the standard deviation of PM2.5, all on
-    the log scale.
+    ``shortfall`` is the part of its usual deliveries that did not come, ``silent`` is 1 if none
+    did, and ``overdue`` grows with those missed since its last fact. ``frozen`` is 1 on a day that
+    a stuck stretch touches. ``offset`` is the difference from the zone's median, ``deviation`` its
+    size, and ``scatter`` the standard deviation of PM2.5, all on the log scale.
     """
     scatter = F.stddev_pop(F.when(F.col("pollutant_code") == PM25, log_level(F.col("value_ug_m3"))))
-    per_key = star.facts().groupBy("sensor_key", "date_key")
-    per_day = per_key.agg(F.count("*").alias("n_loaded"), scatter.alias("scatter"))
+    per_day = star.facts().groupBy("sensor_key", "date_key")
+    per_day = per_day.agg(
+        F.count("*").alias("n_loaded"), F.max("ts_utc").alias("last_seen"), scatter.alias("scatter")
+    )
     loaded = star.with_sensor_ids(star.with_dates(per_day))
-    return (
-        loaded.join(_own_rejects(quarantine, timezone), _SENSOR_DAY, "full")
+    delivered = checkpoint(loaded.join(_own_rejects(quarantine, timezone), _SENSOR_DAY, "full"))
+    days = (
+        _calendar(delivered)
+        .join(delivered, _SENSOR_DAY, "left")
         .join(_frozen_days(star, timezone), _SENSOR_DAY, "left")
         .join(_deviations(star), _SENSOR_DAY, "left")
-        .fillna(0, ["n_loaded", "n_rejected", "frozen", "deviation", "scatter"])
-        .withColumn("reject_share", F.col("n_rejected") / (F.col("n_rejected") + F.col("n_loaded")))
-        .select(*_SENSOR_DAY, *SYMPTOMS, "offset")
+        .fillna(0, ["n_loaded", "n_rejected"])
+        .withColumns(_activity())
     )
+    return days.select(*_SENSOR_DAY, *SYMPTOMS, "offset").fillna(0, SYMPTOMS)
 
 
-def daily_features(symptoms: DataFrame) -> DataFrame:
-    """Add each symptom's weekly mean, the offset's drift per day, and the outcome ``fails_soon``.
-
-    The outcome is null where the sensor delivered nothing in the next ``HORIZON_DAYS``.
-    """
-    faulty = (
-        (F.col("frozen") > 0)
+def is_plainly_faulty() -> Column:
+    """Whether a day's symptoms need no model: silent, frozen, twice or half, mostly rejected."""
+    return (
+        (F.col("silent") + F.col("frozen") > 0)
         | (F.col("deviation") > _FAULTY_DEVIATION)
         | (F.col("reject_share") > _FAULTY_REJECT_SHARE)
     )
+
+
+def daily_features(
+    symptoms: DataFrame, reports: DataFrame | None = None, timezone: str = LOCAL_TIMEZONE
+) -> DataFrame:
+    """Add each symptom's weekly mean, the offset's drift per day, and the outcome ``fails_soon``.
+
+    That is whether one of the next ``HORIZON_DAYS`` is faulty, and null on the last day. A report
+    without a sensor or a start, or that ends before it starts, is ignored.
+    """
+    if reports is None:
+        labelled = symptoms.withColumn("faulty", is_plainly_faulty())
+    else:
+        labelled = _with_reports(symptoms, reports, timezone)
     in_order = Window.partitionBy("sensor_id").orderBy("day_number")
     last_week, next_days = in_order.rangeBetween(-6, 0), in_order.rangeBetween(1, HORIZON_DAYS)
     columns = {f"{symptom}_week": F.avg(symptom).over(last_week) for symptom in SYMPTOMS}
     slope = F.regr_slope("offset", "day_number").over(last_week)
     columns["drift_week"] = F.coalesce(F.abs(slope), F.lit(0.0))
-    columns["fails_soon"] = F.max(faulty).over(next_days)
+    columns["fails_soon"] = F.max("faulty").over(next_days)
     columns["is_latest"] = F.lead("local_date").over(in_order).isNull()
-    numbered = symptoms.withColumn("day_number", F.unix_date("local_date"))
-    return numbered.withColumns(columns).drop("day_number")
+    numbered = labelled.withColumn("day_number", F.unix_date("local_date"))
+    return numbered.withColumns(columns).drop("day_number", "faulty")
 
 
 def train(features: DataFrame, model_path: str) -> None:
@@ -86,12 +104,54 @@ def predict(features: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*_SENSOR_DAY, "fault_score", *WEEKLY_SYMPTOMS)
 
 
-def score_sensors(star: Star, quarantine: DataFrame, model_path: str) -> DataFrame:
-    """Train on the whole history, then score each sensor as of its last day, with the evidence."""
-    features = checkpoint(daily_features(daily_symptoms(star, quarantine)))
+def score_sensors(
+    star: Star, quarantine: DataFrame, model_path: str, reports: DataFrame | None = None
+) -> DataFrame:
+    """Train on the whole history, then score each sensor on the last day, with the evidence."""
+    features = checkpoint(daily_features(daily_symptoms(star, quarantine), reports))
     train(features, model_path)
-    scores = predict(features.where("is_latest"), model_path)
-    return scores.withColumnRenamed("local_date", "last_active")
+    return predict(features.where("is_latest"), model_path)
+
+
+def _calendar(delivered: DataFrame) -> DataFrame:
+    """Each sensor on each of the network's days since its first, with what the network did then."""
+    network = delivered.groupBy("local_date").agg(
+        F.sum("n_loaded").alias("network_loaded"), F.max("last_seen").alias("network_seen")
+    )
+    last_day = delivered.agg(F.max("local_date")).scalar()
+    spans = delivered.groupBy("sensor_id").agg(F.min("local_date").alias("first_day"))
+    days = F.explode(F.sequence("first_day", "last_day")).alias("local_date")
+    calendar = spans.withColumn("last_day", last_day).select("sensor_id", days)
+    return calendar.join(F.broadcast(network), "local_date")
+
+
+def _activity() -> dict[str, Column]:
+    """Deliveries against the sensor's earlier share of the network's: an outage is no fault."""
+    in_order = Window.partitionBy("sensor_id").orderBy("local_date")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    sent, network = F.col("n_loaded") + F.col("n_rejected"), F.col("network_loaded")
+    when_active = F.sum(F.when(sent > 0, network)).over(earlier)
+    expected = network * F.try_divide(F.sum(sent).over(earlier), when_active)
+    quiet = seconds_between(F.max("last_seen").over(in_order), F.col("network_seen"))
+    missed = F.avg(F.when(sent > 0, sent)).over(earlier) * quiet / DAY.total_seconds()
+    return {
+        "silent": ((sent == 0) & (expected >= _MIN_EXPECTED)).cast("double"),
+        "shortfall": F.greatest((expected - sent) / (expected + _MIN_EXPECTED), F.lit(0.0)),
+        "overdue": F.log1p(missed / _MIN_EXPECTED),
+        "reject_share": F.try_divide("n_rejected", sent),
+    }
+
+
+def _with_reports(symptoms: DataFrame, reports: DataFrame, timezone: str) -> DataFrame:
+    """Add ``faulty``: whether a reported fault touches the day."""
+    first, last = (local_time(F.col(c), timezone).cast(DATE) for c in ("started_at", "ended_at"))
+    sound = reports.where("coalesce(ended_at, started_at) >= started_at")
+    period = F.struct(first.alias("first"), F.coalesce(last, F.lit(date.max)).alias("last"))
+    # As dates, a sensor's distinct periods are few however often they are reported.
+    periods = sound.groupBy("sensor_id").agg(F.collect_set(period).alias("periods"))
+    touched = F.exists("periods", lambda one: F.col("local_date").between(one.first, one.last))
+    labelled = symptoms.join(periods, "sensor_id", "left")
+    return labelled.withColumn("faulty", touched.eqNullSafe(True)).drop("periods")
 
 
 def _own_rejects(quarantine: DataFrame, timezone: str) -> DataFrame:

@@ -49,7 +49,7 @@ def calibrated_location_means(
 
 
 def sensor_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sensor's learned chance of a fault in the next three days, with its symptoms."""
+    """Each sensor's chance of a fault in the next three days, learned from the hosts' reports."""
     snapshot = Snapshot(spark, data_dir)
-    quarantine = snapshot.read("quarantined_measurements")
-    return faults.score_sensors(snapshot.star(), quarantine, new_folder(spark, "model"))
+    quarantine, reports = snapshot.read("quarantined_measurements"), snapshot.read("sensor_faults")
+    return faults.score_sensors(snapshot.star(), quarantine, new_folder(spark, "model"), reports)

@@ -6,6 +6,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hazelake import Scope, Snapshot, schemas
@@ -130,8 +131,8 @@ def test_calibration_takes_a_planted_gain_out_of_the_map(spark):
     assert list(points.calibrated_pm25) == [8.9, 9, 9.1]
 
 
-def test_frozen_and_drifting_sensors_get_the_highest_scores(spark, model_path):
-    random, frozen, drifted, drifting = Random(0), 1, 2, 3
+def test_frozen_drifting_and_dying_sensors_get_the_highest_scores(spark, model_path):
+    random, frozen, drifted, drifting, dead, dying = Random(0), 1, 2, 3, 4, 5
 
     def level(sensor: int, day: float) -> float:
         # The second sensor has long read twice too high. The third is on its way, but not there.
@@ -139,30 +140,38 @@ def test_frozen_and_drifting_sensors_get_the_highest_scores(spark, model_path):
         sound = random.uniform(18, 22) * math.exp(growth_per_day * day)
         return 20 if sensor == frozen and day >= 7 else sound
 
+    def reports(sensor: int, day: float) -> bool:
+        # One sensor has faded away over four days. Another is half-way there.
+        return random.random() < ({dead: 8, dying: 15}.get(sensor, math.inf) - day) / 4
+
     facts = [
         fact(level(sensor, step / 24), CLOCK + step * HOUR, sensor)
-        for sensor in range(1, 13)
+        for sensor in range(1, 15)
         for step in range(14 * 24)
+        if reports(sensor, step / 24)
     ]
     no_rejects = frame(spark, schemas.QUARANTINED_MEASUREMENT, [])
     scores = faults.score_sensors(star_of(spark, facts), no_rejects, model_path)
     ranking = [sensor for _, sensor in values(scores, "fault_score", "sensor_id")]
-    assert set(ranking[-3:]) == {frozen, drifted, drifting}
+    assert set(ranking[-5:]) == {frozen, drifted, drifting, dead, dying}
 
 
-def test_fault_scores_rank_held_out_failures_first(sample, model_path, scratch):
+def test_fault_scores_beat_the_unlearned_rule_on_held_out_reports(sample, model_path, scratch):
     symptoms = faults.daily_symptoms(sample.star(), sample.read("quarantined_measurements"))
-    features, split = scratch.stage(faults.daily_features(symptoms)), date(2026, 10, 21)
+    features = faults.daily_features(symptoms, sample.read("sensor_faults"))
+    rule, split = faults.is_plainly_faulty().cast("double"), date(2026, 10, 21)
+    last_week = Window.partitionBy("sensor_id").orderBy("local_date").rowsBetween(-6, 0)
+    features = scratch.stage(features.withColumn("by_rule", rule + F.avg(rule).over(last_week)))
     known_by_then = F.col("local_date") < split - faults.HORIZON_DAYS * DAY
     faults.train(features.where(known_by_then), model_path)
-    held_out = features.where(F.col("local_date") >= split)
+    held_out = features.where(F.col("local_date") >= split).dropna(subset=["fails_soon"])
     scored = faults.predict(held_out, model_path).join(held_out, ["sensor_id", "local_date"])
-    failing, sound = (
-        np.array(values(scored.where(outcome), "fault_score"))
-        for outcome in ("fails_soon", "NOT fails_soon")
-    )
-    area_under_curve = (failing[:, None] > sound).mean()
-    assert area_under_curve > 0.75
+
+    def area_under_curve(column: str) -> float:
+        scores, fails = np.array(values(scored, column, "fails_soon")).T
+        return (np.sign(scores[fails == 1, None] - scores[fails == 0]).mean() + 1) / 2
+
+    assert area_under_curve("fault_score") > max(0.75, area_under_curve("by_rule") + 0.03)
 
 
 @pytest.mark.parametrize(
