@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 
 _WHITE_SPACE = re.compile(rb"\s")
+# The bytes with which a white-space character can start in UTF-8.
+_SPACE_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def spans(weights: np.ndarray, limit: int) -> Iterator[slice]:
@@ -30,6 +32,25 @@ def passages(text: bytes, size: int = 1 << 18) -> Iterator[bytes]:
         start = stop
 
 
+def cut_before_spaces(texts: pa.Array, unless_before: bytes = b"") -> pa.Array:
+    """Each text as a list of words that keep their leading space and add up to it, without a copy.
+
+    A space is no place to cut if white space or one of the bytes ``unless_before`` follows it.
+    """
+    texts = texts.cast(pa.string())
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
+    starts_word = ~np.isin(np.arange(256), list(_SPACE_STARTS + unless_before))
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_cut[spaces] = starts_word[data[spaces + 1]]
+    is_cut[bounds - bounds[0]] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32) + bounds[0]
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+    return pa.ListArray.from_arrays(cuts.searchsorted(bounds), words)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -1,12 +1,14 @@
 """Byte-pair encoding through a table of the corpus's distinct words, and decoding by a join.
 
-Spark splits the texts into words where the tokenizer would part them anyway, and the tokenizer
-sees each distinct word once. Ids return to their positions by a join in two parts, because word
-counts are as skewed as keys can be. The most frequent words, a bounded number, are broadcast and
-looked up where the texts lie. All others meet the table in a shuffle, which no word dominates.
+Spark's tasks split the texts into words where the tokenizer would part them anyway. Each distinct
+word is encoded once, and its ids are decoded once, by a join with the vocabulary. Both return to
+the words' positions by a join in two parts, because word counts are as skewed as keys can be. The
+most frequent words, a bounded number, are broadcast and looked up where the texts lie. All others
+meet the table in a shuffle, which no word dominates.
 """
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -21,14 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 from tokenizers import Tokenizer, decoders
 
-from hazelake.llm.batches import list_lengths, offsets_of, spans
+from hazelake.llm.batches import cut_before_spaces, list_lengths, offsets_of, spans
 from hazelake.llm.staging import stage
 from hazelake.session import shuffle_width
 from hazelake.sources.scratch import Scratch
 
+Batches = Iterator[pa.RecordBatch]
+# From texts to a list of words for each.
+Split = Callable[[pa.Array], pa.Array]
+
+# What can be had for each text. Packed ids are 32-bit and little-endian.
+OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "packed_ids": "binary", "decoded": "string"}
+
 # Longer words are never broadcast, which bounds the broadcast in bytes as well as in rows.
 _MAX_FREQUENT_BYTES = 32
-_WORDS_AT_ONCE = 1 << 20
+_BYTES_AT_ONCE, _WORDS_AT_ONCE = 1 << 23, 1 << 18
 _SPLIT_PROBE = "It's  a\ttest, of 12 cuts:\n\n (a) b "
 
 
@@ -59,10 +68,19 @@ class Vocabulary:
         """Whether decoding restores the bytes of the text, and not a list of its pieces."""
         return isinstance(self.tokenizer.decoder, decoders.ByteLevel)
 
-    def split(self, text: Column) -> Column:
-        """A text as words that encode independently."""
-        boundary = r"(?U)(?<=\S)(?= \S)" if self.is_byte_level else r"[\x09-\x0D\x20]+"
-        return F.split(F.coalesce(text, F.lit("")), boundary)
+    @property
+    def glue(self) -> str:
+        """What decoding puts between two pieces."""
+        return "" if self.is_byte_level else " "
+
+    @property
+    def split(self) -> Split:
+        """How texts fall into words that encode independently."""
+        if not self.is_byte_level:
+            return pc.ascii_split_whitespace
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        first_bytes = bytes(token.content.encode()[0] for token in added)
+        return partial(cut_before_spaces, unless_before=first_bytes)
 
     def pieces(self) -> pa.Table:
         """What each ``id`` decodes to, as the bytes of a ``piece``."""
@@ -80,57 +98,64 @@ class Vocabulary:
         return pa.table({"id": pa.array(ids.values(), pa.int32()), "piece": spelled})
 
 
-def word_table(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` of a table with its ``count`` and ``ids``."""
-    spark = words.sparkSession
+def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each distinct ``word`` in a table's ``text`` with its ``count`` and ``ids``."""
+    spark = texts.sparkSession
     tokenizer = spark.sparkContext.broadcast(vocabulary.tokenizer)
 
-    def encode_words(batch: pa.Array) -> pa.Array:
-        return pa.array(_ids_of(tokenizer.value, batch.to_pylist()), pa.list_(pa.int32()))
+    def encode_words(words: pa.Array) -> pa.Array:
+        return pa.array(_ids_of(tokenizer.value, words.to_pylist()), pa.list_(pa.int32()))
 
-    counted = words.groupBy("word").count()
-    return counted.withColumn("ids", F.arrow_udf(encode_words, "array<int>")("word"))
+    count_words = partial(_count_words, split=vocabulary.split)
+    counts = texts.select("text").mapInArrow(count_words, "word string, count long")
+    counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
+    return counts.withColumn("ids", F.arrow_udf(encode_words, "array<int>")("word"))
 
 
 def encode(
     documents: DataFrame,
     vocabulary: Vocabulary,
+    outputs: Sequence[str] = ("ids",),
     id_column: str = "doc_id",
     text_column: str = "text",
     max_frequent_words: int = 1 << 19,
 ) -> DataFrame:
-    """For each row: its id, ``ids``, and the same as ``packed_ids``, 32-bit and little-endian.
+    """For each row: its id and the chosen columns of :data:`OUTPUTS`.
 
-    The ids are the tokenizer's for the whole text, without added special tokens. At most
-    ``max_frequent_words`` words are broadcast; the result is the same for any number.
+    The ids are the tokenizer's for the whole text, without added special tokens, and ``decoded`` is
+    what :func:`decode` makes of them. At most ``max_frequent_words`` words are broadcast; the
+    result is the same for any number.
 
     A null text is an empty one. Repeated rows and null or repeated ids each give their own row.
     Other columns are ignored, and an empty table gives no rows.
     """
-    spark = documents.sparkSession
-    text = F.col(text_column)
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"))
-    split = documents.select(key.alias("key"), vocabulary.split(text).alias("words"))
-    placed = split.select("key", F.posexplode("words").alias("position", "word"))
+    spark, width = documents.sparkSession, shuffle_width(documents.sparkSession)
+    text = F.make_valid_utf8(F.coalesce(text_column, F.lit(""))).alias("text")
+    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
+    texts = documents.select(key.alias("key"), text)
+    id_type = documents.select(id_column).schema[0].dataType.simpleString()
+    keyed = f"key struct<id:{id_type},text_hash:long>"
+    per_word = ["ids", *({"decoded"} & set(outputs))]
 
     with Scratch(spark) as scratch:
-        table = stage(word_table(placed, vocabulary), scratch)
+        table = stage(word_table(texts, vocabulary), scratch)
+        if "decoded" in per_word:
+            table = stage(decode(table.selectExpr("*", "ids AS copy"), vocabulary, "copy"), scratch)
         is_frequent = _most_frequent(table, max_frequent_words)
-        frequent = table.where(is_frequent).select("word", "ids")
-        rare = placed.join(F.broadcast(frequent.select("word")), "word", "left_anti")
-        rare = rare.join(table.where(~is_frequent), "word").groupBy("key")
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
-        rare = stage(rare.agg(in_order["ids"].alias("rare_ids")))
-        lookup = spark.sparkContext.broadcast(frequent.toArrow().combine_chunks())
-
-    id_type = documents.select(id_column).schema[0].dataType.simpleString()
-    coded_schema = f"key struct<id:{id_type},text_hash:long>, n_words int, codes binary"
-    coded = split.mapInArrow(partial(_code_words, frequent=lookup), coded_schema)
-    joined = coded.repartition(shuffle_width(spark), "key").join(rare, "key", "left")
-    encoded = joined.select("key.id", "n_words", "codes", "rare_ids").mapInArrow(
-        partial(_fill_in_ids, frequent=lookup), f"id {id_type}, ids array<int>, packed_ids binary"
-    )
-    return encoded.withColumnRenamed("id", id_column)
+        frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
+        frequent = spark.sparkContext.broadcast(frequent.drop("count").combine_chunks())
+        lookup = {"split": vocabulary.split, "frequent": frequent}
+        placed = f"{keyed}, position int, word string"
+        rare = texts.mapInArrow(partial(_rare_words, **lookup), placed)
+        rare = rare.join(table.where(~is_frequent), "word")
+        rare = stage(rare.select("key", F.struct("position", *per_word).alias("word")))
+
+    rare = rare.repartition(width, "key").groupBy("key").agg(F.collect_set("word").alias("rare"))
+    coded = texts.mapInArrow(partial(_code_words, **lookup), f"{keyed}, n_words int, codes binary")
+    joined = coded.repartition(width, "key").join(rare, "key", "left")
+    schema = ", ".join([f"id {id_type}", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
+    fill_in = partial(_fill_in, frequent=frequent, outputs=outputs, glue=vocabulary.glue)
+    return joined.mapInArrow(fill_in, schema).withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:
@@ -149,14 +174,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids")
     ids = encoded.select(row.alias("row"), F.posexplode_outer(ids_column).alias("position", "id"))
     first = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row"))
     joined = ids.join(F.broadcast(pieces), "id", "left").select(first.alias("row"), "piece")
-    string_up = partial(_string_up, separator=b"" if vocabulary.is_byte_level else b" ")
+    string_up = partial(_string_up, glue=vocabulary.glue.encode())
     schema = StructType([joined.schema["row"]]).add("text", BinaryType())
     decoded = F.col("row").withField("decoded", F.make_valid_utf8(F.col("text").cast("string")))
     return joined.mapInArrow(string_up, schema).select(decoded.alias("row")).select("row.*")
 
 
 def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
-    return [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    # Spark's tasks already use every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def _most_frequent(table: DataFrame, limit: int) -> Column:
@@ -169,66 +196,103 @@ def _most_frequent(table: DataFrame, limit: int) -> Column:
     return short & (level > too_low)
 
 
-def _code_words(
-    batches: Iterator[pa.RecordBatch], frequent: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """Replace each word by its row among the frequent ones, from 1, or by 0 if it is rare.
+def _split_up(batches: Batches, split: Split) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Rows of bounded size, with the list of words of each."""
+    for batch in batches:
+        for part in spans(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
+            yield batch[part], split(batch["text"][part])
+
+
+def _count_words(batches: Batches, split: Split) -> Batches:
+    for _, words in _split_up(batches, split):
+        yield pa.record_batch(words.flatten().value_counts().flatten(), ["word", "count"])
+
+
+def _rare_words(batches: Batches, split: Split, frequent: Broadcast) -> Batches:
+    for rows, words in _split_up(batches, split):
+        places = pc.indices_nonzero(pc.invert(pc.is_in(words.flatten(), frequent.value["word"])))
+        places, starts = places.to_numpy().astype(np.int64), offsets_of(list_lengths(words))
+        owners = starts.searchsorted(places, "right") - 1
+        positions = (places - starts[owners]).astype(np.int32)
+        columns = [rows["key"].take(owners), positions, words.flatten().take(places)]
+        yield pa.record_batch(columns, ["key", "position", "word"])
+
+
+def _code_words(batches: Batches, split: Split, frequent: Broadcast) -> Batches:
+    """Replace each word by its rank among the frequent ones, from 1, or by 0 if it is rare.
 
-    Compressed byte plane by byte plane, these codes take a fraction of the text's room.
+    Compressed byte plane by byte plane, these codes take a quarter of the text's room.
     """
-    compressor = zstandard.ZstdCompressor(level=1)
-    for batch in batches:
-        lengths = list_lengths(batch["words"])
-        for part in spans(lengths, _WORDS_AT_ONCE):
-            found = pc.index_in(batch["words"][part].flatten(), frequent.value["word"])
-            planes = (found.fill_null(-1).to_numpy() + 1).view(np.uint8).reshape(-1, 4)
-            texts = np.split(planes, offsets_of(lengths[part])[1:-1])
-            codes = [compressor.compress(text.T.tobytes()) for text in texts]
-            yield pa.record_batch(
-                {"key": batch["key"][part], "n_words": lengths[part], "codes": codes}
-            )
-
-
-def _fill_in_ids(
-    batches: Iterator[pa.RecordBatch], frequent: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    frequent_ids = frequent.value["ids"].combine_chunks().cast(pa.list_(pa.int32()))
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for rows, words in _split_up(batches, split):
+        ranks = pc.index_in(words.flatten(), frequent.value["word"]).fill_null(-1).to_numpy() + 1
+        lengths = list_lengths(words)
+        texts = np.split(ranks.view(np.uint8).reshape(-1, 4), offsets_of(lengths)[1:-1])
+        codes = [compress(text.T.tobytes()) for text in texts]
+        yield pa.record_batch({"key": rows["key"], "n_words": lengths, "codes": codes})
+
+
+def _fill_in(batches: Batches, frequent: Broadcast, outputs: Sequence[str], glue: str) -> Batches:
     for batch in batches:
-        for part in spans(batch["n_words"].to_numpy(), _WORDS_AT_ONCE // 4):
+        for part in spans(batch["n_words"].to_numpy(), _WORDS_AT_ONCE):
             rows = batch[part]
-            planes = [np.frombuffer(decompress(one.as_py()), np.uint8) for one in rows["codes"]]
-            planes = np.hstack([text.reshape(4, -1) for text in planes])
-            codes = np.ascontiguousarray(planes.T).view(np.int32).ravel() - 1
-            # The rare words' ids arrive in the order of the gaps that they fill.
-            rare_ids = rows["rare_ids"].flatten().cast(frequent_ids.type)
-            codes[codes < 0] = len(frequent_ids) + np.arange(len(rare_ids))
-            words = pa.concat_arrays([frequent_ids, rare_ids]).take(codes)
-            offsets = words.offsets.to_numpy()[offsets_of(rows["n_words"].to_numpy())]
-            texts = np.split(words.values.to_numpy().astype("<u4"), offsets[1:-1])
-            ids = pa.ListArray.from_arrays(offsets, words.values)
-            packed = [text.tobytes() for text in texts]
-            yield pa.record_batch({"id": rows["id"], "ids": ids, "packed_ids": packed})
-
-
-def _string_up(batches: Iterator[pa.RecordBatch], separator: bytes) -> Iterator[pa.RecordBatch]:
+            starts = offsets_of(rows["n_words"].to_numpy())
+            words = _words_in_order(rows, starts, frequent.value)
+            offsets, ids = words["ids"].offsets.to_numpy()[starts], words["ids"].values
+            packed = np.split(ids.to_numpy().astype("<u4"), offsets[1:-1])
+            columns = {
+                "id": rows["key"].field("id"),
+                "n_tokens": np.diff(offsets).astype(np.int64),
+                "ids": pa.ListArray.from_arrays(offsets, ids),
+                "packed_ids": [text.tobytes() for text in packed],
+            }
+            if "decoded" in words:
+                # A word of nothing but rare kinds of white space has no pieces to glue.
+                has_ids = list_lengths(words["ids"]) > 0
+                decoded = words["decoded"].filter(has_ids)
+                decoded = pa.ListArray.from_arrays(offsets_of(has_ids)[starts], decoded)
+                columns["decoded"] = pc.binary_join(decoded, glue)
+            yield pa.record_batch({name: columns[name] for name in ("id", *outputs)})
+
+
+def _words_in_order(
+    rows: pa.RecordBatch, starts: np.ndarray, frequent: pa.Table
+) -> dict[str, pa.Array]:
+    """What the table holds for each word of some coded texts, position by position."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    texts = (np.frombuffer(decompress(one.as_py()), np.uint8) for one in rows["codes"])
+    planes = np.hstack([text.reshape(4, -1) for text in texts])
+    ranks = pa.array(np.ascontiguousarray(planes.T).view(np.int32).ravel()).dictionary_encode()
+    places = ranks.dictionary.to_numpy() - 1
+    used = frequent.drop("word").take(pa.array(places, mask=places < 0))
+    rare = rows["rare"].flatten()
+    gaps = np.repeat(starts[:-1], list_lengths(rows["rare"])) + rare.field("position").to_numpy()
+    codes = ranks.indices.to_numpy().copy()
+    codes[gaps] = len(used) + np.arange(len(rare))
+    return {
+        name: pa.concat_arrays([*column.chunks, rare.field(name).cast(column.type)]).take(codes)
+        for name, column in zip(used.column_names, used.columns)
+    }
+
+
+def _string_up(batches: Batches, glue: bytes) -> Batches:
     """Join the pieces of each text. Its first piece carries its ``row``."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         starts = pc.indices_nonzero(batch["row"].is_valid())
-        if len(starts) and sum(map(len, held)) >= _WORDS_AT_ONCE // 4:
+        if len(starts) and sum(map(len, held)) >= _WORDS_AT_ONCE:
             last = starts[-1].as_py()
-            yield _texts(pa.concat_batches([*held, batch[:last]]), separator)
+            yield _texts(pa.concat_batches([*held, batch[:last]]), glue)
             held, batch = [], batch[last:]
         held.append(batch)
     if held:
-        yield _texts(pa.concat_batches(held), separator)
+        yield _texts(pa.concat_batches(held), glue)
 
 
-def _texts(pieces: pa.RecordBatch, separator: bytes) -> pa.RecordBatch:
+def _texts(pieces: pa.RecordBatch, glue: bytes) -> pa.RecordBatch:
     starts = pc.indices_nonzero(pieces["row"].is_valid()).to_numpy().astype(np.int64)
     known_before = offsets_of(pieces["piece"].is_valid().to_numpy(zero_copy_only=False))
     offsets = known_before[np.append(starts, len(pieces))]
     lists = pa.ListArray.from_arrays(offsets, pieces["piece"].drop_null())
-    texts = pc.binary_join(lists, pa.scalar(separator, pieces["piece"].type))
+    texts = pc.binary_join(lists, pa.scalar(glue, pieces["piece"].type))
     return pa.record_batch({"row": pieces["row"].take(starts), "text": texts})

@@ -13,13 +13,11 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.llm.batches import offsets_of, spans
+from hazelake.llm.batches import cut_before_spaces, offsets_of, spans
 
 # How the byte-level rank files expect a text to be split before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-# Whether a byte can start a white-space character in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _BYTES_AT_ONCE = 1 << 23
 _WORDS_AT_ONCE = 1 << 14
 
@@ -101,24 +99,14 @@ def _tokenise(texts: pa.Array, encoding: tiktoken.Encoding) -> tuple[np.ndarray,
 
     No token reaches across the space in front of a word, so each distinct word is merged once.
     """
-    texts = texts.cast(pa.string())
-    _, offsets, content = texts.buffers()
-    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
-    is_cut[bounds - bounds[0]] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32) + bounds[0]
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
-    words = words.dictionary_encode()
-
+    lists = cut_before_spaces(texts)
+    words = lists.values.dictionary_encode()
     merged = [
         _merge(words.dictionary[start : start + _WORDS_AT_ONCE], encoding)
         for start in range(0, len(words.dictionary) + 1, _WORDS_AT_ONCE)
     ]
     placed = pa.concat_arrays(merged).take(words.indices)
-    ends = placed.offsets.to_numpy()[np.searchsorted(cuts, bounds[1:])]
+    ends = placed.offsets.to_numpy()[lists.offsets.to_numpy()[1:]]
     tokens = np.insert(placed.values.to_numpy(), ends, encoding.eot_token)
     return tokens, ends + np.arange(1, len(ends) + 1)
 

@@ -157,14 +157,12 @@ def mix_plan(documents: DataFrame, size: Column) -> DataFrame:
 def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each row: ``doc_id``, ``n_tokens``, ``ids_sha256``, ``decoded_sha256``."""
     vocabulary = bpe.Vocabulary.from_file(_tokenizer_file("word_bpe_49k.json", tokenizer_dir))
-    encoded = bpe.encode(documents, vocabulary).select(
+    return bpe.encode(documents, vocabulary, ["n_tokens", "packed_ids", "decoded"]).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
+        "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),
-        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode(encoded, vocabulary)
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def _held_out() -> Column:
