@@ -4,7 +4,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_STEPS, _BATCH, _LEARNING_RATE, _WEIGHT_DECAY = 2000, 128, 3e-3, 1e-3
+_STEPS, _BATCH, _LEARNING_RATE, _WEIGHT_DECAY = 2000, 128, 3e-3, 1e-4
+# A group lasso on the weights of each input, so that few labels do not teach accidents.
+_INPUT_PENALTY = 1e-3
 # Every fifth example sets the temperature instead of the weights.
 _CALIBRATION_STRIDE = 5
 _TEMPERATURES = np.geomspace(1 / 4, 16, 241)
@@ -62,10 +64,9 @@ def fit_network(features: np.ndarray, labels: np.ndarray, units: int, seed: int)
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits with the least log-loss (Guo and others, 2017).
 
-    Labels are smoothed as in Platt scaling, so a few well-separated examples claim no certainty.
+    Labels are smoothed by the rule of succession, so a few examples claim no certainty.
     """
-    positives = labels.sum()
-    targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
+    targets = (labels * len(labels) + 1) / (len(labels) + 2)
 
     def loss(temperature: float) -> float:
         return np.mean(np.logaddexp(0, logits / temperature) - targets * logits / temperature)
@@ -86,8 +87,9 @@ def _descend(
         hidden = np.maximum(inputs[drawn] @ first + network.hidden_bias, 0)
         error = (_sigmoid(hidden @ second + network.output_bias) - labels[drawn]) / _BATCH
         hidden_error = np.outer(error, second) * (hidden > 0)
+        strengths = np.linalg.norm(first, axis=1, keepdims=True) + 1e-6
         gradients = (
-            inputs[drawn].T @ hidden_error + _WEIGHT_DECAY * first,
+            inputs[drawn].T @ hidden_error + _INPUT_PENALTY * first / strengths,
             hidden_error.sum(axis=0),
             hidden.T @ error + _WEIGHT_DECAY * second,
             error.sum(),

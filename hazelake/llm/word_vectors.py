@@ -3,13 +3,12 @@
 Every word has a fixed sparse random *index vector*. Its *context* is the sum of the index vectors
 of its neighbours over the whole corpus, so words that keep the same company end up alike. Runs of
 symbols and line ends count as words, and case is kept, since both tell prose from junk. Words are
-hashed into a fixed number of slots, which bounds the table at any corpus size.
+hashed into a fixed number of slots, which bounds the table at any corpus size. A few more
+components tell a word's shape, which is all that can be known of a word too rare to own its slot.
 """
 
-import re
 from collections.abc import Iterator
 from functools import partial
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +16,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.llm.batches import passages
-
-_WORD = re.compile(rb"[\w\x80-\xff]+|[^\s\w\x80-\xff]+|\n")
+from hazelake.llm.hashing import scramble
+
+# A word's shape has a bit for each kind of byte in it. Bytes beyond ASCII count as lower case.
+_SPACE, _LOWER, _UPPER, _DIGIT, _SYMBOL, _SYMBOLS, _LINE_END = 0, 1, 2, 4, 8, 9, 10
+_KINDS = np.array(
+    [
+        _LOWER * (byte.islower() or not byte.isascii())
+        + _UPPER * byte.isupper()
+        + _DIGIT * byte.isdigit()
+        + _LINE_END * (byte == b"\n")
+        or _SYMBOL * (not byte.isspace())
+        for byte in (bytes([value]) for value in range(256))
+    ],
+    np.uint8,
+)
+# A word is a run of bytes that agree in this.
+_RUNS = np.where(np.isin(_KINDS, (_UPPER, _DIGIT)), _LOWER, _KINDS)
+# A word's hash is the sum of a random number for each pair of a byte and its place.
+_BYTE_HASHES = scramble(np.arange(1 << 16, dtype=np.uint64), 0).astype(np.uint32)
 # The non-zero entries of an index vector.
 _SIGNS = (1, -1, 1, -1)
 _WORDS_AT_ONCE = 1 << 18
 
 
+def split_words(text: bytes | None, slots: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slot and the shape of each word of a whole text."""
+    found = []
+    for passage in passages(text or b" "):
+        data = np.frombuffer(passage, np.uint8)
+        runs = _RUNS.take(data)
+        bounds = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1], [True]]))
+        starts, lengths = bounds[:-1], bounds[1:] - bounds[:-1]
+        places = np.arange(len(data)) - starts.repeat(lengths)
+        hashes = np.add.reduceat(_BYTE_HASHES.take((places & 255) << 8 | data), starts, dtype="u4")
+        shapes = np.bitwise_or.reduceat(_KINDS.take(data), starts)
+        shapes[(shapes == _SYMBOL) & (lengths > 1)] = _SYMBOLS
+        is_word = shapes != _SPACE
+        found.append((hashes[is_word] % slots, shapes[is_word]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def fit_word_vectors(
     texts: DataFrame, slots: int = 1 << 15, dimensions: int = 64, seed: int = 0
 ) -> np.ndarray:
@@ -58,21 +91,19 @@ def pool(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
     """
     slots, dimensions = vectors.shape
     means = np.zeros((len(texts), 2, dimensions))
+    mean_shapes = np.zeros((len(texts), _LINE_END + 1))
     sizes, likeness = np.zeros((len(texts), 2)), np.zeros((len(texts), 1))
     for row, text in enumerate(texts):
-        if len(words := _slots(text.as_py(), slots)):
+        words, shapes = split_words(text.as_py(), slots)
+        if len(words):
+            mean_shapes[row] = np.bincount(shapes, minlength=_LINE_END + 1) / len(words)
             distinct, counts = np.unique(words, return_counts=True)
             shares = np.stack([counts / len(words), np.full(len(distinct), 1 / len(distinct))])
             means[row], sizes[row] = shares @ vectors[distinct], (len(words), len(distinct))
             for left, right in _adjacent(words, _WORDS_AT_ONCE // dimensions):
-                likeness[row] += (vectors[left] * vectors[right]).sum() / len(words)
+                likeness[row] += np.vdot(vectors.take(left, 0), vectors.take(right, 0)) / len(words)
     lengths = np.linalg.norm(means, axis=2)
-    return np.hstack([means[:, 0], means[:, 1], lengths, np.log1p(sizes), likeness])
-
-
-def _slots(text: bytes | None, slots: int) -> np.ndarray:
-    hashes = (map(crc32, _WORD.findall(passage)) for passage in passages(text or b" "))
-    return np.concatenate([np.fromiter(some, np.uint32) for some in hashes]) % slots
+    return np.hstack([means[:, 0], mean_shapes, means[:, 1], lengths, np.log1p(sizes), likeness])
 
 
 def _add_up_contexts(
@@ -94,7 +125,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], slots: int) -> Iterator[np.nd
     held, n_held = [], 0
     for batch in batches:
         for text in batch["text"]:
-            for left, right in _adjacent(_slots(text.as_py(), slots), _WORDS_AT_ONCE):
+            for left, right in _adjacent(split_words(text.as_py(), slots)[0], _WORDS_AT_ONCE):
                 held.append((left, right))
                 n_held += len(left)
                 if n_held >= _WORDS_AT_ONCE:
