@@ -132,7 +132,8 @@ def training_shards(
         (F.col("slot") % layout.sequences_per_shard * layout.stride).alias("byte_offset"),
         F.sha2("tokens", 256).alias("tokens_sha256"),
     )
-    return stored.join(token_shards.read_index(spark, folder), "slot")
+    # Spark cannot tell the size of what is read from the shards, and would broadcast it.
+    return stored.hint("merge").join(token_shards.read_index(spark, folder), "slot")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
