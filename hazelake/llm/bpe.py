@@ -10,7 +10,7 @@ meet the table in a shuffle, which no word dominates.
 import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -99,17 +99,21 @@ class Vocabulary:
 
 
 def word_table(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each distinct ``word`` in a table's ``text`` with its ``count`` and ``ids``."""
+    """Each distinct ``word`` in a table's ``text`` with ``count``, ``ids`` and ``packed_ids``."""
     spark = texts.sparkSession
     tokenizer = spark.sparkContext.broadcast(vocabulary.tokenizer)
 
     def encode_words(words: pa.Array) -> pa.Array:
-        return pa.array(_ids_of(tokenizer.value, words.to_pylist()), pa.list_(pa.int32()))
+        ids = pa.array(_ids_of(tokenizer.value, words.to_pylist()), pa.list_(pa.int32()))
+        buffers = (4 * ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4"))
+        packed = pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
+        return pa.StructArray.from_arrays([ids, packed], ["ids", "packed_ids"])
 
     count_words = partial(_count_words, split=vocabulary.split)
     counts = texts.select("text").mapInArrow(count_words, "word string, count long")
     counts = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    return counts.withColumn("ids", F.arrow_udf(encode_words, "array<int>")("word"))
+    encoded = F.arrow_udf(encode_words, "ids array<int>, packed_ids binary")("word")
+    return counts.withColumn("encoded", encoded).select("word", "count", "encoded.*")
 
 
 def encode(
@@ -119,12 +123,14 @@ def encode(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_frequent_words: int = 1 << 19,
+    waves: int = 4,
 ) -> DataFrame:
     """For each row: its id and the chosen columns of :data:`OUTPUTS`.
 
     The ids are the tokenizer's for the whole text, without added special tokens, and ``decoded`` is
-    what :func:`decode` makes of them. At most ``max_frequent_words`` words are broadcast; the
-    result is the same for any number.
+    what :func:`decode` makes of them. At most ``max_frequent_words`` words are broadcast. The
+    others are joined in ``waves``, so that only that share of them lies in shuffle files at a time.
+    The result depends on neither number.
 
     A null text is an empty one. Repeated rows and null or repeated ids each give their own row.
     Other columns are ignored, and an empty table gives no rows.
@@ -135,22 +141,22 @@ def encode(
     texts = documents.select(key.alias("key"), text)
     id_type = documents.select(id_column).schema[0].dataType.simpleString()
     keyed = f"key struct<id:{id_type},text_hash:long>"
-    per_word = ["ids", *({"decoded"} & set(outputs))]
+    per_word = ["packed_ids", *({"decoded"} & set(outputs))]
 
     with Scratch(spark) as scratch:
         table = stage(word_table(texts, vocabulary), scratch)
         if "decoded" in per_word:
-            table = stage(decode(table.selectExpr("*", "ids AS copy"), vocabulary, "copy"), scratch)
+            table = stage(decode(table, vocabulary), scratch)
         is_frequent = _most_frequent(table, max_frequent_words)
         frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
-        frequent = spark.sparkContext.broadcast(frequent.drop("count").combine_chunks())
+        frequent = spark.sparkContext.broadcast(frequent.select(["word", *per_word]))
         lookup = {"split": vocabulary.split, "frequent": frequent}
         placed = f"{keyed}, position int, word string"
-        rare = texts.mapInArrow(partial(_rare_words, **lookup), placed)
-        rare = rare.join(table.where(~is_frequent), "word")
-        rare = stage(rare.select("key", F.struct("position", *per_word).alias("word")))
+        placed = stage(texts.mapInArrow(partial(_rare_words, **lookup), placed), scratch)
+        rare = _join_back(placed, table.where(~is_frequent).select("word", *per_word), waves)
 
-    rare = rare.repartition(width, "key").groupBy("key").agg(F.collect_set("word").alias("rare"))
+    rare = rare.repartition(width, "key").groupBy("key")
+    rare = rare.agg(F.flatten(F.collect_list("rare")).alias("rare"))
     coded = texts.mapInArrow(partial(_code_words, **lookup), f"{keyed}, n_words int, codes binary")
     joined = coded.repartition(width, "key").join(rare, "key", "left")
     schema = ", ".join([f"id {id_type}", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
@@ -196,6 +202,19 @@ def _most_frequent(table: DataFrame, limit: int) -> Column:
     return short & (level > too_low)
 
 
+def _join_back(placed: DataFrame, table: DataFrame, waves: int) -> DataFrame:
+    """Per text and wave, ``rare``: its placed words' positions with what the table holds."""
+    entry = F.struct("position", *table.drop("word").columns)
+    parts = []
+    for wave in range(waves):
+        is_due = F.pmod(F.xxhash64("word"), F.lit(waves)) == wave
+        due = placed.where(is_due).join(table.where(is_due), "word")
+        # A text's rare words are scattered, so nothing is gained by gathering before the shuffle.
+        by_text = due.repartition("key").groupBy("key")
+        parts.append(stage(by_text.agg(F.collect_set(entry).alias("rare"))))
+    return reduce(DataFrame.union, parts)
+
+
 def _split_up(batches: Batches, split: Split) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Rows of bounded size, with the list of words of each."""
     for batch in batches:
@@ -238,20 +257,16 @@ def _fill_in(batches: Batches, frequent: Broadcast, outputs: Sequence[str], glue
             rows = batch[part]
             starts = offsets_of(rows["n_words"].to_numpy())
             words = _words_in_order(rows, starts, frequent.value)
-            offsets, ids = words["ids"].offsets.to_numpy()[starts], words["ids"].values
-            packed = np.split(ids.to_numpy().astype("<u4"), offsets[1:-1])
-            columns = {
-                "id": rows["key"].field("id"),
-                "n_tokens": np.diff(offsets).astype(np.int64),
-                "ids": pa.ListArray.from_arrays(offsets, ids),
-                "packed_ids": [text.tobytes() for text in packed],
-            }
-            if "decoded" in words:
-                # A word of nothing but rare kinds of white space has no pieces to glue.
-                has_ids = list_lengths(words["ids"]) > 0
-                decoded = words["decoded"].filter(has_ids)
-                decoded = pa.ListArray.from_arrays(offsets_of(has_ids)[starts], decoded)
-                columns["decoded"] = pc.binary_join(decoded, glue)
+            # A word of nothing but rare kinds of white space has no pieces to glue.
+            has_ids = pc.binary_length(words["packed_ids"]).to_numpy() > 0
+            bounds, columns = offsets_of(has_ids)[starts], {"id": rows["key"].field("id")}
+            for name, parts in words.items():
+                lists = pa.ListArray.from_arrays(bounds, parts.filter(has_ids))
+                columns[name] = pc.binary_join(lists, glue if name == "decoded" else b"")
+            columns["n_tokens"] = pc.binary_length(columns["packed_ids"]).to_numpy() // np.int64(4)
+            if "ids" in outputs:
+                ids = np.frombuffer(b"".join(columns["packed_ids"].to_pylist()), "<i4")
+                columns["ids"] = pa.ListArray.from_arrays(offsets_of(columns["n_tokens"]), ids)
             yield pa.record_batch({name: columns[name] for name in ("id", *outputs)})
 
 
