@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazelake.llm.batches import offsets_of, spans
@@ -23,20 +23,21 @@ Pairs = tuple[np.ndarray, np.ndarray]
 # Given some rows, a function that keeps those pairs of their indexes that are linked.
 Check = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], Pairs]]
 
-_BUCKET = ("table", "key")
-_TILE = (*_BUCKET, "low_block", "high_block")
+BUCKET = ("table", "key")
+_TILE = (*BUCKET, "low_block", "high_block")
 _PAIRS_AT_ONCE = 1 << 16
 
 
-def tile(members: DataFrame, block_size: int, drop_lonely: bool = False) -> DataFrame:
+def tile(members: DataFrame, block_size: int, having: Column | None = None) -> DataFrame:
     """Repeat each member (``table``, ``key``, ``id``) for every tile that it takes part in.
 
-    ``drop_lonely`` leaves out members that are alone in their bucket. That costs a shuffle, and
-    pays where something large is attached to the members afterwards.
+    ``having`` is an aggregate that tells which buckets to keep. That costs a shuffle, and pays
+    where something large is attached to the members afterwards.
     """
-    sizes = members.groupBy(*_BUCKET).agg(F.count("*").alias("size"))
-    least, how = (1, "inner") if drop_lonely else (block_size, "left")
-    sized = join_summaries(members, sizes.where(F.col("size") > least), _BUCKET, how)
+    listed = F.count("*") > block_size if having is None else having
+    sizes = members.groupBy(*BUCKET).agg(F.when(listed, F.count("*")).alias("size"))
+    sizes = sizes.where(F.col("size").isNotNull())
+    sized = join_summaries(members, sizes, BUCKET, "left" if having is None else "inner")
     blocks = F.ceil(F.coalesce("size", F.lit(1)) / block_size).cast("int")
     met = sized.withColumn("own", F.pmod(F.hash("id"), blocks))
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))

@@ -5,6 +5,10 @@ direction and cuts the line into cells, so near vectors mostly share a cell (Dat
 Indyk and Mirrokni, "Locality-sensitive hashing scheme based on p-stable distributions", 2004).
 A table's key is several such cells. Vectors that share a key in any table have their cosine
 computed exactly, in the first such table only, so that each link is counted once.
+
+Equal vectors are searched as one. A large group of near copies would still fill a bucket in every
+table, so crowded buckets that overlap are merged into a *crowd*. Crowds are the buckets of an extra
+first table, and no later bucket that lies within one crowd is searched at all.
 """
 
 import math
@@ -19,12 +23,13 @@ from pyspark.sql import functions as F
 
 from hazelake.llm import buckets
 from hazelake.llm.batches import offsets_of
-from hazelake.llm.buckets import Pairs
+from hazelake.llm.buckets import BUCKET, Pairs
 from hazelake.llm.components import smallest_reachable
 from hazelake.llm.hashing import scramble
 from hazelake.llm.staging import stage
 from hazelake.llm.vectors import is_finite, one_per_id, to_matrix
-from hazelake.sources.scratch import Scratch
+from hazelake.operators.selection import join_summaries
+from hazelake.sources.scratch import Scratch, has_rows
 
 # How many unrelated vectors a vector may expect in each of its buckets.
 _STRANGERS = 0.05
@@ -135,11 +140,30 @@ def _link(
 
     keys = F.arrow_udf(keys_of, "array<int>")("vector", "group")
     hashed = stage(distinct.drop("digest").withColumn("keys", keys), scratch)
-    members = hashed.select("id", F.posexplode("keys").alias("table", "key"))
-    tiles = buckets.tile(members, block_size, drop_lonely=True).join(hashed, "id")
+    members = hashed.select("id", F.posexplode("keys").alias(*BUCKET))
+    crowds = stage(_crowds(members, block_size, scratch), scratch)
+    crowd = F.coalesce("crowd", F.hash("id"))
+    hashed = hashed.join(crowds, "id", "left").withColumn("keys", F.array_prepend("keys", crowd))
+    if has_rows(crowds):
+        hashed = stage(hashed, scratch)
+
+    members = hashed.select("id", crowd.alias("crowd"), F.posexplode("keys").alias(*BUCKET))
+    has_new_pairs = F.expr("count(*) > 1 AND (table = 0 OR min(crowd) < max(crowd))")
+    tiles = buckets.tile(members, block_size, has_new_pairs).join(hashed, "id").drop("crowd")
     return stage(buckets.link(tiles, partial(_cosine_check, min_cosine=min_cosine)), scratch)
 
 
+def _crowds(members: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
+    """For each ``id`` in a crowded bucket, its ``crowd``: the fullest bucket within two steps."""
+    sizes = members.groupBy(*BUCKET).count().where(F.col("count") > block_size)
+    fullest = stage(sizes.select(*BUCKET, F.struct("count", *BUCKET).alias("fullest")), scratch)
+    crowded = stage(members.join(fullest, list(BUCKET), "left_semi"), scratch)
+    for known, reached in ((BUCKET, ["id"]), (["id"], BUCKET), (BUCKET, ["id"])):
+        offers = join_summaries(crowded, fullest, known)
+        fullest = offers.groupBy(*reached).agg(F.max("fullest").alias("fullest"))
+    return fullest.select("id", F.hash("fullest").alias("crowd"))
+
+
 def _cosine_check(
     rows: pa.RecordBatch, min_cosine: float
 ) -> Callable[[np.ndarray, np.ndarray], Pairs]:
@@ -150,12 +174,22 @@ def _cosine_check(
         for earlier in range(table[a].max(initial=0)):
             new = (keys[earlier][a] != keys[earlier][b]) | (table[a] <= earlier)
             a, b = a[new], b[new]
-        near = (np.einsum("ij,ij->i", unit[a], unit[b]) >= min_cosine) & (group[a] == group[b])
+        near = (_cosines(unit, a, b) >= min_cosine) & (group[a] == group[b])
         return a[near], b[near]
 
     return keep_linked
 
 
+def _cosines(unit: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Pairs that fill much of a rectangle of rows are read from one matrix product."""
+    if len(a) and np.ptp(a) * np.ptp(b) < 8 * len(a):
+        block = unit[a.min() : a.max() + 1] @ unit[b.min() : b.max() + 1].T
+        return block[a - a.min(), b - b.min()]
+    steps = range(0, len(a) + 1, _VECTORS_AT_ONCE)
+    parts = [slice(start, start + _VECTORS_AT_ONCE) for start in steps]
+    return np.concatenate([np.einsum("ij,ij->i", unit[a[part]], unit[b[part]]) for part in parts])
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     matrix = to_matrix(vectors)
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
