@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hazelake import schemas
-from hazelake.sources.scratch import Scratch, has_rows
+from hazelake.sources.scratch import Scratch
 from hazelake.sources.table import Table
 
 _FILED_ON = "filed_on"
@@ -56,14 +56,16 @@ class RunLog:
         entries = self._filed(entries)
         # With a semi-join, a small batch scans the history without shuffling it.
         stored = self._table.read().join(entries, self._key, "left_semi")
+        earlier = stored.select(*self._key, F.struct(self._kept).alias("first"))
+        kept = {name: F.coalesce(f"first.{name}", name) for name in self._kept}
+        updated = entries.join(earlier, self._key, "left").withColumns(kept)
         with Scratch(entries.sparkSession) as scratch:
-            earlier = scratch.stage(stored.select(*self._key, F.struct(self._kept).alias("first")))
-            if not has_rows(earlier):
-                self._table.append(entries)
-            else:
-                kept = {name: F.coalesce(f"first.{name}", name) for name in self._kept}
-                updated = entries.join(earlier, self._key, "left").withColumns(kept)
-                self._table.upsert(updated, self._key)
+            measures = [F.count("first"), F.collect_set(_FILED_ON)]
+            updated, (n_reruns, days) = scratch.stage_measuring(updated, measures)
+            if n_reruns:
+                self._table.upsert(updated, self._key, days)
+            elif days:
+                self._table.append(updated)
 
     def _filed(self, entries: DataFrame) -> DataFrame:
         return entries.withColumn(_FILED_ON, F.col(self._timed_by).cast(schemas.DATE))

@@ -41,8 +41,8 @@ class RunningTotals:
         """Add the totals of one load. Loads come in the order of their numbers."""
         number = F.lit(load_number).cast(schemas.LONG)
         with Scratch(self.spark) as scratch:
-            delta = scratch.stage(totals).withColumns({"first_load": number, "last_load": number})
-            touched = self._table.partitions_of(delta)
+            delta, (touched,) = scratch.stage_measuring(totals, [F.collect_set(self.partition_by)])
+            delta = delta.withColumns({"first_load": number, "last_load": number})
             self._table.rewrite(touched, lambda stored: self._combine(stored, delta, load_number))
 
     @property

@@ -1,9 +1,10 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.session import is_local
@@ -63,15 +64,23 @@ class Scratch:
     def stage(self, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
         """Write rows once and return them as read back. ``rows_per_file`` of 0 sets no limit.
 
-        The rows are counted on their way. If there are none, the optimiser is told so, and drops
-        the joins and unions that they take part in.
+        If there are no rows, the optimiser is told so, and drops the joins and unions that they
+        take part in.
         """
+        return self.stage_measuring(rows, [], rows_per_file)[0]
+
+    def stage_measuring(
+        self, rows: DataFrame, aggregates: Sequence[Column], rows_per_file: int = 0
+    ) -> tuple[DataFrame, list]:
+        """:meth:`stage`, and the values of small aggregates, taken on the way without a job."""
         path, written = f"{self._folder}/{uuid4().hex}", Observation()
-        counted = rows.observe(written, F.count("*").alias("n_rows"))
-        counted.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
-        if written.get.get("n_rows") == 0:
-            return no_rows(self._spark, rows.schema.toNullable())
-        return self._spark.read.schema(rows.schema).parquet(path)
+        measures = [one.alias(f"m{n}") for n, one in enumerate([F.count("*"), *aggregates])]
+        writer = rows.observe(written, *measures).write
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        n_rows, *values = written.get.values()
+        if n_rows == 0:
+            return no_rows(self._spark, rows.schema.toNullable()), values
+        return self._spark.read.schema(rows.schema).parquet(path), values
 
 
 def has_rows(staged: DataFrame) -> bool:

@@ -142,12 +142,11 @@ class Table:
         """Write rows in place of their partitions. A crash can lose these, so keep the source."""
         replacing_partitions(self._sorted(rows), self.partition_by).parquet(self.path)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add rows in place of the stored ones with the same key. A key keeps its partition."""
+    def upsert(self, rows: DataFrame, key: Sequence[str], partitions: Collection) -> None:
+        """Add rows of some partitions in place of those with the same key, which never moves."""
         rows = rows.select(self._typed_columns)
         self.rewrite(
-            self.partitions_of(rows),
-            lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows),
+            partitions, lambda stored: stored.join(rows, list(key), "left_anti").unionByName(rows)
         )
 
     @property

@@ -14,7 +14,7 @@ from hazelake.operators.rules import plausible_value, time_problem
 from hazelake.operators.selection import DELIVERY_ORDER
 from hazelake.operators.timelines import number_spells
 from hazelake.sources.running_totals import RunningTotals
-from hazelake.sources.scratch import Scratch, has_rows
+from hazelake.sources.scratch import Scratch
 from hazelake.sources.table import Table
 from hazelake.streaming.live_table import LiveTable, hash_bucket
 
@@ -115,12 +115,14 @@ class ExceedanceAlerts(LiveTable):
 
     def _write(self, batch: DataFrame, batch_number: int) -> None:
         with Scratch(self.spark) as scratch:
-            periods = scratch.stage(self._periods(batch))
-            if not has_rows(periods):
+            span = [F.min("started_at"), F.max("ended_at")]
+            periods, (first, last) = scratch.stage_measuring(self._periods(batch), span)
+            if first is None:
                 return
-            touched = scratch.stage(self._touched_by(periods))
+            touched = self._touched_by(periods, first, last)
+            touched, (newest,) = scratch.stage_measuring(touched, [F.max("batch_number")])
             # A rewrite is all or nothing, so one spell of this batch shows that it is a retry.
-            if not touched.where(F.col("batch_number") >= batch_number).isEmpty():
+            if newest == batch_number:
                 return
             parts = touched.select(_SPELL.names).unionByName(periods)
             merged = number_spells(parts, ["location_id"], self._max_gap)
@@ -129,14 +131,15 @@ class ExceedanceAlerts(LiveTable):
             new = merged.select(*_SPELL.names, F.lit(batch_number).alias("batch_number"), day)
             # A day whose spells all move on is rewritten with one blank row.
             blanks = touched.select("day").distinct()
-            new = scratch.stage(new.unionByName(blanks, allowMissingColumns=True))
+            new = new.unionByName(blanks, allowMissingColumns=True)
+            new, (days,) = scratch.stage_measuring(new, [F.collect_set("day")])
 
             def replace_touched(stored: DataFrame) -> DataFrame:
                 spells = stored.where(F.col("location_id").isNotNull())
                 others = spells.join(touched, ["location_id", "started_at"], "left_anti")
                 return others.unionByName(new)
 
-            self._spells.rewrite(self._spells.partitions_of(new), replace_touched)
+            self._spells.rewrite(days, replace_touched)
 
     def _periods(self, batch: DataFrame) -> DataFrame:
         """One per location and slot as wide as the gap, which cannot hold two spells."""
@@ -148,14 +151,14 @@ class ExceedanceAlerts(LiveTable):
         slots = single.groupBy("location_id", slot_start(F.col("ts_utc"), self._max_gap))
         return slots.agg(*_merged_spell()).select(_SPELL.names)
 
-    def _touched_by(self, periods: DataFrame) -> DataFrame:
+    def _touched_by(self, periods: DataFrame, first: datetime, last: datetime) -> DataFrame:
         gap = F.lit(self._max_gap)
         reaches = periods.select(
             F.col("location_id").alias("place"),
             (F.col("started_at") - gap).alias("since"),
             (F.col("ended_at") + gap).alias("until"),
         )
-        since, until = reaches.agg(F.min("since"), F.max("until")).first()
+        since, until = first - self._max_gap, last + self._max_gap
         in_span = (F.col("day") >= since.date()) & (F.col("started_at") <= instant(until))
         touching = F.expr("location_id = place AND started_at <= until AND ended_at >= since")
         return self._spells.read().where(in_span).join(reaches, touching, "left_semi")
