@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyarrow import feather
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,7 @@ OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "packed_ids": "binary", "dec
 # Longer words are never broadcast, which bounds the broadcast in bytes as well as in rows.
 _MAX_FREQUENT_BYTES = 32
 _BYTES_AT_ONCE, _WORDS_AT_ONCE = 1 << 23, 1 << 18
+_TEXT_KEY = "block int, text_hash long"
 _SPLIT_PROBE = "It's  a\ttest, of 12 cuts:\n\n (a) b "
 
 
@@ -137,31 +139,39 @@ def encode(
     """
     spark, width = documents.sparkSession, shuffle_width(documents.sparkSession)
     text = F.make_valid_utf8(F.coalesce(text_column, F.lit(""))).alias("text")
-    key = F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"))
-    texts = documents.select(key.alias("key"), text)
-    id_type = documents.select(id_column).schema[0].dataType.simpleString()
-    keyed = f"key struct<id:{id_type},text_hash:long>"
+    texts = documents.select(F.col(id_column).alias("id"), text)
+    id_field = f"id {texts.schema['id'].dataType.simpleString()}"
     per_word = ["packed_ids", *({"decoded"} & set(outputs))]
 
     with Scratch(spark) as scratch:
         table = stage(word_table(texts, vocabulary), scratch)
         if "decoded" in per_word:
             table = stage(decode(table, vocabulary), scratch)
-        is_frequent = _most_frequent(table, max_frequent_words)
+        is_frequent, n_words = _most_frequent(table, max_frequent_words)
         frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
         frequent = spark.sparkContext.broadcast(frequent.select(["word", *per_word]))
         lookup = {"split": vocabulary.split, "frequent": frequent}
-        placed = f"{keyed}, position int, word string"
-        placed = stage(texts.mapInArrow(partial(_rare_words, **lookup), placed), scratch)
-        rare = _join_back(placed, table.where(~is_frequent).select("word", *per_word), waves)
 
-    rare = rare.repartition(width, "key").groupBy("key")
-    rare = rare.agg(F.flatten(F.collect_list("rare")).alias("rare"))
-    coded = texts.mapInArrow(partial(_code_words, **lookup), f"{keyed}, n_words int, codes binary")
-    joined = coded.repartition(width, "key").join(rare, "key", "left")
-    schema = ", ".join([f"id {id_type}", *(f"{name} {OUTPUTS[name]}" for name in outputs)])
-    fill_in = partial(_fill_in, frequent=frequent, outputs=outputs, glue=vocabulary.glue)
-    return joined.mapInArrow(fill_in, schema).withColumnRenamed("id", id_column)
+        # Texts meet their rare words in blocks of bounded size, within which a hash names them.
+        block = F.pmod(F.hash("id", "text_hash"), F.lit(n_words // _WORDS_AT_ONCE + width))
+        texts = texts.withColumn("text_hash", F.xxhash64("text")).withColumn("block", block)
+        placed = texts.mapInArrow(
+            partial(_rare_words, **lookup), f"{_TEXT_KEY}, position int, word string"
+        )
+        rare_table = table.where(~is_frequent).select("word", *per_word)
+        parcels = _join_back(stage(placed, scratch), rare_table, waves)
+
+    code_words = partial(_code_words, **lookup)
+    coded = texts.mapInArrow(code_words, f"{_TEXT_KEY}, {id_field}, codes binary")
+    coded = coded.repartition(width, "block").groupBy(coded.columns).count()
+    blocks = coded.groupBy("block").cogroup(parcels.repartition(width, "block").groupBy("block"))
+    glue = vocabulary.glue
+    filled = blocks.applyInArrow(
+        lambda rows, parcels: _fill_in(rows, parcels, frequent.value, outputs, glue),
+        ", ".join([id_field, "count long", *(f"{name} {OUTPUTS[name]}" for name in outputs)]),
+    )
+    repeated = filled.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return repeated.select(F.col("id").alias(id_column), *outputs)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_column: str = "ids") -> DataFrame:
@@ -192,27 +202,35 @@ def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
     return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
-def _most_frequent(table: DataFrame, limit: int) -> Column:
-    """A condition that at most ``limit`` words meet, from a histogram of at most 512 levels."""
+def _most_frequent(table: DataFrame, limit: int) -> tuple[Column, int]:
+    """A condition that at most ``limit`` words meet, and the number of words in the corpus.
+
+    Both come from a histogram of at most 512 levels of frequency.
+    """
     short = F.octet_length("word") <= _MAX_FREQUENT_BYTES
     level = F.floor(8 * F.log2("count"))
-    histogram = sorted(table.where(short).groupBy(level).count().collect(), reverse=True)
-    totals = accumulate(n_words for _, n_words in histogram)
+    levels = table.groupBy(level).agg(F.count_if(short), F.sum("count"))
+    histogram = sorted(levels.collect(), reverse=True)
+    totals = accumulate(row[1] for row in histogram)
     too_low = next((row[0] for row, total in zip(histogram, totals) if total > limit), -1)
-    return short & (level > too_low)
+    return short & (level > too_low), sum(row[2] for row in histogram)
 
 
 def _join_back(placed: DataFrame, table: DataFrame, waves: int) -> DataFrame:
-    """Per text and wave, ``rare``: its placed words' positions with what the table holds."""
-    entry = F.struct("position", *table.drop("word").columns)
-    parts = []
+    """Per ``block`` and wave, a compressed ``parcel``: the placed words with their table rows."""
+
+    def wrap(words: pa.Table) -> pa.Table:
+        parcel = pa.BufferOutputStream()
+        feather.write_feather(words.drop("block").sort_by("text_hash"), parcel, "zstd")
+        return pa.table({"block": words["block"][:1], "parcel": [parcel.getvalue().to_pybytes()]})
+
+    parcels = []
     for wave in range(waves):
         is_due = F.pmod(F.xxhash64("word"), F.lit(waves)) == wave
-        due = placed.where(is_due).join(table.where(is_due), "word")
-        # A text's rare words are scattered, so nothing is gained by gathering before the shuffle.
-        by_text = due.repartition("key").groupBy("key")
-        parts.append(stage(by_text.agg(F.collect_set(entry).alias("rare"))))
-    return reduce(DataFrame.union, parts)
+        due = placed.where(is_due).join(table.where(is_due), "word").drop("word")
+        by_block = due.repartition("block").distinct().groupBy("block")
+        parcels.append(stage(by_block.applyInArrow(wrap, "block int, parcel binary")))
+    return reduce(DataFrame.union, parcels)
 
 
 def _split_up(batches: Batches, split: Split) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
@@ -233,8 +251,9 @@ def _rare_words(batches: Batches, split: Split, frequent: Broadcast) -> Batches:
         places, starts = places.to_numpy().astype(np.int64), offsets_of(list_lengths(words))
         owners = starts.searchsorted(places, "right") - 1
         positions = (places - starts[owners]).astype(np.int32)
-        columns = [rows["key"].take(owners), positions, words.flatten().take(places)]
-        yield pa.record_batch(columns, ["key", "position", "word"])
+        keys = rows.select(["block", "text_hash"]).take(owners)
+        placed = keys.append_column("position", pa.array(positions))
+        yield placed.append_column("word", words.flatten().take(places))
 
 
 def _code_words(batches: Batches, split: Split, frequent: Broadcast) -> Batches:
@@ -245,49 +264,51 @@ def _code_words(batches: Batches, split: Split, frequent: Broadcast) -> Batches:
     compress = zstandard.ZstdCompressor(level=1).compress
     for rows, words in _split_up(batches, split):
         ranks = pc.index_in(words.flatten(), frequent.value["word"]).fill_null(-1).to_numpy() + 1
-        lengths = list_lengths(words)
-        texts = np.split(ranks.view(np.uint8).reshape(-1, 4), offsets_of(lengths)[1:-1])
-        codes = [compress(text.T.tobytes()) for text in texts]
-        yield pa.record_batch({"key": rows["key"], "n_words": lengths, "codes": codes})
-
-
-def _fill_in(batches: Batches, frequent: Broadcast, outputs: Sequence[str], glue: str) -> Batches:
-    for batch in batches:
-        for part in spans(batch["n_words"].to_numpy(), _WORDS_AT_ONCE):
-            rows = batch[part]
-            starts = offsets_of(rows["n_words"].to_numpy())
-            words = _words_in_order(rows, starts, frequent.value)
-            # A word of nothing but rare kinds of white space has no pieces to glue.
-            has_ids = pc.binary_length(words["packed_ids"]).to_numpy() > 0
-            bounds, columns = offsets_of(has_ids)[starts], {"id": rows["key"].field("id")}
-            for name, parts in words.items():
-                lists = pa.ListArray.from_arrays(bounds, parts.filter(has_ids))
-                columns[name] = pc.binary_join(lists, glue if name == "decoded" else b"")
-            columns["n_tokens"] = pc.binary_length(columns["packed_ids"]).to_numpy() // np.int64(4)
-            if "ids" in outputs:
-                ids = np.frombuffer(b"".join(columns["packed_ids"].to_pylist()), "<i4")
-                columns["ids"] = pa.ListArray.from_arrays(offsets_of(columns["n_tokens"]), ids)
-            yield pa.record_batch({name: columns[name] for name in ("id", *outputs)})
+        ends = offsets_of(list_lengths(words))[1:-1]
+        texts = np.split(ranks.view(np.uint8).reshape(-1, 4), ends)
+        codes = pa.array([compress(text.T.tobytes()) for text in texts])
+        yield rows.select(["block", "text_hash", "id"]).append_column("codes", codes)
+
+
+def _fill_in(
+    rows: pa.Table, parcels: pa.Table, frequent: pa.Table, outputs: Sequence[str], glue: str
+) -> pa.Table:
+    """String together, for each text of a block, what the table holds for its words."""
+    hashes = rows["text_hash"].to_numpy()
+    _, first_rows, text_of_row = np.unique(hashes, return_index=True, return_inverse=True)
+    words, starts = _words_in_order(rows.take(first_rows), parcels, frequent)
+    # A word of nothing but rare kinds of white space has no pieces to glue.
+    has_ids = pc.binary_length(words["packed_ids"]).to_numpy() > 0
+    bounds, texts = offsets_of(has_ids)[starts], {}
+    for name in words.column_names:
+        parts = pa.ListArray.from_arrays(bounds, words[name].combine_chunks().filter(has_ids))
+        texts[name] = pc.binary_join(parts, glue if name == "decoded" else b"")
+    texts["n_tokens"] = pc.binary_length(texts["packed_ids"]).to_numpy() // np.int64(4)
+    if "ids" in outputs:
+        ids = np.frombuffer(b"".join(texts["packed_ids"].to_pylist()), "<i4")
+        texts["ids"] = pa.ListArray.from_arrays(offsets_of(texts["n_tokens"]), ids)
+    chosen = {name: texts[name].take(text_of_row) for name in outputs}
+    return pa.table({"id": rows["id"], "count": rows["count"], **chosen})
 
 
 def _words_in_order(
-    rows: pa.RecordBatch, starts: np.ndarray, frequent: pa.Table
-) -> dict[str, pa.Array]:
-    """What the table holds for each word of some coded texts, position by position."""
+    texts: pa.Table, parcels: pa.Table, frequent: pa.Table
+) -> tuple[pa.Table, np.ndarray]:
+    """The table row of every word of texts sorted by hash, and where each text starts."""
     decompress = zstandard.ZstdDecompressor().decompress
-    texts = (np.frombuffer(decompress(one.as_py()), np.uint8) for one in rows["codes"])
-    planes = np.hstack([text.reshape(4, -1) for text in texts])
-    ranks = pa.array(np.ascontiguousarray(planes.T).view(np.int32).ravel()).dictionary_encode()
-    places = ranks.dictionary.to_numpy() - 1
+    coded = (np.frombuffer(decompress(codes), np.uint8) for codes in texts["codes"].to_pylist())
+    planes = [text.reshape(4, -1) for text in coded]
+    starts = offsets_of([text.shape[1] for text in planes])
+    ranks = np.ascontiguousarray(np.hstack(planes).T).view(np.int32).ravel()
+    ranks = pa.array(ranks).dictionary_encode()
+    places, codes = ranks.dictionary.to_numpy() - 1, ranks.indices.to_numpy().copy()
     used = frequent.drop("word").take(pa.array(places, mask=places < 0))
-    rare = rows["rare"].flatten()
-    gaps = np.repeat(starts[:-1], list_lengths(rows["rare"])) + rare.field("position").to_numpy()
-    codes = ranks.indices.to_numpy().copy()
-    codes[gaps] = len(used) + np.arange(len(rare))
-    return {
-        name: pa.concat_arrays([*column.chunks, rare.field(name).cast(column.type)]).take(codes)
-        for name, column in zip(used.column_names, used.columns)
-    }
+    for parcel in parcels["parcel"]:
+        rare = feather.read_table(pa.BufferReader(parcel.as_buffer()), use_threads=False)
+        owners = texts["text_hash"].to_numpy().searchsorted(rare["text_hash"].to_numpy())
+        codes[starts[owners] + rare["position"].to_numpy()] = len(used) + np.arange(len(rare))
+        used = pa.concat_tables([used, rare.select(used.column_names).cast(used.schema)])
+    return used.combine_chunks().take(codes), starts
 
 
 def _string_up(batches: Batches, glue: bytes) -> Batches:
