@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.llm.network import Network, fit_network
+from hazelake.llm.staging import stage
 from hazelake.llm.word_vectors import fit_word_vectors, pool
+from hazelake.sources.scratch import Scratch
 
 
 @dataclass(frozen=True)
@@ -63,10 +65,12 @@ def fit(
 
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     known = known.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
-    drawn = known.join(texts, "id", "left_semi").withColumn("draw", F.xxhash64(F.lit(seed), "id"))
-    chosen = texts.join(F.broadcast(drawn.orderBy("draw").limit(max_examples)), "id")
-    chosen = chosen.withColumn("x", F.arrow_udf(pooled, "array<float>")("text"))
-    examples = chosen.groupBy("draw", "label").agg(F.max("x").alias("x")).toArrow().sort_by("draw")
+    with Scratch(documents.sparkSession) as scratch:
+        drawn = _draw(stage(known.join(texts, "id", "left_semi"), scratch), max_examples, seed)
+        chosen = texts.join(F.broadcast(drawn), "id")
+        chosen = chosen.withColumn("x", F.arrow_udf(pooled, "array<float>")("text"))
+        examples = chosen.groupBy("draw", "label").agg(F.max("x").alias("x"))
+        examples = examples.toArrow().sort_by("draw")
 
     width = pool(pa.array([], pa.binary()), vectors).shape[1]
     features = examples["x"].combine_chunks().flatten().to_numpy().reshape(-1, width)
@@ -79,8 +83,8 @@ def with_scores(
 ) -> DataFrame:
     """Add or replace ``output``: the probability, from 0 to 1, that a row's text is of quality.
 
-    Every row is scored on its own and where it lies, without a shuffle. Null, empty and blank texts
-    all get the score of a text without words.
+    Every row is scored on its own and where it lies, without a shuffle. Null and empty texts
+    get the score of a text without words.
     """
     vectors, network = documents.sparkSession.sparkContext.broadcast(model.vectors), model.network
 
@@ -99,3 +103,10 @@ def drop_low_quality(
     rows = documents.select(F.struct("*").alias("row"))
     scored = with_scores(rows, model, f"row.`{text_column}`")
     return scored.where(F.col("score") >= min_score).select("row.*")
+
+
+def _draw(rows: DataFrame, limit: int, seed: int) -> DataFrame:
+    """The rows with the lowest ``draw``, a hash of their id. Only likely ones are sorted."""
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "id"))
+    return drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).orderBy("draw").limit(limit)

@@ -83,7 +83,7 @@ def write_shards(
     Special-token strings in a text are ordinary text. Repeated rows are packed again, and null ids
     are listed as null. Other columns are ignored. An empty table gives a manifest and no shard.
     """
-    spark = documents.sparkSession
+    spark, uri = documents.sparkSession, _qualified(documents.sparkSession, folder)
     if folders.exists(spark, f"{folder}/{_MANIFEST}"):
         raise FileExistsError(f"{folder} holds a complete set of shards")
     with Scratch(spark) as scratch:
@@ -102,10 +102,10 @@ def write_shards(
             due = placed.select("slot", "tokens").where(shard.between(first, first + count - 1))
             # Slots have no gaps, so the ranges are exact and need no sampling.
             ranges = due.repartitionById(count, shard - first).sortWithinPartitions("slot")
-            write = partial(_write_shard, folder=folder, layout=layout)
+            write = partial(_write_shard, folder=uri, layout=layout)
             with sparing_disk(spark):
                 ranges.mapInArrow(write, "shard int").write.format("noop").mode("append").save()
-    _publish(folder, _MANIFEST, iter([json.dumps(asdict(layout), indent=2).encode()]))
+    _publish(uri, _MANIFEST, iter([json.dumps(asdict(layout), indent=2).encode()]))
     return layout
 
 
@@ -137,12 +137,13 @@ def read_batches(
 
 def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The shards as a table of ``slot`` and the bytes of its ``tokens``."""
-    layout = read_layout(folder)
+    uri = _qualified(spark, folder)
+    layout = read_layout(uri)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch["id"].to_pylist() for batch in batches):
             slots = layout.slots_of(shard)
-            for first, rows in read_batches(folder, slots.start, slots.stop):
+            for first, rows in read_batches(uri, slots.start, slots.stop):
                 tokens = [row.tobytes() for row in rows]
                 yield pa.record_batch({"slot": first + np.arange(len(rows)), "tokens": tokens})
 
@@ -151,7 +152,14 @@ def read_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """For each ``slot``: its ``sequence`` in corpus order, ``n_tokens`` and ``doc_ids``."""
-    return spark.read.parquet(f"{folder}/{read_layout(folder).index_folder}")
+    layout = read_layout(_qualified(spark, folder))
+    return spark.read.parquet(f"{folder}/{layout.index_folder}")
+
+
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """The URI that Spark takes a path for. PyArrow would take one without a scheme as local."""
+    file_system, location = folders.resolve(spark, folder)
+    return file_system.makeQualified(location).toUri().toASCIIString()
 
 
 def _with_slots(packed: DataFrame, permutation: Permutation, scratch: Scratch) -> DataFrame:

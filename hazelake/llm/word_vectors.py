@@ -7,6 +7,7 @@ hashed into a fixed number of slots, which bounds the table at any corpus size.
 components tell a word's shape, which is all that can be known of a word too rare to own its slot.
 """
 
+import string
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,19 +19,15 @@ from pyspark.sql import functions as F
 from hazelake.llm.batches import passages
 from hazelake.llm.hashing import scramble
 
-# A word's shape has a bit for each kind of byte in it. Bytes beyond ASCII count as lower case.
+# The shape of a word of letters and digits has a bit for each kind of byte in it, where bytes
+# beyond ASCII count as lower case. The other shapes are one symbol, several, and line ends.
 _SPACE, _LOWER, _UPPER, _DIGIT, _SYMBOL, _SYMBOLS, _LINE_END = 0, 1, 2, 4, 8, 9, 10
-_KINDS = np.array(
-    [
-        _LOWER * (byte.islower() or not byte.isascii())
-        + _UPPER * byte.isupper()
-        + _DIGIT * byte.isdigit()
-        + _LINE_END * (byte == b"\n")
-        or _SYMBOL * (not byte.isspace())
-        for byte in (bytes([value]) for value in range(256))
-    ],
-    np.uint8,
-)
+_KINDS = np.full(256, _SYMBOL, np.uint8)
+_KINDS[[*string.ascii_lowercase.encode(), *range(128, 256)]] = _LOWER
+_KINDS[[*string.ascii_uppercase.encode()]] = _UPPER
+_KINDS[[*string.digits.encode()]] = _DIGIT
+_KINDS[[*string.whitespace.encode()]] = _SPACE
+_KINDS[ord("\n")] = _LINE_END
 # A word is a run of bytes that agree in this.
 _RUNS = np.where(np.isin(_KINDS, (_UPPER, _DIGIT)), _LOWER, _KINDS)
 # A word's hash is the sum of a random number for each pair of a byte and its place.
