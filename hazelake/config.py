@@ -41,6 +41,7 @@ LOCAL_TIMEZONE = "Europe/Paris"
 RUN_INTERVAL = timedelta(minutes=15)
 FEED_WINDOW = timedelta(minutes=5)
 
+MICROSECOND = timedelta(microseconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 WEEK = timedelta(days=7)

@@ -5,12 +5,11 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazelake.config import HOUR
+from hazelake.config import HOUR, MICROSECOND
 from hazelake.schemas import INSTANT, LONG
 
 _ORIGIN = datetime(1, 1, 1)
 _EPOCH = datetime(1970, 1, 1)
-_MICROSECOND = timedelta(microseconds=1)
 
 
 def utc_now() -> datetime:
@@ -35,7 +34,7 @@ def slot_start(ts: Column, width: timedelta) -> Column:
 
     This is Spark's tumbling window: one per ``select`` or ``groupBy``, and null instants drop out.
     """
-    return F.window(ts, f"{width // _MICROSECOND} microseconds").start
+    return F.window(ts, f"{width // MICROSECOND} microseconds").start
 
 
 def hour_start(ts: Column) -> Column:
@@ -61,7 +60,7 @@ def seconds_between(start: Column, end: Column) -> Column:
 def local_time(ts: Column, zone: str) -> Column:
     """The wall-clock time of an instant in ``zone``, with daylight saving."""
     # ``convert_timezone`` gives the same, but looks both zones up anew for every row.
-    zoned = F.timestamp_micros(whole_periods(ts - instant(_EPOCH), _MICROSECOND))
+    zoned = F.timestamp_micros(whole_periods(ts - instant(_EPOCH), MICROSECOND))
     return to_instant(F.from_utc_timestamp(zoned, zone))
 
 

@@ -151,7 +151,7 @@ def bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = rehearsal.empty_lake(snapshot).bronze
     with Scratch(spark) as scratch:
         decoded = decode(with_run_date(snapshot.read("feed_payloads")))
-        readable = scratch.stage(decoded.where("readable").drop("readings"))
+        readable = ingest.stage_decoded(decoded.where("readable").drop("readings"), scratch)
         bronze.archive(readable)
         bronze.archive(readable)
     return bronze.read().select(

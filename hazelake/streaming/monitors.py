@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake import schemas
-from hazelake.config import DEFAULT_THRESHOLDS, FEED_WINDOW, HOUR, PM25, Thresholds
+from hazelake.config import DEFAULT_THRESHOLDS, FEED_WINDOW, HOUR, MICROSECOND, PM25, Thresholds
 from hazelake.functions.air import air_band, within_guideline
 from hazelake.functions.parsing import parse_timestamp
 from hazelake.functions.times import hour_start, instant, slot_start, whole_periods
@@ -31,7 +31,6 @@ _SIGHTING = schemas.struct(
     schemas.struct(age=schemas.LONG),
     [schemas.MEASUREMENT[name] for name in (*DELIVERY_ORDER, "ts_utc", "location_id", "value")],
 )
-_TICK = timedelta(microseconds=1)
 _SPELL = schemas.struct(
     location_id=schemas.LONG,
     started_at=schemas.INSTANT,
@@ -78,7 +77,7 @@ class SensorBoard(LiveTable):
     def _write(self, batch: DataFrame, batch_number: int) -> None:
         sensors = (
             batch.where((F.col("pollutant_code") == PM25) & plausible_value())
-            .withColumn("age", whole_periods(instant(datetime.max) - F.col("ts_utc"), _TICK))
+            .withColumn("age", whole_periods(instant(datetime.max) - F.col("ts_utc"), MICROSECOND))
             .groupBy("sensor_id", hash_bucket("sensor_id", self._n_buckets))
             .agg(F.min(F.struct(_SIGHTING.names)).alias("current"), F.count("*").alias("n_rows"))
         )
