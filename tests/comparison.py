@@ -6,16 +6,13 @@ from pathlib import Path
 
 import duckdb
 
-from hazelake import schemas
-
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a snapshot."""
     connection = duckdb.connect()
-    for name in schemas.ALL_TABLES:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.read_parquet(str(files)).create_view(name)
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 

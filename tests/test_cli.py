@@ -10,7 +10,7 @@ from hazelake.cli import main
 from hazelake.reports import REPORTS
 from hazelake.session import concurrently
 from hazelake.streaming.monitors import SensorBoard
-from tests.builders import CLOCK, payload, reading, values
+from tests.builders import CLOCK, payload, reading, values, write_snapshot
 
 
 @pytest.fixture
@@ -47,7 +47,8 @@ def test_a_day_of_operations(spark, command, answer, tmp_path):
     assert [alert["main_rule"] for alert in answer("alerts")] == ["accuracy"]
 
     assert command("replay", "morning") == 0
-    assert answer("alerts") == []
+    assert answer("alerts") == answer("recover") == []
+    assert command("compact", "2026-07-08") == 0
     assert answer("sql", "SELECT count(*) AS n FROM fact_measurement") == [{"n": 2}]
     assert answer("report", "dashboard_kpis", "--clock", clock) == [
         {"pct_above_limit": 100.0, "best_hour": 11, "active_sensors": 1}
@@ -85,6 +86,12 @@ def test_maintenance_commands_write_their_results(spark, hostile_dir, tmp_path):
     assert written == {*repaired, *released, "map_layer", "star_extract"}
 
 
+def test_routes_are_recommended_from_given_tables(answer, tmp_path):
+    tables = Path(write_snapshot(tmp_path / "tables", route_requests=[(1, 7, None, None, 500)]))
+    (row,) = answer("routes", tables / "path_segments.parquet", tables / "route_requests.parquet")
+    assert row["status"] == "no_measured_route"
+
+
 def test_every_report_runs_on_an_empty_lake(spark, lake: Lake):
     steps = [lambda run=run: run(lake, Scope(CLOCK)).count() for run in REPORTS.values()]
     sizes = dict(zip(REPORTS, concurrently(spark, *steps)))

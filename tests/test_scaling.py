@@ -1,7 +1,7 @@
 """Work that must not grow with the history, and hot keys that must be split."""
 
+import json
 from collections.abc import Callable
-from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,44 +28,56 @@ SMALL_LIMITS = {
 }
 
 
-def rows_moved(spark, job_group: str) -> tuple[int, int]:
-    """The rows that a group of jobs has read from files, and those that it has shuffled."""
-    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
-    context.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
-    stage_ids = {stage_id for job in jobs for stage_id in job.stageIds}
-    stages = [context.statusStore().lastStageAttempt(stage_id) for stage_id in stage_ids]
-    return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
-
-
-def measured(spark, work: Callable[[], object]) -> tuple:
-    spark.sparkContext.setJobGroup(job_group := uuid4().hex, "measured")
-    result = work()
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    return result, *rows_moved(spark, job_group)
-
-
-def test_one_old_id_does_not_open_the_history(spark, scratch):
+@pytest.fixture
+def rows_moved(spark, tmp_path_factory) -> Callable[[Callable[[], object]], tuple[int, int]]:
+    """Runs some work, and tells from its event log how many rows it read and shuffled."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(work: Callable[[], object]) -> tuple[int, int]:
+        folder = tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        work()
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+        events = map(json.loads, (folder / "log").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return (
+            sum(task["Input Metrics"]["Records Read"] for task in tasks),
+            sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        )
+
+    return measure
+
+
+def test_one_old_id_does_not_open_the_history(spark, scratch, rows_moved):
     def look_up(n_days: int) -> tuple:
         history = scratch.stage(spark.range(n_days * 20_000, numPartitions=n_days))
         newest = n_days * 20_000
         batch = frame(spark, "id long", zip([7, *range(newest - 10, newest + 500)]))
-        return measured(spark, lambda: len(known_ids(batch, history, "id").collect()))
+        assert known_ids(batch, history, "id").count() == 11
+        return rows_moved(lambda: known_ids(batch, history, "id").collect())
 
-    assert look_up(3) == look_up(30) and look_up(3)[0] == 11
+    assert look_up(3) == look_up(30) > (0, 0)
 
 
 @pytest.mark.parametrize("kind", [HourlyMeans, ExceedanceAlerts])
-def test_a_batch_does_the_same_work_after_2_and_after_30_days(spark, tmp_path, kind):
+def test_a_batch_does_the_same_work_after_2_and_after_30_days(spark, tmp_path, rows_moved, kind):
     def work_after(n_days: int) -> tuple[int, int]:
         table, inbox = kind(spark, str(tmp_path / f"live {n_days}")), tmp_path / f"inbox {n_days}"
         times = [CLOCK - back * DAY - minutes(m) for back in range(n_days) for m in (0, 40)]
         past = [measurement(1, 20.0, at, location_id=place) for at in times for place in range(20)]
         table.catch_up(deliver(spark, inbox, *past))
         batch = [measurement(2, 20.0, CLOCK + minutes(15), location_id=n) for n in range(20)]
-        query = table.follow(deliver(spark, inbox, *batch))
-        query.awaitTermination()
-        return rows_moved(spark, str(query.runId))
+        stream = deliver(spark, inbox, *batch)
+        return rows_moved(lambda: table.catch_up(stream))
 
     assert work_after(2) == work_after(30) > (0, 0)
 
