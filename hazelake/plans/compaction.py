@@ -24,13 +24,17 @@ def compact_facts(
 
     A job that stopped is completed by running it again. Days that are compact already stay.
     """
-    facts.finish_rewrite()
-    wanted = files_wanted(facts, first_open_day, rows_per_file)
-    if wanted:
+    resumed = {}
+    if redo := Redo.unpublished(facts.spark, facts.path):
+        days = redo.read(facts.schema).groupBy("date_key")
+        resumed = dict(days.agg(F.ceil(F.count("*") / rows_per_file)).collect())
+        merge_files(facts, redo, resumed)
+        redo.close()
+    if wanted := files_wanted(facts, first_open_day, rows_per_file):
         redo = set_aside(facts, wanted)
         merge_files(facts, redo, wanted)
         redo.close()
-    return sorted(wanted)
+    return sorted(resumed | wanted)
 
 
 def file_counts(facts: Table) -> DataFrame:
