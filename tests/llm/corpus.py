@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from random import Random
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,18 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict.fromkeys(_CLASHING, F.lit("extra")))
 
 
+def losing_tasks(rows: DataFrame, id_column: str) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies half-way."""
+
+    @F.udf("long")
+    def die_on_first_attempt(number):
+        if number and number % 10 == 9 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+        return number
+
+    return rows.withColumn(id_column, die_on_first_attempt(id_column))
+
+
 def stored(folder: str, table: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
     return [tuple(row.values()) for row in rows]

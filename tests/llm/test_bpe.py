@@ -9,7 +9,7 @@ from tokenizers import Tokenizer, decoders
 from hazelake.llm import bpe, queries
 from tests.builders import frame, values
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, odd_texts, plan_of, stored
+from tests.llm.corpus import documents, losing_tasks, odd_texts, plan_of, stored
 
 # Made up for the test: special tokens inside texts.
 SPECIAL = "a<|endoftext|>b  <|startoftext|> <|ENDOFTEXT|> 'll \u00a0 'LL"
@@ -40,9 +40,9 @@ def test_the_sample_equals_the_tokenizer(spark, sample, words):
 )
 def test_odd_texts_and_repeated_rows(spark, tokenizer_dir, name, max_frequent_words):
     vocabulary = bpe.Vocabulary.from_file(str(tokenizer_dir / name))
-    rows = [*enumerate(odd_texts()), (20, SPECIAL), (20, SPECIAL), (20, "other"), (None, "no id")]
+    rows = [*enumerate(odd_texts()), (19, SPECIAL), (19, SPECIAL), (19, "other"), (None, "no id")]
     outputs = ["ids", "packed_ids", "decoded"]
-    table = documents(spark, rows)
+    table = losing_tasks(documents(spark, rows), "doc_id")
     encoded = bpe.encode(table, vocabulary, outputs, max_frequent_words=max_frequent_words)
     expected = [(doc_id, *whole(vocabulary.tokenizer, text)) for doc_id, text in rows]
     assert_same_rows(encoded.collect(), expected)

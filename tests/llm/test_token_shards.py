@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from hazelake.llm import packing, queries, token_shards
 from hazelake.llm.permutation import Permutation
 from tests.builders import values
-from tests.llm.corpus import documents, odd_texts, prose, stored
+from tests.llm.corpus import documents, losing_tasks, odd_texts, prose, stored
 
 ROWS = [
     *enumerate([*odd_texts(), *(prose(Random(n), 7 * n) for n in range(40))]),
@@ -90,7 +90,8 @@ def test_a_job_that_stopped_is_run_again(spark, encoding, folder, tmp_path, monk
         raise OSError("made-up failure before the manifest is written")
 
     def write():
-        token_shards.write_shards(documents(spark, ROWS), encoding, str(tmp_path), waves=1, **SMALL)
+        table = losing_tasks(documents(spark, ROWS), "doc_id")
+        token_shards.write_shards(table, encoding, str(tmp_path), waves=1, **SMALL)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
         patch.setattr(token_shards, "asdict", crash)

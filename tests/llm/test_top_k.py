@@ -2,7 +2,6 @@
 
 import math
 
-import duckdb
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,15 +9,14 @@ from hypothesis import strategies as st
 from hazelake.llm import queries, top_k
 from hazelake.llm.statements import TOP_NEIGHBOURS_SQL
 from tests.builders import frame, values
+from tests.comparison import connect
 from tests.llm.corpus import with_clashing_columns
 
 EMBEDDING = "vec_id long, embedding array<float>"
 
 
 def test_the_sample_equals_its_sql(spark, sample):
-    database = duckdb.connect()
-    database.read_parquet(f"{sample}/embeddings.parquet").create_view("embeddings")
-    expected = sorted(database.sql(TOP_NEIGHBOURS_SQL).fetchall())
+    expected = sorted(connect(sample).sql(TOP_NEIGHBOURS_SQL).fetchall())
     assert values(queries.top_neighbours(spark, sample)) == expected != []
 
 

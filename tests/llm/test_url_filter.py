@@ -3,21 +3,18 @@
 from itertools import product
 from random import Random
 
-import duckdb
-
 from hazelake.llm import prefix_join, queries, url_filter
 from hazelake.llm.statements import URL_VERDICTS_SQL
 from tests.builders import frame, values
-from tests.llm.corpus import plan_of, with_clashing_columns
+from tests.comparison import connect
+from tests.llm.corpus import losing_tasks, plan_of, with_clashing_columns
 
 PAGE, RULE = "page_id long, url string", "verdict string, host string, path string"
 
 
 def test_the_sample_equals_its_sql_without_python(spark, sample):
-    database = duckdb.connect()
-    database.read_parquet(f"{sample}/pages.parquet").create_view("pages")
     verdicts = queries.url_verdicts(spark, sample)
-    assert values(verdicts) == sorted(database.sql(URL_VERDICTS_SQL).fetchall()) != []
+    assert values(verdicts) == sorted(connect(sample).sql(URL_VERDICTS_SQL).fetchall()) != []
     assert not any(word in plan_of(verdicts) for word in ("Python", "Arrow", "RDD", "NestedLoop"))
 
 
@@ -65,6 +62,7 @@ def test_nested_rules_equal_trying_each(spark):
 
     pages = frame(spark, PAGE, [(n, f"http://{host}{path}") for n, (host, path) in enumerate(urls)])
     ignored = [("allow", None, "/"), ("allow", "", "/"), (None, "a", "/xxx"), ("allow", "x/.a", "")]
+    pages = losing_tasks(pages, "page_id")
     verdicts = url_filter.judge_urls(pages, frame(spark, RULE, rules + ignored), default="block")
     expected = [(n, *judged(*url)) for n, url in enumerate(urls)]
     assert values(verdicts, "page_id", "rule", "verdict") == expected
