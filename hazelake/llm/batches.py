@@ -5,7 +5,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
+_BYTES_AT_ONCE = 10 << 20
 _WHITE_SPACE = re.compile(rb"\s")
 # The bytes with which a white-space character can start in UTF-8.
 _SPACE_STARTS = bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -22,6 +24,15 @@ def spans(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with a bounded amount of ``text``."""
+    for batch in batches:
+        for part in spans(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
+            yield batch[part]
+    # The worker lives on, and would otherwise hold this task's memory through all later ones.
+    pa.default_memory_pool().release_unused()
+
+
 def passages(text: bytes, size: int = 1 << 18) -> Iterator[bytes]:
     """A whole text in pieces of about ``size`` bytes, cut only in front of white space."""
     start = 0

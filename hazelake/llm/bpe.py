@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 from tokenizers import Tokenizer, decoders
 
-from hazelake.llm.batches import cut_before_spaces, list_lengths, offsets_of, spans
+from hazelake.llm.batches import cut_before_spaces, list_lengths, offsets_of, text_batches
 from hazelake.llm.staging import stage
 from hazelake.session import shuffle_width
 from hazelake.sources.scratch import Scratch
@@ -38,7 +38,7 @@ OUTPUTS = {"n_tokens": "long", "ids": "array<int>", "packed_ids": "binary", "dec
 
 # Longer words are never broadcast, which bounds the broadcast in bytes as well as in rows.
 _MAX_FREQUENT_BYTES = 32
-_BYTES_AT_ONCE, _WORDS_AT_ONCE = 1 << 23, 1 << 18
+_WORDS_AT_ONCE = 1 << 18
 _TEXT_KEY = "block int, text_hash long"
 _SPLIT_PROBE = "It's  a\ttest, of 12 cuts:\n\n (a) b "
 
@@ -144,9 +144,11 @@ def encode(
     per_word = ["packed_ids", *({"decoded"} & set(outputs))]
 
     with Scratch(spark) as scratch:
-        table = stage(word_table(texts, vocabulary), scratch)
-        if "decoded" in per_word:
-            table = stage(decode(table, vocabulary), scratch)
+        with Scratch(spark) as briefly:
+            table = word_table(texts, vocabulary)
+            if "decoded" in per_word:
+                table = decode(stage(table, briefly), vocabulary)
+            table = stage(table.select("word", "count", *per_word), scratch)
         is_frequent, n_words = _most_frequent(table, max_frequent_words)
         frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
         frequent = spark.sparkContext.broadcast(frequent.select(["word", *per_word]))
@@ -233,20 +235,15 @@ def _join_back(placed: DataFrame, table: DataFrame, waves: int) -> DataFrame:
     return reduce(DataFrame.union, parcels)
 
 
-def _split_up(batches: Batches, split: Split) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Rows of bounded size, with the list of words of each."""
-    for batch in batches:
-        for part in spans(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
-            yield batch[part], split(batch["text"][part])
-
-
 def _count_words(batches: Batches, split: Split) -> Batches:
-    for _, words in _split_up(batches, split):
-        yield pa.record_batch(words.flatten().value_counts().flatten(), ["word", "count"])
+    for rows in text_batches(batches):
+        counts = split(rows["text"]).flatten().value_counts()
+        yield pa.record_batch(counts.flatten(), ["word", "count"])
 
 
 def _rare_words(batches: Batches, split: Split, frequent: Broadcast) -> Batches:
-    for rows, words in _split_up(batches, split):
+    for rows in text_batches(batches):
+        words = split(rows["text"])
         places = pc.indices_nonzero(pc.invert(pc.is_in(words.flatten(), frequent.value["word"])))
         places, starts = places.to_numpy().astype(np.int64), offsets_of(list_lengths(words))
         owners = starts.searchsorted(places, "right") - 1
@@ -262,7 +259,8 @@ def _code_words(batches: Batches, split: Split, frequent: Broadcast) -> Batches:
     Compressed byte plane by byte plane, these codes take a quarter of the text's room.
     """
     compress = zstandard.ZstdCompressor(level=1).compress
-    for rows, words in _split_up(batches, split):
+    for rows in text_batches(batches):
+        words = split(rows["text"])
         ranks = pc.index_in(words.flatten(), frequent.value["word"]).fill_null(-1).to_numpy() + 1
         ends = offsets_of(list_lengths(words))[1:-1]
         texts = np.split(ranks.view(np.uint8).reshape(-1, 4), ends)

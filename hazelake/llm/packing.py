@@ -7,18 +7,16 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazelake.llm.batches import cut_before_spaces, offsets_of, spans
+from hazelake.llm.batches import cut_before_spaces, offsets_of, text_batches
 
 # How the byte-level rank files expect a text to be split before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-_BYTES_AT_ONCE = 1 << 23
 _WORDS_AT_ONCE = 1 << 14
 
 
@@ -78,18 +76,17 @@ def _pack_partition(
         }
         return pa.record_batch(columns)
 
-    for batch in batches:
-        for part in spans(pc.binary_length(batch["text"]).to_numpy(), _BYTES_AT_ONCE):
-            more, their_ends = _tokenise(batch["text"][part], encoding.value)
-            ids += batch["id"][part].to_pylist()
-            ends = np.concatenate([ends, len(tokens) + their_ends])
-            tokens = np.concatenate([tokens, more])
-            if count := len(tokens) // length:
-                yield cut(count)
-                used = count * length
-                done = ends.searchsorted(used, "right")
-                tokens, ids, ends = tokens[used:], ids[done:], ends[done:] - used
-                written += count
+    for batch in text_batches(batches):
+        more, their_ends = _tokenise(batch["text"], encoding.value)
+        ids += batch["id"].to_pylist()
+        ends = np.concatenate([ends, len(tokens) + their_ends])
+        tokens = np.concatenate([tokens, more])
+        if count := len(tokens) // length:
+            yield cut(count)
+            used = count * length
+            done = ends.searchsorted(used, "right")
+            tokens, ids, ends = tokens[used:], ids[done:], ends[done:] - used
+            written += count
     if len(tokens):
         yield cut(1)
 

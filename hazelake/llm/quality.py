@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelake.llm.network import Network, fit_network
-from hazelake.llm.staging import stage
+from hazelake.llm.staging import frugally, stage
 from hazelake.llm.word_vectors import fit_word_vectors, pool
 from hazelake.sources.scratch import Scratch
 
@@ -57,15 +57,17 @@ def fit(
     texts = documents.select(
         F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text")
     )
-    vectors = fit_word_vectors(texts.select("text"), seed=seed)
-    shared = documents.sparkSession.sparkContext.broadcast(vectors)
+    spark = documents.sparkSession
+    with frugally(spark):
+        vectors = fit_word_vectors(texts.select("text"), seed=seed)
+    shared = spark.sparkContext.broadcast(vectors)
 
     def pooled(batch: pa.Array) -> pa.Array:
         return pa.array(list(pool(batch, shared.value).astype(np.float32)), pa.list_(pa.float32()))
 
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     known = known.where(F.col("label").isin(0, 1)).groupBy("id").agg(F.min("label").alias("label"))
-    with Scratch(documents.sparkSession) as scratch:
+    with Scratch(spark) as scratch, frugally(spark):
         drawn = _draw(stage(known.join(texts, "id", "left_semi"), scratch), max_examples, seed)
         chosen = texts.join(F.broadcast(drawn), "id")
         chosen = chosen.withColumn("x", F.arrow_udf(pooled, "array<float>")("text"))

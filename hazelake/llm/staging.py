@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from hazelake.session import session_settings
 from hazelake.sources.scratch import Scratch
 
-_SPARING_DISK = {
+_FRUGAL = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
-def sparing_disk(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, a write compresses well and frees its shuffle files when it ends."""
-    return session_settings(spark, _SPARING_DISK)
+def frugally(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, jobs hand Python small batches, compress well and free their shuffles."""
+    return session_settings(spark, _FRUGAL)
 
 
 def stage(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
@@ -23,5 +24,5 @@ def stage(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
 
     The table goes with ``scratch``. Without one it stays, for a lazy result to read.
     """
-    with sparing_disk(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return (scratch or Scratch(rows.sparkSession)).stage(rows)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hazelake.llm.packing import pack, token_type
 from hazelake.llm.permutation import Permutation
-from hazelake.llm.staging import sparing_disk, stage
+from hazelake.llm.staging import frugally, stage
 from hazelake.sources import folders
 from hazelake.sources.scratch import Scratch
 
@@ -103,7 +103,7 @@ def write_shards(
             # Slots have no gaps, so the ranges are exact and need no sampling.
             ranges = due.repartitionById(count, shard - first).sortWithinPartitions("slot")
             write = partial(_write_shard, folder=uri, layout=layout)
-            with sparing_disk(spark):
+            with frugally(spark):
                 ranges.mapInArrow(write, "shard int").write.format("noop").mode("append").save()
     _publish(uri, _MANIFEST, iter([json.dumps(asdict(layout), indent=2).encode()]))
     return layout
