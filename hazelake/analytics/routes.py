@@ -10,6 +10,7 @@ and a junction, so neither a popular start nor the number of hours limits the pa
 """
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -117,10 +118,11 @@ def measured_steps(segments: DataFrame, levels: DataFrame, scope: Scope) -> Data
 
 
 def cleanest_ways(steps: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per start, hour and junction, the way there with the least ``exposure``.
+    """Per start, hour and junction, ever better ways there, down to the least ``exposure``.
 
     A way goes on until it is ``farthest_m`` from its start. Each pass extends only the ways that
-    the last one improved. The result is staged in ``scratch``.
+    the last one improved, and of the others carries on just the cost to beat. The result reads
+    tables staged in ``scratch``.
     """
     # A junction that segments place differently lies at the least of those points.
     origins = (
@@ -138,13 +140,14 @@ def cleanest_ways(steps: DataFrame, starts: DataFrame, scratch: Scratch) -> Data
         "bigint(NULL) AS support",
         "0D AS distance_m",
     )
-    ways, goes_on = scratch.stage(ways), "is_fresh AND distance_m < farthest_m"
-    while not ways.where(goes_on).isEmpty():
-        extended = ways.where(goes_on).join(steps, ["node", "local_hour"]).withColumns(_stepped())
-        rivals = ways.withColumn("is_fresh", F.lit(False)).union(extended.select(ways.columns))
+    passes, goes_on = [scratch.stage(ways)], "is_fresh AND distance_m < farthest_m"
+    while not (frontier := passes[-1].where(goes_on)).isEmpty():
+        extended = frontier.join(steps, ["node", "local_hour"]).withColumns(_stepped())
+        to_beat = passes[-1].withColumns({"is_fresh": F.lit(False), "path": F.lit(None)})
+        rivals = extended.select(ways.columns).union(to_beat)
         best = rivals.groupBy(*_STATE, *_SEARCH).agg(F.min(F.struct(_WAY)).alias("way"))
-        ways = scratch.stage(best.select(*_STATE, *_SEARCH, "way.*"))
-    return ways
+        passes.append(scratch.stage(best.select("*", "way.*").select(ways.columns)))
+    return reduce(DataFrame.union, passes).where("is_fresh")
 
 
 def _stepped() -> dict[str, Column]:
