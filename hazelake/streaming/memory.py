@@ -33,7 +33,7 @@ def first_arrivals(
     """The rows of a staged batch whose key no earlier batch had, as noted in ``folder``.
 
     Keys are noted with their batch, so a retry gets the same rows again. They never expire, and a
-    batch costs the same however long the history is. The result is staged in ``scratch``.
+    batch reads only those of its own days. The result is staged in ``scratch``.
     """
     key = list(identity.key)
     schema = schemas.struct(batch.select(key).schema, batch_number=schemas.LONG)
