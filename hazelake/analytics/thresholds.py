@@ -13,17 +13,17 @@ from hazelake.operators import rules
 
 _MINUTE = timedelta(minutes=1)
 
-# The defaults, and the defaults with one limit at a time made stricter.
-STRICTER_THRESHOLDS = (
+# The defaults, and the defaults with one limit at a time made looser or stricter.
+NEARBY_THRESHOLDS = (
     DEFAULT_THRESHOLDS,
-    *(replace(DEFAULT_THRESHOLDS, max_value=ceiling) for ceiling in (500, 100, 25)),
-    *(replace(DEFAULT_THRESHOLDS, max_age=age * _MINUTE) for age in (30, 15, 5)),
-    *(replace(DEFAULT_THRESHOLDS, min_pass_rate=rate) for rate in (75, 90)),
+    *(replace(DEFAULT_THRESHOLDS, max_value=ceiling) for ceiling in (2000, 500, 100, 25)),
+    *(replace(DEFAULT_THRESHOLDS, max_age=age * _MINUTE) for age in (1440, 120, 30, 15, 5)),
+    *(replace(DEFAULT_THRESHOLDS, min_pass_rate=rate) for rate in (25, 75, 90)),
 )
 
 
 def sensitivity(
-    measurements: DataFrame, runs: DataFrame, candidates: Sequence[Thresholds] = STRICTER_THRESHOLDS
+    measurements: DataFrame, runs: DataFrame, candidates: Sequence[Thresholds] = NEARBY_THRESHOLDS
 ) -> DataFrame:
     """Per candidate: the runs that would pass, and where their measurements would end.
 

@@ -15,6 +15,9 @@ from hazelake.operators.selection import join_summaries
 from hazelake.session import spread_by_run
 
 MAX_READINGS_PER_TASK = 20_000
+# Entries after these first ones of a reading are surplus, and a task takes only so many of them.
+USUAL_ENTRIES = 16
+MAX_SURPLUS_PER_TASK = 100_000
 
 # This many run ids make a broadcast of some 10 MB.
 _MAX_BROADCAST_RUNS = 100_000
@@ -44,18 +47,29 @@ def with_summaries(measurements: DataFrame, checks: Sequence[GroupCheck]) -> Dat
 
     This runs a small job at once, to learn whether any run is oversized.
     """
-    # Places are unique within a run, so they bound its size. Parquet's statistics answer this.
-    far_back = measurements.where(~F.col("record_pos").between(0, MAX_READINGS_PER_TASK - 1))
-    if far_back.isEmpty():
+    oversized = oversized_runs(measurements)
+    n_oversized = oversized.count()
+    if not n_oversized:
         return _by_windows(measurements, checks)
 
-    oversized = far_back.select("run_id").distinct()
-    if oversized.count() <= _MAX_BROADCAST_RUNS:
+    if n_oversized <= _MAX_BROADCAST_RUNS:
         oversized = F.broadcast(oversized)
     ordinary = _by_windows(measurements.join(oversized, "run_id", "left_anti"), checks)
     return ordinary.unionByName(_by_joins(measurements.join(oversized, "run_id", "semi"), checks))
 
 
+def oversized_runs(measurements: DataFrame) -> DataFrame:
+    """The ``run_id`` of each run with too many readings, or too long lists of entries, for a task.
+
+    Places are unique within a run, so only the rows at unusual places have to be counted.
+    """
+    far_back = ~F.col("record_pos").between(0, MAX_READINGS_PER_TASK - 1)
+    surplus = ~F.col("value_pos").between(0, USUAL_ENTRIES - 1)
+    too_large = F.bool_or(far_back) | (F.count("*") > MAX_SURPLUS_PER_TASK)
+    unusual = measurements.where(far_back | surplus).groupBy("run_id")
+    return unusual.agg(too_large.alias("too_large")).where("too_large").select("run_id")
+
+
 def _by_windows(rows: DataFrame, checks: Sequence[GroupCheck]) -> DataFrame:
     rows = spread_by_run(rows)
     for check in checks:

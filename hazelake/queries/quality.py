@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazelake.analytics import feed
-from hazelake.analytics.thresholds import STRICTER_THRESHOLDS, sensitivity
+from hazelake.analytics.thresholds import NEARBY_THRESHOLDS, sensitivity
 from hazelake.config import DEFAULT_THRESHOLDS, Thresholds
 from hazelake.operators import facts, gate, rules
 from hazelake.operators.decoding import with_run_date
@@ -86,7 +86,7 @@ def quality_alerts(
 
 
 def threshold_sensitivity(
-    spark: SparkSession, data_dir: str, candidates: Sequence[Thresholds] = STRICTER_THRESHOLDS
+    spark: SparkSession, data_dir: str, candidates: Sequence[Thresholds] = NEARBY_THRESHOLDS
 ) -> DataFrame:
     """Per set of thresholds: how many of the waiting runs and measurements would get through."""
     runs = with_run_date(Snapshot(spark, data_dir).read("feed_runs"))

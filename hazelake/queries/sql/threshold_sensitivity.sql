@@ -2,17 +2,26 @@
 WITH candidates(max_value, max_age_minutes, min_pass_rate) AS (
     VALUES
         (999, 60, 50),
-        (500, 60, 50), (100, 60, 50), (25, 60, 50),
-        (999, 30, 50), (999, 15, 50), (999, 5, 50),
-        (999, 60, 75), (999, 60, 90)
+        (2000, 60, 50), (500, 60, 50), (100, 60, 50), (25, 60, 50),
+        (999, 1440, 50), (999, 120, 50), (999, 30, 50), (999, 15, 50), (999, 5, 50),
+        (999, 60, 25), (999, 60, 75), (999, 60, 90)
+), hopeless AS (
+    -- Rows that fail whatever the ceiling and the age limit are.
+    SELECT run_id, record_pos, value_pos FROM failures WHERE rule NOT IN ('accuracy', 'freshness')
+    UNION
+    SELECT run_id, record_pos, value_pos FROM rule_accuracy
+    WHERE value_problem <> 'too_high' OR position_problem IS NOT NULL
+), measured AS (
+    SELECT checked.run_id, value, ts_utc, hopeless.run_id IS NULL AS is_sound
+    FROM checked LEFT JOIN hopeless USING (run_id, record_pos, value_pos)
 ), counts AS (
     SELECT
         max_value, max_age_minutes, min_pass_rate, run_id,
-        count(is_valid) AS n_total,
+        count(is_sound) AS n_total,
         count(*) FILTER (
-            is_valid AND value <= max_value AND ts_utc >= runs.as_of - to_minutes(max_age_minutes)
+            is_sound AND value <= max_value AND ts_utc >= runs.as_of - to_minutes(max_age_minutes)
         ) AS n_valid
-    FROM runs LEFT JOIN checked USING (run_id), candidates
+    FROM runs LEFT JOIN measured USING (run_id), candidates
     GROUP BY ALL
 ), judged AS (
     SELECT

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hazelake import Snapshot, Thresholds, schemas
 from hazelake.analytics.thresholds import sensitivity
-from hazelake.operators import gate, rules
+from hazelake.operators import gate, rules, run_groups
 from hazelake.operators.decoding import with_run_date
 from hazelake.operators.normalize import normalize
 from hazelake.operators.run_groups import MAX_READINGS_PER_TASK
@@ -92,6 +92,26 @@ def test_oversized_runs_among_ordinary_ones_get_the_same_verdicts(
     assert values(mixed, *verdict) == values(ordinary, *verdict)
 
 
+def test_a_run_of_few_readings_with_very_long_lists_is_spread_too(spark):
+    most = run_groups.USUAL_ENTRIES + run_groups.MAX_SURPLUS_PER_TASK
+    lengths = {"fits": most, "long": most + 1}
+    fits, long = (
+        feed(spark, reading((1, "P2", "5")), run_id=run_id).withColumn(
+            "sensordatavalues", F.array_repeat(F.col("sensordatavalues")[0], length)
+        )
+        for run_id, length in lengths.items()
+    )
+    measurements = normalize(fits.union(long))
+    assert values(run_groups.oversized_runs(measurements), "run_id") == ["long"]
+    checked = rules.validate(measurements, frame(spark, schemas.RUN, map(run, lengths)))
+    assert values(checked.groupBy("run_id", "reject_reasons").count()) == [
+        ("fits", "uniqueness", most - 1),
+        ("fits", None, 1),
+        ("long", "uniqueness", most),
+        ("long", None, 1),
+    ]
+
+
 def test_nan_never_inverts_a_pair_and_passes_as_a_coordinate(spark):
     readings = [
         reading((1, "P1", "5"), latitude="nan"),
@@ -138,3 +158,18 @@ def test_sensitivity_equals_validating_under_each_candidate(spark):
     measurements = normalize(feed(spark, *edge_readings()))
     found = sensitivity(measurements, frame(spark, schemas.RUN, [run()]), candidates)
     assert values(found, "max_value", "n_admitted", "n_rejected") == expected
+
+
+def test_sensitivity_shows_by_default_which_looser_limit_would_free_a_run(spark):
+    readings = [
+        reading((1, "P2", "5")),
+        reading((2, "P2", "1500"), sensor_id=2),
+        reading((3, "P2", "5"), sensor_id=3, at=CLOCK - minutes(180)),
+    ]
+    found = sensitivity(normalize(feed(spark, *readings)), frame(spark, schemas.RUN, [run()]))
+    freed = found.where("n_runs_passed = 1")
+    assert values(freed, "max_value", "max_age_minutes", "min_pass_rate", "n_admitted") == [
+        (999, 60, 25, 1),
+        (999, 1440, 50, 2),
+        (2000, 60, 50, 2),
+    ]
