@@ -147,13 +147,21 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that bear the smallest id of a group, or no id, with all their columns.
 
-    Of rows with the same id and text, one stays.
+    Of rows with the same id and text, one stays. The choice is made on ids alone, so a text with
+    an id of its own is shuffled at most once, and not at all while the ids that go fit a broadcast.
     """
     groups = near_duplicates(documents, shingle_words, ring, id_column, text_column)
-    firsts = groups.select(F.col("component_id").alias("first")).distinct()
+    stays = F.bool_or(F.col(id_column).eqNullSafe(F.col("component_id"))).alias("stays")
+    fates = groups.groupBy(F.col(id_column).alias("id")).agg(stays, F.count("*").alias("n_rows"))
+    listed = stage(fates.where("NOT stays OR n_rows > 1").select("id", "stays"))
+
     rows = documents.select(F.struct("*").alias("row"))
-    kept = rows.join(firsts, rows["row"][id_column].eqNullSafe(firsts["first"]), "left_semi")
-    return kept.select("row.*").dropDuplicates([id_column, text_column])
+    is_listed = F.col("row")[id_column].cast("long").eqNullSafe(F.col("id"))
+    single = rows.join(listed, is_listed, "left_anti").select("row.*")
+    if listed.where("stays").isEmpty():
+        return single
+    repeated = rows.join(listed.where("stays"), is_listed, "left_semi").select("row.*")
+    return single.union(repeated.dropDuplicates([id_column, text_column]))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:

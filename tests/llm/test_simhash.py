@@ -10,8 +10,9 @@ from xxhash import xxh64_intdigest
 
 from hazelake.llm import queries, simhash
 from hazelake.llm.simhash import Ring
+from hazelake.session import session_settings
 from tests.builders import frame, values
-from tests.llm.corpus import documents, odd_texts, prose, smallest_linked, stored
+from tests.llm.corpus import documents, odd_texts, plan_of, prose, smallest_linked, stored
 
 
 def fingerprint(text: str | None) -> int:
@@ -87,6 +88,24 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert values(kept, "doc_id", "first") == [(2, "extra"), (9, "extra"), (None, "extra")]
 
 
+def test_rows_without_an_id_stay_once_for_each_text(spark):
+    rows = [(None, "a b c"), (None, "a b c"), (None, "d e f"), (1, "g"), (2, "g"), (2, "g")]
+    kept = simhash.drop_near_duplicates(documents(spark, rows))
+    assert values(kept, "doc_id", "text") == [(1, "g"), (None, "a b c"), (None, "d e f")]
+
+
+@pytest.mark.parametrize("broadcast_limit, shuffles", [("10m", 0), ("-1", 2)])
+def test_dropping_shuffles_only_the_two_sides_of_one_join(spark, sample, broadcast_limit, shuffles):
+    table = queries.read_table(spark, sample, "documents")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        kept = simhash.drop_near_duplicates(table)
+        assert plan_of(kept).count("Exchange hashpartitioning") == shuffles
+        found = values(kept, "doc_id")
+    texts = stored(sample, "documents", "doc_id", "text")
+    expected = groups_of({doc_id: fingerprint(text) for doc_id, text in texts}, 3)
+    assert found == sorted(set(expected.values()))
+
+
 def test_a_ring_that_could_lose_links_is_refused():
     with pytest.raises(ValueError, match="more segments"):
         Ring(max_distance=4, segments=4, chain=2)
