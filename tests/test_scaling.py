@@ -2,13 +2,14 @@
 
 import json
 from collections.abc import Callable
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from hazelake import Snapshot, schemas
-from hazelake.analytics import exposure
-from hazelake.config import DAY
+from hazelake import Scope, Snapshot, schemas
+from hazelake.analytics import exposure, routes
+from hazelake.config import DAY, HOUR
 from hazelake.operators import facts
 from hazelake.operators.decoding import decode
 from hazelake.operators.id_sets import known_ids
@@ -16,7 +17,18 @@ from hazelake.session import session_settings
 from hazelake.sources.landing import land, read_landed
 from hazelake.streaming.means import HourlyMeans
 from hazelake.streaming.monitors import ExceedanceAlerts
-from tests.builders import CLOCK, frame, measurement, minutes, payload, values
+from tests.builders import (
+    CLOCK,
+    MEASURED_AT,
+    fact,
+    frame,
+    location,
+    measurement,
+    minutes,
+    payload,
+    star_of,
+    values,
+)
 from tests.test_streams import deliver
 
 # The limits of a large cluster, scaled down to the sample.
@@ -90,6 +102,27 @@ def test_a_batch_does_the_same_work_after_2_and_after_30_days(spark, tmp_path, r
     assert {path.parent.name for path in files ^ set(folder.rglob("part-*"))} == {"day=2026-06-28"}
 
 
+def test_the_ways_tried_for_a_route_are_not_shuffled(spark, rows_moved, monkeypatch):
+    def junction(n: int) -> tuple:
+        return n, Decimal("48.8972") + Decimal("0.0005") * n, Decimal("2.355")
+
+    # One street across the edge of two zones, with a junction every 56 m and a start at each.
+    monkeypatch.setattr(routes, "_STARTS_PER_AREA", 4, raising=False)
+    street = [(n, *junction(n), *junction(n + 1), 60) for n in range(11)]
+    wishes = [(n, *junction(n), 300) for n in range(12)]
+    measured = [fact(10, MEASURED_AT - n * HOUR, place) for n in range(24) for place in (1, 2)]
+    stations = [location(1, "48.895", "2.355"), location(2, "48.905", "2.355")]
+    star = star_of(spark, measured, stations)
+    tables = frame(spark, schemas.PATH_SEGMENT, street), frame(spark, schemas.ROUTE_REQUEST, wishes)
+    answers = []
+    _, shuffled = rows_moved(
+        lambda: answers.append(routes.recommend_routes(star, Scope(CLOCK), *tables))
+    )
+    assert values(answers[0], "start_hour", "length_km", "n_hours") == 12 * [(0, 0.72, 24)]
+    # Fewer rows than one per start, hour and step of its route.
+    assert shuffled < 12 * 24 * 6
+
+
 def test_landed_bodies_are_decoded_without_a_shuffle(spark, tmp_path, capsys):
     land(frame(spark, schemas.FEED_PAYLOAD, [payload("run")]), str(tmp_path))
     decode(read_landed(spark, str(tmp_path))).explain()
