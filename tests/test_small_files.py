@@ -2,8 +2,12 @@
 
 from pathlib import Path
 
+import pytest
+
 from hazelake import schemas
+from hazelake.plans.backfill import backfill
 from hazelake.sources import csv_archive, folders
+from hazelake.sources.scratch import Scratch
 from tests.builders import CLOCK, frame, values
 
 
@@ -22,3 +26,42 @@ def test_an_archive_has_plain_files_that_are_read_by_few_tasks(spark, tmp_path):
         files = csv_archive.read_files(spark, str(tmp_path))
         assert files.rdd.getNumPartitions() <= cores + 1
     assert values(files.groupBy("problem").count(), "count") == [1, len(fetched) - 1]
+
+
+@pytest.fixture
+def tasks_staging(monkeypatch):
+    """Runs a job until it stages a certain column, and tells how many tasks that would take."""
+
+    def measure(column: str, job) -> int:
+        stage, found = Scratch.stage, []
+
+        def stop_at_column(scratch, rows, *rest):
+            if column not in rows.columns:
+                return stage(scratch, rows, *rest)
+            found.append(rows.rdd.getNumPartitions())
+            raise OSError("made-up stop")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up stop"):
+            patch.setattr(Scratch, "stage", stop_at_column)
+            job()
+        return found[0]
+
+    return measure
+
+
+@pytest.fixture
+def cores(spark) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+@pytest.fixture
+def tiny_files(tmp_path, cores) -> str:
+    folder = tmp_path / "2026-07-07"
+    folder.mkdir()
+    for number in range(100 * cores):
+        (folder / str(number)).write_text("[]")
+    return str(folder)
+
+
+def test_a_backfill_reads_many_files_per_task(lake, tiny_files, tasks_staging, cores):
+    assert tasks_staging("lines", lambda: backfill(lake, tiny_files)) <= cores + 1
