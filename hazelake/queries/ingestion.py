@@ -19,6 +19,7 @@ from hazelake.queries import rehearsal
 from hazelake.queries.quality import checked_feed
 from hazelake.queries.rehearsal import BACKLOG_END, LOGGED_AT
 from hazelake.session import concurrently
+from hazelake.sources.folders import even_scans
 from hazelake.sources.lake import Lake
 from hazelake.sources.landing import land, read_landed
 from hazelake.sources.scratch import Scratch, checkpoint, new_folder
@@ -59,7 +60,7 @@ def replay_bronze(
     ingest.ingest_landed(lake, landing, thresholds, LOGGED_AT)
     replayed = ingest.replay_archive(lake, thresholds=thresholds, logged_at=LOGGED_AT)
     logged = lake.ingestion_log.read().join(replayed, "run_id", "left_semi")
-    return count_per_run(
+    return _count_stored(
         logged.select("run_id", "status", *gate.RUN_COUNTS),
         n_silver_rows=lake.silver.read(),
         n_quarantine_rows=lake.quarantine.read(),
@@ -175,7 +176,8 @@ def silver_build(
     snapshot = Snapshot(spark, data_dir)
     silver = rehearsal.empty_lake(snapshot).silver
     checked, runs = checked_feed(snapshot, thresholds)
-    silver.replace(runs, rules.valid(checked))
+    with Scratch(spark) as scratch:
+        silver.replace(runs, scratch.stage(rules.valid(checked)))
     return silver.read().select(
         *_FILED_ROW,
         "measurement_id",
@@ -196,7 +198,8 @@ def quarantine_write(
     snapshot = Snapshot(spark, data_dir)
     quarantine = rehearsal.empty_lake(snapshot).quarantine
     checked, runs = checked_feed(snapshot, thresholds)
-    quarantine.replace(runs, rules.rejected(checked))
+    with Scratch(spark) as scratch:
+        quarantine.replace(runs, scratch.stage(rules.rejected(checked)))
     return quarantine.read().select(
         *_FILED_ROW,
         "measurement_id",
@@ -223,6 +226,12 @@ def feed_to_map(
         return checkpoint(points.withColumnRenamed("n_facts", "n_measurements"))
 
 
+def _count_stored(runs: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Count each run's rows now, with many of the small files of runs in each task."""
+    with even_scans(runs.sparkSession):
+        return checkpoint(count_per_run(runs, **tables))
+
+
 def _lake_with_landed_backlog(snapshot: Snapshot) -> tuple[Lake, str]:
     landing = new_folder(snapshot.spark, "landing")
     lake, _ = concurrently(

@@ -6,9 +6,10 @@ import pytest
 
 from hazelake import schemas
 from hazelake.plans.backfill import backfill
-from hazelake.sources import csv_archive, folders
+from hazelake.sources import csv_archive, folders, small_files
 from hazelake.sources.scratch import Scratch
-from tests.builders import CLOCK, frame, values
+from tests.builders import CLOCK, frame, measurement, values
+from tests.test_storage import files, write_silver
 
 
 def entries(folder) -> list[str]:
@@ -23,9 +24,9 @@ def test_an_archive_has_plain_files_that_are_read_by_few_tasks(spark, tmp_path):
     day = "archive_date=2026-07-07"
     assert entries(tmp_path) == sorted([day, *(f"{day}/file_id={n}.csv" for n, *_ in fetched)])
     with folders.even_scans(spark):
-        files = csv_archive.read_files(spark, str(tmp_path))
-        assert files.rdd.getNumPartitions() <= cores + 1
-    assert values(files.groupBy("problem").count(), "count") == [1, len(fetched) - 1]
+        read = csv_archive.read_files(spark, str(tmp_path))
+        assert read.rdd.getNumPartitions() <= cores + 1
+    assert values(read.groupBy("problem").count(), "count") == [1, len(fetched) - 1]
 
 
 @pytest.fixture
@@ -65,3 +66,21 @@ def tiny_files(tmp_path, cores) -> str:
 
 def test_a_backfill_reads_many_files_per_task(lake, tiny_files, tasks_staging, cores):
     assert tasks_staging("lines", lambda: backfill(lake, tiny_files)) <= cores + 1
+
+
+def test_a_run_is_one_file_whose_name_changes_only_with_its_rows(lake):
+    write_silver(lake, "a", [measurement(1, run_id="a")])
+    (first,) = files(lake.root)
+    assert entries(first.parent) == [first.name]
+    write_silver(lake, "a", [measurement(1, run_id="a")])
+    assert files(lake.root) == {first}
+    write_silver(lake, "ab", [measurement(2, run_id="a"), measurement(3, run_id="b")])
+    assert first not in files(lake.root)
+    assert values(lake.silver.read(), "run_id", "measurement_id") == [("a", 2), ("b", 3)]
+
+
+def test_a_run_may_outgrow_one_file_and_shrink_again(lake, monkeypatch):
+    monkeypatch.setattr(small_files, "_MAX_ROWS_PER_FILE", 2)
+    for ids in ([1], [2, 3, 4], [5]):
+        write_silver(lake, "a", [measurement(id_, run_id="a") for id_ in ids])
+        assert values(lake.silver.read(), "measurement_id") == ids
