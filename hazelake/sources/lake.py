@@ -64,7 +64,10 @@ class Lake:
         self.bronze = Bronze(spark, f"{root}/{BRONZE_FOLDER}", f"{root}/bronze/runs")
         self.silver = RunTable(spark, f"{root}/{SILVER_FOLDER}", schemas.MEASUREMENT)
         self.quarantine = RunTable(
-            spark, f"{root}/{QUARANTINE_FOLDER}", schemas.QUARANTINED_MEASUREMENT
+            spark,
+            f"{root}/{QUARANTINE_FOLDER}",
+            schemas.QUARANTINED_MEASUREMENT,
+            streams_reruns=False,
         )
         self.dim_date = dimension("dim_date")
         self.dim_pollutant = dimension("dim_pollutant")

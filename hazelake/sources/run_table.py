@@ -30,11 +30,16 @@ class RunTable:
 
     Spark replaces only partitions for which it has rows. A rerun that has no rows any more
     therefore overwrites its folder with one blank row, without ``record_pos``, which readers skip.
+
+    Attributes:
+        streams_reruns: Whether :meth:`stream` has to deliver a run again when its rows change.
+            Such a rerun then needs a new file in place of the old one, which costs more.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    streams_reruns: bool = True
 
     def read(self, run_ids: Iterable[str] | None = None) -> DataFrame:
         """The rows of all runs, or of some, with their ``year``, ``month`` and ``day``."""
@@ -54,7 +59,7 @@ class RunTable:
         return _without_blanks(days).join(runs, _FILING, "left_semi")
 
     def stream(self, max_files: int | None = None) -> DataFrame:
-        """The rows of runs as they are written. A rerun that changes them delivers all again."""
+        """The rows of runs as they are written, and with ``streams_reruns`` as they change."""
         reader = folders.stream_reader(self.spark, max_files).schema(self._filed_schema)
         # A file that is gone by the time it is read has been replaced, and its successor follows.
         return _without_blanks(reader.option("ignoreMissingFiles", True).parquet(self.path))
@@ -70,7 +75,8 @@ class RunTable:
             if folders.exists(self.spark, self.path):
                 emptied = scratch.stage(self._emptied(runs, rows, scratch))
                 rows = rows.unionByName(emptied, allowMissingColumns=True)
-            small_files.replace_parquet(rows, self.path, silver_partitions(), _ORDER)
+            partitions = silver_partitions()
+            small_files.replace_parquet(rows, self.path, partitions, _ORDER, self.streams_reruns)
 
     @property
     def _filed_schema(self) -> StructType:

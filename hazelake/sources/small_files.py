@@ -47,12 +47,17 @@ def write_texts(rows: DataFrame, mounted: str, name: Column, text: Column) -> No
 
 
 def replace_parquet(
-    rows: DataFrame, path: str, partitions: Mapping[str, Column], order: Sequence[str]
+    rows: DataFrame,
+    path: str,
+    partitions: Mapping[str, Column],
+    order: Sequence[str],
+    versioned: bool,
 ) -> None:
     """Replace the partitions that have rows here, most by one Parquet file sorted by ``order``.
 
-    A file is named after its content, so a stream notices when that changes. The rows are read
-    several times; stage them if they are costly.
+    A ``versioned`` file is named after its content, so a stream notices when that changes. Any
+    other is overwritten under one name, which is cheaper. The rows are read several times; stage
+    them if they are costly.
     """
 
     def gather(some: DataFrame) -> DataFrame:
@@ -61,7 +66,7 @@ def replace_parquet(
         return spread.sortWithinPartitions(F.xxhash64("folder"), "folder", *order)
 
     with Scratch(rows.sparkSession) as scratch:
-        filed, encode = rows.withColumns(partitions), _parquet_files
+        filed, encode = rows.withColumns(partitions), partial(_parquet_files, versioned=versioned)
         left = _write_small(filed, path, [*partitions], _MAX_ROWS_PER_FILE, gather, encode, scratch)
         if left is not None:
             replacing_partitions(left, *partitions).parquet(path)
@@ -108,12 +113,12 @@ def _write_files(
     yield pa.record_batch({"folder": pa.array(taken, pa.string())})
 
 
-def _parquet_files(batches: Iterator[pa.RecordBatch]) -> Files:
+def _parquet_files(batches: Iterator[pa.RecordBatch], versioned: bool) -> Files:
     for folder, pieces in groupby(_by_folder(batches), itemgetter(0)):
         table = pa.Table.from_batches(rows for _, rows in pieces).combine_chunks()
         pq.write_table(table, buffer := pa.BufferOutputStream(), store_schema=False)
         content = buffer.getvalue().to_pybytes()
-        version = sha256(content).hexdigest()[:32]
+        version = sha256(content).hexdigest()[:32] if versioned else "00000"
         yield folder, f"part-{version}.snappy.parquet", content
 
 

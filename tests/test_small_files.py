@@ -8,7 +8,7 @@ from hazelake import schemas
 from hazelake.plans.backfill import backfill
 from hazelake.sources import csv_archive, folders, small_files
 from hazelake.sources.scratch import Scratch
-from tests.builders import CLOCK, frame, measurement, values
+from tests.builders import CLOCK, frame, measurement, run, values
 from tests.test_storage import files, write_silver
 
 
@@ -84,3 +84,13 @@ def test_a_run_may_outgrow_one_file_and_shrink_again(lake, monkeypatch):
     for ids in ([1], [2, 3, 4], [5]):
         write_silver(lake, "a", [measurement(id_, run_id="a") for id_ in ids])
         assert values(lake.silver.read(), "measurement_id") == ids
+
+
+def test_a_rerun_overwrites_its_file_in_the_quarantine(spark, lake):
+    written = set()
+    for ids in ([1, 2], [2], []):
+        rejects = frame(spark, lake.quarantine.schema, [measurement(n, run_id="a") for n in ids])
+        lake.quarantine.replace(frame(spark, schemas.RUN, [run("a")]), rejects)
+        assert values(lake.quarantine.read(), "measurement_id") == ids
+        written |= files(lake.root)
+    assert len(written) == 1
