@@ -1,8 +1,9 @@
 """Folders on any file system that Spark can reach."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from threading import Lock
 from typing import Any
 
@@ -18,6 +19,9 @@ _listing_lock = Lock()
 _BYTES_PER_TASK = 16 * 2**20
 # About as many bytes as can be parsed in the time that it takes to open a file.
 _OPEN_COST = 32 * 2**10
+_scans_lock = Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_scan_settings: dict[SparkSession, ExitStack] = {}
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -74,14 +78,40 @@ def even_scans(spark: SparkSession) -> Iterator[None]:
 
     By default a task takes up to 128 MB, which is gigabytes once unpacked and sorted for a write,
     yet no more than 32 files, however small. Row groups and whole texts are never split.
+
+    Blocks may overlap between threads; the last to end restores the session's settings.
     """
+    with _scans_lock:
+        if not _open_blocks[spark]:
+            _scan_settings[spark] = ExitStack()
+            _scan_settings[spark].enter_context(session_settings(spark, _scan_limits(spark)))
+        _open_blocks[spark] += 1
+    try:
+        yield
+    finally:
+        with _scans_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _scan_settings.pop(spark).close()
+
+
+def _scan_limits(spark: SparkSession) -> dict[str, str]:
     current = spark._jsparkSession.sessionState().conf()
     limits = {
         "spark.sql.files.maxPartitionBytes": min(current.filesMaxPartitionBytes(), _BYTES_PER_TASK),
         "spark.sql.files.openCostInBytes": min(current.filesOpenCostInBytes(), _OPEN_COST),
     }
-    with session_settings(spark, {key: str(limit) for key, limit in limits.items()}):
-        yield
+    return {key: str(limit) for key, limit in limits.items()}
+
+
+def small_file_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session that always lists in bulk and scans evenly.
+
+    A stream plans its batches in its own time, by the settings of the session that opened it.
+    """
+    with even_scans(spark), listing_in_bulk(spark):
+        return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
 
 
 def stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:

@@ -17,7 +17,7 @@ from hazelake import schemas
 from hazelake.functions.times import to_instant
 from hazelake.operators.decoding import JSON_OPTIONS
 from hazelake.session import spread_by_run
-from hazelake.sources.folders import stream_reader
+from hazelake.sources.folders import small_file_session, stream_reader
 from hazelake.sources.scratch import Scratch
 
 DEFAULT_JOB_ID = "air_ingest"
@@ -41,7 +41,7 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_landed(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """The landed files as a stream, oldest first. Pass each batch to :func:`open_files`."""
-    reader = stream_reader(spark, max_files)
+    reader = stream_reader(small_file_session(spark), max_files)
     return _describe(reader.text(folder, wholetext=True, recursiveFileLookup=True))
 
 

@@ -8,6 +8,7 @@ from hazelake import schemas
 from hazelake.plans.backfill import backfill
 from hazelake.sources import csv_archive, folders, small_files
 from hazelake.sources.scratch import Scratch
+from hazelake.streaming.ingest import start_ingestion
 from tests.builders import CLOCK, frame, measurement, run, values
 from tests.test_storage import files, write_silver
 
@@ -94,3 +95,20 @@ def test_a_rerun_overwrites_its_file_in_the_quarantine(spark, lake):
         assert values(lake.quarantine.read(), "measurement_id") == ids
         written |= files(lake.root)
     assert len(written) == 1
+
+
+def test_a_stream_reads_many_files_per_task(lake, tiny_files, tasks_staging, cores):
+    def catch_up() -> None:
+        start_ingestion(lake, tiny_files, every=None).awaitTermination()
+
+    assert tasks_staging("readings", catch_up) <= cores + 1
+
+
+def test_overlapping_scans_leave_the_session_as_it_was(spark):
+    setting = "spark.sql.files.openCostInBytes"
+    first, second = folders.even_scans(spark), folders.even_scans(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(setting, None) is not None
+    assert spark.conf.get(setting, None) is None
