@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from hazelake import schemas
+from hazelake.plans import recovery
 from hazelake.plans.backfill import backfill
 from hazelake.sources import csv_archive, folders, small_files
+from hazelake.sources.attempts import STORED
 from hazelake.sources.scratch import Scratch
 from hazelake.streaming.ingest import start_ingestion
 from tests.builders import CLOCK, frame, measurement, run, values
@@ -112,3 +114,17 @@ def test_overlapping_scans_leave_the_session_as_it_was(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(setting, None) is not None
     assert spark.conf.get(setting, None) is None
+
+
+@pytest.fixture
+def many_stored_runs(spark, lake, cores):
+    """A lake whose runs have passed the gate and stored their silver, but are not logged."""
+    run_ids = [str(number) for number in range(50 * cores)]
+    write_silver(lake, run_ids, [measurement(1, run_id=run_id) for run_id in run_ids])
+    report = frame(spark, schemas.RUN, map(run, run_ids)).selectExpr("*", "true AS passed")
+    lake.attempts.mark([lake.attempts.begin(report).name], STORED)
+    return lake
+
+
+def test_a_reload_reads_many_runs_per_task(many_stored_runs, tasks_staging, cores):
+    assert tasks_staging("value", lambda: recovery.reload_silver(many_stored_runs)) <= cores + 1
