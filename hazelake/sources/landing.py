@@ -10,6 +10,8 @@ Fetchers should write under a name that starts with a dot and rename the file wh
 Spark skips empty files and cannot read names with a colon; such runs need an envelope.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,9 @@ from hazelake import schemas
 from hazelake.functions.times import to_instant
 from hazelake.operators.decoding import JSON_OPTIONS
 from hazelake.session import spread_by_run
-from hazelake.sources.folders import small_file_session, stream_reader
+from hazelake.sources.folders import make_if_mounted, small_file_session, stream_reader
 from hazelake.sources.scratch import Scratch
+from hazelake.sources.small_files import write_texts
 
 DEFAULT_JOB_ID = "air_ingest"
 
@@ -30,8 +33,14 @@ _RUN_ID_FIELD = r'(?s)\A\s*+\{.*?(?<!\\)("run_id"\s*+:\s*+"(?:[^"\\]++|\\.)*+")'
 
 def land(payloads: DataFrame, folder: str) -> None:
     """Deliver fetched responses to a landing zone, one envelope file per run."""
-    writer = spread_by_run(payloads.select(schemas.FEED_PAYLOAD.names)).write
-    writer.options(maxRecordsPerFile=1, timestampNTZFormat=_MICROSECONDS).json(folder, "append")
+    payloads = payloads.select(schemas.FEED_PAYLOAD.names)
+    options = {"timestampNTZFormat": _MICROSECONDS}
+    if mounted := make_if_mounted(payloads.sparkSession, folder):
+        envelopes = payloads.select(F.to_json(F.struct("*"), options).alias("text"))
+        name = F.format_string(f"part-%s-{uuid4().hex}.json", F.sha2("text", 256).substr(1, 32))
+        write_texts(envelopes, mounted, name, F.concat("text", F.lit("\n")))
+    else:
+        spread_by_run(payloads).write.options(maxRecordsPerFile=1, **options).json(folder, "append")
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,9 +9,10 @@ from hazelake.plans import recovery
 from hazelake.plans.backfill import backfill
 from hazelake.sources import csv_archive, folders, small_files
 from hazelake.sources.attempts import STORED
+from hazelake.sources.landing import land, read_landed
 from hazelake.sources.scratch import Scratch
 from hazelake.streaming.ingest import start_ingestion
-from tests.builders import CLOCK, frame, measurement, run, values
+from tests.builders import CLOCK, frame, measurement, payload, run, values
 from tests.test_storage import files, write_silver
 
 
@@ -128,3 +129,12 @@ def many_stored_runs(spark, lake, cores):
 
 def test_a_reload_reads_many_runs_per_task(many_stored_runs, tasks_staging, cores):
     assert tasks_staging("value", lambda: recovery.reload_silver(many_stored_runs)) <= cores + 1
+
+
+def test_each_delivery_lands_as_one_file_and_nothing_else(spark, tmp_path):
+    responses = frame(spark, schemas.FEED_PAYLOAD, [payload("a:é"), payload("b") | {"body": None}])
+    for _ in range(2):
+        land(responses, str(tmp_path))
+    assert len(entries(tmp_path)) == 4
+    landed = read_landed(spark, str(tmp_path)).select(responses.columns)
+    assert values(landed) == values(responses.union(responses))
