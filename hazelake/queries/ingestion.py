@@ -94,7 +94,7 @@ def recover_crashed_runs(
     snapshot = Snapshot(spark, data_dir)
     stopped = rehearsal.working_copy(snapshot, schemas.LOG_TABLES)
     runs, readings = with_run_date(snapshot.read("feed_runs")), snapshot.read("feed_readings")
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, even_scans(spark):
         attempt, checked = ingest.check_runs(stopped, runs, readings, thresholds, scratch)
         ingest.store_checked(stopped, attempt, checked, LOGGED_AT)
         stopped.seed_pollutants()

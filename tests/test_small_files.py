@@ -138,3 +138,7 @@ def test_each_delivery_lands_as_one_file_and_nothing_else(spark, tmp_path):
     assert len(entries(tmp_path)) == 4
     landed = read_landed(spark, str(tmp_path)).select(responses.columns)
     assert values(landed) == values(responses.union(responses))
+
+
+def test_a_recovery_reads_many_runs_per_task(many_stored_runs, tasks_staging, cores):
+    assert tasks_staging("value", lambda: recovery.recover_runs(many_stored_runs)) <= cores + 1
