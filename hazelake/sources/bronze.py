@@ -10,7 +10,8 @@ from hazelake.functions.filing import bronze_partitions, partition_path
 from hazelake.functions.times import instant, utc_now
 from hazelake.operators.selection import last_per_key
 from hazelake.sources.folders import listing_in_bulk
-from hazelake.sources.table import Table, no_rows, replacing_partitions
+from hazelake.sources.small_files import replace_texts
+from hazelake.sources.table import Table, no_rows
 
 _FILES = schemas.struct(value=schemas.STRING, run_date=schemas.DATE, run=schemas.STRING)
 _REGISTER = schemas.struct(schemas.RUN, archived_at=schemas.INSTANT)
@@ -30,9 +31,7 @@ class Bronze:
 
     def archive(self, responses: DataFrame) -> None:
         """Store runs with their ``body``. A run that is archived again replaces itself only."""
-        partitions = bronze_partitions()
-        files = responses.withColumns(partitions).select("body", *partitions)
-        replacing_partitions(files, *partitions).text(self._path, lineSep="\n")
+        replace_texts(responses, self._path, bronze_partitions(), "body")
         self._register.append(responses.withColumn("archived_at", instant(utc_now())))
 
     def filings(self) -> DataFrame:

@@ -46,6 +46,19 @@ def write_texts(rows: DataFrame, mounted: str, name: Column, text: Column) -> No
     files.foreach(lambda file: _publish(Path(mounted, file[0]), file[1]))
 
 
+def replace_texts(rows: DataFrame, path: str, partitions: Mapping[str, Column], text: str) -> None:
+    """Replace each row's partition by a file of its column ``text`` and one line feed."""
+
+    def as_bytes(some: DataFrame) -> DataFrame:
+        return some.select("folder", F.col(text).cast("binary").alias("content"))
+
+    with Scratch(rows.sparkSession) as scratch:
+        filed = rows.withColumns(partitions).select(text, *partitions)
+        left = _write_small(filed, path, [*partitions], 1, as_bytes, _text_files, scratch)
+        if left is not None:
+            replacing_partitions(left, *partitions).text(path, lineSep="\n")
+
+
 def replace_parquet(
     rows: DataFrame,
     path: str,
@@ -113,6 +126,12 @@ def _write_files(
     yield pa.record_batch({"folder": pa.array(taken, pa.string())})
 
 
+def _text_files(batches: Iterator[pa.RecordBatch]) -> Files:
+    for batch in batches:
+        for folder, content in zip(batch["folder"], batch["content"]):
+            yield folder.as_py(), "part-00000.txt", (content.as_py() or b"") + b"\n"
+
+
 def _parquet_files(batches: Iterator[pa.RecordBatch], versioned: bool) -> Files:
     for folder, pieces in groupby(_by_folder(batches), itemgetter(0)):
         table = pa.Table.from_batches(rows for _, rows in pieces).combine_chunks()

@@ -142,3 +142,16 @@ def test_each_delivery_lands_as_one_file_and_nothing_else(spark, tmp_path):
 
 def test_a_recovery_reads_many_runs_per_task(many_stored_runs, tasks_staging, cores):
     assert tasks_staging("value", lambda: recovery.recover_runs(many_stored_runs)) <= cores + 1
+
+
+@pytest.mark.parametrize("is_mounted", [True, False], ids=["mounted", "other file system"])
+def test_a_response_that_is_archived_again_replaces_its_file(spark, lake, monkeypatch, is_mounted):
+    if not is_mounted:
+        monkeypatch.setattr(small_files, "make_if_mounted", lambda *_: None)
+    schema, written = schemas.struct(schemas.RUN, body=schemas.STRING), set()
+    for body in ("[ ]", "[]"):
+        lake.bronze.archive(frame(spark, schema, [run("a") | {"body": body}]))
+        (file,) = Path(lake.root).rglob("part-*.txt")
+        assert file.read_text() == f"{body}\n"
+        written.update(entries(file.parent))
+    assert (len(written) == 1) == is_mounted
