@@ -52,7 +52,7 @@ def repair_facts(star: Star, quality_log: DataFrame, folder: str) -> Repair:
     """
     kept = fact_table(star.spark, f"{folder}/fact_measurement")
     removed = Table(star.spark, f"{folder}/removed_facts", _REMOVED_FACT, "date_key")
-    with _writing(kept, removed), Scratch(star.spark) as scratch:
+    with _writing(kept, removed), Scratch(star.spark) as scratch, folders.even_scans(star.spark):
         flagged = _flag_suspects(star, scratch)
         suspect = F.col("is_orphan") | F.col("may_repeat")
         # Exact copies differ in nothing but this number. Staging pins it across task retries.
