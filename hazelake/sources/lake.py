@@ -15,6 +15,7 @@ from hazelake.session import concurrently
 from hazelake.sources import logs
 from hazelake.sources.attempts import Attempts
 from hazelake.sources.bronze import Bronze
+from hazelake.sources.folders import even_scans
 from hazelake.sources.run_table import RunTable
 from hazelake.sources.snapshot import Snapshot
 from hazelake.sources.table import Inherited, Table
@@ -120,7 +121,8 @@ class Lake:
         if "dim_pollutant" in names:
             self._require_same_pollutant_keys(snapshot)
         steps = [partial(self._table(name).import_rows, snapshot.read(name)) for name in names]
-        concurrently(self.spark, *steps)
+        with even_scans(self.spark):
+            concurrently(self.spark, *steps)
 
     def register_views(self, prefix: str = "") -> None:
         """Make the star and the logs, as they stand now, available to ``spark.sql`` by name."""

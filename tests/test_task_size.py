@@ -36,3 +36,8 @@ def assert_written_in_shares(rows) -> None:
 def test_a_repair(spark, star, tmp_path):
     no_runs = Snapshot(spark, write_snapshot(tmp_path / "empty")).read("quality_log")
     assert_written_in_shares(repair_facts(star, no_runs, str(tmp_path / "repaired")).kept)
+
+
+def test_an_import(spark, star, lake, tmp_path):
+    lake.import_tables(Snapshot(spark, str(tmp_path / "history")), ["fact_measurement"])
+    assert_written_in_shares(lake.fact_measurement.read())
