@@ -64,7 +64,8 @@ def export_extract(star: Star, today: date, exports: str, days: int = CALENDAR_D
     if not folders.exists(star.spark, f"{folder}/{_FINISHED}"):
         flat = star.from_date(today - (days - 1) * DAY).flattened()
         extract = flat.withColumnRenamed("label", "pollutant").select(EXTRACT.names)
-        replacing_partitions(extract, "local_date").parquet(folder)
+        with folders.even_scans(star.spark):
+            replacing_partitions(extract, "local_date").parquet(folder)
         folders.mark(star.spark, folder, _FINISHED)
 
 

@@ -6,10 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from hazelake import Snapshot
+from hazelake.plans import publish
 from hazelake.plans.repair import repair_facts
 from hazelake.session import session_settings
 from hazelake.sources import folders
-from tests.builders import fact, star_of, write_snapshot
+from tests.builders import CLOCK, fact, star_of, write_snapshot
 
 N_FILES, ROWS_PER_FILE = 4, 1000
 
@@ -41,3 +42,8 @@ def test_a_repair(spark, star, tmp_path):
 def test_an_import(spark, star, lake, tmp_path):
     lake.import_tables(Snapshot(spark, str(tmp_path / "history")), ["fact_measurement"])
     assert_written_in_shares(lake.fact_measurement.read())
+
+
+def test_an_extract(spark, star, tmp_path):
+    publish.export_extract(star, CLOCK.date(), str(tmp_path))
+    assert_written_in_shares(publish.read_extract(spark, CLOCK.date(), str(tmp_path)))
